@@ -1,0 +1,63 @@
+"""Folder listings and scratch space, on whichever file system a path names."""
+
+import tempfile
+import uuid
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly inside a folder; none if it is missing."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.isDirectory(location):
+        return []
+    return sorted(child.getPath().getName() for child in file_system.listStatus(location))
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if shared:
+        return shared.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="yardbook-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    folder = f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a table in shared scratch space, and read them from there.
+
+    This cuts lineage in a way that survives lost executors. It also gives the planner the true
+    size of the rows, so a join broadcasts them while they are under the session's threshold and
+    shuffles them, with skewed keys split, beyond it.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "stage")
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
+    return spark.createDataFrame([], schema).limit(0)
