@@ -20,8 +20,8 @@ def is_positive(number: Column) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """The finite decimal number that the text spells, else null."""
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+    """The decimal number that the text spells, else null. One too large to hold is infinite."""
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def two_decimals(number: Column) -> Column:

@@ -44,9 +44,9 @@ def plan_downloads(
 def record_downloads(spark: SparkSession, attempts: str, ledger: str) -> DataFrame:
     """Add each saved report to the stored ledger once; return the ledger, new rows ``is_new``."""
     store = Ledger(spark, ledger)
-    last_seq = store.last_seq()
-    store.record(saved_reports(spark.read.schema(ATTEMPTS).parquet(attempts)))
-    return store.read().withColumn("is_new", F.col("seq") > last_seq)
+    before = store.read().withColumn("is_new", F.lit(False))
+    added = store.record(saved_reports(spark.read.schema(ATTEMPTS).parquet(attempts)))
+    return before.unionByName(added.withColumn("is_new", F.lit(True)))
 
 
 def run_acquisition(

@@ -11,6 +11,7 @@ from yardbook.operators.history_lines import history_lots, malformed_lines, spli
 from yardbook.operators.joins import join_on
 from yardbook.operators.lots import clean_lots
 from yardbook.session import run_together
+from yardbook.sources.csv_files import read_history_csv, write_history_csv
 from yardbook.sources.editions import KeyedTable, publish
 from yardbook.sources.history import History, read_lots
 from yardbook.sources.landing import read_landing
@@ -46,6 +47,11 @@ def import_history_csv(spark: SparkSession, source: str, history: str, out: str)
     return lots
 
 
+def export_history_csv(spark: SparkSession, history: str, out: str) -> DataFrame:
+    """Publish the whole history as CSV files, and return the lots as read back from them."""
+    return read_history_csv(spark, write_history_csv(read_lots(spark, history), out))
+
+
 def split_by_category(spark: SparkSession, history: str, out: str) -> DataFrame:
     """Publish the history with one output per category, and count what each holds as written."""
     write_sheets(read_lots(spark, history), out)

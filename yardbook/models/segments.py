@@ -16,7 +16,7 @@ from yardbook.sources.storage import materialize
 
 # The commonest categories get an axis each while clustering, and any others share one more.
 _AXES = 255
-_SEED_PROFILES = 2_000
+SEED_PROFILES = 2_000
 _STARTS = 20
 _MOST_STEPS = 30
 _SETTLED = 1e-4
@@ -73,7 +73,7 @@ def _one_start(points: np.ndarray, segments: int, random: np.random.Generator) -
 
 def _first_centres(profiles: DataFrame, segments: int) -> np.ndarray:
     sample = profiles.select("profile").distinct().orderBy(F.xxhash64("profile"), "profile")
-    points = np.array([row.profile for row in sample.take(_SEED_PROFILES)])
+    points = np.array([row.profile for row in sample.take(SEED_PROFILES)])
     if len(points) <= segments:
         return points
     random = np.random.default_rng(0)

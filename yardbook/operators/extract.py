@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from yardbook.functions.dates import FILE_NAME_DATE, parse_file_name_date
 from yardbook.functions.evaluation import once
-from yardbook.functions.numbers import parse_number
-from yardbook.functions.text import empty_as_null, strip
-from yardbook.schema import HEADINGS, LINE_COLUMNS, LOT_COLUMNS, MEASURES, REPORT_KEY, STOCK_LABELS
+from yardbook.functions.text import strip
+from yardbook.operators.lots import type_line_fields
+from yardbook.schema import HEADINGS, LINE_COLUMNS, LOT_COLUMNS, REPORT_KEY
 
 # How report files are recognised: by ending, by not being a combined copy, and by their header.
 REPORT_ENDING = ".csv"
@@ -43,6 +43,10 @@ def field_count(line: Column) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
 
 
+def _is_wide_enough(line: Column) -> Column:
+    return field_count(line) >= F.col("width")
+
+
 def _read_names(deliveries: DataFrame) -> DataFrame:
     """Add the report that each file's name stands for, or the ``fault`` that the name has."""
     name = F.col("file_name")
@@ -62,37 +66,39 @@ def _read_names(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _stripped_lines(content: Column) -> Column:
+    """Splitting at one plain character is far quicker than at a pattern, so CRs are mapped first."""
+    text = F.substr(content, F.when(content.startswith(_BYTE_ORDER_MARK), 2).otherwise(1))
+    mapped = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    return F.transform(F.split(F.when(content.contains("\r"), mapped).otherwise(text), "\n"), strip)
+
+
 def locate_tables(deliveries: DataFrame) -> DataFrame:
     """One row per delivery with its ``status``, its report, and where its table lies.
 
     ``header`` is the stripped header line, ``header_no`` its line number and ``width`` its number
-    of fields. ``body`` holds all the stripped lines after it, of which the first ``table_size``
-    are the table and ``row_count`` are wide enough to be lots.
+    of fields. ``body`` holds all the stripped lines after it, and ``table`` those before the first
+    blank one.
     """
-    content, lines, body = F.col("content"), F.col("lines"), F.col("body")
-    header_no = F.col("header_no")
-    text = F.substr(content, F.when(content.startswith(_BYTE_ORDER_MARK), 2).otherwise(1))
-    stripped = F.transform(F.split(text, "\r\n|\r|\n"), strip)
+    lines, body, header_no = F.col("lines"), F.col("body"), F.col("header_no")
     is_header = F.transform(lines, lambda line: line.startswith(HEADER_START))
-    table = F.slice(body, 1, F.col("table_size"))
-    wide_lines = F.filter(table, lambda line: field_count(line) >= F.col("width"))
+    first_blank = F.array_position(F.array_append(body, ""), "").cast("int")
     status = (
         F.when(F.col("fault").isNotNull(), F.col("fault"))
         .when(F.col("header").isNull(), "no_header")
-        .when(F.col("row_count") == 0, "no_rows")
-        .otherwise(ACCEPTED)
+        .when(F.exists("table", _is_wide_enough), ACCEPTED)
+        .otherwise("no_rows")
     )
     located = (
         _read_names(deliveries)
-        .withColumn("lines", F.when(F.col("fault").isNull(), stripped))
+        .withColumn("lines", F.when(F.col("fault").isNull(), _stripped_lines(F.col("content"))))
         .withColumn("header_no", F.array_position(is_header, True).cast("int"))
         .withColumn("header", F.get(lines, header_no - 1))
         .withColumn("width", field_count(F.col("header")))
         .withColumn("body", F.when(header_no > 0, F.slice(lines, header_no + 1, F.size(lines))))
-        .withColumn("table_size", F.array_position(F.array_append(body, ""), "").cast("int") - 1)
-        .withColumn("row_count", F.coalesce(F.array_size(wide_lines), F.lit(0)).cast("bigint"))
+        .withColumn("table", F.slice(body, 1, first_blank - 1))
     )
-    found = (*REPORT_KEY, "header", "header_no", "width", "body", "table_size", "row_count")
+    found = (*REPORT_KEY, "header", "header_no", "width", "body", "table")
     results = once(status=status, **{name: F.col(name) for name in found})
     return located.select("delivery_id", "file_name", "landed_at", results)
 
@@ -103,7 +109,8 @@ def triage(deliveries: DataFrame) -> DataFrame:
     ``status`` is the first that applies of ``ignored`` (not a report file), the rejections
     ``short_name``, ``bad_date``, ``no_header`` and ``no_rows``, and ``accepted``.
     """
-    return locate_tables(deliveries).select(*_DELIVERY, "row_count")
+    rows = F.coalesce(F.array_size(F.filter("table", _is_wide_enough)), F.lit(0))
+    return locate_tables(deliveries).select(*_DELIVERY, rows.cast("bigint").alias("row_count"))
 
 
 def accepted(deliveries: DataFrame) -> DataFrame:
@@ -124,34 +131,28 @@ def table_fields(
 
     Lines with fewer fields than the header are dropped, and surplus fields are ignored.
     """
-    places = F.array(*(F.array_position("headings", HEADINGS[name]) - 1 for name in LINE_COLUMNS))
-    table = F.when(F.col("status") == ACCEPTED, F.slice("body", 1, F.col("table_size")))
-    line = F.col("line")
-    bound = (F.get("fields", F.get("places", at)).alias(name) for at, name in enumerate(LINE_COLUMNS))
+    known = F.lit([HEADINGS[name] for name in LINE_COLUMNS])
+    places = F.transform(known, lambda heading: F.array_position("headings", heading).cast("int") - 1)
+    table = F.when(F.col("status") == ACCEPTED, F.col("table"))
+    fields, place = F.col("fields"), F.col("places")
+    bound = (F.get(fields, place[at]).alias(name) for at, name in enumerate(LINE_COLUMNS))
     return (
         locate_tables(deliveries)
-        .withColumn("headings", F.split("header", ","))
-        .withColumn("places", places.cast("array<int>"))
-        .select(*_DELIVERY, "header_no", "width", "places", explode(table).alias("offset", "line"))
-        .where(line.isNull() | (field_count(line) >= F.col("width")))
-        .withColumn("fields", F.split(line, ","))
+        .select("*", once(headings=F.split("header", ",")))
+        .withColumn("places", places)
+        .select(*_DELIVERY, "header_no", "width", place, explode(table).alias("offset", "line"))
+        .select("*", once(fields=F.split("line", ",")))
+        .where(fields.isNull() | (F.size(fields) >= F.col("width")))
         .select(*_DELIVERY, (F.col("header_no") + F.col("offset") + 1).alias("line_no"), *bound)
     )
 
 
-def _typed(fields: DataFrame) -> DataFrame:
-    return fields.withColumns(
-        {name: empty_as_null(F.col(name)) for name in STOCK_LABELS}
-        | {name: parse_number(F.col(name)) for name in MEASURES}
-    )
-
-
 def extract_lots(deliveries: DataFrame) -> DataFrame:
     """Typed lots, each with the delivery and line it came from. Labels stay as they were written."""
-    lots = _typed(table_fields(deliveries))
+    lots = type_line_fields(table_fields(deliveries))
     return lots.select("delivery_id", "landed_at", "line_no", *LOT_COLUMNS)
 
 
 def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     """Lots and triage in one pass: a row per lot, and one empty row per delivery not accepted."""
-    return _typed(table_fields(deliveries, F.posexplode_outer))
+    return type_line_fields(table_fields(deliveries, F.posexplode_outer))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from yardbook.functions.dates import parse_day_first
 from yardbook.functions.evaluation import once
-from yardbook.functions.numbers import parse_number
 from yardbook.functions.text import empty_as_null, strip
-from yardbook.schema import HEADINGS, LABELS, LOT_COLUMNS, MEASURES
+from yardbook.operators.lots import type_line_fields
+from yardbook.schema import HEADINGS, LOT_COLUMNS
 
 # Inner quotes are doubled, and white space belongs to the field.
 CSV_DIALECT = {
@@ -21,11 +21,11 @@ _HEADER_START = f"{HEADINGS['saleyard']},{HEADINGS['report_date']},"
 
 def type_lot_text(rows: DataFrame) -> DataFrame:
     """Type the 14 lot columns from their text. An unreadable value is null and its row stays."""
-    return rows.withColumns(
-        {name: empty_as_null(F.col(name)) for name in LABELS}
-        | {name: parse_number(F.col(name)) for name in MEASURES}
-        | {"report_date": parse_day_first(strip(F.col("report_date")))}
-    )
+    key = {
+        "saleyard": empty_as_null(F.col("saleyard")),
+        "report_date": parse_day_first(strip(F.col("report_date"))),
+    }
+    return type_line_fields(rows.withColumns(key))
 
 
 def split_history_lines(lines: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,17 +26,20 @@ def sharded_join(
     asker_id: str,
     askers_per_shard: int = 64,
 ) -> DataFrame:
-    """Many-to-many inner join whose work is spread by the size of its output.
+    """Many-to-many inner join, null equal to null, whose work is spread by the size of its output.
 
     Adaptive execution measures a join's input, so it misses a key that is modest on both sides
     but huge when multiplied. Here the askers of each key are dealt into as many shards as they
     fill and the key's facts are copied to each shard. Keys with few askers are not copied at all.
     """
     shards = askers.groupBy(*key).agg(F.ceil(F.count("*") / askers_per_shard).alias("_shards"))
-    dealt = join_on(askers, shards, key).withColumn(
-        "_shard", F.pmod(F.xxhash64(asker_id), F.col("_shards"))
-    )
-    copied = join_on(facts, shards, key).withColumn(
-        "_shard", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
-    )
-    return join_on(copied.drop("_shards"), dealt.drop("_shards"), [*key, "_shard"]).drop("_shard")
+
+    def sharded(rows: DataFrame, shard: Column) -> DataFrame:
+        placed = join_on(rows, shards, key).withColumn("_shard", shard)
+        return placed.select(*rows.columns, F.struct(*key, "_shard").alias("_meeting"))
+
+    dealt = sharded(askers, F.pmod(F.xxhash64(asker_id), F.col("_shards"))).drop(*key)
+    copied = sharded(facts, F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
+    # Naming the number of partitions stops Spark from merging them for being small.
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return copied.repartition(partitions, "_meeting").join(dealt, "_meeting").drop("_meeting")

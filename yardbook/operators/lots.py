@@ -4,23 +4,38 @@ The history keeps labels exactly as they came. They are cleaned when queried, so
 rule never needs the history rewritten.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardbook.functions.dates import week_start
-from yardbook.functions.numbers import finite, is_positive
-from yardbook.functions.text import clean_label
-from yardbook.schema import LABELS, MEASURES
+from yardbook.functions.numbers import finite, is_positive, parse_number
+from yardbook.functions.text import clean_label, empty_as_null
+from yardbook.schema import LABELS, MEASURES, STOCK_LABELS
+
+
+@cache
+def _each(names: tuple[str, ...], change: Callable[[Column], Column]) -> dict[str, Column]:
+    """The same change to several columns, built once: it takes hundreds of calls to the JVM."""
+    return {name: change(F.col(name)) for name in names}
 
 
 def finite_measures(lots: DataFrame) -> DataFrame:
     """Lots as they are stored and compared: NaN and infinite measures become null."""
-    return lots.withColumns({name: finite(F.col(name)) for name in MEASURES})
+    return lots.withColumns(_each(MEASURES, finite))
+
+
+def type_line_fields(fields: DataFrame) -> DataFrame:
+    """Type the twelve fields of a price line. Empty labels and unreadable numbers become null."""
+    typed = _each(STOCK_LABELS, empty_as_null) | _each(MEASURES, parse_number)
+    return finite_measures(fields.withColumns(typed))
 
 
 def clean_labels(lots: DataFrame) -> DataFrame:
     """Lots with stripped labels, missing ones reading ``nan``."""
-    return lots.withColumns({name: clean_label(F.col(name)) for name in LABELS})
+    return lots.withColumns(_each(LABELS, clean_label))
 
 
 def clean_lots(lots: DataFrame) -> DataFrame:

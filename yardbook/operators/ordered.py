@@ -14,42 +14,51 @@ from yardbook.operators.joins import join_on
 from yardbook.sources.storage import materialize
 
 _RANGE = "_range"
+_PLACE = "_place"
 
 
 def _in_ranges(rows: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
-    ranged = rows.repartitionByRange(*within, *order)
-    return materialize(ranged.withColumn(_RANGE, F.spark_partition_id()))
+    """Store rows with their range, and a place that rises by one from row to row inside it."""
+    ranged = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
+    marks = {_RANGE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
+    return materialize(ranged.withColumns(marks))
 
 
-def running_total(
-    rows: DataFrame, name: str, value: Column, order: Sequence[str], within: Sequence[str] = ()
-) -> DataFrame:
-    """Add the sum of ``value`` up to and including each row, in ``order`` within its group.
+def _in_earlier_ranges(subtotal: str, within: Sequence[str]) -> Column:
+    earlier = Window.partitionBy(*within).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(subtotal).over(earlier), F.lit(0))
 
-    ``order`` must tell the rows of a group apart, and ``value`` must not be null.
-    """
+
+def number_rows(
+    rows: DataFrame, name: str, order: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
+    """Number the rows of each group from 1, without gaps, in ``order``."""
     ranged = _in_ranges(rows, within, order)
     piece = [*within, _RANGE]
-    earlier = Window.partitionBy(*within).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    offset = _in_earlier_ranges("_rows", within) - F.col("_first") + 1
     offsets = (
-        ranged.groupBy(*piece)
-        .agg(F.sum(value).alias("_subtotal"))
-        .select(*piece, F.sum("_subtotal").over(earlier).alias("_offset"))
-        .where(F.col("_offset").isNotNull())
-    )
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        join_on(ranged.withColumn(name, F.sum(value).over(so_far)), offsets, piece, "left")
-        .withColumn(name, F.col(name) + F.coalesce("_offset", F.lit(0)))
-        .drop(_RANGE, "_offset")
+        ranged.groupBy(piece)
+        .agg(F.count("*").alias("_rows"), F.min(_PLACE).alias("_first"))
+        .select(*piece, offset.alias("_offset"))
     )
+    number = F.col(_PLACE) + F.col("_offset")
+    return join_on(ranged, offsets, piece).select(*rows.columns, number.alias(name))
 
 
-def number_rows(
-    rows: DataFrame, name: str, order: Sequence[str], within: Sequence[str] = ()
+def running_total(
+    rows: DataFrame, name: str, value: str, order: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
-    """Number the rows of each group from 1, without gaps, in ``order``."""
-    return running_total(rows, name, F.lit(1), order, within)
+    """Add the sum of a non-null ``value`` up to and including each row of its group, in ``order``."""
+    ranged = _in_ranges(rows, within, order)
+    piece = [*within, _RANGE]
+    offsets = (
+        ranged.groupBy(piece)
+        .agg(F.sum(value).alias("_subtotal"))
+        .select(*piece, _in_earlier_ranges("_subtotal", within).alias("_offset"))
+    )
+    inside = ranged.withColumn("_inside", F.sum(value).over(Window.partitionBy(piece).orderBy(_PLACE)))
+    so_far = F.col("_offset") + F.col("_inside")
+    return join_on(inside, offsets, piece).select(*rows.columns, so_far.alias(name))
 
 
 def with_previous(
@@ -61,13 +70,13 @@ def with_previous(
     across = Window.partitionBy(*within).orderBy(_RANGE)
     handed_on = (
         ranged.groupBy(*piece)
-        .agg(F.max_by(row, F.struct(*order)).alias("_last"))
+        .agg(F.max_by(row, _PLACE).alias("_last"))
         .select(*piece, F.lag("_last").over(across).alias("_handed_on"))
         .where(F.col("_handed_on").isNotNull())
     )
-    inside = Window.partitionBy(*piece).orderBy(*order)
+    inside = Window.partitionBy(piece).orderBy(_PLACE)
     return (
         join_on(ranged.withColumn("previous", F.lag(row).over(inside)), handed_on, piece, "left")
         .withColumn("previous", F.coalesce("previous", "_handed_on"))
-        .drop(_RANGE, "_handed_on")
+        .drop(_RANGE, _PLACE, "_handed_on")
     )

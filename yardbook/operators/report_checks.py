@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardbook.functions.dates import utc_day, week_start
-from yardbook.functions.numbers import parse_number
+from yardbook.functions.numbers import finite, parse_number
 from yardbook.operators.extract import accepted, field_count, locate_tables, table_fields
 from yardbook.operators.ordered import with_previous
 from yardbook.operators.selection import WINDOWS
@@ -15,7 +15,7 @@ def irregular_lines(deliveries: DataFrame) -> DataFrame:
     """The lines after a header that are dropped, cut or likely misread, with the first reason."""
     line, fields, width = F.col("line_text"), field_count(F.col("line_text")), F.col("width")
     reason = (
-        F.when(F.col("offset") >= F.col("table_size"), F.when(fields >= width, "after_table"))
+        F.when(F.col("offset") >= F.size("table"), F.when(fields >= width, "after_table"))
         .when(fields < width, "short")
         .when(line == F.col("header"), "repeated_header")
         .when(line.contains('"'), "quoted")
@@ -37,7 +37,7 @@ def unreadable_measures(deliveries: DataFrame) -> DataFrame:
     return (
         table_fields(deliveries)
         .unpivot("delivery_id", list(MEASURES), "measure", "raw_text")
-        .where((text != "") & parse_number(text).isNull())
+        .where((text != "") & finite(parse_number(text)).isNull())
         .groupBy("measure", "raw_text")
         .agg(F.count("*").alias("fields"), F.count_distinct("delivery_id").alias("deliveries"))
     )

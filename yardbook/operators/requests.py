@@ -6,22 +6,31 @@ The whole market has its own cells, under a null saleyard. A request is then joi
 only to the cells of the saleyards it names, or to the market's if it names none.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardbook.functions.dates import utc_day
-from yardbook.functions.metrics import METRICS, lot_totals, summed_totals
+from yardbook.functions.metrics import METRICS, TOTALS, lot_totals, mean, summed_totals
 from yardbook.operators.joins import join_on, sharded_join
 from yardbook.operators.lots import clean_lots
 from yardbook.operators.selection import LABEL_LISTS
 from yardbook.operators.summary import SUMMARY_COLUMNS, summarise_totals
-from yardbook.operators.trend import TREND_START, metric_rows, trend_lots
+from yardbook.operators.trend import TREND_START, trend_lots
 from yardbook.schema import REPORT_KEY, STOCK_LABELS
 from yardbook.sources.storage import materialize
 
+# Above this many requests for a saleyard, subtotalling its cells is cheaper than testing them all.
+BUSY_REQUESTS = 128
+
+# Labels to break totals down by, each with the labels whose lists narrow it.
+Facets = Mapping[str, Sequence[str]]
+_SELECTED_BANDS: Facets = {"weight_range": STOCK_LABELS}
+_FILTER_OPTIONS: Facets = {label: STOCK_LABELS[:place] for place, label in enumerate(STOCK_LABELS)}
+
 
 def _selections(requests: DataFrame) -> DataFrame:
     """Requests with ``after``, the day before their window, and their lists in canonical form.
@@ -44,7 +53,7 @@ def _selections(requests: DataFrame) -> DataFrame:
     )
 
 
-def _passes(*labels: str) -> Column:
+def _passes(labels: Sequence[str]) -> Column:
     """Whether a cell passes a request's lists for the given labels."""
     passes = F.lit(True)
     for label in labels:
@@ -57,6 +66,15 @@ def _in_window() -> Column:
     return F.col("report_date") > F.col("after")
 
 
+def _any_value() -> Column:
+    return F.lit(None).cast("string")
+
+
+def _each_choice(chosen: Column) -> Column:
+    """One row per element of a list, or a single null, for any value, if it doesn't filter."""
+    return F.explode(F.coalesce(chosen, F.array(_any_value())))
+
+
 def _reachable_lots(lots: DataFrame, selections: DataFrame) -> DataFrame:
     """The clean lots inside the longest window. A literal bound lets the scan skip older files."""
     earliest = selections.agg(F.min(F.unix_date("after"))).first()[0]
@@ -70,52 +88,94 @@ def _cells(lots: DataFrame, period: str) -> DataFrame:
     return lots.groupingSets([by_saleyard, market], *by_saleyard).agg(*lot_totals())
 
 
-def _meet(selections: DataFrame, cells: DataFrame) -> DataFrame:
-    """Pair each request with the cells of its saleyards, sharding those that many ask for."""
-    whole_market = F.array(F.lit(None).cast("string"))
-    asked = selections.withColumn("saleyard", F.explode(F.coalesce("saleyards", whole_market)))
-    return sharded_join(asked.drop("saleyards"), cells, ["saleyard"], "request_id")
+def _test_cells(asked: DataFrame, cells: DataFrame, facets: Facets) -> DataFrame:
+    """Test every cell of a saleyard against every request for it."""
+    met = join_on(cells, asked, ["saleyard"])
+    values = {facet: F.when(_passes(labels), F.col(facet)) for facet, labels in facets.items()}
+    others = [name for name in met.columns if name not in STOCK_LABELS]
+    offered = met.withColumns(values).unpivot(others, list(facets), "facet", "value")
+    return offered.where(F.col("value").isNotNull())
 
 
-def request_summaries(lots: DataFrame, requests: DataFrame) -> DataFrame:
-    """The weight-band summary of every request that selects any lot."""
+def _look_up_subtotals(asked: DataFrame, cells: DataFrame, period: str, facets: Facets) -> DataFrame:
+    """Subtotal the cells for every way of leaving lists open, and fetch just the ones asked for."""
+
+    def subtotal(facet: str, fixed: Sequence[str]) -> Column:
+        labels = ((F.col(name) if name in fixed else _any_value()).alias(name) for name in STOCK_LABELS)
+        return F.struct(F.lit(facet).alias("facet"), F.col(facet).alias("value"), *labels)
+
+    ways = (
+        subtotal(facet, fixed)
+        for facet, labels in facets.items()
+        for size in range(len(labels) + 1)
+        for fixed in combinations(labels, size)
+    )
+    key = ["saleyard", "facet", *STOCK_LABELS]
+    totals = [name for name in TOTALS if name in cells.columns]
+    subtotals = (
+        cells.select("saleyard", period, *totals, F.inline(F.array(*ways)))
+        .groupBy(*key, period, "value")
+        .agg(*(F.sum(name).alias(name) for name in totals))
+    )
+    lookups = asked.withColumn("facet", F.explode(F.lit(list(facets))))
+    for label in STOCK_LABELS:
+        narrows = F.col("facet").isin([facet for facet in facets if label in facets[facet]])
+        lookups = lookups.withColumn(label, _each_choice(F.when(narrows, F.col(LABEL_LISTS[label]))))
+    return sharded_join(lookups, subtotals, key, "request_id").drop(*STOCK_LABELS)
+
+
+def _answers(selections: DataFrame, cells: DataFrame, period: str, facets: Facets) -> DataFrame:
+    """Partial totals per request, saleyard, period, ``facet`` and ``value``, whatever the window.
+
+    Most saleyards are asked for by a few requests, which simply test their cells. For a busy one
+    that would multiply two large numbers, so its requests look up subtotals instead.
+    """
+    asked = selections.withColumn("saleyard", _each_choice(F.col("saleyards"))).drop("saleyards")
+    busy = materialize(asked.groupBy("saleyard").count().where(F.col("count") > BUSY_REQUESTS))
+    tested = _test_cells(join_on(asked, busy, ["saleyard"], "left_anti"), cells, facets)
+    busy_asked, busy_cells = (join_on(rows, busy, ["saleyard"], "left_semi") for rows in (asked, cells))
+    return tested.unionByName(_look_up_subtotals(busy_asked, busy_cells, period, facets))
+
+
+def _answers_in_window(lots: DataFrame, requests: DataFrame, facets: Facets) -> DataFrame:
     selections = _selections(requests)
     cells = _cells(_reachable_lots(lots, selections), "report_date")
-    selected = _meet(selections, cells).where(_in_window() & _passes(*STOCK_LABELS))
-    bands = selected.groupBy("request_id", "weight_range").agg(*summed_totals())
+    return _answers(selections, cells, "report_date", facets).where(_in_window())
+
+
+def request_summaries(lots: DataFrame, requests: DataFrame) -> DataFrame:
+    """The weight-band summary of every request that selects any lot."""
+    answers = _answers_in_window(lots, requests, _SELECTED_BANDS)
+    bands = answers.groupBy("request_id", F.col("value").alias("weight_range")).agg(*summed_totals())
     return summarise_totals(bands, ["request_id"]).select("request_id", *SUMMARY_COLUMNS)
 
 
 def request_trends(lots: DataFrame, requests: DataFrame, since: date = TREND_START) -> DataFrame:
-    """The weekly trend of every request, for the metrics it asks for, whatever its window."""
-    wanted = F.array_intersect(F.lit(list(METRICS)), "metrics")
-    selections = _selections(requests).withColumn("metrics", wanted).where(F.size("metrics") > 0)
-    key = ["request_id", "week", "weight_range"]
-    totals = (
-        _meet(selections, _cells(trend_lots(lots, since=since), "week"))
-        .where(_passes(*STOCK_LABELS))
-        .groupBy(*key)
+    """The weekly trend of every request, for the metrics it asks for, whatever its window.
+
+    A week and band whose heads total 0 has no rows.
+    """
+    selections = (
+        _selections(requests)
+        .where(F.arrays_overlap("metrics", F.lit(list(METRICS))))
+        .withColumns({metric: F.array_contains("metrics", metric) for metric in METRICS})
+    )
+    cells = _cells(trend_lots(lots, since=since), "week")
+    return (
+        _answers(selections, cells, "week", _SELECTED_BANDS)
+        .groupBy("request_id", "week", F.col("value").alias("weight_range"), *METRICS)
         .agg(*summed_totals())
+        .withColumns({metric: F.when(F.col(metric), mean(metric)) for metric in METRICS})
+        .unpivot(["request_id", "week", "weight_range"], list(METRICS), "metric", "value")
+        .where(F.col("value").isNotNull())
     )
-    asked = selections.select("request_id", F.explode("metrics").alias("metric"))
-    return join_on(metric_rows(totals, key, METRICS), asked, asked.columns, "left_semi")
 
 
 def request_facet_options(lots: DataFrame, requests: DataFrame) -> DataFrame:
     """Every request's options for the three stock filters, with the lots behind each value."""
-    selections = _selections(requests)
-    cells = _cells(_reachable_lots(lots, selections), "report_date")
-    offered = (
-        F.when(_passes(*STOCK_LABELS[:place]), F.col(label)).alias(label)
-        for place, label in enumerate(STOCK_LABELS)
-    )
     position = F.row_number().over(Window.partitionBy("request_id", "facet").orderBy("value"))
     return (
-        _meet(selections, cells)
-        .where(_in_window())
-        .select("request_id", "lot_count", *offered)
-        .unpivot(["request_id", "lot_count"], list(STOCK_LABELS), "facet", "value")
-        .where(F.col("value").isNotNull())
+        _answers_in_window(lots, requests, _FILTER_OPTIONS)
         .groupBy("request_id", "facet", "value")
         .agg(F.sum("lot_count").alias("lot_count"))
         .select("request_id", "facet", "value", position.alias("position"), "lot_count")
@@ -128,37 +188,27 @@ def _selected_reports(filters: DataFrame, cells: DataFrame) -> DataFrame:
     A whole-market filter first picks among the market's cells, then fetches only the saleyards'
     cells behind those it picked.
     """
-    picked = _meet(filters, cells).where(_in_window() & _passes(*STOCK_LABELS))
-    at_saleyard = F.col("saleyard").isNotNull()
+    everywhere, at_saleyard = F.col("saleyards").isNull(), F.col("saleyard").isNotNull()
+    named = _answers(filters.where(~everywhere), cells, "report_date", _SELECTED_BANDS)
     cell = ["report_date", *STOCK_LABELS]
-    market_picks = picked.where(~at_saleyard).select("request_id", "after", *cell)
-    behind = sharded_join(market_picks, cells.where(at_saleyard), cell, "request_id")
-    columns = ["request_id", "after", *REPORT_KEY, "lot_count"]
+    asked = filters.where(everywhere).withColumn("saleyard", _each_choice(F.col("saleyards")))
+    picks = (
+        sharded_join(asked, cells.where(~at_saleyard), ["saleyard"], "request_id")
+        .where(_in_window() & _passes(STOCK_LABELS))
+        .select("request_id", "after", *cell)
+    )
+    behind = sharded_join(materialize(picks), cells.where(at_saleyard), cell, "request_id")
+    report = ["request_id", "after", *REPORT_KEY]
     return (
-        picked.where(at_saleyard)
-        .select(columns)
-        .unionByName(behind.select(columns))
-        .groupBy("request_id", "after", *REPORT_KEY)
+        named.where(_in_window())
+        .unionByName(behind, allowMissingColumns=True)
+        .groupBy(report)
         .agg(F.sum("lot_count").alias("selected_lots"))
     )
 
 
-def request_export_sizes(lots: DataFrame, requests: DataFrame) -> DataFrame:
-    """For every request, the lots and reports it selects and the lots its export would hold.
-
-    Requests with the same four lists are worked out once, under the id of the first and over the
-    longest of their windows. The counts are kept per day, so that each request can add up its own.
-    """
-    selections = _selections(requests)
-    lists: Sequence[str] = list(LABEL_LISTS.values())
-    filters = selections.groupBy(*lists).agg(
-        F.min("request_id").alias("request_id"), F.min("after").alias("after")
-    )
-    cells = materialize(
-        _cells(_reachable_lots(lots, selections), "report_date").select(
-            *REPORT_KEY, *STOCK_LABELS, "lot_count"
-        )
-    )
+def _daily_counts(filters: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per filter, the counts that a window gains by reaching back to each ``day``."""
     reports = materialize(_selected_reports(filters, cells))
     days = reports.groupBy("request_id", "report_date").agg(
         F.sum("selected_lots").alias("selected_lots"), F.count("*").alias("reports_used")
@@ -169,30 +219,45 @@ def request_export_sizes(lots: DataFrame, requests: DataFrame) -> DataFrame:
     sizes = cells.dropna().groupBy(*REPORT_KEY).agg(F.sum("lot_count").alias("lot_count"))
     # A report on a selected day is exported by the windows that reach both that day and the last
     # day on which its saleyard was selected, so it is counted under the earlier of the two.
-    day = F.least("report_date", "last_selected").alias("day")
-    candidates = (
-        sharded_join(saleyards, sizes, ["saleyard"], "request_id")
+    exported = (
+        sharded_join(materialize(saleyards), sizes, ["saleyard"], "request_id")
         .where(_in_window())
-        .groupBy("request_id", "report_date", day)
+        .groupBy("request_id", "report_date", F.least("report_date", "last_selected").alias("day"))
         .agg(F.sum("lot_count").alias("export_lots"))
+        .join(days, ["request_id", "report_date"], "left_semi")
+        .groupBy("request_id", "day")
+        .agg(F.sum("export_lots").alias("export_lots"))
     )
-    exported = candidates.join(days, ["request_id", "report_date"], "left_semi").drop("report_date")
-    counts = ("selected_lots", "reports_used", "export_lots")
-    daily = (
-        days.withColumnRenamed("report_date", "day")
-        .unionByName(exported, allowMissingColumns=True)
-        .groupBy(F.col("request_id").alias("filter_id"), "day")
-        .agg(*(F.sum(name).alias(name) for name in counts))
+    return days.withColumnRenamed("report_date", "day").join(exported, ["request_id", "day"])
+
+
+def request_export_sizes(lots: DataFrame, requests: DataFrame) -> DataFrame:
+    """For every request, the lots and reports it selects and the lots its export would hold.
+
+    Requests with the same four lists are one *filter*, worked out once under the id of the first
+    and over the longest of their windows. Distinct reports cannot be added up from subtotals, so
+    the work is that of the reports each filter selects: all saleyards', for a whole-market one.
+    """
+    selections = _selections(requests)
+    lists = list(LABEL_LISTS.values())
+    filters = materialize(
+        selections.groupBy(lists).agg(*(F.min(name).alias(name) for name in ("request_id", "after")))
     )
+    cells = _cells(_reachable_lots(lots, selections), "report_date")
+    daily = _daily_counts(filters, materialize(cells.select(*REPORT_KEY, *STOCK_LABELS, "lot_count")))
     filter_ids = filters.select(*lists, F.col("request_id").alias("filter_id"))
-    reached = F.col("day") > F.col("after")
-    sums = {name: F.coalesce(F.sum(F.when(reached, F.col(name))), F.lit(0)) for name in counts}
-    sums["export_lots"] = F.when(F.col("all_filters"), sums["selected_lots"]).otherwise(
-        sums["export_lots"]
-    )
+
+    def in_window(count: Column) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("day") > F.col("after"), count)), F.lit(0))
+
+    exported = F.when(F.col("all_filters"), F.col("selected_lots")).otherwise(F.col("export_lots"))
+    with_filter = join_on(selections, filter_ids, lists)
     return (
-        join_on(join_on(selections, filter_ids, lists), daily, ["filter_id"], "left")
-        .groupBy("request_id", "all_filters")
-        .agg(*(count.alias(name) for name, count in sums.items()))
-        .drop("all_filters")
+        join_on(with_filter, daily.withColumnRenamed("request_id", "filter_id"), ["filter_id"], "left")
+        .groupBy("request_id")
+        .agg(
+            in_window(F.col("selected_lots")).alias("selected_lots"),
+            in_window(F.col("reports_used")).alias("reports_used"),
+            in_window(exported).alias("export_lots"),
+        )
     )

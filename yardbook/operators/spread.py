@@ -44,7 +44,7 @@ def _with_quantiles(
             .withColumn("whole", F.max("so_far").over(everything))
             .withColumns({name: found.over(everything) for name, found in lowest.items()})
         )
-    summed = running_total(counts.drop("whole"), "so_far", F.col("weight"), order, within=group)
+    summed = running_total(counts.drop("so_far", "whole"), "so_far", "weight", order, within=group)
     wholes = summed.groupBy(*group).agg(F.max("so_far").alias("whole"))
     weighed = materialize(join_on(summed, wholes, group))
     quantiles = weighed.groupBy(*group).agg(*(found.alias(name) for name, found in lowest.items()))

@@ -25,23 +25,20 @@ def trend_lots(
     return chosen.withColumn("week", week_start("report_date"))
 
 
-def metric_rows(totals: DataFrame, key: Sequence[str], metrics: Sequence[str]) -> DataFrame:
-    """One ``metric`` and ``value`` row per row of totals and metric, unless its heads total 0."""
-    averages = (mean(metric).alias(metric) for metric in metrics)
-    wide = totals.where(F.col("heads") != 0).select(*key, *averages)
-    return wide.unpivot(list(key), list(metrics), "metric", "value")
-
-
 def weekly_trend(
     lots: DataFrame,
     selection: Selection | None = None,
     metrics: Sequence[str] = (DEFAULT_METRIC,),
     since: date = TREND_START,
 ) -> DataFrame:
-    """The chosen averages per Monday-to-Sunday week and band. Weeks without lots are absent."""
+    """One ``metric`` and ``value`` per Monday-to-Sunday week, band and chosen average.
+
+    A week and band without lots, or whose heads total 0, has no rows.
+    """
     key = ["week", "weight_range"]
     totals = trend_lots(lots, selection, since).groupBy(*key).agg(*lot_totals())
-    return metric_rows(totals, key, metrics)
+    averages = totals.where(F.col("heads") != 0).withColumns({name: mean(name) for name in metrics})
+    return averages.unpivot(key, list(metrics), "metric", "value")
 
 
 def trend_matrix(

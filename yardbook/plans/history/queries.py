@@ -8,7 +8,6 @@ from yardbook.operators.history_lines import history_lots, split_history_lines
 from yardbook.operators.lots import priced_lots
 from yardbook.operators.names import match_saleyard_names, rename_saleyards
 from yardbook.operators.series import weekly_prices
-from yardbook.sources.csv_files import read_history_csv, write_history_csv
 from yardbook.sources.storage import scratch_folder
 from yardbook.sources.tables import read_table, table_path
 
@@ -21,8 +20,8 @@ def import_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the whole history as CSV, and return the lots as read back from the files."""
-    folder = write_history_csv(read_table(spark, data_dir, "lots"), scratch_folder(spark, "csv"))
-    return read_history_csv(spark, folder)
+    out = scratch_folder(spark, "csv")
+    return maintenance.export_history_csv(spark, table_path(data_dir, "lots"), out)
 
 
 def history_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The DuckDB statements that say, independently of Spark, what the ready-made queries return."""
 
 import re
+from functools import cache
 from pathlib import Path
 
 from yardbook.functions.text import WHITE_SPACE
@@ -9,6 +10,16 @@ _PLACEHOLDER = re.compile(r"\$\{(\w+)\}")
 _WHITE_SPACE_SQL = " || ".join(f"chr({ord(character)})" for character in WHITE_SPACE)
 
 
+@cache
+def _files() -> dict[str, Path]:
+    return {file.stem: file for file in Path(__file__).parent.rglob("*.sql")}
+
+
+def statement_names() -> set[str]:
+    """The names of all statements, including those that only serve as parts of others."""
+    return set(_files())
+
+
 def statement(name: str) -> str:
     """The text of ``<name>.sql``, over views named like the tables of a data folder.
 
@@ -17,6 +28,5 @@ def statement(name: str) -> str:
     """
     if name == "white_space":
         return _WHITE_SPACE_SQL
-    (file,) = Path(__file__).parent.rglob(f"{name}.sql")
-    text = file.read_text(encoding="utf-8")
+    text = _files()[name].read_text(encoding="utf-8")
     return _PLACEHOLDER.sub(lambda used: f"(\n{statement(used[1])}\n)", text)

@@ -1,6 +1,6 @@
 """The stored price history: distinct typed lots in Parquet, one folder per month and edition."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,17 +57,25 @@ class History:
 
     def added_by(self, label: str) -> DataFrame:
         """The lots that were new when they were added under a label."""
-        return self._scan(edition for edition in self._editions() if edition.label == label)
+        return self._scan([edition for edition in self._editions() if edition.label == label])
 
     def add(self, lots: DataFrame, label: str | None = None) -> None:
         """Store the lots that the history lacks. A corrected lot stands beside the old one.
 
-        Adding the same lots again stores nothing. ``lots`` is read more than once.
+        Only the stored lots of the same reports are shuffled, and one aggregation both removes
+        repeats and compares. Adding the same lots again stores nothing. ``lots`` is read more than
+        once.
         """
         reports = lots.select(*REPORT_KEY).distinct()
         known = join_on(self.read_months_of(lots), reports, REPORT_KEY, "left_semi")
-        unseen = join_on(_distinct_lots(lots), known, LOT_COLUMNS, "left_anti")
-        self._write(unseen, replaces=False, label=label)
+        unseen = (
+            finite_measures(lots.select(*LOT_COLUMNS, F.lit(False).alias("known")))
+            .unionByName(known.withColumn("known", F.lit(True)))
+            .groupBy(*LOT_COLUMNS)
+            .agg(F.max("known").alias("known"))
+            .where("NOT known")
+        )
+        self._write(unseen.drop("known"), replaces=False, label=label)
 
     def replace_reports(self, lots: DataFrame) -> None:
         """Make the given lots the only rows of their reports, however the stored name is padded."""
@@ -84,20 +92,24 @@ class History:
         return list_editions(self.spark, self.root)
 
     def _scan(
-        self, editions: Iterable[Edition], wanted: Callable[[int], bool] = lambda month: True
+        self, editions: Sequence[Edition], wanted: Callable[[int], bool] = lambda month: True
     ) -> DataFrame:
         """Read the live folders of the wanted months. A replacement hides only its own months."""
-        live: dict[int, list[str]] = {}
-        for edition in editions:
-            for name in child_names(self.spark, edition.folder):
-                column, _, value = name.partition("=")
-                if column == _MONTH and wanted(month := int(value)):
-                    earlier = [] if edition.replaces else live.get(month, [])
-                    live[month] = [*earlier, f"{edition.folder}/{name}"]
-        if not live:
+        folders: list[str] = []
+        replaced: set[int] = set()
+        for edition in reversed(editions):
+            names = (name.partition("=") for name in child_names(self.spark, edition.folder))
+            months = {int(value) for column, _, value in names if column == _MONTH}
+            live = sorted(filter(wanted, months - replaced))
+            if len(live) == len(months):
+                folders.append(edition.folder)
+            else:
+                folders.extend(f"{edition.folder}/{_MONTH}={month}" for month in live)
+            if edition.replaces:
+                replaced |= months
+        if not folders:
             return no_rows(self.spark, LOTS)
-        folders = [folder for month in live.values() for folder in month]
-        return self.spark.read.schema(LOTS).parquet(*folders)
+        return self.spark.read.schema(LOTS).parquet(*folders, recursiveFileLookup=True)
 
     def _write(self, lots: DataFrame, *, replaces: bool, label: str | None = None) -> None:
         """Rebalancing splits a large month over tasks; sorting lets date filters skip row groups."""

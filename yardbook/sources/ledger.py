@@ -18,16 +18,16 @@ class Ledger(StoredTable):
 
     def start_from(self, log: DataFrame) -> None:
         """Take over an existing log, row for row, unless the ledger has been started already."""
-        if self.read().isEmpty():
+        if not self._live():
             self.write(log)
 
     def last_seq(self) -> int:
         """The highest ``seq`` so far, or 0."""
         return self.read().agg(F.max("seq")).first()[0] or 0
 
-    def record(self, saved: DataFrame) -> None:
-        """Append the ``saved_reports`` that are not in the ledger yet. Repeating it adds nothing."""
-        self.write(new_entries(self.read(), saved, self.last_seq()))
+    def record(self, saved: DataFrame) -> DataFrame:
+        """Append the ``saved_reports`` that are not in the ledger yet, and return the new rows."""
+        return self.write(new_entries(self.read(), saved, self.last_seq()))
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
