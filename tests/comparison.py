@@ -1,11 +1,11 @@
 """Comparing a Spark result with expected rows or with a DuckDB statement."""
 
-import math
 from collections.abc import Iterable
-from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from yardbook.sources.tables import SCHEMAS, table_path
@@ -21,44 +21,45 @@ DUCKDB_TYPES = {
 }
 
 
-def rows_of(result: DataFrame) -> list[tuple]:
-    """A result as tuples, with timestamps as naive UTC whatever the machine's time zone."""
+def _fetch(result: DataFrame) -> pa.Table:
+    """A result with timestamps as naive UTC, whatever the machine's time zone."""
     table = result.toArrow()
-    columns = (
-        column.cast("timestamp[us]") if kind == "timestamp" else column
-        for column, (_, kind) in zip(table.columns, result.dtypes)
+    columns = [
+        column.cast("timestamp[us]") if pa.types.is_timestamp(column.type) else column
+        for column in table.columns
+    ]
+    return pa.table(columns, names=table.column_names)
+
+
+def _assert_same(found: pa.Table, wanted: pa.Table) -> None:
+    """Rows are sorted on exact columns first, so floating-point noise doesn't reorder them."""
+    fields = sorted(found.schema, key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in fields]
+    found, wanted = found.sort_by(order), wanted.cast(found.schema).sort_by(order)
+    assert len(found) == len(wanted), (
+        f"got {len(found)} rows, expected {len(wanted)}: {found.slice(0, 12).to_pylist()}"
     )
-    return list(zip(*(column.to_pylist() for column in columns)))
-
-
-def _sort_key(row: tuple) -> tuple:
-    """Exact values first, so that rows differing only by floating-point noise sort alike."""
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [float(f"{value:.7g}") for value in row if isinstance(value, float)], repr(row)
-
-
-def _same(actual: object, expected: object) -> bool:
-    if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)
-    return actual == expected
+    for field in fields:
+        got, want = found[field.name], wanted[field.name]
+        values = got.to_numpy(), want.to_numpy()
+        if pa.types.is_floating(field.type):
+            equal = np.isclose(*values, rtol=1e-9, atol=1e-9)
+        else:
+            equal = np.equal(*values)
+        wrong = np.flatnonzero(~(equal | (got.is_null().to_numpy() & want.is_null().to_numpy())))[:1]
+        assert not wrong.size, (
+            f"got {found.take(wrong).to_pylist()}, expected {wanted.take(wrong).to_pylist()}"
+        )
 
 
 def assert_rows(result: DataFrame, expected: Iterable[tuple] | DataFrame) -> None:
     """Assert the same rows in any order, repeats counted, doubles equal to nine digits."""
+    found = _fetch(result)
     if isinstance(expected, DataFrame):
-        expected = rows_of(expected)
-    doubles = [kind == "double" for _, kind in result.dtypes]
-
-    def plain(value: object, is_double: bool) -> object:
-        if isinstance(value, datetime):
-            return value.replace(tzinfo=None)
-        return float(value) if is_double and value is not None else value
-
-    wanted = [tuple(plain(*pair) for pair in zip(row, doubles, strict=True)) for row in expected]
-    found = rows_of(result)
-    for got, want in zip(sorted(found, key=_sort_key), sorted(wanted, key=_sort_key)):
-        assert all(map(_same, got, want)), f"got {got}, expected {want}"
-    assert len(found) == len(wanted), f"got {len(found)} rows, expected {len(wanted)}"
+        _assert_same(found, _fetch(expected))
+    else:
+        rows = [dict(zip(result.columns, row, strict=True)) for row in expected]
+        _assert_same(found, pa.Table.from_pylist(rows, found.schema))
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -66,8 +67,8 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(table_path(data_dir, name))
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
@@ -77,4 +78,4 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         expected = connection.sql(sql)
         columns = [(name, DUCKDB_TYPES[kind]) for name, kind in result.dtypes]
         assert columns == list(zip(expected.columns, map(str, expected.types)))
-        assert_rows(result, expected.fetchall())
+        _assert_same(_fetch(result), expected.to_arrow_table())
