@@ -74,7 +74,8 @@ class _Maker(Random):
     def lots(self) -> list[dict]:
         rows = [self.lot() for _ in range(900)]
         page = [self.lot() | {"report_date": date(2025, 2, 3)} for _ in range(10)]
-        copies = {"A": page, "B": page[::-1] + page[:2], "C": page[:8], "D": page[:8], "E": page[:6]}
+        shuffled, cut = page[::-1] + page[:2], page[:8]
+        copies = {"A": page, "B": shuffled, "C": cut, "D": cut, "E": page[:6]}
         copied = [line | {"saleyard": name} for name, lines in copies.items() for line in lines]
         return rows + rows[:60] + [rows[0]] * 400 + copied
 
@@ -90,10 +91,12 @@ class _Maker(Random):
         return self.sometimes(odd, f"{stem}.csv", 0.25)
 
     def content(self, stored: list[dict]) -> str:
-        others = self.sample([*LINE_COLUMNS[1:], "Score", "head_count"], self.choice([1, 9, 13, 13]))
+        width = self.choice([1, 9, 13, 13])
+        others = self.sample([*LINE_COLUMNS[1:], "Score", "head_count"], width)
         columns = ["category", *others]
         header = ",".join(HEADINGS.get(name, name) for name in columns)
-        rows = [",".join(self.fields(self.choice(stored), columns)) for _ in range(self.randrange(7))]
+        length = self.randrange(7)
+        rows = [",".join(self.fields(self.choice(stored), columns)) for _ in range(length)]
         odd = ["", "\xa0", header, "Cow", "," * len(others), "," * 20, '"1,900"' + "," * 13]
         lines = [
             *self.choice([[], ["Sale report", ""]]),

@@ -46,7 +46,8 @@ def _assert_same(found: pa.Table, wanted: pa.Table) -> None:
             equal = np.isclose(*values, rtol=1e-9, atol=1e-9)
         else:
             equal = np.equal(*values)
-        wrong = np.flatnonzero(~(equal | (got.is_null().to_numpy() & want.is_null().to_numpy())))[:1]
+        both_null = got.is_null().to_numpy() & want.is_null().to_numpy()
+        wrong = np.flatnonzero(~(equal | both_null))[:1]
         assert not wrong.size, (
             f"got {found.take(wrong).to_pylist()}, expected {wanted.take(wrong).to_pylist()}"
         )

@@ -28,6 +28,7 @@ LISTS = [
     (None, "17/04/2025", "empty"),
     ("Long Flat", "22/04/2025", "listed"),
 ]
+NEWEST_REPORTS = ["Alder_22-04-2025.csv", "Long_Flat_22-04-2025.csv"]
 LOG = "Saleyard,Report Date\nAlder,15/4/2025\nAlder,soon\nAlder ,15/04/2025\nCedar,08/04/2025\n"
 
 
@@ -56,13 +57,13 @@ def test_every_catalog_row_is_explained(spark, catalog):
 
 def test_plan_compares_dates_and_not_their_spelling(spark, catalog, log, tmp_path):
     plan = acquisition.plan_downloads(spark, catalog, log, str(tmp_path / "out"))
-    assert names(plan) == ["Alder_02-01-2024.csv", "Alder_22-04-2025.csv", "Long_Flat_22-04-2025.csv"]
+    assert names(plan) == ["Alder_02-01-2024.csv", *NEWEST_REPORTS]
 
 
 def test_plan_takes_a_missing_ledger_as_empty_and_obeys_its_cutoff(spark, catalog, tmp_path):
     missing, out = str(tmp_path / "none"), str(tmp_path / "out")
     plan = acquisition.plan_downloads(spark, catalog, missing, out, cutoff=date(2025, 1, 1))
-    assert names(plan) == ["Alder_15-04-2025.csv", "Alder_22-04-2025.csv", "Long_Flat_22-04-2025.csv"]
+    assert names(plan) == ["Alder_15-04-2025.csv", *NEWEST_REPORTS]
 
 
 def test_import_accounts_for_every_row_of_the_log(spark, log, tmp_path):
@@ -105,7 +106,8 @@ def test_restarted_acquisition_leaves_exactly_the_failures_pending(
     acquisition.start_ledger(spark, log, ledger)
     outcomes = acquisition.run_acquisition(spark, catalog, ledger, attempts, out)
     assert_rows(Ledger(spark, ledger).read().where("seq > 4"), [(5, "Alder", "22/04/2025")])
-    assert_rows(outcomes.select("saleyard", "status"), [("Alder", "untried"), ("Long Flat", "failed")])
+    statuses = outcomes.select("saleyard", "status")
+    assert_rows(statuses, [("Alder", "untried"), ("Long Flat", "failed")])
     pending = read_published(spark, f"{out}/still_pending")
     assert_rows(acquisition.plan_downloads(spark, catalog, ledger, out), pending)
 
@@ -133,7 +135,8 @@ def test_a_save_is_confirmed_by_the_first_file_within_thirty_seconds(spark):
         table(spark, "attempt_id bigint, file_name string, attempted_at timestamp", saves),
         table(spark, DELIVERIES, landings),
     )
-    assert_rows(confirmed.select("attempt_id", "delivery_id"), [(1, 8), (2, 8), (3, None), (4, None)])
+    matches = confirmed.select("attempt_id", "delivery_id")
+    assert_rows(matches, [(1, 8), (2, 8), (3, None), (4, None)])
 
 
 def test_only_a_pause_of_more_than_ten_minutes_ends_a_session(spark):

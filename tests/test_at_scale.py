@@ -38,7 +38,8 @@ def test_ordered_operators_agree_with_a_plain_sort(spark, like_large_data, withi
     assert_rows(numbered, expected(lambda keys: range(1, len(keys) + 1)))
     summed = running_total(frame, "so_far", "key", ["key"], within).select("key", "so_far")
     assert_rows(summed, expected(accumulate))
-    lagged = with_previous(frame, ["key"], ["key"], within).selectExpr("key", "previous.key AS last")
+    lagged = with_previous(frame, ["key"], ["key"], within)
+    lagged = lagged.selectExpr("key", "previous.key AS last")
     assert_rows(lagged, expected(lambda keys: [None, *keys]))
 
 
@@ -75,9 +76,14 @@ def test_components_are_found_along_a_long_shuffled_chain(spark):
 
 @pytest.mark.parametrize(
     ("operator", "name"),
-    [(spread.weighted_quartiles, "weighted_price_quartiles"), (spread.price_outliers, "price_outliers")],
+    [
+        (spread.weighted_quartiles, "weighted_price_quartiles"),
+        (spread.price_outliers, "price_outliers"),
+    ],
 )
-def test_quantiles_stay_exact_when_groups_are_split(spark, awkward_tables, like_large_data, operator, name):
+def test_quantiles_of_split_groups_stay_exact(
+    spark, awkward_tables, like_large_data, operator, name
+):
     priced = priced_lots(read_table(spark, awkward_tables, "lots"))
     assert_matches_sql(operator(priced, prices_per_task=1), statement(name), awkward_tables)
 
@@ -88,7 +94,9 @@ def test_requests_get_the_same_answers_from_subtotals(spark, awkward_tables, mon
     assert_matches_sql(QUERIES[name](spark, awkward_tables), statement(name), awkward_tables)
 
 
-@pytest.mark.parametrize("name", ["near_copied_reports", "user_default_summaries", "screen_catalog"])
+@pytest.mark.parametrize(
+    "name", ["near_copied_reports", "user_default_summaries", "screen_catalog"]
+)
 def test_nothing_depends_on_being_broadcast(spark, awkward_tables, like_large_data, name):
     result = QUERIES[name](spark, awkward_tables)
     assert not re.search("Broadcast|Cartesian", final_plan(result))
@@ -114,7 +122,8 @@ def test_a_file_is_split_into_lines_only_once(spark, sample_tables, name):
 
 
 def test_extraction_needs_no_shuffle_and_no_python(spark, sample_tables):
-    assert not re.search("Exchange|Python", final_plan(QUERIES["extract_lots"](spark, sample_tables)))
+    plan = final_plan(QUERIES["extract_lots"](spark, sample_tables))
+    assert not re.search("Exchange|Python", plan)
 
 
 def test_top_saleyards_are_cut_before_the_shuffle(spark, sample_tables):

@@ -73,7 +73,8 @@ def test_summary_weights_by_heads_and_keeps_the_heads_of_unpriced_lots(lots):
 
 def test_summary_is_displayed_in_text_order_under_the_familiar_headings(lots):
     shown = display_summary(band_summary(select_lots(lots, STEERS)), headings=True)
-    assert shown.columns[1:] == ["Weight Range", "Sum of Av LW", "Sum of Av c/kg LW", "Sum of Av $/hd"]
+    headings = ["Weight Range", "Sum of Av LW", "Sum of Av c/kg LW", "Sum of Av $/hd"]
+    assert shown.columns[1:] == headings
     assert [tuple(row) for row in shown.collect()][:2] == [
         (1, "1000+", "0.00", "0.00", "0.00"),
         (2, "200-280", "272.50", "4.75", "1,300.00"),
@@ -126,7 +127,8 @@ def test_each_filter_is_narrowed_only_by_those_before_it(lots):
         "weight_range": ["1000+", "200-280", "400+", "nan"],
         "sale_prefix": ["Feeder", "Processor", "Restocker"],
     }
-    preselected = {row.value: (row.default_rank, row.has_data) for row in options if row.default_rank}
+    ranked = [row for row in options if row.default_rank]
+    preselected = {row.value: (row.default_rank, row.has_data) for row in ranked}
     assert preselected == {"Birch": (1, True), "Aspen": (2, False)}
 
 
@@ -148,7 +150,7 @@ def test_export_with_all_filters_holds_only_the_selected_lots(spark, history, tm
 
 
 def test_only_a_users_first_row_counts_even_if_it_is_empty(spark):
-    rows = [(9, "u1", "Cedar"), (2, "u1", "Birch", "", None, " Alder"), (3, "u2"), (4, "u2", "Cedar")]
+    rows = [(9, "u1", "Elm"), (2, "u1", "Birch", "", None, " Alder"), (3, "u2"), (4, "u2", "Elm")]
     favourites = table(spark, favourites_schema(), rows)
     assert_rows(ranked_favourites(favourites), [("u1", 1, "Birch"), ("u1", 2, " Alder")])
     assert favourites_of(favourites, "nobody") == []

@@ -72,7 +72,8 @@ def test_small_report_counts_are_exact(spark, tables):
 
 
 def test_large_report_counts_are_close_and_unmoved_by_repeats(spark):
-    many = lots_table(spark, [lot()]).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(90_000))))
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(90_000)))
+    many = lots_table(spark, [lot()]).withColumn("n", numbers)
     lots = many.withColumn("saleyard", F.col("n").cast("string"))
     once = approximate.approx_report_counts(lots).drop("lot_count")
     assert all(abs(row.reports / 90_000 - 1) < 0.05 for row in once.collect())
@@ -100,7 +101,8 @@ def test_sample_ignores_row_order_and_takes_a_tenth_of_a_pile_of_copies(spark):
     rows = [lot()] * 500 + [lot(weight_range="400+", avg_price_head=n + 1) for n in range(500)]
     sample = approximate.sampled_band_prices(lots_table(spark, rows))
     assert sample.where("weight_range = '200-280'").first().sampled_lots == 50
-    assert_rows(approximate.sampled_band_prices(lots_table(spark, rows[::-1]).repartition(5)), sample)
+    reordered = lots_table(spark, rows[::-1]).repartition(5)
+    assert_rows(approximate.sampled_band_prices(reordered), sample)
 
 
 def test_price_factors_equal_fitting_lot_by_lot(spark, tables):
@@ -144,7 +146,8 @@ def test_later_prices_never_reach_a_prediction(spark, awkward_tables, model):
     boom = F.when(F.col("report_date") >= PREDICT_FROM, 9).otherwise(1) * F.col("avg_lwt_ckg")
     usual = model(priced, PREDICT_FROM).drop("actual_ckg")
     assert_prices(usual.toPandas().iloc[:, -1])
-    assert_rows(model(priced.withColumn("avg_lwt_ckg", boom), PREDICT_FROM).drop("actual_ckg"), usual)
+    after_boom = model(priced.withColumn("avg_lwt_ckg", boom), PREDICT_FROM)
+    assert_rows(after_boom.drop("actual_ckg"), usual)
 
 
 def test_imputed_prices_beat_the_category_median(spark, sample_tables):
@@ -183,7 +186,10 @@ def test_inferred_bands_are_right_for_most_held_out_lots(spark, sample_tables):
 
 
 def test_bands_are_learnt_from_weights_whatever_they_are_called(spark):
-    training = [lot(weight_range="big", avg_price_head=600), lot(weight_range="0", avg_price_head=3000)]
+    training = [
+        lot(weight_range="big", avg_price_head=600),
+        lot(weight_range="0", avg_price_head=3000),
+    ]
     asked = [
         lot(weight_range=None, avg_price_head=0.01),
         lot(weight_range=" ", avg_price_head=1e9),
@@ -198,7 +204,8 @@ def test_bands_are_learnt_from_weights_whatever_they_are_called(spark):
 
 def profiles_of(data_dir):
     lots = stated("clean_lots", data_dir).query("head_count > 0")
-    return pd.crosstab(lots.saleyard, lots.category, lots.head_count, aggfunc="sum", normalize="index")
+    heads = lots.head_count
+    return pd.crosstab(lots.saleyard, lots.category, heads, aggfunc="sum", normalize="index")
 
 
 def test_segment_distances_are_to_the_segment_mean(spark, tables):
@@ -209,23 +216,26 @@ def test_segment_distances_are_to_the_segment_mean(spark, tables):
     np.testing.assert_allclose(rows.distance[gaps.index], np.linalg.norm(gaps, axis=1), atol=1e-9)
 
 
-def test_segments_are_tight_and_repeatable_when_seeded_from_a_sample(spark, sample_tables, monkeypatch):
+def test_segments_seeded_from_a_sample_are_tight_and_repeatable(spark, sample_tables, monkeypatch):
     monkeypatch.setattr(segments, "SEED_PROFILES", 30)
     lots, profiles = read_table(spark, sample_tables, "lots"), profiles_of(sample_tables)
     found = segments.saleyard_segments(lots)
-    assert (found.toPandas().distance ** 2).sum() <= 0.35 * ((profiles - profiles.mean()) ** 2).values.sum()
+    overall = ((profiles - profiles.mean()) ** 2).values.sum()
+    assert (found.toPandas().distance ** 2).sum() <= 0.35 * overall
     assert_rows(segments.saleyard_segments(lots.repartition(7)), found)
 
 
 def test_equal_profiles_share_a_segment(spark):
     rows = [lot(), lot(saleyard="Birch", head_count=70), lot(saleyard="Cedar", category="Cow")]
-    found = {row.saleyard: row for row in segments.saleyard_segments(lots_table(spark, rows)).collect()}
+    segmented = segments.saleyard_segments(lots_table(spark, rows))
+    found = {row.saleyard: row for row in segmented.collect()}
     assert found["Alder"].segment == found["Birch"].segment != found["Cedar"].segment
     assert {row.distance for row in found.values()} == {0}
 
 
 def known_and_hidden(data_dir):
-    lists = {user: list(dict.fromkeys(yards)) for user, yards in stated("favourite_lists", data_dir).values}
+    written = stated("favourite_lists", data_dir).values
+    lists = {user: list(dict.fromkeys(yards)) for user, yards in written}
     hidden = {user: yards.pop() for user, yards in lists.items() if len(yards) >= 3}
     return {user: yards for user, yards in lists.items() if yards}, hidden
 
@@ -251,8 +261,10 @@ def test_recommendations_find_more_hidden_favourites_than_popularity(spark, samp
     known, hidden = known_and_hidden(sample_tables)
     fans = Counter(yard for yards in known.values() for yard in yards)
     popular = sorted(fans, key=lambda yard: (-fans[yard], yard))
-    baseline = sum(hidden[u] in [yard for yard in popular if yard not in known[u]][:5] for u in hidden)
-    assert queries.recommend_saleyards(spark, sample_tables).where("is_hidden").count() >= 1.5 * baseline
+    obvious = {user: [yard for yard in popular if yard not in known[user]][:5] for user in hidden}
+    baseline = sum(hidden[user] in obvious[user] for user in hidden)
+    found = queries.recommend_saleyards(spark, sample_tables).where("is_hidden")
+    assert found.count() >= 1.5 * baseline
 
 
 def test_recommendations_can_learn_from_every_favourite(spark):

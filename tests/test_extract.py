@@ -56,7 +56,8 @@ def test_lines_that_extraction_drops_or_misreads_are_listed(spark):
 
 
 def test_headings_bind_exactly_and_at_their_first_occurrence(spark):
-    content = "\N{ZERO WIDTH NO-BREAK SPACE}Category, Avg $/Head,Head Count,Head Count\rCow ,1500,4,9"
+    header = "\N{ZERO WIDTH NO-BREAK SPACE}Category, Avg $/Head,Head Count,Head Count"
+    content = f"{header}\rCow ,1500,4,9"
     lots = extract_lots(deliveries_table(spark, (NAME, content)))
     assert_rows(lots.select("category", "avg_price_head", "head_count"), [("Cow ", None, 4)])
 
@@ -101,7 +102,8 @@ def test_lots_written_in_any_layout_are_extracted_unchanged(spark, lines, order,
     rows = [HEADINGS, *lines]
     text = ending.join(",".join("" if r[c] is None else str(r[c]) for c in columns) for r in rows)
     lots = extract_lots(deliveries_table(spark, (NAME, text))).select(*LOT_COLUMNS)
-    assert_rows(lots, [("Long Flat", DAY, *(line[name] for name in LINE_COLUMNS)) for line in lines])
+    expected = [("Long Flat", DAY, *(line[name] for name in LINE_COLUMNS)) for line in lines]
+    assert_rows(lots, expected)
 
 
 def test_a_very_long_report_is_read_whole(spark):

@@ -34,7 +34,7 @@ def test_only_a_missing_label_reads_nan(spark):
 
 def test_only_decimal_numbers_are_read(spark):
     readable = {"12": 12, "12.0": 12, " -1.2e+03\t": -1200, ".5": 0.5, "+5.": 5}
-    unreadable = ["", "NQ", "-", ".", "5d", "0x1p3", "inf", "NaN", "$900", "1,900", "1e999", "7\xa0"]
+    unreadable = ["", "7\xa0", *"NQ - . 5d 0x1p3 inf NaN $900 1,900 1e999".split()]
     cases = readable | dict.fromkeys(unreadable)
     check(spark, lambda text: finite(parse_number(text)), "string", cases)
 
@@ -53,12 +53,14 @@ def test_numbers_are_shown_with_two_decimals_and_thousands(spark):
 def test_dates_must_be_real_and_in_their_format(spark):
     day = date(2024, 2, 9)
     wrong = ["29/02/2025", "9/2/24", "2024-02-09", "09/02/2024 x", "1/1/0000", "009/2/2024", ""]
-    check(spark, parse_day_first, "string", {"09/02/2024": day, "9/2/2024": day} | dict.fromkeys(wrong))
+    cases = {"09/02/2024": day, "9/2/2024": day} | dict.fromkeys(wrong)
+    check(spark, parse_day_first, "string", cases)
     check(spark, parse_file_name_date, "string", {"09-02-2024": day, "9-2-2024": None})
 
 
 def test_weeks_start_on_monday_also_before_1970(spark):
-    days = [start + timedelta(n) for start in (date(1969, 12, 20), date(2024, 12, 25)) for n in range(15)]
+    starts = (date(1969, 12, 20), date(2024, 12, 25))
+    days = [start + timedelta(later) for start in starts for later in range(15)]
     check(spark, week_start, "date", {day: day - timedelta(day.weekday()) for day in days})
 
 

@@ -11,7 +11,7 @@ from tests.comparison import assert_rows
 from yardbook.jobs import ingest as jobs
 from yardbook.jobs.maintenance import refresh_weekly_totals
 from yardbook.sources.csv_files import read_history_csv
-from yardbook.sources.editions import KeyedTable, latest_edition, list_editions, read_published
+from yardbook.sources.editions import KeyedTable, list_editions, read_published
 from yardbook.sources.history import History
 from yardbook.sources.landing import Archive
 from yardbook.sources.sheets import read_sheets
@@ -46,14 +46,14 @@ def sold(lots):
 
 def test_ingest_stores_publishes_and_archives(spark, site):
     land(site, "Prime+Store %20 Vallée_16-04-2025.csv", report(COW, COW))
-    land(site, "Alder_16-04-2025.csv", report("B?ll,400+,1,280,2000").encode().replace(b"?", b"\xff"))
+    land(site, "Alder_16-04-2025.csv", report(BULL).encode().replace(b"Bull", b"B\xffll"))
     land(site, "Alder_31-04-2025.csv", report(COW))
     land(site, "Alder_15-04-2025.xlsx", b"PK\x03\x04\xff")
     land(site, "older/Birch_16-04-2025.csv", report(COW))
     history = ingest(spark, site)
     replaced = "B\N{REPLACEMENT CHARACTER}ll"
     assert_rows(sold(history), [("Prime+Store %20 Vallée", "Cow", 5), ("Alder", replaced, 1)])
-    assert_rows(read_history_csv(spark, latest_edition(spark, f"{site.out}/combined_csv")), history)
+    assert_rows(read_history_csv(spark, f"{site.out}/combined_csv"), history)
     assert_rows(read_sheets(spark, f"{site.out}/by_category").drop("sheet"), history)
     rejected = read_published(spark, f"{site.out}/rejected").select("file_name", "reason")
     assert_rows(rejected, [("Alder_31-04-2025.csv", "bad_date")])
@@ -81,6 +81,21 @@ def test_a_file_is_consumed_once_but_counts_again_when_rewritten(spark, site):
     assert_rows(sold(ingest(spark, site)), [("Alder", "Cow", 5), ("Alder", "Cow", 6)])
 
 
+def test_copies_get_only_new_lots_until_the_history_is_rewritten(spark, site):
+    combined, sheets = f"{site.out}/combined_csv", f"{site.out}/by_category"
+
+    def lots_written_by_ingesting(saleyard):
+        land(site, f"{saleyard}_16-04-2025.csv", report(COW))
+        history = ingest(spark, site)
+        assert_rows(read_history_csv(spark, combined), history)
+        assert_rows(read_sheets(spark, sheets).drop("sheet"), history)
+        return read_history_csv(spark, list_editions(spark, combined)[-1].folder).count()
+
+    assert lots_written_by_ingesting("Alder") == lots_written_by_ingesting("Birch") == 1
+    History(spark, site.history).replace_reports(lots_table(spark, [lot()]))
+    assert lots_written_by_ingesting("Cedar") == 3
+
+
 @pytest.mark.parametrize("step", [(History, "add"), (jobs, "write_sheets"), (Archive, "write")])
 def test_ingest_stopped_at_any_step_archives_nothing_and_recovers(spark, site, monkeypatch, step):
     land(site, "Alder_16-04-2025.csv", report(COW, BULL))
@@ -160,5 +175,7 @@ def test_watching_takes_backfill_and_repeated_names_and_survives_a_replay(spark,
         watch()
     land(site, "second/Alder_16-04-2025.csv", report(COW, BULL), day=date(2024, 1, 1))
     watch()
-    assert_rows(sold(History(spark, site.history).read()), [("Alder", "Cow", 5), ("Alder", "Bull", 1)])
-    assert_rows(rejected_files(spark, f"{site.out}/rejected").read().select("reason"), [("no_rows",)])
+    history = History(spark, site.history).read()
+    assert_rows(sold(history), [("Alder", "Cow", 5), ("Alder", "Bull", 1)])
+    rejected = rejected_files(spark, f"{site.out}/rejected").read()
+    assert_rows(rejected.select("reason"), [("no_rows",)])

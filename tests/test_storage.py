@@ -13,11 +13,18 @@ from tests.builders import lot, lots_table, table
 from tests.comparison import assert_rows
 from yardbook.jobs.maintenance import compact_history, import_history_csv
 from yardbook.schema import HEADINGS
+from yardbook.session import run_together
 from yardbook.sources.csv_files import read_history_csv, write_history_csv
-from yardbook.sources.editions import KeyedTable, StoredTable, list_editions, publish, read_published
+from yardbook.sources.editions import (
+    KeyedTable,
+    StoredTable,
+    list_editions,
+    publish,
+    read_published,
+)
 from yardbook.sources.history import History
 from yardbook.sources.sheets import read_sheets, write_sheets
-from yardbook.sources.storage import materialize, scratch_folder
+from yardbook.sources.storage import exists, materialize, scratch_folder, scratch_scope
 
 PAIRS = "name string, value int"
 MARCH = date(2025, 3, 5)
@@ -69,6 +76,14 @@ def test_scratch_space_is_the_folder_that_the_session_names(spark):
     assert all(shared.removeprefix("file:") in file for file in stored.inputFiles())
 
 
+def test_a_scope_removes_the_scratch_folders_made_inside_it_and_no_others(spark):
+    outside = scratch_folder(spark, "outside")
+    with scratch_scope(spark):
+        (inside,) = run_together(spark, lambda: scratch_folder(spark, "inside"))
+        assert exists(spark, inside)
+    assert exists(spark, outside) and not exists(spark, inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -111,18 +126,18 @@ def test_compacting_in_place_keeps_the_old_history_readable(spark, tmp_path):
 
 
 def test_csv_export_reads_back_exactly_and_is_ordinary_csv(spark, tmp_path):
-    labels = [" pad\t", "a,b", '"', 'say "hi"', "two\nlines", "cr\ronly", "crlf\r\nend", "#", "\\", "é"]
+    labels = [" pad\t", "a,b", '"', 'say "hi"', "#", "\\", "é"]
+    labels += ["two\nlines", "cr\ronly", "crlf\r\nend"]
     rows = [lot(saleyard=text, category=text, head_count=0.1 + 0.2) for text in labels]
     rows += [{}, lot(avg_lwt_ckg=1e-300), lot(saleyard="Saleyard"), lot(), lot()]
     lost = lot(category="", head_count=math.inf)
-    folder = write_history_csv(lots_table(spark, [*rows, lost]), str(tmp_path))
+    write_history_csv(lots_table(spark, [*rows, lost]), str(tmp_path))
     expected = lots_table(spark, [*rows, lot(category=None, head_count=None)])
-    assert sorted(map(repr, read_history_csv(spark, folder).collect())) == sorted(
-        map(repr, expected.collect())
-    )
+    read_back = read_history_csv(spark, str(tmp_path))
+    assert sorted(map(repr, read_back.collect())) == sorted(map(repr, expected.collect()))
 
     records = []
-    for file in Path(folder).glob("*.csv"):
+    for file in tmp_path.glob("*/*.csv"):
         with file.open(encoding="utf-8", newline="") as text:
             header, *lines = csv.reader(text)
         assert header == list(HEADINGS.values())

@@ -77,12 +77,18 @@ def test_weekly_trend_takes_backfill_and_drops_cells_whose_heads_cancel(spark, r
 def test_latest_quote_adds_up_its_day_across_batches_and_ignores_backfill(spark, run):
     batches = [
         [lot(), lot(saleyard="Birch", report_date=LAST_YEAR)],
-        [lot(saleyard="Alder ", head_count=30, avg_lwt_ckg=500), lot(saleyard="Birch", head_count=1)],
+        [
+            lot(saleyard="Alder ", head_count=30, avg_lwt_ckg=500),
+            lot(saleyard="Birch", head_count=1),
+        ],
         [lot(report_date=LAST_YEAR, avg_lwt_ckg=100)],
     ]
     assert_rows(
         prices.read_latest_quotes(spark, run(prices.keep_latest_quotes, (LOTS, batches))),
-        [("Alder", "Steer", "200-280", TODAY, 40, 475), ("Birch", "Steer", "200-280", TODAY, 1, 400)],
+        [
+            ("Alder", "Steer", "200-280", TODAY, 40, 475),
+            ("Birch", "Steer", "200-280", TODAY, 1, 400),
+        ],
     )
 
 
@@ -98,14 +104,16 @@ FILES = [
 
 
 def test_report_summary_follows_the_file_that_landed_last(spark, run):
+    kept = run(reports.keep_report_summaries, (DELIVERIES, FILES))
     assert_rows(
-        reports.read_report_summaries(spark, run(reports.keep_report_summaries, (DELIVERIES, FILES))),
+        reports.read_report_summaries(spark, kept),
         [("Alder", TODAY, 2, 2, 4, 400, 3, 1200), ("Alder", LAST_YEAR, 5, 1, 0, 0, 0, 0)],
     )
 
 
 def test_favourite_updates_count_a_redelivered_report_once(spark, run):
-    favourites = table(spark, favourites_schema(), [(1, "u1", "Alder", "Alder"), (2, "u2", "Birch")])
+    rows = [(1, "u1", "Alder", "Alder"), (2, "u2", "Birch")]
+    favourites = table(spark, favourites_schema(), rows)
 
     def job(files, *places):
         return reports.keep_favourite_updates(files, favourites, *places)
@@ -161,6 +169,7 @@ def test_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, file
     def note(batch, label):
         batches.append([row.id for row in batch.collect()])
 
-    each_batch(replay(spark, source, "id bigint"), str(tmp_path / "p"), note, None).awaitTermination()
+    stream = replay(spark, source, "id bigint")
+    each_batch(stream, str(tmp_path / "progress"), note, None).awaitTermination()
     assert len(batches) == 3
     assert sorted(sum(batches, [])) == list(range(30))

@@ -66,7 +66,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     elif kind is bool:
         parser.add_argument(flag, action="store_true")
     elif parameter.name == "name":
-        parser.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="%(choices)s")
+        names = list(ready_made_queries())
+        parser.add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
     else:
         parser.add_argument(
             flag,

@@ -49,7 +49,8 @@ def import_history_csv(spark: SparkSession, source: str, history: str, out: str)
 
 def export_history_csv(spark: SparkSession, history: str, out: str) -> DataFrame:
     """Publish the whole history as CSV files, and return the lots as read back from them."""
-    return read_history_csv(spark, write_history_csv(read_lots(spark, history), out))
+    write_history_csv(read_lots(spark, history), out)
+    return read_history_csv(spark, out)
 
 
 def split_by_category(spark: SparkSession, history: str, out: str) -> DataFrame:
@@ -90,7 +91,7 @@ def _weekly_totals(cell_lots: DataFrame) -> DataFrame:
 
 
 def _changed_cells(lots: DataFrame, history: History, table: KeyedTable) -> DataFrame:
-    """Recount the cells that some lots fall in, and keep those that the table has wrong or lacks."""
+    """Recount the cells that some lots fall in, and keep those the table has wrong or lacks."""
     touched = materialize(_in_weekly_cells(lots).select(WEEKLY_CELL).distinct())
     week_ends = F.explode(F.array("week", F.date_add("week", 6))).alias("report_date")
     nearby = _in_weekly_cells(history.read_months_of(touched.select(week_ends)))
@@ -104,7 +105,9 @@ def _changed_cells(lots: DataFrame, history: History, table: KeyedTable) -> Data
     )
 
 
-def refresh_weekly_totals(spark: SparkSession, landing: str, history: str, totals: str) -> DataFrame:
+def refresh_weekly_totals(
+    spark: SparkSession, landing: str, history: str, totals: str
+) -> DataFrame:
     """Merge landed files into the history and bring its stored weekly totals into step.
 
     The first refresh totals the whole history. After that only the cells that the files touch are

@@ -10,6 +10,7 @@ priced, so the model can have as many saleyards as the data does.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,7 +46,8 @@ def _explain(cells: DataFrame, terms: Sequence[Term]) -> DataFrame:
     for term in terms:
         alike = Window.partitionBy(*term)
         unexplained = F.sum(F.col("lots") * F.col("residual")).over(alike)
-        cells = cells.withColumn(_effect(term), unexplained / (F.sum("lots").over(alike) + PRIOR_LOTS))
+        evidence = F.sum("lots").over(alike) + PRIOR_LOTS
+        cells = cells.withColumn(_effect(term), unexplained / evidence)
         cells = cells.withColumn("residual", F.col("residual") - F.col(_effect(term)))
     return cells
 
@@ -61,7 +63,7 @@ class PriceEffects:
     saleyards: DataFrame
 
     @classmethod
-    def fit(cls, priced: DataFrame, market_terms: Sequence[Term] = MARKET_TERMS) -> "PriceEffects | None":
+    def fit(cls, priced: DataFrame, market_terms: Sequence[Term] = MARKET_TERMS) -> Self | None:
         """Learn ``avg_lwt_ckg`` from ``priced_lots``. Without any there is no model."""
         log_price = F.log("avg_lwt_ckg")
         cell = sorted({name for term in market_terms for name in term})
@@ -72,7 +74,8 @@ class PriceEffects:
         level, last_week = cells.agg(overall, F.max(F.unix_date("week"))).first()
         if level is None:
             return None
-        market = materialize(_explain(cells.withColumn("residual", F.col("mean") - level), market_terms))
+        centred = cells.withColumn("residual", F.col("mean") - level)
+        market = materialize(_explain(centred, market_terms))
         expected = market.select(*cell, (F.col("mean") - F.col("residual")).alias("expected"))
         off_market = log_price - F.col("expected")
         residual = F.greatest(F.least(off_market, F.lit(WIDEST_RESIDUAL)), F.lit(-WIDEST_RESIDUAL))

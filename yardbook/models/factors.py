@@ -13,14 +13,16 @@ _FACTORS = {dimension: f"{dimension}_factor" for dimension in _MARKET}
 
 
 def _market_factor(without: str | None = None) -> Column:
-    return reduce(mul, (F.col(name) for dimension, name in _FACTORS.items() if dimension != without))
+    return reduce(mul, (F.col(_FACTORS[name]) for name in _MARKET if name != without))
 
 
 def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def _fit_market(cells: DataFrame, saleyards: DataFrame | None, market: DataFrame | None) -> DataFrame:
+def _fit_market(
+    cells: DataFrame, saleyards: DataFrame | None, market: DataFrame | None
+) -> DataFrame:
     """Update the category, band and week factors in turn, all starting at 1.
 
     The saleyard factors stand still meanwhile, so they are summed away first. The three updates
@@ -48,7 +50,8 @@ def _fit_market(cells: DataFrame, saleyards: DataFrame | None, market: DataFrame
 def _fit_saleyards(cells: DataFrame, market: DataFrame) -> DataFrame:
     prices = market.select(*_MARKET, _market_factor().alias("price"))
     factor = F.sum("paid") / F.sum(F.col("heads") * F.col("price"))
-    return cells.join(prices, _MARKET).groupBy("saleyard").agg(*_sums("heads"), factor.alias("factor"))
+    by_saleyard = cells.join(prices, _MARKET).groupBy("saleyard")
+    return by_saleyard.agg(*_sums("heads"), factor.alias("factor"))
 
 
 def price_factors(priced: DataFrame, sweeps: int = 5) -> DataFrame:
@@ -70,7 +73,8 @@ def price_factors(priced: DataFrame, sweeps: int = 5) -> DataFrame:
 
     def row(dimension: str, factor: str) -> Column:
         value = F.col(dimension).cast("string").alias("value")
-        return F.struct(F.lit(dimension).alias("dimension"), value, "heads", F.col(factor).alias("factor"))
+        name, fitted = F.lit(dimension).alias("dimension"), F.col(factor).alias("factor")
+        return F.struct(name, value, "heads", fitted)
 
     return (
         market.select(F.inline(F.array(*(row(*names) for names in _FACTORS.items()))))

@@ -24,7 +24,7 @@ def _shared_followers(lists: DataFrame) -> DataFrame:
     """For each ``saleyard`` and ``other`` one, in both orders, the users who follow ``both``."""
     return (
         lists.withColumn("saleyard", F.explode("saleyards"))
-        .select("saleyard", F.explode(F.array_remove("saleyards", F.col("saleyard"))).alias("other"))
+        .withColumn("other", F.explode(F.array_remove("saleyards", F.col("saleyard"))))
         .groupBy("saleyard", "other")
         .agg(F.count("*").alias("both"))
     )
@@ -76,7 +76,8 @@ def _suggestions(lists: DataFrame, places: int, slots: int) -> DataFrame:
     scored = _shared_followers(lists).join(followers, "saleyard")
     scored = scored.select("saleyard", "other", (F.col("both") / F.col("followers")).alias("score"))
     neighbours = _best(scored, "saleyard", places + slots).drop("rank")
-    related = join_on(lists.withColumn("saleyard", F.explode("saleyards")), neighbours, ["saleyard"])
+    followed = lists.withColumn("saleyard", F.explode("saleyards"))
+    related = join_on(followed, neighbours, ["saleyard"])
 
     most_followed = followers.orderBy(F.desc("followers"), "saleyard").take(places + slots)
     popular = F.lit([row.saleyard for row in most_followed]).cast("array<string>")
@@ -91,7 +92,9 @@ def _suggestions(lists: DataFrame, places: int, slots: int) -> DataFrame:
     return _best(candidates, "user_name", places)
 
 
-def recommend_saleyards(favourites: DataFrame, places: int = 5, hide_from: int | None = 3) -> DataFrame:
+def recommend_saleyards(
+    favourites: DataFrame, places: int = 5, hide_from: int | None = 3
+) -> DataFrame:
     """Suggest saleyards that each user with a favourite doesn't follow yet, best first.
 
     To measure the suggestions, users with ``hide_from`` or more favourites have their last one

@@ -28,7 +28,7 @@ def _predict(model: PriceEffects | None, rows: DataFrame, name: str) -> DataFram
 
 
 def price_later_sales(priced: DataFrame, from_day: date) -> DataFrame:
-    """Learn from the lots before a day, and price each later sale from its labels and date alone."""
+    """Learn from the lots before a day, and price later sales from their labels and date alone."""
     model = PriceEffects.fit(priced.where(F.col("report_date") < from_day))
     sales = (
         priced.where(F.col("report_date") >= from_day)

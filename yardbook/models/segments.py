@@ -107,7 +107,7 @@ def _refine(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
 
 
 def saleyard_segments(lots: DataFrame, segments: int = 5) -> DataFrame:
-    """Each saleyard's ``segment`` and its Euclidean ``distance`` from that segment's mean profile."""
+    """Each saleyard's ``segment``, and its Euclidean ``distance`` from the segment's mean."""
     shares = materialize(_shares(lots))
     profiles = materialize(_profiles(shares))
     assigned = _assign(profiles, _refine(profiles, _first_centres(profiles, segments)))
@@ -121,7 +121,7 @@ def saleyard_segments(lots: DataFrame, segments: int = 5) -> DataFrame:
         .withColumn("mean", F.col("summed") / F.col("count"))
         .withColumns({"length": F.sum(mean**2).over(segment), "axes": F.count("*").over(segment)})
     )
-    # In the categories that a saleyard didn't sell, it is as far from the mean as the mean is from 0.
+    # A saleyard has no rows for the categories it didn't sell; there its gap is the mean itself.
     unsold = F.when(F.count("*") < F.max("axes"), F.max("length") - F.sum(mean**2))
     distance = F.sqrt(F.sum((F.col("share") - mean) ** 2) + F.greatest(unsold, F.lit(0.0)))
     return (

@@ -63,7 +63,7 @@ def _band_of_every_step(training: DataFrame) -> DataFrame:
 
 
 def infer_weight_bands(lots: DataFrame) -> DataFrame:
-    """Predict the band of lots that lack one, and of held-out lots that show how well that works."""
+    """Predict the band of lots that lack one, and of held-out lots as a check."""
     prices = ["avg_lwt_ckg", "avg_price_head"]
     usable = (
         clean_lots(lots)

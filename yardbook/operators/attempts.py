@@ -71,7 +71,9 @@ def download_reliability(attempts: DataFrame) -> DataFrame:
     )
 
 
-def confirm_saves(saves: DataFrame, landings: DataFrame, seconds: int = LANDING_SECONDS) -> DataFrame:
+def confirm_saves(
+    saves: DataFrame, landings: DataFrame, seconds: int = LANDING_SECONDS
+) -> DataFrame:
     """Give each save the first delivery of its file that landed within ``seconds``, or nulls.
 
     This is an as-of join, so saves and deliveries are never paired up. Time is cut into slots of

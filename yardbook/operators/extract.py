@@ -67,7 +67,7 @@ def _read_names(deliveries: DataFrame) -> DataFrame:
 
 
 def _stripped_lines(content: Column) -> Column:
-    """Splitting at one plain character is far quicker than at a pattern, so CRs are mapped first."""
+    """Splitting at one character is far quicker than at a pattern, so CRs are mapped first."""
     text = F.substr(content, F.when(content.startswith(_BYTE_ORDER_MARK), 2).otherwise(1))
     mapped = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
     return F.transform(F.split(F.when(content.contains("\r"), mapped).otherwise(text), "\n"), strip)
@@ -132,7 +132,7 @@ def table_fields(
     Lines with fewer fields than the header are dropped, and surplus fields are ignored.
     """
     known = F.lit([HEADINGS[name] for name in LINE_COLUMNS])
-    places = F.transform(known, lambda heading: F.array_position("headings", heading).cast("int") - 1)
+    places = F.transform(known, lambda name: F.array_position("headings", name).cast("int") - 1)
     table = F.when(F.col("status") == ACCEPTED, F.col("table"))
     fields, place = F.col("fields"), F.col("places")
     bound = (F.get(fields, place[at]).alias(name) for at, name in enumerate(LINE_COLUMNS))
@@ -148,7 +148,7 @@ def table_fields(
 
 
 def extract_lots(deliveries: DataFrame) -> DataFrame:
-    """Typed lots, each with the delivery and line it came from. Labels stay as they were written."""
+    """Typed lots, each with the delivery and line it came from. Labels stay as written."""
     lots = type_line_fields(table_fields(deliveries))
     return lots.select("delivery_id", "landed_at", "line_no", *LOT_COLUMNS)
 

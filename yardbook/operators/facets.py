@@ -41,7 +41,9 @@ def filter_options(
         F.lit(False).alias("has_data"),
     )
     options = (
-        values.unionByName(always).groupBy("facet", "value").agg(F.max("has_data").alias("has_data"))
+        values.unionByName(always)
+        .groupBy("facet", "value")
+        .agg(F.max("has_data").alias("has_data"))
     )
     place = F.array_position(preferred, F.col("value")).cast("int")
     return number_rows(options, "position", ["value"], within=["facet"]).select(

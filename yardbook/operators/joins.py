@@ -33,13 +33,14 @@ def sharded_join(
     fill and the key's facts are copied to each shard. Keys with few askers are not copied at all.
     """
     shards = askers.groupBy(*key).agg(F.ceil(F.count("*") / askers_per_shard).alias("_shards"))
+    # Naming the number of partitions stops Spark from merging them for being small.
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def sharded(rows: DataFrame, shard: Column) -> DataFrame:
         placed = join_on(rows, shards, key).withColumn("_shard", shard)
-        return placed.select(*rows.columns, F.struct(*key, "_shard").alias("_meeting"))
+        meeting = F.struct(*key, "_shard").alias("_meeting")
+        return placed.select(*rows.columns, meeting).repartition(partitions, "_meeting")
 
     dealt = sharded(askers, F.pmod(F.xxhash64(asker_id), F.col("_shards"))).drop(*key)
     copied = sharded(facts, F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
-    # Naming the number of partitions stops Spark from merging them for being small.
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return copied.repartition(partitions, "_meeting").join(dealt, "_meeting").drop("_meeting")
+    return copied.join(dealt, "_meeting").drop("_meeting")

@@ -19,7 +19,8 @@ def parse_entries(entries: DataFrame) -> DataFrame:
     The ledger, the publisher's catalog and the fetcher's log all name reports this way.
     """
     texts = {name: strip(F.col(name)) for name in ("saleyard", "raw_date")}
-    stripped = entries.select(*(name for name in entries.columns if name not in texts), once(**texts))
+    others = [name for name in entries.columns if name not in texts]
+    stripped = entries.select(*others, once(**texts))
     return stripped.select("*", once(report_date=parse_day_first(F.col("raw_date"))))
 
 
@@ -46,14 +47,19 @@ def logged_reports(ledger: DataFrame) -> DataFrame:
 
 
 def typed_ledger(ledger: DataFrame) -> DataFrame:
-    """The logged reports with a ``position`` that numbers them, without gaps, as they were logged."""
+    """The logged reports, with a ``position`` that numbers them in order without gaps."""
     numbered = number_rows(logged_reports(ledger), "position", ["seq"])
     return numbered.select(*REPORT_KEY, "seq", "position", "entries")
 
 
 def new_entries(ledger: DataFrame, saved: DataFrame, last_seq: int) -> DataFrame:
-    """Ledger rows for the ``saved_reports`` that it lacks, numbered on in the order of saving."""
-    unlogged = saved.join(logged_reports(ledger), list(REPORT_KEY), "left_anti")
+    """Ledger rows for the ``saved_reports`` that it lacks, numbered on in the order of saving.
+
+    When the saves are few enough to broadcast, Spark applies the semi join at the scan, so that
+    they don't shuffle the whole ledger.
+    """
+    logged = logged_reports(ledger).join(saved, list(REPORT_KEY), "left_semi")
+    unlogged = saved.join(logged, list(REPORT_KEY), "left_anti")
     return number_rows(unlogged, "seq", ["attempt_id", *REPORT_KEY]).select(
         (F.col("seq") + last_seq).alias("seq"),
         "saleyard",

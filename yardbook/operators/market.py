@@ -36,7 +36,8 @@ def top_saleyards(priced: DataFrame, places: int = 5) -> DataFrame:
     return (
         priced.groupBy(*stock, "saleyard")
         .agg(*heads_and_price())
-        .select(*stock, F.row_number().over(dearest).alias("rank"), "saleyard", "heads", "price_ckg")
+        .withColumn("rank", F.row_number().over(dearest))
+        .select(*stock, "rank", "saleyard", "heads", "price_ckg")
         .where(F.col("rank") <= places)
     )
 

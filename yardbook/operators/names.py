@@ -47,7 +47,7 @@ def _names(lots: DataFrame, ledger: DataFrame, favourites: DataFrame) -> DataFra
     tables = (
         lots.select(written, "report_date"),
         parse_entries(ledger.select("*", written)).select("name", "report_date"),
-        followed_saleyards(favourites).select(written, F.lit(None).cast("date").alias("report_date")),
+        followed_saleyards(favourites).select(written, F.lit(None).alias("report_date")),
     )
     uses = (rows.withColumn("table", F.lit(name)) for name, rows in zip(_COUNTS, tables))
     return (

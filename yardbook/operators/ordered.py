@@ -48,7 +48,7 @@ def number_rows(
 def running_total(
     rows: DataFrame, name: str, value: str, order: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the sum of a non-null ``value`` up to and including each row of its group, in ``order``."""
+    """Add the sum of a non-null ``value`` up to and including each row of a group, in ``order``."""
     ranged = _in_ranges(rows, within, order)
     piece = [*within, _RANGE]
     offsets = (
@@ -56,7 +56,8 @@ def running_total(
         .agg(F.sum(value).alias("_subtotal"))
         .select(*piece, _in_earlier_ranges("_subtotal", within).alias("_offset"))
     )
-    inside = ranged.withColumn("_inside", F.sum(value).over(Window.partitionBy(piece).orderBy(_PLACE)))
+    up_to_here = Window.partitionBy(piece).orderBy(_PLACE)
+    inside = ranged.withColumn("_inside", F.sum(value).over(up_to_here))
     so_far = F.col("_offset") + F.col("_inside")
     return join_on(inside, offsets, piece).select(*rows.columns, so_far.alias(name))
 

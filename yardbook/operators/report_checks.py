@@ -101,7 +101,7 @@ def redelivery_changes(lots: DataFrame) -> DataFrame:
 
 
 def arrival_lateness(deliveries: DataFrame, fresh_days: int = WINDOWS[0]) -> DataFrame:
-    """Per week, how many reports first arrived before their sale, within ``fresh_days``, or later."""
+    """Per week, the reports that first arrived before their sale, in ``fresh_days``, or later."""
     delay = F.datediff("arrived", "report_date")
     return (
         accepted(deliveries)

@@ -24,7 +24,7 @@ from yardbook.schema import REPORT_KEY, STOCK_LABELS
 from yardbook.sources.storage import materialize
 
 # Above this many requests for a saleyard, subtotalling its cells is cheaper than testing them all.
-BUSY_REQUESTS = 128
+BUSY_REQUESTS = 512
 
 # Labels to break totals down by, each with the labels whose lists narrow it.
 Facets = Mapping[str, Sequence[str]]
@@ -97,11 +97,13 @@ def _test_cells(asked: DataFrame, cells: DataFrame, facets: Facets) -> DataFrame
     return offered.where(F.col("value").isNotNull())
 
 
-def _look_up_subtotals(asked: DataFrame, cells: DataFrame, period: str, facets: Facets) -> DataFrame:
+def _look_up_subtotals(
+    asked: DataFrame, cells: DataFrame, period: str, facets: Facets
+) -> DataFrame:
     """Subtotal the cells for every way of leaving lists open, and fetch just the ones asked for."""
 
     def subtotal(facet: str, fixed: Sequence[str]) -> Column:
-        labels = ((F.col(name) if name in fixed else _any_value()).alias(name) for name in STOCK_LABELS)
+        labels = (F.when(F.lit(name in fixed), F.col(name)).alias(name) for name in STOCK_LABELS)
         return F.struct(F.lit(facet).alias("facet"), F.col(facet).alias("value"), *labels)
 
     ways = (
@@ -120,7 +122,8 @@ def _look_up_subtotals(asked: DataFrame, cells: DataFrame, period: str, facets:
     lookups = asked.withColumn("facet", F.explode(F.lit(list(facets))))
     for label in STOCK_LABELS:
         narrows = F.col("facet").isin([facet for facet in facets if label in facets[facet]])
-        lookups = lookups.withColumn(label, _each_choice(F.when(narrows, F.col(LABEL_LISTS[label]))))
+        chosen = F.when(narrows, F.col(LABEL_LISTS[label]))
+        lookups = lookups.withColumn(label, _each_choice(chosen))
     return sharded_join(lookups, subtotals, key, "request_id").drop(*STOCK_LABELS)
 
 
@@ -133,7 +136,8 @@ def _answers(selections: DataFrame, cells: DataFrame, period: str, facets: Facet
     asked = selections.withColumn("saleyard", _each_choice(F.col("saleyards"))).drop("saleyards")
     busy = materialize(asked.groupBy("saleyard").count().where(F.col("count") > BUSY_REQUESTS))
     tested = _test_cells(join_on(asked, busy, ["saleyard"], "left_anti"), cells, facets)
-    busy_asked, busy_cells = (join_on(rows, busy, ["saleyard"], "left_semi") for rows in (asked, cells))
+    busy_asked = join_on(asked, busy, ["saleyard"], "left_semi")
+    busy_cells = join_on(cells, busy, ["saleyard"], "left_semi")
     return tested.unionByName(_look_up_subtotals(busy_asked, busy_cells, period, facets))
 
 
@@ -146,7 +150,8 @@ def _answers_in_window(lots: DataFrame, requests: DataFrame, facets: Facets) ->
 def request_summaries(lots: DataFrame, requests: DataFrame) -> DataFrame:
     """The weight-band summary of every request that selects any lot."""
     answers = _answers_in_window(lots, requests, _SELECTED_BANDS)
-    bands = answers.groupBy("request_id", F.col("value").alias("weight_range")).agg(*summed_totals())
+    band = F.col("value").alias("weight_range")
+    bands = answers.groupBy("request_id", band).agg(*summed_totals())
     return summarise_totals(bands, ["request_id"]).select("request_id", *SUMMARY_COLUMNS)
 
 
@@ -241,10 +246,13 @@ def request_export_sizes(lots: DataFrame, requests: DataFrame) -> DataFrame:
     selections = _selections(requests)
     lists = list(LABEL_LISTS.values())
     filters = materialize(
-        selections.groupBy(lists).agg(*(F.min(name).alias(name) for name in ("request_id", "after")))
+        selections.groupBy(lists).agg(
+            F.min("request_id").alias("request_id"), F.min("after").alias("after")
+        )
     )
     cells = _cells(_reachable_lots(lots, selections), "report_date")
-    daily = _daily_counts(filters, materialize(cells.select(*REPORT_KEY, *STOCK_LABELS, "lot_count")))
+    counted = materialize(cells.select(*REPORT_KEY, *STOCK_LABELS, "lot_count"))
+    daily = _daily_counts(filters, counted).withColumnRenamed("request_id", "filter_id")
     filter_ids = filters.select(*lists, F.col("request_id").alias("filter_id"))
 
     def in_window(count: Column) -> Column:
@@ -253,7 +261,7 @@ def request_export_sizes(lots: DataFrame, requests: DataFrame) -> DataFrame:
     exported = F.when(F.col("all_filters"), F.col("selected_lots")).otherwise(F.col("export_lots"))
     with_filter = join_on(selections, filter_ids, lists)
     return (
-        join_on(with_filter, daily.withColumnRenamed("request_id", "filter_id"), ["filter_id"], "left")
+        join_on(with_filter, daily, ["filter_id"], "left")
         .groupBy("request_id")
         .agg(
             in_window(F.col("selected_lots")).alias("selected_lots"),

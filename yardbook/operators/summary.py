@@ -104,4 +104,5 @@ def price_cube(selected: DataFrame) -> DataFrame:
     Lots are first combined under all four labels, so it is those totals that are copied 16 times.
     """
     finest = selected.groupBy(*LABELS).agg(*lot_totals())
-    return finest.cube(*LABELS).agg(*summed_totals()).select(*LABELS, "lot_count", "heads", *means())
+    subtotals = finest.cube(*LABELS).agg(*summed_totals())
+    return subtotals.select(*LABELS, "lot_count", "heads", *means())

@@ -25,6 +25,19 @@ def trend_lots(
     return chosen.withColumn("week", week_start("report_date"))
 
 
+def _averages(lots: DataFrame, key: list[str], metrics: Sequence[str]) -> DataFrame:
+    if not metrics or not set(metrics) <= set(METRICS):
+        raise ValueError(f"Choose one or more of {METRICS}, not {metrics}")
+    chosen = {metric: mean(metric) for metric in metrics}
+    return (
+        lots.groupBy(key)
+        .agg(*lot_totals())
+        .where(F.col("heads") != 0)
+        .withColumns(chosen)
+        .unpivot(key, list(chosen), "metric", "value")
+    )
+
+
 def weekly_trend(
     lots: DataFrame,
     selection: Selection | None = None,
@@ -35,10 +48,18 @@ def weekly_trend(
 
     A week and band without lots, or whose heads total 0, has no rows.
     """
-    key = ["week", "weight_range"]
-    totals = trend_lots(lots, selection, since).groupBy(*key).agg(*lot_totals())
-    averages = totals.where(F.col("heads") != 0).withColumns({name: mean(name) for name in metrics})
-    return averages.unpivot(key, list(metrics), "metric", "value")
+    return _averages(trend_lots(lots, selection, since), ["week", "weight_range"], metrics)
+
+
+def focus_trends(
+    lots: DataFrame,
+    saleyards: Sequence[str],
+    metrics: Sequence[str] = (DEFAULT_METRIC,),
+    since: date = TREND_START,
+) -> DataFrame:
+    """A separate ``weekly_trend`` for each of the given saleyards."""
+    focused = trend_lots(lots, since=since).where(F.col("saleyard").isin(list(saleyards)))
+    return _averages(focused, ["saleyard", "week", "weight_range"], metrics)
 
 
 def trend_matrix(

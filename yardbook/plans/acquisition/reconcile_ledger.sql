@@ -5,7 +5,8 @@ WITH sightings AS (
           UNION SELECT saleyard, report_date, 'history' FROM lots))
 SELECT saleyard, report_date, bool_or(place = 'ledger') AS in_ledger,
        bool_or(place = 'files') AS in_files, bool_or(place = 'history') AS in_history,
-       if(in_history, if(in_ledger, 'stored', 'unlogged'), if(in_files, 'waiting', 'lost')) AS status
+       if(in_history, if(in_ledger, 'stored', 'unlogged'), if(in_files, 'waiting', 'lost'))
+           AS status
 FROM sightings
 WHERE saleyard <> '' AND report_date IS NOT NULL
 GROUP BY saleyard, report_date

@@ -1,9 +1,5 @@
-WITH clean AS ${clean_lots},
-selected AS (
-    FROM clean
-    WHERE report_date > DATE '2025-04-16' - 30 AND category = 'Bullock'
-      AND weight_range IN ('520-750', '750-1000') AND sale_prefix = 'Processor')
+WITH selected AS ${export_selected_lots}
 SELECT *, left(category, 31) AS sheet
-FROM clean
+FROM ${clean_lots}
 WHERE report_date IN (SELECT report_date FROM selected)
   AND saleyard IN (SELECT saleyard FROM selected)

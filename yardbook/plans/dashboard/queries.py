@@ -23,6 +23,13 @@ CHART_COLUMNS = {
     "1000+": "band_1000_plus",
     "nan": "band_nan",
 }
+HEAVY_BULLOCKS = Selection(
+    AS_OF,
+    30,
+    categories=("Bullock",),
+    weight_ranges=("520-750", "750-1000"),
+    sale_prefixes=("Processor",),
+)
 
 
 def _selected(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
@@ -110,6 +117,12 @@ def favourite_focus_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.focus_summaries(_selected(spark, data_dir, Selection(AS_OF, 30)), favourites)
 
 
+def favourite_focus_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly charts behind each of the house user's favourite buttons."""
+    favourites = favourites_of(read_table(spark, data_dir, "favourites"), HOUSE_USER)
+    return trend.focus_trends(read_table(spark, data_dir, "lots"), favourites, METRICS)
+
+
 def user_default_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary that each user opens on: their favourites over the last seven days."""
     lists = favourite_lists(read_table(spark, data_dir, "favourites"))
@@ -161,12 +174,11 @@ def dashboard_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export 30 days of heavy bullocks bought by processors, and return the sheets as written."""
-    selection = Selection(
-        AS_OF,
-        30,
-        categories=("Bullock",),
-        weight_ranges=("520-750", "750-1000"),
-        sale_prefixes=("Processor",),
-    )
-    out = scratch_folder(spark, "export")
-    return export_selection(spark, table_path(data_dir, "lots"), out, selection).by_category
+    history, out = table_path(data_dir, "lots"), scratch_folder(spark, "export")
+    return export_selection(spark, history, out, HEAVY_BULLOCKS).by_category
+
+
+def export_selected_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same export with all filters applied, so that its sheets hold only the selected lots."""
+    history, out = table_path(data_dir, "lots"), scratch_folder(spark, "export")
+    return export_selection(spark, history, out, HEAVY_BULLOCKS, all_filters=True).by_category

@@ -9,6 +9,8 @@ yards AS (
 SELECT request_id, metrics, l.*,
        report_date > make_timestamp(epoch_us(requested_at))::DATE - window_days AS in_window,
        coalesce(len(categories), 0) = 0 OR list_contains(categories, category) AS in_categories,
-       coalesce(len(weight_ranges), 0) = 0 OR list_contains(weight_ranges, weight_range) AS in_bands,
-       coalesce(len(sale_prefixes), 0) = 0 OR list_contains(sale_prefixes, sale_prefix) AS in_prefixes
+       coalesce(len(weight_ranges), 0) = 0 OR list_contains(weight_ranges, weight_range)
+           AS in_bands,
+       coalesce(len(sale_prefixes), 0) = 0 OR list_contains(sale_prefixes, sale_prefix)
+           AS in_prefixes
 FROM yards JOIN weighted l USING (saleyard)

@@ -8,6 +8,7 @@ from yardbook.operators.history_lines import history_lots, split_history_lines
 from yardbook.operators.lots import priced_lots
 from yardbook.operators.names import match_saleyard_names, rename_saleyards
 from yardbook.operators.series import weekly_prices
+from yardbook.sources.history import History
 from yardbook.sources.storage import scratch_folder
 from yardbook.sources.tables import read_table, table_path
 
@@ -42,6 +43,14 @@ def reconcile_history_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_checks.reconcile_copies(csv_lots, read_table(spark, data_dir, "lots"))
 
 
+def merge_history_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One stored history that holds every distinct lot of the typed history and its CSV copy."""
+    history, out = scratch_folder(spark, "history"), scratch_folder(spark, "import")
+    maintenance.import_lots(spark, table_path(data_dir, "lots"), history)
+    maintenance.import_history_csv(spark, table_path(data_dir, "combined_lines"), history, out)
+    return History(spark, history).read()
+
+
 def lot_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saleyard, the repeated, undated, unlabelled, unpriced and inconsistent lots."""
     return history_checks.quality_audit(read_table(spark, data_dir, "lots"))
@@ -64,7 +73,8 @@ def near_copied_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_renamed_saleyards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name in the history, ledger and favourites, with the saleyard that it means."""
-    tables = (read_table(spark, data_dir, name) for name in ("lots", "download_ledger", "favourites"))
+    names = ("lots", "download_ledger", "favourites")
+    tables = (read_table(spark, data_dir, name) for name in names)
     return match_saleyard_names(*tables)
 
 

@@ -1,4 +1,5 @@
-WITH days AS (SELECT DISTINCT saleyard, report_date FROM ${clean_lots} WHERE report_date IS NOT NULL),
+WITH days AS (
+    SELECT DISTINCT saleyard, report_date FROM ${clean_lots} WHERE report_date IS NOT NULL),
 gaps AS (
     SELECT saleyard, report_date AS after_date,
            lead(report_date) OVER (PARTITION BY saleyard ORDER BY report_date) AS before_date,

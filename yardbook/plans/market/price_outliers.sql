@@ -1,4 +1,5 @@
-SELECT saleyard, report_date, category, weight_range, sale_prefix, head_count, avg_lwt_ckg, median_ckg,
+SELECT saleyard, report_date, category, weight_range, sale_prefix, head_count, avg_lwt_ckg,
+       median_ckg,
        quantile_disc(abs(avg_lwt_ckg - median_ckg), 0.5)
            OVER (PARTITION BY category, weight_range, week) AS deviation_ckg
 FROM (SELECT *, quantile_disc(avg_lwt_ckg, 0.5)

@@ -20,7 +20,8 @@ layouts AS (
     WHERE line_no = header_no
     GROUP BY header, headings)
 SELECT header, deliveries, saleyards, first_date, last_date,
-       coalesce(array_to_string([p[1] FOR p IN pairs IF NOT list_contains(headings, p[2])], ','), '')
+       coalesce(
+           array_to_string([p[1] FOR p IN pairs IF NOT list_contains(headings, p[2])], ','), '')
            AS missing_columns,
        len([h FOR h IN headings IF NOT list_contains([p[2] FOR p IN pairs], h)])::INT
            AS unknown_fields

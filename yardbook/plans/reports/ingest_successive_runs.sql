@@ -4,7 +4,8 @@ first_seen AS (
     SELECT * EXCLUDE (run_month), min(run_month) AS since
     FROM (SELECT *, '-infinity'::DATE AS run_month FROM ${finite_lots}
           UNION ALL
-          SELECT * EXCLUDE (delivery_id, line_no) FROM ${extract_lots} JOIN months USING (delivery_id))
+          SELECT * EXCLUDE (delivery_id, line_no)
+          FROM ${extract_lots} JOIN months USING (delivery_id))
     GROUP BY ALL)
 SELECT run_month,
        count(*) FILTER (status = 'accepted') AS files_accepted,

@@ -54,7 +54,7 @@ def header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lots that each re-delivered report adds to, removes from and keeps of the version before."""
+    """The lots that each re-delivered report adds, removes and keeps of the version before."""
     parsed = ingest.ParsedFiles.of(_deliveries(spark, data_dir))
     return report_checks.redelivery_changes(parsed.lots)
 
@@ -65,7 +65,7 @@ def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the files into the history, publish its copies, archive the files; return the history."""
+    """The history after merging the files, publishing its copies and archiving the files."""
     history, out = _history_of_lots(spark, data_dir), scratch_folder(spark, "ingest")
     return ingest.ingest(spark, _landing(data_dir), f"{out}/archive", history, out)
 
@@ -94,6 +94,6 @@ def upsert_corrected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history's stored weekly totals after merging the files, and what happened to each cell."""
+    """The stored weekly totals after merging the files, and what happened to each cell."""
     history, totals = _history_of_lots(spark, data_dir), scratch_folder(spark, "weekly-totals")
     return maintenance.refresh_weekly_totals(spark, _landing(data_dir), history, totals)

@@ -9,6 +9,7 @@ headers AS (
     FROM numbered WHERE line_text LIKE 'Category,%' GROUP BY delivery_id)
 SELECT *, string_split(header, ',') AS headings, string_split(line_text, ',') AS fields,
        line_no > header_no
-           AND bool_and(line_text <> '') OVER (PARTITION BY delivery_id ORDER BY line_no) AS in_table
+           AND bool_and(line_text <> '') OVER (PARTITION BY delivery_id ORDER BY line_no)
+           AS in_table
 FROM numbered JOIN headers USING (delivery_id)
 WHERE line_no >= header_no

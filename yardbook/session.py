@@ -5,6 +5,7 @@ The library gives the same results on any session; these settings only affect sp
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -47,5 +48,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     Waits for all of them and returns their results in order, or raises the first failure.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [action.result() for action in running]

@@ -11,19 +11,22 @@ from yardbook.operators.history_lines import CSV_DIALECT, type_lot_text
 from yardbook.operators.lots import finite_measures
 from yardbook.operators.ordered import number_rows
 from yardbook.schema import HEADINGS, LOT_COLUMNS
-from yardbook.sources.editions import write_edition
+from yardbook.sources.editions import live_folders, uses_editions, write_edition
 
 
-def write_history_csv(lots: DataFrame, root: str) -> str:
-    """Publish lots as CSV files with headers, in place of an earlier export; return the folder.
+def write_history_csv(
+    lots: DataFrame, root: str, replaces: bool = True, label: str | None = None
+) -> None:
+    """Publish lots as CSV files with headers; missing values are empty fields.
 
-    Missing values are empty fields. Each task writes its own file, so nothing is shuffled.
+    They take the place of an earlier export, or join it if ``replaces`` is off. Each task writes
+    its own file, so nothing is shuffled.
     """
     rows = finite_measures(lots).select(*LOT_COLUMNS).withColumnsRenamed(HEADINGS)
     writer = rows.write.format("csv").options(
         **CSV_DIALECT, header=True, dateFormat=STORED_DATE, emptyValue="", lineSep="\n"
     )
-    return write_edition(lots.sparkSession, writer, root, replaces=True)
+    write_edition(lots.sparkSession, writer, root, replaces=replaces, label=label)
 
 
 def read_history_csv(
@@ -32,7 +35,7 @@ def read_history_csv(
     headings: Sequence[str] = tuple(HEADINGS.values()),
     line_ending: str = "\n",
 ) -> DataFrame:
-    """Read history CSV files as typed lots. Unreadable dates and numbers become null.
+    """Read an export, or any history CSV, as typed lots. Unreadable values become null.
 
     ``headings`` declares the files' columns, in order. A file with another header fails the read
     instead of being misread, and lot columns that are not declared are null.
@@ -45,7 +48,8 @@ def read_history_csv(
         (F.col(heading) if heading in headings else F.lit(None).cast("string")).alias(name)
         for name, heading in HEADINGS.items()
     )
-    return type_lot_text(reader.csv(path).select(*fields))
+    files = live_folders(spark, path) if uses_editions(spark, path) else path
+    return type_lot_text(reader.csv(files).select(*fields))
 
 
 def _in_file_order(rows: DataFrame, name: str) -> DataFrame:

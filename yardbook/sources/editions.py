@@ -19,44 +19,53 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yardbook.sources.storage import child_names, exists, no_rows
+from yardbook.sources.storage import find, no_rows
 
-_EDITION_NAME = re.compile(r"edition=(?P<number>\d+)-(?P<mode>add|replace)(?:-(?P<label>.+))?")
+_EDITION_NAME = re.compile(r"edition=(?P<number>\d+)-(?P<mode>add|replace)(?:-(?P<label>[^/]+))?")
 
 
 @dataclass(frozen=True)
 class Edition:
-    """One finished write. ``label`` names the run or batch that made it."""
+    """One write. ``label`` names the run or batch that made it."""
 
     folder: str
+    number: int
     replaces: bool
     label: str | None
 
 
-def _begun(spark: SparkSession, root: str) -> list[re.Match[str]]:
-    return [name for name in map(_EDITION_NAME.fullmatch, child_names(spark, root)) if name]
+def _matching(spark: SparkSession, root: str, pattern: str) -> list[Edition]:
+    names = (_EDITION_NAME.match(path) for path in find(spark, root, pattern))
+    return [
+        Edition(f"{root}/{name[0]}", int(name["number"]), name["mode"] == "replace", name["label"])
+        for name in names
+        if name
+    ]
 
 
 def uses_editions(spark: SparkSession, root: str) -> bool:
     """Whether a folder is laid out in editions, finished or not."""
-    return bool(_begun(spark, root))
+    return bool(_matching(spark, root, "edition=*"))
 
 
 def list_editions(spark: SparkSession, root: str) -> list[Edition]:
     """The finished editions of a folder, oldest first."""
-    return [
-        Edition(f"{root}/{name[0]}", name["mode"] == "replace", name["label"])
-        for name in _begun(spark, root)
-        if exists(spark, f"{root}/{name[0]}/_SUCCESS")
-    ]
+    return _matching(spark, root, "edition=*/_SUCCESS")
 
 
-def latest_edition(spark: SparkSession, root: str) -> str:
-    """The folder that holds what was last published under ``root``."""
+def live_editions(spark: SparkSession, root: str) -> list[Edition]:
+    """The editions that make up a table now: the last replacement and the additions since."""
     editions = list_editions(spark, root)
-    if not editions:
+    start = max((at for at, edition in enumerate(editions) if edition.replaces), default=0)
+    return editions[start:]
+
+
+def live_folders(spark: SparkSession, root: str) -> list[str]:
+    """The folders to read for something that must have been published already."""
+    folders = [edition.folder for edition in live_editions(spark, root)]
+    if not folders:
         raise FileNotFoundError(f"Nothing has been published under {root}")
-    return editions[-1].folder
+    return folders
 
 
 def write_edition(
@@ -68,10 +77,10 @@ def write_edition(
     label: str | None = None,
 ) -> str:
     """Run a prepared write as the next edition of ``root``, and return its folder."""
-    begun = _begun(spark, root)
-    if not begun and any(name[0] not in "._" for name in child_names(spark, root)):
+    begun = _matching(spark, root, "edition=*")
+    if not begun and find(spark, root, "[^._]*"):
         raise ValueError(f"{root} already holds other data, which editions would hide")
-    number = max((int(name["number"]) for name in begun), default=0) + 1
+    number = begun[-1].number + 1 if begun else 1
     parts = [f"{number:010d}", "replace" if replaces else "add", *([label] if label else [])]
     folder = f"{root}/edition={'-'.join(parts)}"
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
@@ -87,7 +96,7 @@ def publish(rows: DataFrame, root: str) -> DataFrame:
 
 def read_published(spark: SparkSession, root: str) -> DataFrame:
     """The Parquet table that was last published under ``root``."""
-    return spark.read.parquet(latest_edition(spark, root))
+    return spark.read.parquet(*live_folders(spark, root))
 
 
 class StoredTable:
@@ -100,9 +109,7 @@ class StoredTable:
         self.spark, self.root, self.schema = spark, root, schema
 
     def _live(self) -> list[Edition]:
-        editions = list_editions(self.spark, self.root)
-        start = max((at for at, edition in enumerate(editions) if edition.replaces), default=0)
-        return editions[start:]
+        return live_editions(self.spark, self.root)
 
     def read(self) -> DataFrame:
         """The table's current rows."""

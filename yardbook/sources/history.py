@@ -11,7 +11,7 @@ from yardbook.operators.joins import join_on
 from yardbook.operators.lots import finite_measures
 from yardbook.schema import LOT_COLUMNS, LOTS, REPORT_KEY
 from yardbook.sources.editions import Edition, list_editions, uses_editions, write_edition
-from yardbook.sources.storage import child_names, no_rows
+from yardbook.sources.storage import find, no_rows
 
 _MONTH = "report_month"
 _UNDATED = 0
@@ -59,6 +59,15 @@ class History:
         """The lots that were new when they were added under a label."""
         return self._scan([edition for edition in self._editions() if edition.label == label])
 
+    def version(self) -> int:
+        """A number that rises with every change; 0 for a history that was never written."""
+        return max((edition.number for edition in self._editions()), default=0)
+
+    def added_after(self, version: int) -> DataFrame | None:
+        """The lots added since a version, or None if the history has also been rewritten since."""
+        later = [edition for edition in self._editions() if edition.number > version]
+        return None if any(edition.replaces for edition in later) else self._scan(later)
+
     def add(self, lots: DataFrame, label: str | None = None) -> None:
         """Store the lots that the history lacks. A corrected lot stands beside the old one.
 
@@ -98,8 +107,8 @@ class History:
         folders: list[str] = []
         replaced: set[int] = set()
         for edition in reversed(editions):
-            names = (name.partition("=") for name in child_names(self.spark, edition.folder))
-            months = {int(value) for column, _, value in names if column == _MONTH}
+            names = find(self.spark, edition.folder, f"{_MONTH}=*")
+            months = {int(name.partition("=")[2]) for name in names}
             live = sorted(filter(wanted, months - replaced))
             if len(live) == len(months):
                 folders.append(edition.folder)
@@ -112,7 +121,7 @@ class History:
         return self.spark.read.schema(LOTS).parquet(*folders, recursiveFileLookup=True)
 
     def _write(self, lots: DataFrame, *, replaces: bool, label: str | None = None) -> None:
-        """Rebalancing splits a large month over tasks; sorting lets date filters skip row groups."""
+        """Rebalancing splits a large month over tasks; sorting lets filters skip row groups."""
         writer = (
             lots.withColumn(_MONTH, _month_number())
             .hint("rebalance", _MONTH)

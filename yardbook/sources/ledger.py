@@ -25,9 +25,9 @@ class Ledger(StoredTable):
         """The highest ``seq`` so far, or 0."""
         return self.read().agg(F.max("seq")).first()[0] or 0
 
-    def record(self, saved: DataFrame) -> DataFrame:
+    def record(self, saved: DataFrame, label: str | None = None) -> DataFrame:
         """Append the ``saved_reports`` that are not in the ledger yet, and return the new rows."""
-        return self.write(new_entries(self.read(), saved, self.last_seq()))
+        return self.write(new_entries(self.read(), saved, self.last_seq()), label)
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:

@@ -5,16 +5,19 @@ from pyspark.sql import functions as F
 
 from yardbook.functions.text import folder_name, sheet_name
 from yardbook.schema import LOT_COLUMNS, LOTS
-from yardbook.sources.editions import latest_edition, write_edition
+from yardbook.sources.editions import live_folders, write_edition
 
 _FOLDER = "sheet_folder"
 
 
-def write_sheets(lots: DataFrame, root: str) -> None:
-    """Publish the lots that have a category, one folder per sheet, in place of an earlier split.
+def write_sheets(
+    lots: DataFrame, root: str, replaces: bool = True, label: str | None = None
+) -> None:
+    """Publish the lots that have a category, one folder per sheet.
 
-    The exact ``sheet`` stays a data column, since blank, slashed or accented names don't survive
-    as folder names. Rebalancing spreads a large category over many tasks.
+    They take the place of an earlier split, or join it if ``replaces`` is off. The exact ``sheet``
+    stays a data column, since blank, slashed or accented names don't survive as folder names.
+    Rebalancing spreads a large category over many tasks.
     """
     writer = (
         lots.where(F.col("category").isNotNull())
@@ -24,13 +27,13 @@ def write_sheets(lots: DataFrame, root: str) -> None:
         .write.format("parquet")
         .partitionBy(_FOLDER)
     )
-    write_edition(lots.sparkSession, writer, root, replaces=True)
+    write_edition(lots.sparkSession, writer, root, replaces=replaces, label=label)
 
 
 def read_sheets(spark: SparkSession, root: str, sheet: str | None = None) -> DataFrame:
-    """The latest split: every sheet, or the folder of just one."""
-    reader = spark.read.schema(f"{LOTS}, sheet string, {_FOLDER} string")
-    rows = reader.parquet(latest_edition(spark, root))
+    """The current split: every sheet, or the folder of just one."""
+    reader = spark.read.schema(f"{LOTS}, sheet string, edition string, {_FOLDER} string")
+    rows = reader.option("basePath", root).parquet(*live_folders(spark, root))
     if sheet is not None:
         rows = rows.where(F.col(_FOLDER) == folder_name(F.lit(sheet)))
-    return rows.drop(_FOLDER)
+    return rows.drop("edition", _FOLDER)

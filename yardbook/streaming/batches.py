@@ -7,10 +7,11 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yardbook.sources.editions import KeyedTable
-from yardbook.sources.storage import scratch_folder
+from yardbook.sources.storage import scratch_folder, scratch_scope
 
 
 def each_batch(
@@ -22,10 +23,15 @@ def each_batch(
     has arrived and ends. Either way it resumes from the ``progress`` folder, and the batch that was
     running at a stop is handed over again under the same label.
     """
+
+    def run(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, f"batch-{number}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
+        .foreachBatch(run)
         .option("checkpointLocation", progress)
         .trigger(**trigger)
         .start()
@@ -37,7 +43,7 @@ def upsert_each_batch(
     table: KeyedTable,
     progress: str,
     every: str | None,
-    changes: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    changes: Callable[[DataFrame, str], DataFrame] = lambda batch, label: batch,
 ) -> StreamingQuery:
     """Upsert the ``changes`` that each batch makes to a table, exactly once.
 
@@ -50,7 +56,7 @@ def upsert_each_batch(
             # The rows must still be computed, or stateful operators would not save their state.
             batch.write.format("noop").mode("append").save()
         else:
-            table.write(changes(batch), label)
+            table.write(changes(batch, label), label)
 
     return each_batch(stream, progress, handle, every)
 
@@ -64,7 +70,9 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> Dat
     files = len(table.inputFiles())
     if files < batches:
         path = scratch_folder(spark, "replay")
-        rows_per_file = max(math.ceil(table.count() / batches), 1)
+        # Every task cuts its own rows, so that each batch is again read by as many tasks.
+        largest_task = table.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        rows_per_file = math.ceil((largest_task or 1) / batches)
         table.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(path)
         files = len(spark.read.schema(schema).parquet(path).inputFiles())
     reader = spark.readStream.option("maxFilesPerTrigger", math.ceil(files / batches))

@@ -1,10 +1,9 @@
 """Live tables fed by the fetcher's log."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yardbook.functions.dates import MICROS_PER_SECOND
 from yardbook.operators.attempts import (
     LANDING_SECONDS,
     activity_spans,
@@ -21,6 +20,9 @@ from yardbook.streaming.batches import each_batch, upsert_each_batch
 
 # A save has an attempt_id, and a landing has a delivery_id.
 _EVENTS = "file_name string, at timestamp, attempt_id bigint, delivery_id bigint"
+_COUNTED = (
+    "attempt_id bigint, saleyard string, attempted_at timestamp, outcome string, batch string"
+)
 
 
 def keep_ledger(
@@ -28,7 +30,11 @@ def keep_ledger(
 ) -> StreamingQuery:
     """Record each saved report in the stored ledger once. A replayed batch adds nothing."""
     store = Ledger(attempts.sparkSession, ledger)
-    return each_batch(attempts, progress, lambda batch, _: store.record(saved_reports(batch)), every)
+
+    def handle(batch: DataFrame, label: str) -> None:
+        store.record(saved_reports(batch), label)
+
+    return each_batch(attempts, progress, handle, every)
 
 
 def _confirmation_table(spark: SparkSession, root: str) -> KeyedTable:
@@ -39,19 +45,20 @@ def _confirmation_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, f"{root}/confirmations", schema, ["attempt_id"])
 
 
-def _reconfirm(new: DataFrame, events: DataFrame, seconds: int) -> DataFrame:
-    """Match again every save that is among the ``new`` events or that one of them could confirm.
+def _time_span(rows: DataFrame, instant: str) -> tuple[Column, Column]:
+    """A batch's first and last instant, as literals that let a scan skip files of other times."""
+    micros = F.unix_micros(instant)
+    first, last = rows.agg(F.min(micros), F.max(micros)).first()
+    return F.timestamp_micros(F.lit(first or 0)), F.timestamp_micros(F.lit(last or 0))
 
-    The time bounds are literals, so that stored files from other times are skipped.
-    """
-    first, last = new.agg(F.min(F.unix_micros("at")), F.max(F.unix_micros("at"))).first()
-    start, end = F.lit(first).cast("bigint"), F.lit(last).cast("bigint")
-    at, reach = F.col("at"), seconds * MICROS_PER_SECOND
-    nearby = events.where(
-        at.between(F.timestamp_micros(start - reach), F.timestamp_micros(end + reach))
-    )
-    nearby = join_on(nearby, new.select("file_name").distinct(), ["file_name"], "left_semi")
-    saves = nearby.where(F.col("attempt_id").isNotNull() & (at <= F.timestamp_micros(end)))
+
+def _reconfirm(new: DataFrame, events: DataFrame, seconds: int) -> DataFrame:
+    """Match again every save that is among the ``new`` events or that one of them could confirm."""
+    first, last = _time_span(new, "at")
+    at, reach = F.col("at"), F.make_dt_interval(secs=F.lit(seconds))
+    around = events.where(at.between(first - reach, last + reach))
+    nearby = join_on(around, new.select("file_name").distinct(), ["file_name"], "left_semi")
+    saves = nearby.where(F.col("attempt_id").isNotNull() & (at <= last))
     landings = nearby.where(F.col("delivery_id").isNotNull())
     return confirm_saves(
         saves.select("attempt_id", "file_name", at.alias("attempted_at")).distinct(),
@@ -80,9 +87,9 @@ def keep_confirmations(
     )
     landings = deliveries.select("file_name", F.col("landed_at").alias("at"), "delivery_id")
 
-    def changes(batch: DataFrame) -> DataFrame:
+    def changes(batch: DataFrame, label: str) -> DataFrame:
         # A restart can store a batch's events twice, which the matching doesn't notice.
-        new = events.write(batch)
+        new = events.write(batch.distinct(), label)
         return _reconfirm(new, events.read(), seconds)
 
     both = saves.unionByName(landings, allowMissingColumns=True)
@@ -96,7 +103,7 @@ def read_confirmations(spark: SparkSession, table: str) -> DataFrame:
 
 def _session_table(spark: SparkSession, root: str) -> KeyedTable:
     schema = "saleyard string, first_at timestamp, last_at timestamp, attempts bigint, saved bigint"
-    return KeyedTable(spark, root, schema, ["saleyard"])
+    return KeyedTable(spark, f"{root}/sessions", schema, ["saleyard"])
 
 
 def keep_sessions(
@@ -108,13 +115,18 @@ def keep_sessions(
     it touches. Spark's session windows would need a watermark, or rewrite every saleyard each time.
     """
     sessions = _session_table(attempts.sparkSession, table)
-
-    def changes(batch: DataFrame) -> DataFrame:
-        spans = materialize(activity_spans(batch))
+    counted = StoredTable(attempts.sparkSession, f"{table}/attempts", _COUNTED)
+
+    def changes(batch: DataFrame, label: str) -> DataFrame:
+        # Copies of an attempt share its time. A replayed batch must not be taken for its own copy.
+        arrived = counted.write(batch.distinct().withColumn("batch", F.lit(label)), label)
+        in_span = F.col("attempted_at").between(*_time_span(arrived, "attempted_at"))
+        earlier = counted.read().where(in_span & (F.col("batch") != label))
+        spans = activity_spans(arrived.join(earlier, "attempt_id", "left_anti"))
         return merge_sessions(sessions.read(spans).unionByName(spans))
 
     needed = attempts.select("attempt_id", "saleyard", "attempted_at", "outcome")
-    return upsert_each_batch(needed.dropDuplicates(["attempt_id"]), sessions, progress, every, changes)
+    return upsert_each_batch(needed, sessions, progress, every, changes)
 
 
 def read_sessions(spark: SparkSession, table: str) -> DataFrame:

@@ -76,7 +76,7 @@ def keep_latest_quotes(
         (F.col("head_count") * F.col("avg_lwt_ckg")).alias("head_cents"),
     )
 
-    def changes(batch: DataFrame) -> DataFrame:
+    def changes(batch: DataFrame, label: str) -> DataFrame:
         quotes = materialize(_latest_day(batch))
         return _latest_day(board.read(quotes).unionByName(quotes))
 

@@ -45,9 +45,14 @@ def keep_history(
 
 
 def watch_reports(
-    spark: SparkSession, landing: str, history: str, progress: str, out: str, every: str | None = None
+    spark: SparkSession,
+    landing: str,
+    history: str,
+    progress: str,
+    out: str,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Watch a landing location and keep the history current; ``out`` gets the ``rejected`` files."""
+    """Keep the history current from a landing location; ``out`` gets the ``rejected`` files."""
     return keep_history(watch_landing(spark, landing), history, f"{out}/rejected", progress, every)
 
 
@@ -67,7 +72,7 @@ def keep_report_summaries(
     summaries = _summary_table(deliveries.sparkSession, table)
     arrival = ["landed_at", "delivery_id"]
 
-    def changes(batch: DataFrame) -> DataFrame:
+    def changes(batch: DataFrame, label: str) -> DataFrame:
         totals = extract_lots(batch).groupBy(*REPORT_KEY, *arrival).agg(*lot_totals())
         landed = materialize(totals.select(*REPORT_KEY, *arrival, "lot_count", "heads", *means()))
         return (
@@ -95,7 +100,11 @@ def _update_table(spark: SparkSession, root: str) -> KeyedTable:
 
 
 def keep_favourite_updates(
-    deliveries: DataFrame, favourites: DataFrame, table: str, progress: str, every: str | None = None
+    deliveries: DataFrame,
+    favourites: DataFrame,
+    table: str,
+    progress: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep, for every user and favourite saleyard, a count of the reports that have landed.
 
@@ -110,7 +119,7 @@ def keep_favourite_updates(
         F.max("landed_at").alias("last_landed_at"),
     )
 
-    def changes(batch: DataFrame) -> DataFrame:
+    def changes(batch: DataFrame, label: str) -> DataFrame:
         # A join may skip one side when the other is empty, which would leave the state unsaved.
         return followers.join(materialize(batch), "saleyard")
 
