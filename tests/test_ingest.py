@@ -163,6 +163,20 @@ def test_weekly_totals_survive_a_stop_and_a_repeat(spark, site, monkeypatch):
     assert_rows(refresh(), expected("unchanged", "unchanged"))
 
 
+def test_weekly_totals_follow_what_other_jobs_do_to_the_history(spark, site):
+    history = History(spark, site.history)
+
+    def refreshed():
+        totals = refresh_weekly_totals(spark, site.landing, site.history, site.out)
+        return totals.select("weight_range", "heads")
+
+    assert_rows(refreshed(), [])
+    history.add(lots_table(spark, [lot()]))
+    assert_rows(refreshed(), [("200-280", 10)])
+    history.replace_reports(lots_table(spark, [lot(weight_range="400+", head_count=3)]))
+    assert_rows(refreshed(), [("400+", 3)])
+
+
 def test_watching_takes_backfill_and_repeated_names_and_survives_a_replay(spark, site, monkeypatch):
     def watch():
         landing = f"{site.landing}/*"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import lot, lots_table, table
 from tests.comparison import assert_rows
-from yardbook.jobs.maintenance import compact_history, import_history_csv
+from yardbook.jobs.maintenance import compact_history, import_history_csv, list_superseded
 from yardbook.schema import HEADINGS
 from yardbook.session import run_together
 from yardbook.sources.csv_files import read_history_csv, write_history_csv
@@ -24,7 +24,7 @@ from yardbook.sources.editions import (
 )
 from yardbook.sources.history import History
 from yardbook.sources.sheets import read_sheets, write_sheets
-from yardbook.sources.storage import exists, materialize, scratch_folder, scratch_scope
+from yardbook.storage import exists, materialize, scratch_folder, scratch_scope
 
 PAIRS = "name string, value int"
 MARCH = date(2025, 3, 5)
@@ -38,6 +38,7 @@ def test_a_failed_write_leaves_the_earlier_edition_in_force(spark, tmp_path):
     assert_rows(read_published(spark, root), [("a", 1)])
     publish(table(spark, PAIRS, [("b", 2)]), root)
     assert_rows(read_published(spark, root), [("b", 2)])
+    assert list_superseded(spark, root) == [f"{root}/edition={n:010d}-replace" for n in (1, 2)]
 
 
 def test_files_of_an_unfinished_edition_are_not_read(spark, tmp_path):
@@ -110,6 +111,8 @@ def test_history_reads_and_rewrites_only_the_months_concerned(spark, tmp_path):
     assert_rows(history.read(), lots_table(spark, [*others, lot(head_count=99)]))
     rewritten = Path(list_editions(spark, history.root)[-1].folder)
     assert [month.name for month in rewritten.glob("report_month=*")] == ["report_month=202504"]
+    old_april = f"{history.root}/edition=0000000001-add/report_month=202504"
+    assert list_superseded(spark, history.root) == [old_april]
 
 
 def test_compacting_in_place_keeps_the_old_history_readable(spark, tmp_path):

@@ -46,6 +46,7 @@ JOBS: dict[str, Callable] = {
     "export-csv": maintenance.export_history_csv,
     "split": maintenance.split_by_category,
     "compact": maintenance.compact_history,
+    "superseded": maintenance.list_superseded,
     "dashboard": dashboard.run_dashboard,
     "export": dashboard.export_selection,
     "query": run_query,
@@ -99,6 +100,8 @@ def _show(result: object) -> None:
         result.awaitTermination()
     elif isinstance(result, DataFrame):
         result.show(40, truncate=40)
+    elif isinstance(result, list):
+        print(*result, sep="\n")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -12,17 +12,18 @@ from yardbook.operators.joins import join_on
 from yardbook.operators.lots import clean_lots
 from yardbook.session import run_together
 from yardbook.sources.csv_files import read_history_csv, write_history_csv
-from yardbook.sources.editions import KeyedTable, publish
-from yardbook.sources.history import History, read_lots
+from yardbook.sources.editions import KeyedTable, publish, superseded_folders
+from yardbook.sources.history import History, is_history, read_lots
 from yardbook.sources.landing import read_landing
 from yardbook.sources.sheets import read_sheets, write_sheets
-from yardbook.sources.storage import materialize
 from yardbook.sources.tables import read_lines
+from yardbook.storage import materialize
 
 WEEKLY_CELL = ["week", "saleyard", "weight_range"]
+WEEKLY_SUMS = ["lot_count", "heads", "dollars"]
 WEEKLY_TOTALS = (
     "week date, saleyard string, weight_range string, "
-    "lot_count bigint, heads double, dollars double, action string, refresh bigint"
+    "lot_count bigint, heads double, dollars double, action string, version bigint"
 )
 
 
@@ -80,29 +81,36 @@ def compact_history(spark: SparkSession, source: str, history: str) -> DataFrame
     return both.select("report_month", "rows_before", "rows_after", "heads_before", "heads_after")
 
 
-def _in_weekly_cells(lots: DataFrame) -> DataFrame:
-    dated = lots.where(F.col("report_date").isNotNull())
-    return clean_lots(dated).withColumn("week", week_start("report_date"))
+def list_superseded(spark: SparkSession, location: str) -> list[str]:
+    """List the folders of a history or another stored table that only running readers can need."""
+    if is_history(spark, location):
+        return History(spark, location).superseded_folders()
+    return superseded_folders(spark, location)
 
 
-def _weekly_totals(cell_lots: DataFrame) -> DataFrame:
-    totals = cell_lots.groupBy(WEEKLY_CELL).agg(*lot_totals())
-    return totals.select(*WEEKLY_CELL, "lot_count", "heads", "dollars")
+def _weekly_totals(lots: DataFrame) -> DataFrame:
+    dated = clean_lots(lots.where(F.col("report_date").isNotNull()))
+    cells = dated.withColumn("week", week_start("report_date")).groupBy(WEEKLY_CELL)
+    return cells.agg(*lot_totals()).select(*WEEKLY_CELL, *WEEKLY_SUMS)
 
 
-def _changed_cells(lots: DataFrame, history: History, table: KeyedTable) -> DataFrame:
-    """Recount the cells that some lots fall in, and keep those the table has wrong or lacks."""
-    touched = materialize(_in_weekly_cells(lots).select(WEEKLY_CELL).distinct())
-    week_ends = F.explode(F.array("week", F.date_add("week", 6))).alias("report_date")
-    nearby = _in_weekly_cells(history.read_months_of(touched.select(week_ends)))
-    stored = table.read(touched).select(*WEEKLY_CELL, F.col("lot_count").alias("stored_count"))
-    return (
-        _weekly_totals(nearby.join(touched, WEEKLY_CELL, "left_semi"))
-        .join(stored, WEEKLY_CELL, "left")
-        .where(~F.col("lot_count").eqNullSafe(F.col("stored_count")))
-        .withColumn("action", F.nvl2("stored_count", F.lit("updated"), F.lit("inserted")))
-        .drop("stored_count")
-    )
+def _update_totals(history: History, table: KeyedTable) -> None:
+    """Add the lots that the history has gained, or recount it if it has been rewritten.
+
+    The write is labelled with the version of the history that it reaches, so no lot counts twice.
+    """
+    reached, version = table.last_label(), history.version()
+    added = history.added_after(int(reached)) if reached else None
+    stamp = F.lit(version).cast("bigint").alias("version")
+    if added is None:
+        recount = _weekly_totals(history.read())
+        table.replace(recount.select("*", F.lit("inserted").alias("action"), stamp), str(version))
+        return
+    gains = materialize(_weekly_totals(added))
+    sums = (F.sum(name).alias(name) for name in WEEKLY_SUMS)
+    action = F.when(F.count("*") > 1, "updated").otherwise("inserted").alias("action")
+    touched = table.read(gains).unionByName(gains, allowMissingColumns=True)
+    table.write(touched.groupBy(WEEKLY_CELL).agg(*sums, action, stamp), str(version))
 
 
 def refresh_weekly_totals(
@@ -110,21 +118,16 @@ def refresh_weekly_totals(
 ) -> DataFrame:
     """Merge landed files into the history and bring its stored weekly totals into step.
 
-    The first refresh totals the whole history. After that only the cells that the files touch are
-    written. They are recounted, not added to, so a repeated or restarted refresh is harmless.
-    Returns all totals, with the ``action`` that this refresh took on each.
+    The first refresh totals the whole history. After that only the cells with new lots are
+    written, whichever job added them, and a repeated or restarted refresh is harmless. Returns all
+    totals, with the ``action`` that this refresh took on each.
     """
     store, table = History(spark, history), KeyedTable(spark, totals, WEEKLY_TOTALS, WEEKLY_CELL)
-
-    def write(cells: DataFrame, number: int) -> None:
-        table.write(cells.withColumn("refresh", F.lit(number).cast("bigint")), label=str(number))
-
     if table.last_label() is None:
-        everything = _weekly_totals(_in_weekly_cells(store.read()))
-        write(everything.withColumn("action", F.lit("inserted")), 0)
-    refresh = int(table.last_label()) + 1
-    parsed = ParsedFiles.of(read_landing(spark, landing))
-    if parsed.add_to(store):
-        write(_changed_cells(parsed.lots, store, table), refresh)
-    action = F.when(F.col("refresh") == refresh, F.col("action")).otherwise("unchanged")
-    return table.read().withColumn("action", action).drop("refresh")
+        _update_totals(store, table)
+    reached = int(table.last_label())
+    ParsedFiles.of(read_landing(spark, landing)).add_to(store)
+    if store.version() > reached:
+        _update_totals(store, table)
+    action = F.when(F.col("version") > reached, F.col("action")).otherwise("unchanged")
+    return table.read().withColumn("action", action).drop("version")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardbook.operators.joins import join_on
-from yardbook.sources.storage import materialize
+from yardbook.storage import materialize
 
 Term = tuple[str, ...]
 

@@ -6,7 +6,7 @@ from operator import mul
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yardbook.sources.storage import materialize
+from yardbook.storage import materialize
 
 _MARKET = ["category", "weight_range", "week"]
 _FACTORS = {dimension: f"{dimension}_factor" for dimension in _MARKET}

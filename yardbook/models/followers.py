@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from yardbook.operators.favourites import favourite_lists, slot_columns
 from yardbook.operators.graph import connected_components
 from yardbook.operators.joins import join_on
-from yardbook.sources.storage import materialize
+from yardbook.storage import materialize
 
 
 def _followers(lists: DataFrame) -> DataFrame:

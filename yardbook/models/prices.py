@@ -18,7 +18,7 @@ from yardbook.operators.joins import join_on
 from yardbook.operators.lots import clean_lots
 from yardbook.operators.series import weekly_prices
 from yardbook.schema import REPORT_KEY, STOCK_LABELS
-from yardbook.sources.storage import materialize
+from yardbook.storage import materialize
 
 
 def _predict(model: PriceEffects | None, rows: DataFrame, name: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from yardbook.functions.numbers import is_positive
 from yardbook.operators.joins import join_on
 from yardbook.operators.lots import clean_labels
-from yardbook.sources.storage import materialize
+from yardbook.storage import materialize
 
 # The commonest categories get an axis each while clustering, and any others share one more.
 _AXES = 255

@@ -48,7 +48,10 @@ def typical_weights(training: DataFrame, fewest_lots: int = 10) -> DataFrame:
 
 
 def _band_of_every_step(training: DataFrame) -> DataFrame:
-    """The commonest band at each step of the scale, or at the nearest step that has lots."""
+    """The commonest band at each step of the scale, or at the nearest step that has lots.
+
+    The window sees one row per step, whatever the number of lots.
+    """
     commonest = F.min(F.struct(-F.col("count"), "weight_range"))["weight_range"]
     scale, step = Window.orderBy("step"), F.col("step")
     first = F.coalesce(F.floor((F.lag(step).over(scale) + step) / 2) + 1, F.lit(0))

@@ -15,22 +15,22 @@ from yardbook.operators.joins import join_on, sharded_join
 from yardbook.operators.lots import clean_lots
 from yardbook.operators.ordered import number_rows
 from yardbook.schema import MEASURES, REPORT_KEY, STOCK_LABELS
-from yardbook.sources.storage import materialize
+from yardbook.storage import materialize
 
 _HALVES = ("line_high", "line_low")
 _LINE = ("report_date", *_HALVES)
 _GROUP = ("report_date", "first_saleyard")
 
 
-def _distinct_lines(lots: DataFrame) -> DataFrame:
-    """Each dated report's distinct lines, as fingerprints.
+def _lines(lots: DataFrame) -> DataFrame:
+    """Each dated report's lines, as fingerprints.
 
     Hashing skips nulls, which would confuse (null, 5) with (5, null), so NaN stands in for them.
     """
     line = [*STOCK_LABELS, *(F.coalesce(name, F.lit(math.nan)) + 0.0 for name in MEASURES)]
     halves = (F.xxhash64(F.lit(half), *line).alias(half) for half in _HALVES)
     dated = clean_lots(lots.where(F.col("report_date").isNotNull()))
-    return dated.select(*REPORT_KEY, *halves).distinct()
+    return dated.select(*REPORT_KEY, *halves)
 
 
 def _group_equal_reports(lines: DataFrame) -> DataFrame:
@@ -47,8 +47,20 @@ def _group_equal_reports(lines: DataFrame) -> DataFrame:
 
 
 def copied_reports(lots: DataFrame) -> DataFrame:
-    """The reports whose date and content equal those of another saleyard's."""
-    return _group_equal_reports(_distinct_lines(lots)).where(F.col("group_size") > 1)
+    """The reports whose date and content equal those of another saleyard's.
+
+    Equal reports have the same lowest and highest fingerprint, which repeats don't affect. A first
+    pass shuffles just those, so only the lines of the few reports that agree are de-duplicated.
+    """
+    lines = _lines(lots)
+    extremes = lines.groupBy(*REPORT_KEY).agg(
+        F.min(_HALVES[0]).alias("lowest"), F.max(_HALVES[0]).alias("highest")
+    )
+    outline = ["report_date", "lowest", "highest"]
+    shared = extremes.groupBy(outline).count().where(F.col("count") > 1)
+    suspects = materialize(join_on(extremes, shared, outline, "left_semi").select(*REPORT_KEY))
+    suspect_lines = join_on(lines, suspects, REPORT_KEY, "left_semi").distinct()
+    return _group_equal_reports(suspect_lines).where(F.col("group_size") > 1)
 
 
 def _side(rows: DataFrame, suffix: str) -> DataFrame:
@@ -94,7 +106,7 @@ def near_copied_reports(lots: DataFrame, threshold: Fraction = Fraction(4, 5)) -
     The search runs on one report per distinct content, and only on lines that occur in more than
     one report. Equal reports are put back at the end, so copies cost no more than their output.
     """
-    lines = materialize(_distinct_lines(lots))
+    lines = materialize(_lines(lots).distinct())
     reports = materialize(_group_equal_reports(lines))
     repeated = lines.groupBy(*_LINE).agg((-F.count("*")).alias("rarity")).where("rarity < -1")
     firsts = reports.where(F.col("saleyard") == F.col("first_saleyard"))

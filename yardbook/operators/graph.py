@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardbook.operators.joins import join_on
-from yardbook.sources.storage import materialize
+from yardbook.storage import materialize
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from yardbook.functions.dates import month_start, week_start
 from yardbook.functions.metrics import heads_and_price, total
 from yardbook.functions.numbers import is_positive
 from yardbook.operators.lots import clean_labels
-from yardbook.sources.storage import materialize
+from yardbook.storage import materialize
 
 # Lots are alike when they agree on these.
 PEERS = ["category", "weight_range", "week"]

@@ -19,7 +19,7 @@ from yardbook.functions.text import strip
 from yardbook.operators.favourites import followed_saleyards
 from yardbook.operators.joins import join_on
 from yardbook.operators.ledger import parse_entries
-from yardbook.sources.storage import materialize
+from yardbook.storage import materialize
 
 # Words that come and go around a market's name without making it another market.
 LEADING_WORDS = ("the", "old", "new", "former")

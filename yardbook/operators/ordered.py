@@ -1,31 +1,44 @@
-"""Running totals, row numbers and previous rows over groups too large for one task.
+"""Row numbers, running totals and previous rows over groups too large for one task.
 
 A plain window sends a whole group, or a whole table, to one task. These operators cut the sort
-order into ranges, work inside each range, and pass one summary row per range on to the next. The
-ranges are stored before use, so that both steps and any retried task see the same cut.
+order into ranges and work inside each *piece*, the part of a group that lies in one range. Only one
+summary row per piece is then passed along its group. The ranges are stored before use, so that both
+steps and any retried task see the same cut.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from yardbook.operators.joins import join_on
-from yardbook.sources.storage import materialize
+from yardbook.storage import materialize
 
-_RANGE = "_range"
-_PLACE = "_place"
+_GROUP, _RANGE, _PLACE = "_group", "_range", "_place"
+_PIECE = [_GROUP, _RANGE]
 
 
-def _in_ranges(rows: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Store rows with their range, and a place that rises by one from row to row inside it."""
+def _in_pieces(rows: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Store rows with their piece, and a place that rises by one from row to row inside it."""
     ranged = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
-    marks = {_RANGE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
+    marks = {
+        _GROUP: F.struct(*within) if within else F.lit(0),
+        _RANGE: F.spark_partition_id(),
+        _PLACE: F.monotonically_increasing_id(),
+    }
     return materialize(ranged.withColumns(marks))
 
 
-def _in_earlier_ranges(subtotal: str, within: Sequence[str]) -> Column:
-    earlier = Window.partitionBy(*within).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+def _inside_piece() -> WindowSpec:
+    return Window.partitionBy(_PIECE).orderBy(_PLACE)
+
+
+def _across_pieces() -> WindowSpec:
+    return Window.partitionBy(_GROUP).orderBy(_RANGE)
+
+
+def _in_earlier_pieces(subtotal: str) -> Column:
+    earlier = _across_pieces().rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(subtotal).over(earlier), F.lit(0))
 
 
@@ -33,51 +46,43 @@ def number_rows(
     rows: DataFrame, name: str, order: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
     """Number the rows of each group from 1, without gaps, in ``order``."""
-    ranged = _in_ranges(rows, within, order)
-    piece = [*within, _RANGE]
-    offset = _in_earlier_ranges("_rows", within) - F.col("_first") + 1
+    pieces = _in_pieces(rows, within, order)
+    offset = _in_earlier_pieces("_rows") - F.col("_first") + 1
     offsets = (
-        ranged.groupBy(piece)
+        pieces.groupBy(_PIECE)
         .agg(F.count("*").alias("_rows"), F.min(_PLACE).alias("_first"))
-        .select(*piece, offset.alias("_offset"))
+        .select(*_PIECE, offset.alias("_offset"))
     )
     number = F.col(_PLACE) + F.col("_offset")
-    return join_on(ranged, offsets, piece).select(*rows.columns, number.alias(name))
+    return join_on(pieces, offsets, _PIECE, "left").select(*rows.columns, number.alias(name))
 
 
 def running_total(
     rows: DataFrame, name: str, value: str, order: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
     """Add the sum of a non-null ``value`` up to and including each row of a group, in ``order``."""
-    ranged = _in_ranges(rows, within, order)
-    piece = [*within, _RANGE]
+    pieces = _in_pieces(rows, within, order)
     offsets = (
-        ranged.groupBy(piece)
+        pieces.groupBy(_PIECE)
         .agg(F.sum(value).alias("_subtotal"))
-        .select(*piece, _in_earlier_ranges("_subtotal", within).alias("_offset"))
+        .select(*_PIECE, _in_earlier_pieces("_subtotal").alias("_offset"))
     )
-    up_to_here = Window.partitionBy(piece).orderBy(_PLACE)
-    inside = ranged.withColumn("_inside", F.sum(value).over(up_to_here))
+    inside = pieces.withColumn("_inside", F.sum(value).over(_inside_piece()))
     so_far = F.col("_offset") + F.col("_inside")
-    return join_on(inside, offsets, piece).select(*rows.columns, so_far.alias(name))
+    return join_on(inside, offsets, _PIECE, "left").select(*rows.columns, so_far.alias(name))
 
 
 def with_previous(
     rows: DataFrame, carried: Sequence[str], order: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``previous``: a struct of the ``carried`` columns of the row before, or null."""
-    ranged = _in_ranges(rows, within, order)
-    piece, row = [*within, _RANGE], F.struct(*carried)
-    across = Window.partitionBy(*within).orderBy(_RANGE)
+    pieces, row = _in_pieces(rows, within, order), F.struct(*carried)
     handed_on = (
-        ranged.groupBy(*piece)
+        pieces.groupBy(_PIECE)
         .agg(F.max_by(row, _PLACE).alias("_last"))
-        .select(*piece, F.lag("_last").over(across).alias("_handed_on"))
+        .select(*_PIECE, F.lag("_last").over(_across_pieces()).alias("_handed_on"))
         .where(F.col("_handed_on").isNotNull())
     )
-    inside = Window.partitionBy(piece).orderBy(_PLACE)
-    return (
-        join_on(ranged.withColumn("previous", F.lag(row).over(inside)), handed_on, piece, "left")
-        .withColumn("previous", F.coalesce("previous", "_handed_on"))
-        .drop(_RANGE, _PLACE, "_handed_on")
-    )
+    inside = pieces.withColumn("_inside", F.lag(row).over(_inside_piece()))
+    previous = F.coalesce("_inside", "_handed_on").alias("previous")
+    return join_on(inside, handed_on, _PIECE, "left").select(*rows.columns, previous)

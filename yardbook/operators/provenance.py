@@ -8,7 +8,7 @@ from yardbook.operators.joins import join_on
 from yardbook.operators.lots import clean_lots
 from yardbook.operators.selection import Selection, select_lots
 from yardbook.schema import REPORT_KEY
-from yardbook.sources.storage import materialize
+from yardbook.storage import materialize
 
 
 def reports_used(selected: DataFrame) -> DataFrame:

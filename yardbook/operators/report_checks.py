@@ -9,6 +9,7 @@ from yardbook.operators.extract import accepted, field_count, locate_tables, tab
 from yardbook.operators.ordered import with_previous
 from yardbook.operators.selection import WINDOWS
 from yardbook.schema import HEADINGS, LINE_COLUMNS, MEASURES, REPORT_KEY
+from yardbook.storage import materialize
 
 
 def irregular_lines(deliveries: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def redelivery_changes(lots: DataFrame) -> DataFrame:
     """Compare the distinct extracted lots of each delivery with the report's previous delivery.
 
     ``lots`` is read twice. A lot takes part in two comparisons at most, however often its report
-    was delivered, and reports delivered once are never shuffled.
+    was delivered.
     """
     versions = lots.select("delivery_id", "landed_at", *REPORT_KEY).distinct()
     pair = ["delivery_id", "previous_delivery_id", *REPORT_KEY]
@@ -88,7 +89,7 @@ def redelivery_changes(lots: DataFrame) -> DataFrame:
     from_newer = F.col("source") == F.col("delivery_id")
     now, before = F.col("now"), F.col("before")
     return (
-        lines.join(sides, "source")
+        lines.join(materialize(sides), "source")
         .groupBy(*pair, *LINE_COLUMNS)
         .agg(F.max(from_newer).alias("now"), F.max(~from_newer).alias("before"))
         .groupBy(*pair)

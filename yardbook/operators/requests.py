@@ -21,7 +21,7 @@ from yardbook.operators.selection import LABEL_LISTS
 from yardbook.operators.summary import SUMMARY_COLUMNS, summarise_totals
 from yardbook.operators.trend import TREND_START, trend_lots
 from yardbook.schema import REPORT_KEY, STOCK_LABELS
-from yardbook.sources.storage import materialize
+from yardbook.storage import materialize
 
 # Above this many requests for a saleyard, subtotalling its cells is cheaper than testing them all.
 BUSY_REQUESTS = 512

@@ -15,7 +15,7 @@ from yardbook.operators.joins import join_on
 from yardbook.operators.market import PEERS
 from yardbook.operators.ordered import running_total
 from yardbook.schema import REPORT_KEY, STOCK_LABELS
-from yardbook.sources.storage import materialize
+from yardbook.storage import materialize
 
 # The most distinct prices that one task is asked to sort for one group.
 PRICES_PER_TASK = 1_000_000

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yardbook.jobs import acquisition
 from yardbook.operators import attempts, catalog, ledger
-from yardbook.sources.storage import scratch_folder
 from yardbook.sources.tables import read_table, table_path
+from yardbook.storage import scratch_folder
 
 
 def writable_ledger(spark: SparkSession, data_dir: str) -> str:

@@ -8,8 +8,8 @@ from yardbook.operators import facets, provenance, requests, summary, trend
 from yardbook.operators.favourites import favourite_lists, favourites_of, ranked_favourites
 from yardbook.operators.selection import Selection, select_lots
 from yardbook.plans import AS_OF, HOUSE_USER
-from yardbook.sources.storage import scratch_folder
 from yardbook.sources.tables import read_favourites, read_table, table_path
+from yardbook.storage import scratch_folder
 
 # The bands of the standard price chart, lightest first, with their column names.
 CHART_COLUMNS = {

@@ -9,8 +9,8 @@ from yardbook.operators.lots import priced_lots
 from yardbook.operators.names import match_saleyard_names, rename_saleyards
 from yardbook.operators.series import weekly_prices
 from yardbook.sources.history import History
-from yardbook.sources.storage import scratch_folder
 from yardbook.sources.tables import read_table, table_path
+from yardbook.storage import scratch_folder
 
 
 def import_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:

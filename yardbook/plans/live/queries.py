@@ -8,8 +8,8 @@ from yardbook.plans.acquisition.queries import writable_ledger
 from yardbook.schema import REPORT_KEY
 from yardbook.sources.history import History
 from yardbook.sources.ledger import Ledger
-from yardbook.sources.storage import scratch_folder
 from yardbook.sources.tables import SCHEMAS, read_table, table_path
+from yardbook.storage import scratch_folder
 from yardbook.streaming import downloads, prices, reports
 from yardbook.streaming.batches import replay
 

@@ -7,8 +7,8 @@ from yardbook.operators import extract, report_checks
 from yardbook.operators.selection import Selection
 from yardbook.plans import AS_OF
 from yardbook.sources.editions import publish
-from yardbook.sources.storage import scratch_folder
 from yardbook.sources.tables import read_table, table_path
+from yardbook.storage import scratch_folder
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

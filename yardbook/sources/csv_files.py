@@ -10,10 +10,14 @@ from yardbook.functions.dates import STORED_DATE
 from yardbook.operators.history_lines import CSV_DIALECT, type_lot_text
 from yardbook.operators.lots import finite_measures
 from yardbook.operators.ordered import number_rows
-from yardbook.schema import HEADINGS, LOT_COLUMNS
+from yardbook.schema import HEADINGS, LOT_COLUMNS, REPORT_KEY
 from yardbook.sources.editions import live_folders, uses_editions, write_edition
 
 
+def _text_columns(headings: Sequence[str]) -> StructType:
+    return StructType([StructField(heading, StringType()) for heading in headings])
+
+
 def write_history_csv(
     lots: DataFrame, root: str, replaces: bool = True, label: str | None = None
 ) -> None:
@@ -40,8 +44,7 @@ def read_history_csv(
     ``headings`` declares the files' columns, in order. A file with another header fails the read
     instead of being misread, and lot columns that are not declared are null.
     """
-    declared = StructType([StructField(heading, StringType()) for heading in headings])
-    reader = spark.read.schema(declared).options(
+    reader = spark.read.schema(_text_columns(headings)).options(
         **CSV_DIALECT, header=True, enforceSchema=False, multiLine=True, lineSep=line_ending
     )
     fields = (
@@ -69,13 +72,16 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
     """A download log with the columns Saleyard and Report Date; ``seq`` is its row order."""
-    reader = spark.read.schema("saleyard string, raw_date string")
-    return _in_file_order(reader.options(**CSV_DIALECT, header=True).csv(path), "seq")
+    reader = spark.read.schema(_text_columns([HEADINGS[name] for name in REPORT_KEY]))
+    rows = reader.options(**CSV_DIALECT, header=True, enforceSchema=False).csv(path)
+    return _in_file_order(rows.toDF("saleyard", "raw_date"), "seq")
 
 
 def read_favourites_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A file with a user column and then any number of slots; ``line_no`` is its row order."""
-    reader = spark.read.options(**CSV_DIALECT, header=True)
-    slots = (f"favourite_{slot} string" for slot in range(1, len(reader.csv(path).columns)))
-    rows = reader.schema(", ".join(["user_name string", *slots])).csv(path)
-    return _in_file_order(rows, "line_no")
+    """A file with a user column and then any number of slots; ``line_no`` is its row order.
+
+    The header gives only the number of columns. All of them are read as text.
+    """
+    rows = spark.read.options(**CSV_DIALECT, header=True).csv(path)
+    slots = (f"favourite_{slot}" for slot in range(1, len(rows.columns)))
+    return _in_file_order(rows.toDF("user_name", *slots), "line_no")

@@ -8,8 +8,8 @@ it ``_SUCCESS``. An edition either adds to the earlier ones or replaces them::
     summary/edition=0000000007-replace/
 
 A stopped job therefore leaves nothing half visible, and readers keep the old rows until the new
-ones are whole. Nothing is overwritten or deleted: expiring superseded editions is left to the
-storage's retention rules. A folder has one writer at a time.
+ones are whole. Nothing is overwritten or deleted; ``superseded_folders`` tells the folder's owner
+what can go. A folder has one writer at a time.
 """
 
 import re
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yardbook.sources.storage import find, no_rows
+from yardbook.storage import find, no_rows
 
 _EDITION_NAME = re.compile(r"edition=(?P<number>\d+)-(?P<mode>add|replace)(?:-(?P<label>[^/]+))?")
 
@@ -68,6 +68,20 @@ def live_folders(spark: SparkSession, root: str) -> list[str]:
     return folders
 
 
+def abandoned_folders(spark: SparkSession, root: str) -> list[str]:
+    """Writes that never finished and have been overtaken by a later one."""
+    finished = list_editions(spark, root)
+    earlier = _matching(spark, root, "edition=*")[:-1]
+    return [edition.folder for edition in earlier if edition not in finished]
+
+
+def superseded_folders(spark: SparkSession, root: str) -> list[str]:
+    """The folders that no new reader of a table will open."""
+    live = live_editions(spark, root)
+    replaced = [edition.folder for edition in list_editions(spark, root) if edition not in live]
+    return sorted(replaced + abandoned_folders(spark, root))
+
+
 def write_edition(
     spark: SparkSession,
     writer: DataFrameWriter,
@@ -103,7 +117,7 @@ class StoredTable:
     """A Parquet table that grows by editions. A missing folder is an empty table."""
 
     # Beyond this many editions, the next write first folds them into one.
-    MAX_LIVE_EDITIONS = 24
+    MAX_LIVE_EDITIONS: float = 24
 
     def __init__(self, spark: SparkSession, root: str, schema: str) -> None:
         self.spark, self.root, self.schema = spark, root, schema
@@ -124,15 +138,19 @@ class StoredTable:
         return live[-1].label if live else None
 
     def write(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Store rows as one all-or-nothing step, and return them as stored."""
+        """Store more rows as one all-or-nothing step, and return them as stored."""
         live = self._live()
         if len(live) >= self.MAX_LIVE_EDITIONS:
-            folded = self.read().write.format("parquet")
-            write_edition(self.spark, folded, self.root, replaces=True, label=live[-1].label)
-        added = rows.write.format("parquet")
-        folder = write_edition(self.spark, added, self.root, replaces=False, label=label)
+            self.replace(self.read(), live[-1].label)
+        writer = rows.write.format("parquet")
+        folder = write_edition(self.spark, writer, self.root, replaces=False, label=label)
         return self.spark.read.schema(self.schema).parquet(folder)
 
+    def replace(self, rows: DataFrame, label: str | None = None) -> None:
+        """Make the given rows the whole table, as one all-or-nothing step."""
+        writer = rows.write.format("parquet")
+        write_edition(self.spark, writer, self.root, replaces=True, label=label)
+
 
 class KeyedTable(StoredTable):
     """A stored table whose writes are upserts: they replace all earlier rows of their keys.

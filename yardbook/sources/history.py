@@ -1,6 +1,6 @@
 """The stored price history: distinct typed lots in Parquet, one folder per month and edition."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +10,14 @@ from yardbook.functions.text import strip
 from yardbook.operators.joins import join_on
 from yardbook.operators.lots import finite_measures
 from yardbook.schema import LOT_COLUMNS, LOTS, REPORT_KEY
-from yardbook.sources.editions import Edition, list_editions, uses_editions, write_edition
-from yardbook.sources.storage import find, no_rows
+from yardbook.sources.editions import (
+    Edition,
+    abandoned_folders,
+    list_editions,
+    uses_editions,
+    write_edition,
+)
+from yardbook.storage import find, no_rows
 
 _MONTH = "report_month"
 _UNDATED = 0
@@ -31,6 +37,18 @@ def _distinct_lots(lots: DataFrame) -> DataFrame:
     return finite_measures(lots.select(*LOT_COLUMNS)).distinct()
 
 
+def _folders(edition: Edition, months: set[int], chosen: set[int]) -> list[str]:
+    """The fewest folders that hold the chosen months of an edition and no others."""
+    if chosen and chosen == months:
+        return [edition.folder]
+    return [f"{edition.folder}/{_MONTH}={month}" for month in sorted(chosen)]
+
+
+def is_history(spark: SparkSession, root: str) -> bool:
+    """Whether a location holds a history, whose editions replace months and not the whole."""
+    return bool(find(spark, root, f"edition=*/{_MONTH}=*"))
+
+
 class History:
     """A price history at a location. A missing location is an empty history.
 
@@ -97,25 +115,34 @@ class History:
         """Make the distinct given lots the only rows of the months that they fall in."""
         self._write(_distinct_lots(lots), replaces=True)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that no new reader of the history will open."""
+        folders = abandoned_folders(self.spark, self.root)
+        for edition, months, live in self._months(self._editions()):
+            folders += _folders(edition, months, months - live)
+        return sorted(folders)
+
     def _editions(self) -> list[Edition]:
         return list_editions(self.spark, self.root)
 
-    def _scan(
-        self, editions: Sequence[Edition], wanted: Callable[[int], bool] = lambda month: True
-    ) -> DataFrame:
-        """Read the live folders of the wanted months. A replacement hides only its own months."""
-        folders: list[str] = []
+    def _months(self, editions: Sequence[Edition]) -> Iterator[tuple[Edition, set[int], set[int]]]:
+        """Each edition with its months, and those of them that no later edition has replaced."""
         replaced: set[int] = set()
         for edition in reversed(editions):
             names = find(self.spark, edition.folder, f"{_MONTH}=*")
             months = {int(name.partition("=")[2]) for name in names}
-            live = sorted(filter(wanted, months - replaced))
-            if len(live) == len(months):
-                folders.append(edition.folder)
-            else:
-                folders.extend(f"{edition.folder}/{_MONTH}={month}" for month in live)
+            yield edition, months, months - replaced
             if edition.replaces:
                 replaced |= months
+
+    def _scan(
+        self, editions: Sequence[Edition], wanted: Callable[[int], bool] = lambda month: True
+    ) -> DataFrame:
+        folders = [
+            folder
+            for edition, months, live in self._months(editions)
+            for folder in _folders(edition, months, set(filter(wanted, live)))
+        ]
         if not folders:
             return no_rows(self.spark, LOTS)
         return self.spark.read.schema(LOTS).parquet(*folders, recursiveFileLookup=True)

@@ -7,7 +7,7 @@ from yardbook.operators.ledger import new_entries
 from yardbook.schema import LEDGER
 from yardbook.sources.csv_files import read_ledger_csv
 from yardbook.sources.editions import StoredTable, uses_editions
-from yardbook.sources.storage import exists
+from yardbook.storage import exists
 
 
 class Ledger(StoredTable):

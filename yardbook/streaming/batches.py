@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yardbook.sources.editions import KeyedTable
-from yardbook.sources.storage import scratch_folder, scratch_scope
+from yardbook.storage import scratch_folder, scratch_scope
 
 
 def each_batch(

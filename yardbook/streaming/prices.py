@@ -10,7 +10,7 @@ from yardbook.functions.metrics import METRICS, lot_totals, means
 from yardbook.operators.lots import priced_lots
 from yardbook.operators.trend import TREND_START, trend_lots
 from yardbook.sources.editions import KeyedTable
-from yardbook.sources.storage import materialize
+from yardbook.storage import materialize
 from yardbook.streaming.batches import upsert_each_batch
 
 _TREND_KEY = ["week", "category", "weight_range"]

@@ -13,7 +13,7 @@ from yardbook.session import run_together
 from yardbook.sources.editions import KeyedTable
 from yardbook.sources.history import History
 from yardbook.sources.landing import watch_landing
-from yardbook.sources.storage import materialize
+from yardbook.storage import materialize
 from yardbook.streaming.batches import each_batch, upsert_each_batch
 
 
