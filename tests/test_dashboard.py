@@ -105,6 +105,12 @@ def test_trend_ignores_the_window_and_drops_bands_without_heads(lots):
     ]
 
 
+def test_trend_takes_no_metrics_but_not_unknown_ones(lots):
+    assert_rows(weekly_trend(lots, metrics=[]), [])
+    with pytest.raises(ValueError, match="median"):
+        weekly_trend(lots, metrics=["median"])
+
+
 def test_trend_matrix_accepts_a_band_with_a_dot(spark):
     matrix = trend_matrix(weekly_trend(lots_table(spark, [lot(weight_range="200.1-280")])))
     assert matrix.first().asDict() == {"week": date(2025, 4, 14), "200.1-280": 1000}
@@ -164,6 +170,13 @@ def test_favourites_file_keeps_its_row_order_and_may_have_any_width(spark, tmp_p
     assert favourites_of(read_favourites(spark, str(file)), "u1") == ["Birch", "Elm, North"]
 
 
+def test_favourites_table_may_have_any_width(spark, tmp_path):
+    path = str(tmp_path / "favourites.parquet")
+    wide = table(spark, favourites_schema(12), [(1, "u1", *"ABCDEFGHIJKL")])
+    wide.write.parquet(path)
+    assert favourites_of(read_favourites(spark, path), "u1") == list("ABCDEFGHIJKL")
+
+
 @pytest.fixture
 def favourites(tmp_path):
     file = tmp_path / "favourites.csv"
@@ -181,6 +194,12 @@ def test_dashboard_opens_on_the_users_favourites(spark, history, favourites, tmp
     assert {name: read_published(spark, f"{out}/{name}").count() for name in sizes} == sizes
 
 
+def test_a_user_with_favourites_can_see_the_whole_market(spark, history, favourites, tmp_path):
+    out, week = str(tmp_path / "out"), Selection(TODAY)
+    dashboard = run_dashboard(spark, history, favourites, out, "u1", week, whole_market=True)
+    assert_rows(dashboard.reports_used.select("saleyard"), [("Alder",), ("Birch",), ("Cedar",)])
+
+
 def test_dashboard_keeps_its_trend_when_the_window_is_empty(spark, history, favourites, tmp_path):
     next_year = Selection(date(2026, 4, 16))
     dashboard = run_dashboard(spark, history, favourites, str(tmp_path / "out"), "guest", next_year)

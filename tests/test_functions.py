@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import table
 from yardbook.functions.dates import parse_day_first, parse_file_name_date, utc_day, week_start
 from yardbook.functions.numbers import finite, is_positive, parse_number, two_decimals
-from yardbook.functions.text import WHITE_SPACE, clean_label, folder_name, strip
+from yardbook.functions.text import WHITE_SPACE, clean_label, strip
 
 
 def apply(spark, function, kind, values):

@@ -73,14 +73,15 @@ def run_dashboard(
     metrics: Sequence[str] = (DEFAULT_METRIC,),
     trend_start: date = TREND_START,
     all_filters: bool = False,
+    whole_market: bool = False,
 ) -> Dashboard:
     """Write a user's filter ``options``, export, weekly ``trend`` and ``reports_used``.
 
-    A selection that names no saleyard falls back on the user's favourites, and on the whole market
-    if they have none. The trend ignores the window, so it is there even when the window is empty.
+    A selection that names no saleyard falls back on the user's favourites, unless they have none or
+    ``whole_market`` is on. The trend ignores the window, so it is there even if that is empty.
     """
     preferred = favourites_of(read_favourites(spark, favourites), user)
-    if not selection.saleyards:
+    if not selection.saleyards and not whole_market:
         selection = selection.at(*preferred)
     recent = read_lots(spark, history, since=selection.first_day)
     trend = weekly_trend(read_lots(spark, history, trend_start), selection, metrics, trend_start)

@@ -24,12 +24,13 @@ _SETTLED = 1e-4
 
 def _shares(lots: DataFrame) -> DataFrame:
     """Each saleyard's total ``heads``, and its ``share`` of them in each category it sold."""
+    share = F.nanvl(F.col("sold") / F.col("heads"), F.lit(1.0))
     return (
         clean_labels(lots.where(is_positive(F.col("head_count"))))
         .groupBy("saleyard", "category")
         .agg(F.sum("head_count").alias("sold"))
         .withColumn("heads", F.sum("sold").over(Window.partitionBy("saleyard")))
-        .select("saleyard", "category", "heads", (F.col("sold") / F.col("heads")).alias("share"))
+        .select("saleyard", "category", "heads", share.alias("share"))
     )
 
 

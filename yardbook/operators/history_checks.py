@@ -6,6 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from yardbook.functions.metrics import METRIC_TOTALS, METRICS, lot_totals, mean, total
 from yardbook.functions.text import clean_label, strip
 from yardbook.operators.lots import clean_labels, finite_measures
 from yardbook.schema import LOT_COLUMNS, REPORT_KEY, STOCK_LABELS
@@ -46,6 +47,29 @@ def quality_audit(lots: DataFrame) -> DataFrame:
     )
 
 
+def unpriced_head_bias(selected: DataFrame) -> DataFrame:
+    """Show, per band and metric, how far heads without a price pull the summary down.
+
+    ``published`` is the summary's average, and ``priced_only`` leaves out the ``unpriced_heads``,
+    whose price is missing or 0. It is null if there are no other heads.
+    """
+    heads = F.col("head_count")
+    has_cents, has_dollars = F.col("avg_lwt_ckg") != 0, F.col("avg_price_head") != 0
+    is_priced = dict(zip(METRICS, (has_cents & has_dollars, has_cents, has_dollars)))
+    priced = (total(F.when(test, heads)).alias(metric) for metric, test in is_priced.items())
+
+    def row(metric: str) -> Column:
+        return F.struct(
+            F.lit(metric).alias("metric"),
+            (F.col("heads") - F.col(metric)).alias("unpriced_heads"),
+            F.coalesce(mean(metric), F.lit(0.0)).alias("published"),
+            F.try_divide(METRIC_TOTALS[metric], metric).alias("priced_only"),
+        )
+
+    bands = selected.groupBy("weight_range").agg(*lot_totals(), *priced)
+    return bands.select("weight_range", "heads", F.inline(F.array(*map(row, METRICS))))
+
+
 def reconcile_copies(csv_lots: DataFrame, history: DataFrame) -> DataFrame:
     """Per report, count the distinct lots in both copies or in one, and say whether they agree."""
     sides = [

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from yardbook.functions.dates import STORED_DATE, parse_day_first
 from yardbook.functions.evaluation import once
 from yardbook.functions.text import strip
-from yardbook.operators.extract import accepted
+from yardbook.operators.extract import REPORT_ENDING, accepted, report_file_name, triage
 from yardbook.operators.ordered import number_rows, with_previous
 from yardbook.schema import REPORT_KEY
 
@@ -117,3 +117,22 @@ def reconcile_ledger(ledger: DataFrame, deliveries: DataFrame, lots: DataFrame)
         .agg(*(F.max(F.col("place") == place).alias(place) for place in places))
         .withColumn("status", status)
     )
+
+
+def lost_reports(ledger: DataFrame, deliveries: DataFrame, lots: DataFrame) -> DataFrame:
+    """Logged reports that never yielded lots, with the ``file_name`` to fetch each again under.
+
+    Planning skips whatever the ledger lists, so these would otherwise stay missing for good.
+    ``cause`` is the triage status of the report's last file, such as ``ignored`` for a workbook or
+    an unfinished download, or ``never_landed``.
+    """
+    stem = F.regexp_extract("file_name", r"^(.*\d\d-\d\d-\d{4})", 1)
+    meant = F.concat(F.translate(stem, " ", "_"), F.lit(REPORT_ENDING)).alias("file_name")
+    last_status = F.max_by("status", F.struct("landed_at", "delivery_id")).alias("cause")
+    return (
+        reconcile_ledger(ledger, deliveries, lots)
+        .where(F.col("status") == "lost")
+        .withColumn("file_name", report_file_name(F.col("saleyard"), F.col("report_date")))
+        .join(triage(deliveries).groupBy(meant).agg(last_status), "file_name", "left")
+        .select(*REPORT_KEY, "file_name", F.coalesce("cause", F.lit("never_landed")).alias("cause"))
+    )

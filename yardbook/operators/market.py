@@ -17,7 +17,7 @@ def saleyard_premiums(priced: DataFrame) -> DataFrame:
     """Per saleyard and month, what it paid over what like stock fetched that week; 1 is par."""
     market = priced.groupBy(PEERS).agg(*heads_and_price()).drop("heads")
     heads = F.col("head_count")
-    ratio = F.sum(heads * F.col("avg_lwt_ckg")) / F.sum(heads * F.col("price_ckg"))
+    ratio = F.try_divide(F.sum(heads * F.col("avg_lwt_ckg")), F.sum(heads * F.col("price_ckg")))
     return (
         priced.join(materialize(market), PEERS)
         .groupBy("saleyard", month_start("report_date").alias("report_month"))

@@ -20,7 +20,7 @@ from yardbook.operators.lots import clean_lots
 from yardbook.operators.selection import LABEL_LISTS
 from yardbook.operators.summary import SUMMARY_COLUMNS, summarise_totals
 from yardbook.operators.trend import TREND_START, trend_lots
-from yardbook.schema import REPORT_KEY, STOCK_LABELS
+from yardbook.schema import STOCK_LABELS
 from yardbook.storage import materialize
 
 # Above this many requests for a saleyard, subtotalling its cells is cheaper than testing them all.
@@ -28,11 +28,11 @@ BUSY_REQUESTS = 512
 
 # Labels to break totals down by, each with the labels whose lists narrow it.
 Facets = Mapping[str, Sequence[str]]
-_SELECTED_BANDS: Facets = {"weight_range": STOCK_LABELS}
-_FILTER_OPTIONS: Facets = {label: STOCK_LABELS[:place] for place, label in enumerate(STOCK_LABELS)}
+SELECTED_BANDS: Facets = {"weight_range": STOCK_LABELS}
+FILTER_OPTIONS: Facets = {label: STOCK_LABELS[:place] for place, label in enumerate(STOCK_LABELS)}
 
 
-def _selections(requests: DataFrame) -> DataFrame:
+def request_selections(requests: DataFrame) -> DataFrame:
     """Requests with ``after``, the day before their window, and their lists in canonical form.
 
     A list that doesn't filter becomes null. One that holds only nulls becomes empty and matches
@@ -53,7 +53,7 @@ def _selections(requests: DataFrame) -> DataFrame:
     )
 
 
-def _passes(labels: Sequence[str]) -> Column:
+def passes_lists(labels: Sequence[str]) -> Column:
     """Whether a cell passes a request's lists for the given labels."""
     passes = F.lit(True)
     for label in labels:
@@ -62,27 +62,25 @@ def _passes(labels: Sequence[str]) -> Column:
     return passes
 
 
-def _in_window() -> Column:
+def in_window() -> Column:
+    """Whether a daily cell lies inside a request's window."""
     return F.col("report_date") > F.col("after")
 
 
-def _any_value() -> Column:
-    return F.lit(None).cast("string")
-
-
 def _each_choice(chosen: Column) -> Column:
     """One row per element of a list, or a single null, for any value, if it doesn't filter."""
-    return F.explode(F.coalesce(chosen, F.array(_any_value())))
+    return F.explode(F.coalesce(chosen, F.array(F.lit(None).cast("string"))))
 
 
-def _reachable_lots(lots: DataFrame, selections: DataFrame) -> DataFrame:
+def reachable_lots(lots: DataFrame, selections: DataFrame) -> DataFrame:
     """The clean lots inside the longest window. A literal bound lets the scan skip older files."""
     earliest = selections.agg(F.min(F.unix_date("after"))).first()[0]
     bound = F.date_from_unix_date(F.lit(earliest).cast("int"))
     return clean_lots(lots.where(F.col("report_date") > bound))
 
 
-def _cells(lots: DataFrame, period: str) -> DataFrame:
+def lot_cells(lots: DataFrame, period: str) -> DataFrame:
+    """Total clean lots into the cells of each saleyard and of the whole market."""
     market = [period, *STOCK_LABELS]
     by_saleyard = ["saleyard", *market]
     return lots.groupingSets([by_saleyard, market], *by_saleyard).agg(*lot_totals())
@@ -91,7 +89,7 @@ def _cells(lots: DataFrame, period: str) -> DataFrame:
 def _test_cells(asked: DataFrame, cells: DataFrame, facets: Facets) -> DataFrame:
     """Test every cell of a saleyard against every request for it."""
     met = join_on(cells, asked, ["saleyard"])
-    values = {facet: F.when(_passes(labels), F.col(facet)) for facet, labels in facets.items()}
+    values = {facet: F.when(passes_lists(labels), F.col(facet)) for facet, labels in facets.items()}
     others = [name for name in met.columns if name not in STOCK_LABELS]
     offered = met.withColumns(values).unpivot(others, list(facets), "facet", "value")
     return offered.where(F.col("value").isNotNull())
@@ -127,7 +125,9 @@ def _look_up_subtotals(
     return sharded_join(lookups, subtotals, key, "request_id").drop(*STOCK_LABELS)
 
 
-def _answers(selections: DataFrame, cells: DataFrame, period: str, facets: Facets) -> DataFrame:
+def partial_answers(
+    selections: DataFrame, cells: DataFrame, period: str, facets: Facets
+) -> DataFrame:
     """Partial totals per request, saleyard, period, ``facet`` and ``value``, whatever the window.
 
     Most saleyards are asked for by a few requests, which simply test their cells. For a busy one
@@ -142,14 +142,14 @@ def _answers(selections: DataFrame, cells: DataFrame, period: str, facets: Facet
 
 
 def _answers_in_window(lots: DataFrame, requests: DataFrame, facets: Facets) -> DataFrame:
-    selections = _selections(requests)
-    cells = _cells(_reachable_lots(lots, selections), "report_date")
-    return _answers(selections, cells, "report_date", facets).where(_in_window())
+    selections = request_selections(requests)
+    cells = lot_cells(reachable_lots(lots, selections), "report_date")
+    return partial_answers(selections, cells, "report_date", facets).where(in_window())
 
 
 def request_summaries(lots: DataFrame, requests: DataFrame) -> DataFrame:
     """The weight-band summary of every request that selects any lot."""
-    answers = _answers_in_window(lots, requests, _SELECTED_BANDS)
+    answers = _answers_in_window(lots, requests, SELECTED_BANDS)
     band = F.col("value").alias("weight_range")
     bands = answers.groupBy("request_id", band).agg(*summed_totals())
     return summarise_totals(bands, ["request_id"]).select("request_id", *SUMMARY_COLUMNS)
@@ -161,13 +161,13 @@ def request_trends(lots: DataFrame, requests: DataFrame, since: date = TREND_STA
     A week and band whose heads total 0 has no rows.
     """
     selections = (
-        _selections(requests)
+        request_selections(requests)
         .where(F.arrays_overlap("metrics", F.lit(list(METRICS))))
         .withColumns({metric: F.array_contains("metrics", metric) for metric in METRICS})
     )
-    cells = _cells(trend_lots(lots, since=since), "week")
+    cells = lot_cells(trend_lots(lots, since=since), "week")
     return (
-        _answers(selections, cells, "week", _SELECTED_BANDS)
+        partial_answers(selections, cells, "week", SELECTED_BANDS)
         .groupBy("request_id", "week", F.col("value").alias("weight_range"), *METRICS)
         .agg(*summed_totals())
         .withColumns({metric: F.when(F.col(metric), mean(metric)) for metric in METRICS})
@@ -180,92 +180,8 @@ def request_facet_options(lots: DataFrame, requests: DataFrame) -> DataFrame:
     """Every request's options for the three stock filters, with the lots behind each value."""
     position = F.row_number().over(Window.partitionBy("request_id", "facet").orderBy("value"))
     return (
-        _answers_in_window(lots, requests, _FILTER_OPTIONS)
+        _answers_in_window(lots, requests, FILTER_OPTIONS)
         .groupBy("request_id", "facet", "value")
         .agg(F.sum("lot_count").alias("lot_count"))
         .select("request_id", "facet", "value", position.alias("position"), "lot_count")
     )
-
-
-def _selected_reports(filters: DataFrame, cells: DataFrame) -> DataFrame:
-    """The ``selected_lots`` of every report in which a filter selects any.
-
-    A whole-market filter first picks among the market's cells, then fetches only the saleyards'
-    cells behind those it picked.
-    """
-    everywhere, at_saleyard = F.col("saleyards").isNull(), F.col("saleyard").isNotNull()
-    named = _answers(filters.where(~everywhere), cells, "report_date", _SELECTED_BANDS)
-    cell = ["report_date", *STOCK_LABELS]
-    asked = filters.where(everywhere).withColumn("saleyard", _each_choice(F.col("saleyards")))
-    picks = (
-        sharded_join(asked, cells.where(~at_saleyard), ["saleyard"], "request_id")
-        .where(_in_window() & _passes(STOCK_LABELS))
-        .select("request_id", "after", *cell)
-    )
-    behind = sharded_join(materialize(picks), cells.where(at_saleyard), cell, "request_id")
-    report = ["request_id", "after", *REPORT_KEY]
-    return (
-        named.where(_in_window())
-        .unionByName(behind, allowMissingColumns=True)
-        .groupBy(report)
-        .agg(F.sum("lot_count").alias("selected_lots"))
-    )
-
-
-def _daily_counts(filters: DataFrame, cells: DataFrame) -> DataFrame:
-    """Per filter, the counts that a window gains by reaching back to each ``day``."""
-    reports = materialize(_selected_reports(filters, cells))
-    days = reports.groupBy("request_id", "report_date").agg(
-        F.sum("selected_lots").alias("selected_lots"), F.count("*").alias("reports_used")
-    )
-    saleyards = reports.groupBy("request_id", "after", "saleyard").agg(
-        F.max("report_date").alias("last_selected")
-    )
-    sizes = cells.dropna().groupBy(*REPORT_KEY).agg(F.sum("lot_count").alias("lot_count"))
-    # A report on a selected day is exported by the windows that reach both that day and the last
-    # day on which its saleyard was selected, so it is counted under the earlier of the two.
-    exported = (
-        sharded_join(materialize(saleyards), sizes, ["saleyard"], "request_id")
-        .where(_in_window())
-        .groupBy("request_id", "report_date", F.least("report_date", "last_selected").alias("day"))
-        .agg(F.sum("lot_count").alias("export_lots"))
-        .join(days, ["request_id", "report_date"], "left_semi")
-        .groupBy("request_id", "day")
-        .agg(F.sum("export_lots").alias("export_lots"))
-    )
-    return days.withColumnRenamed("report_date", "day").join(exported, ["request_id", "day"])
-
-
-def request_export_sizes(lots: DataFrame, requests: DataFrame) -> DataFrame:
-    """For every request, the lots and reports it selects and the lots its export would hold.
-
-    Requests with the same four lists are one *filter*, worked out once under the id of the first
-    and over the longest of their windows. Distinct reports cannot be added up from subtotals, so
-    the work is that of the reports each filter selects: all saleyards', for a whole-market one.
-    """
-    selections = _selections(requests)
-    lists = list(LABEL_LISTS.values())
-    filters = materialize(
-        selections.groupBy(lists).agg(
-            F.min("request_id").alias("request_id"), F.min("after").alias("after")
-        )
-    )
-    cells = _cells(_reachable_lots(lots, selections), "report_date")
-    counted = materialize(cells.select(*REPORT_KEY, *STOCK_LABELS, "lot_count"))
-    daily = _daily_counts(filters, counted).withColumnRenamed("request_id", "filter_id")
-    filter_ids = filters.select(*lists, F.col("request_id").alias("filter_id"))
-
-    def in_window(count: Column) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("day") > F.col("after"), count)), F.lit(0))
-
-    exported = F.when(F.col("all_filters"), F.col("selected_lots")).otherwise(F.col("export_lots"))
-    with_filter = join_on(selections, filter_ids, lists)
-    return (
-        join_on(with_filter, daily, ["filter_id"], "left")
-        .groupBy("request_id")
-        .agg(
-            in_window(F.col("selected_lots")).alias("selected_lots"),
-            in_window(F.col("reports_used")).alias("reports_used"),
-            in_window(exported).alias("export_lots"),
-        )
-    )

@@ -28,7 +28,7 @@ def weekly_price_changes(priced: DataFrame) -> DataFrame:
 
     def ratio_to(days_ago: int) -> Column:
         then = F.max("price_ckg").over(series.rangeBetween(-days_ago, -days_ago))
-        return F.col("price_ckg") / then
+        return F.try_divide("price_ckg", then)
 
     weekly = weekly_prices(priced, ["category", "weight_range"])
     return weekly.withColumns({"week_ratio": ratio_to(7), "year_ratio": ratio_to(364)})
@@ -59,7 +59,7 @@ def change_since_previous_sale(priced: DataFrame) -> DataFrame:
     changes = {
         "previous_date": F.lag("report_date").over(sales),
         "head_difference": F.col("heads") - F.lag("heads").over(sales),
-        "price_ratio": F.col("price_ckg") / F.lag("price_ckg").over(sales),
+        "price_ratio": F.try_divide("price_ckg", F.lag("price_ckg").over(sales)),
     }
     return priced.groupBy(*LABELS, "report_date").agg(*heads_and_price()).withColumns(changes)
 
@@ -116,6 +116,6 @@ def chained_price_index(priced: DataFrame) -> DataFrame:
         "category",
         "week",
         F.when(matched, F.col("items")).otherwise(0).alias("matched_items"),
-        F.when(matched, F.col("value_now") / F.col("value_then")).otherwise(1.0).alias("link"),
+        F.when(matched, F.try_divide("value_now", "value_then")).otherwise(1.0).alias("link"),
     )
     return links.withColumn("price_index", 100 * F.product("link").over(weeks))

@@ -26,8 +26,10 @@ def trend_lots(
 
 
 def _averages(lots: DataFrame, key: list[str], metrics: Sequence[str]) -> DataFrame:
-    if not metrics or not set(metrics) <= set(METRICS):
-        raise ValueError(f"Choose one or more of {METRICS}, not {metrics}")
+    if unknown := set(metrics) - set(METRICS):
+        raise ValueError(f"The metrics are {METRICS}, not {sorted(unknown)}")
+    if not metrics:
+        return _averages(lots, key, METRICS).limit(0)
     chosen = {metric: mean(metric) for metric in metrics}
     return (
         lots.groupBy(key)

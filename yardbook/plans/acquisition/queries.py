@@ -8,6 +8,11 @@ from yardbook.sources.tables import read_table, table_path
 from yardbook.storage import scratch_folder
 
 
+def _ledger_files_and_lots(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    names = ("download_ledger", "report_files", "lots")
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def writable_ledger(spark: SparkSession, data_dir: str) -> str:
     """Start a stored ledger from the ``download_ledger`` table, and return its location."""
     stored = scratch_folder(spark, "ledger")
@@ -66,8 +71,12 @@ def carry_over_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each report is: logged, landed, stored, or logged and then lost."""
-    names = ("download_ledger", "report_files", "lots")
-    return ledger.reconcile_ledger(*(read_table(spark, data_dir, name) for name in names))
+    return ledger.reconcile_ledger(*_ledger_files_and_lots(spark, data_dir))
+
+
+def plan_refetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports to fetch again because they were logged but never usable, with the cause."""
+    return ledger.lost_reports(*_ledger_files_and_lots(spark, data_dir))
 
 
 def download_reliability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yardbook.functions.metrics import METRICS
 from yardbook.jobs.dashboard import export_selection, run_dashboard
-from yardbook.operators import facets, provenance, requests, summary, trend
+from yardbook.operators import export_sizes, facets, provenance, requests, summary, trend
 from yardbook.operators.favourites import favourite_lists, favourites_of, ranked_favourites
 from yardbook.operators.selection import Selection, select_lots
 from yardbook.plans import AS_OF, HOUSE_USER
@@ -156,7 +156,7 @@ def request_facet_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_export_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lots and reports every logged request selects, and how many lots it would export."""
-    return requests.request_export_sizes(*_lots_and_requests(spark, data_dir))
+    return export_sizes.request_export_sizes(*_lots_and_requests(spark, data_dir))
 
 
 def dashboard_run(spark: SparkSession, data_dir: str) -> DataFrame:

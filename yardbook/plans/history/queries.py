@@ -7,7 +7,9 @@ from yardbook.operators import copies, history_checks
 from yardbook.operators.history_lines import history_lots, split_history_lines
 from yardbook.operators.lots import priced_lots
 from yardbook.operators.names import match_saleyard_names, rename_saleyards
+from yardbook.operators.selection import Selection, select_lots
 from yardbook.operators.series import weekly_prices
+from yardbook.plans import AS_OF
 from yardbook.sources.history import History
 from yardbook.sources.tables import read_table, table_path
 from yardbook.storage import scratch_folder
@@ -56,6 +58,12 @@ def lot_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_checks.quality_audit(read_table(spark, data_dir, "lots"))
 
 
+def unpriced_head_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far heads without a price pull down each average of the market's 180-day summary."""
+    selected = select_lots(read_table(spark, data_dir, "lots"), Selection(AS_OF, 180))
+    return history_checks.unpriced_head_bias(selected)
+
+
 def sale_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each saleyard's usual rhythm of sales."""
     return history_checks.sale_gaps(read_table(spark, data_dir, "lots"))

@@ -34,6 +34,7 @@ def local_session(cores: int | str = "*", partitions: int = 8, memory: str = "8g
     """A single-machine session, sized for tables of up to a few gigabytes."""
     sizing = {
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.openCostInBytes": "512k",
         "spark.ui.showConsoleProgress": "false",

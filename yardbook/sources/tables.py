@@ -32,11 +32,12 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_favourites(spark: SparkSession, path: str, slots: int = 5) -> DataFrame:
-    """Favourites from a Parquet table with ``slots`` slots, or from a CSV file of any width."""
-    if is_parquet(path):
-        return spark.read.schema(schema.favourites_schema(slots)).parquet(path)
-    return read_favourites_csv(spark, path)
+def read_favourites(spark: SparkSession, path: str) -> DataFrame:
+    """Favourites from a Parquet table or a CSV file, with as many slots as it has."""
+    if not is_parquet(path):
+        return read_favourites_csv(spark, path)
+    slots = sum(name.startswith("favourite_") for name in spark.read.parquet(path).columns)
+    return spark.read.schema(schema.favourites_schema(slots)).parquet(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

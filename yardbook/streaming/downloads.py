@@ -15,7 +15,6 @@ from yardbook.operators.attempts import (
 from yardbook.operators.joins import join_on
 from yardbook.sources.editions import KeyedTable, StoredTable
 from yardbook.sources.ledger import Ledger
-from yardbook.storage import materialize
 from yardbook.streaming.batches import each_batch, upsert_each_batch
 
 # A save has an attempt_id, and a landing has a delivery_id.

@@ -47,7 +47,7 @@ def _quote_table(spark: SparkSession, root: str) -> KeyedTable:
 
 
 def _latest_day(sales: DataFrame) -> DataFrame:
-    """Total sales by day and keep each key's latest. Its own output can be fed to it again."""
+    """Total sales by day and keep each key's latest."""
     return (
         sales.groupBy(*_QUOTE_KEY, "report_date")
         .agg(F.sum("heads").alias("heads"), F.sum("head_cents").alias("head_cents"))
@@ -60,6 +60,23 @@ def _latest_day(sales: DataFrame) -> DataFrame:
     )
 
 
+def _revisions(quotes: DataFrame, board: DataFrame) -> DataFrame:
+    """The quotes that are no older than the board's, with those of the same day added to it."""
+    sums = ["heads", "head_cents"]
+    stored = board.select(*_QUOTE_KEY, F.struct("report_date", *sums).alias("stored"))
+    day, stored_day = F.col("report_date"), F.col("stored.report_date")
+    added = {
+        name: F.col(name) + F.when(day == stored_day, F.col("stored")[name]).otherwise(0)
+        for name in sums
+    }
+    return (
+        quotes.join(stored, _QUOTE_KEY, "left")
+        .where(stored_day.isNull() | (day >= stored_day))
+        .withColumns(added)
+        .drop("stored")
+    )
+
+
 def keep_latest_quotes(
     lots: DataFrame, table: str, progress: str, every: str | None = None
 ) -> StreamingQuery:
@@ -78,7 +95,7 @@ def keep_latest_quotes(
 
     def changes(batch: DataFrame, label: str) -> DataFrame:
         quotes = materialize(_latest_day(batch))
-        return _latest_day(board.read(quotes).unionByName(quotes))
+        return _revisions(quotes, board.read(quotes))
 
     return upsert_each_batch(sales, board, progress, every, changes)
 
