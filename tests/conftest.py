@@ -10,9 +10,10 @@ from yardbook.session import local_session
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A session far from UTC, so that a result which leans on the session's zone shows up."""
+    """A strict session: it refuses cross joins, and its zone is far enough from UTC to matter."""
     session = local_session(partitions=4, memory="4g")
     session.conf.set("spark.sql.session.timeZone", "Australia/Sydney")
+    session.conf.set("spark.sql.crossJoin.enabled", "false")
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -1,3 +1 @@
 """Spark jobs that turn livestock saleyard reports into a price history and answers about it."""
-
-__version__ = "0.1.0"

@@ -17,6 +17,7 @@ from yardbook.operators.requests import (
     lot_cells,
     partial_answers,
     passes_lists,
+    per_saleyard,
     reachable_lots,
     request_selections,
 )
@@ -63,7 +64,7 @@ def _report_masks(bundled: DataFrame, cells: DataFrame, selected: DataFrame) ->
     """
     at_saleyard = F.col("saleyard").isNotNull()
     cell = ["report_date", *STOCK_LABELS]
-    everywhere = bundled.where("bundle.shared").withColumn("saleyard", F.lit(None).cast("string"))
+    everywhere = per_saleyard(bundled.where("bundle.shared"))
     picks = (
         sharded_join(everywhere, cells.where(~at_saleyard), ["saleyard"], "request_id")
         .where(in_window() & passes_lists(STOCK_LABELS))

@@ -16,7 +16,7 @@ def irregular_lines(deliveries: DataFrame) -> DataFrame:
     """The lines after a header that are dropped, cut or likely misread, with the first reason."""
     line, fields, width = F.col("line_text"), field_count(F.col("line_text")), F.col("width")
     reason = (
-        F.when(F.col("offset") >= F.size("table"), F.when(fields >= width, "after_table"))
+        F.when(F.col("offset") >= F.col("table_size"), F.when(fields >= width, "after_table"))
         .when(fields < width, "short")
         .when(line == F.col("header"), "repeated_header")
         .when(line.contains('"'), "quoted")
@@ -26,6 +26,7 @@ def irregular_lines(deliveries: DataFrame) -> DataFrame:
     line_no = F.col("header_no") + F.col("offset") + 1
     return (
         locate_tables(deliveries)
+        .withColumn("table_size", F.size("table"))
         .select("*", F.posexplode("body").alias("offset", "line_text"))
         .select("delivery_id", line_no.alias("line_no"), reason.alias("reason"), line)
         .where(F.col("reason").isNotNull())

@@ -72,6 +72,11 @@ def _each_choice(chosen: Column) -> Column:
     return F.explode(F.coalesce(chosen, F.array(F.lit(None).cast("string"))))
 
 
+def per_saleyard(selections: DataFrame) -> DataFrame:
+    """One row per request and ``saleyard`` that it names; null stands for the whole market."""
+    return selections.withColumn("saleyard", _each_choice(F.col("saleyards"))).drop("saleyards")
+
+
 def reachable_lots(lots: DataFrame, selections: DataFrame) -> DataFrame:
     """The clean lots inside the longest window. A literal bound lets the scan skip older files."""
     earliest = selections.agg(F.min(F.unix_date("after"))).first()[0]
@@ -133,7 +138,7 @@ def partial_answers(
     Most saleyards are asked for by a few requests, which simply test their cells. For a busy one
     that would multiply two large numbers, so its requests look up subtotals instead.
     """
-    asked = selections.withColumn("saleyard", _each_choice(F.col("saleyards"))).drop("saleyards")
+    asked = per_saleyard(selections)
     busy = materialize(asked.groupBy("saleyard").count().where(F.col("count") > BUSY_REQUESTS))
     tested = _test_cells(join_on(asked, busy, ["saleyard"], "left_anti"), cells, facets)
     busy_asked = join_on(asked, busy, ["saleyard"], "left_semi")
