@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import final_plan, table
+from tests.builders import final_plan, lot, lots_table, table
 from tests.comparison import assert_matches_sql, assert_rows
 from yardbook.operators import requests, spread
 from yardbook.operators.graph import connected_components
@@ -16,6 +16,7 @@ from yardbook.operators.lots import priced_lots
 from yardbook.operators.ordered import number_rows, running_total, with_previous
 from yardbook.plans.registry import ready_made_queries
 from yardbook.plans.statements import statement
+from yardbook.sources.history import History
 from yardbook.sources.tables import read_table
 
 QUERIES = ready_made_queries()
@@ -115,6 +116,21 @@ def test_summary_reads_only_its_columns_and_its_window(spark, sample_tables):
     ]
 
 
+def test_chosen_saleyards_reach_the_scan(spark, sample_tables, settings):
+    settings({"spark.sql.maxMetadataStringLength": 1000})
+    plan = final_plan(QUERIES["favourite_focus_trends"](spark, sample_tables))
+    assert "StringContains(saleyard,Tolvenna)" in plan
+
+
+def test_one_huge_report_is_written_by_all_tasks(spark, like_large_data, tmp_path):
+    heads = F.explode(F.sequence(F.lit(1), F.lit(4000)).cast("array<double>"))
+    history = History(spark, str(tmp_path))
+    history.add(lots_table(spark, [lot()]).withColumn("head_count", heads))
+    files = [row["count"] for row in history.read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(files) == 4000
+    assert max(files) < 2000
+
+
 @pytest.mark.parametrize("name", ["extract_lots", "arrival_lateness", "unreadable_measures"])
 def test_a_file_is_split_into_lines_only_once(spark, sample_tables, name):
     plan = final_plan(QUERIES[name](spark, sample_tables))

@@ -67,6 +67,11 @@ def test_window_has_no_upper_bound_and_drops_undated_lots(spark):
     assert numbers(select_lots(lots_table(spark, rows), Selection(TODAY))) == [1]
 
 
+def test_a_missing_saleyard_can_be_selected_as_nan(spark):
+    rows = [lot(saleyard=None, head_change=1), lot(saleyard="Tenanby", head_change=2)]
+    assert numbers(select_lots(lots_table(spark, rows), Selection(TODAY).at("nan"))) == [1]
+
+
 def test_summary_weights_by_heads_and_keeps_the_heads_of_unpriced_lots(lots):
     assert_rows(band_summary(select_lots(lots, STEERS)), STEER_SUMMARY)
 
@@ -82,7 +87,7 @@ def test_summary_is_displayed_in_text_order_under_the_familiar_headings(lots):
 
 
 def test_zero_price_per_kg_gives_no_weight_instead_of_infinity(lots):
-    summaries = focus_summaries(select_lots(lots, Selection(TODAY)), ["Cedar", "Nowhere"])
+    summaries = focus_summaries(lots, Selection(TODAY).at("Alder"), ["Cedar", "Nowhere"])
     expected = [("Cedar", "200-280", False, 0, 0, 900), ("Cedar", "Grand Total", True, 0, 0, 900)]
     assert_rows(summaries, expected)
 

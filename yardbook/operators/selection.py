@@ -3,10 +3,14 @@
 import dataclasses
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yardbook.functions.text import MISSING_LABEL
 from yardbook.operators.lots import clean_lots
 from yardbook.schema import LABELS
 
@@ -21,6 +25,8 @@ LABEL_LISTS = {
     "sale_prefix": "sale_prefixes",
 }
 
+_MOST_PUSHED_NAMES = 16
+
 
 @dataclasses.dataclass(frozen=True)
 class Selection:
@@ -54,11 +60,25 @@ class Selection:
                 passes &= F.col(label).isin(list(chosen))
         return passes
 
-    def at(self, *saleyards: str) -> "Selection":
+    def may_match(self) -> Column:
+        """A looser test of the saleyard as it is stored, which unlike ``matches`` reaches the scan.
+
+        Parquet can then skip each row group whose dictionary has no name containing a chosen one.
+        """
+        if not 0 < len(self.saleyards) <= _MOST_PUSHED_NAMES or MISSING_LABEL in self.saleyards:
+            return F.lit(True)
+        return reduce(or_, map(F.col("saleyard").contains, self.saleyards))
+
+    def at(self, *saleyards: str) -> Self:
         """The same selection at other saleyards, as when a favourite's button is pressed."""
         return dataclasses.replace(self, saleyards=saleyards)
 
 
+def match_labels(lots: DataFrame, selection: Selection) -> DataFrame:
+    """The clean lots that pass a selection's four lists, whatever their date."""
+    return clean_lots(lots.where(selection.may_match())).where(selection.matches())
+
+
 def select_lots(lots: DataFrame, selection: Selection) -> DataFrame:
     """The clean lots behind a selection."""
-    return clean_lots(lots.where(selection.in_window())).where(selection.matches())
+    return match_labels(lots.where(selection.in_window()), selection)

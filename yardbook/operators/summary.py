@@ -77,9 +77,9 @@ def window_summaries(lots: DataFrame, as_of: date, windows: Sequence[int] = WIND
     return summarise_totals(totals, ["saleyard", "window_days"]).drop("lot_count")
 
 
-def focus_summaries(selected: DataFrame, saleyards: Sequence[str]) -> DataFrame:
-    """A separate summary for each of the given saleyards that has selected lots."""
-    focused = selected.where(F.col("saleyard").isin(list(saleyards)))
+def focus_summaries(lots: DataFrame, selection: Selection, saleyards: Sequence[str]) -> DataFrame:
+    """The selection's summary at each of the given saleyards in turn, in place of its own."""
+    focused = select_lots(lots if saleyards else lots.limit(0), selection.at(*saleyards))
     return summarise_lots(focused, ["saleyard"]).select("saleyard", *SUMMARY_COLUMNS)
 
 

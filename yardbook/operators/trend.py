@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from yardbook.functions.dates import week_start
 from yardbook.functions.metrics import METRICS, TOTALS, lot_totals, mean
-from yardbook.operators.lots import clean_lots
-from yardbook.operators.selection import Selection
+from yardbook.operators.selection import Selection, match_labels
 
 # Where trend charts begin, and the metric they show unless the user asks for others.
 TREND_START = date(2024, 1, 1)
@@ -20,8 +19,7 @@ def trend_lots(
     lots: DataFrame, selection: Selection | None = None, since: date = TREND_START
 ) -> DataFrame:
     """The clean lots behind a trend, with their ``week``. A selection's window doesn't apply."""
-    dated = clean_lots(lots.where(F.col("report_date") >= since))
-    chosen = dated.where(selection.matches()) if selection else dated
+    chosen = match_labels(lots.where(F.col("report_date") >= since), selection or Selection())
     return chosen.withColumn("week", week_start("report_date"))
 
 
@@ -60,7 +58,7 @@ def focus_trends(
     since: date = TREND_START,
 ) -> DataFrame:
     """A separate ``weekly_trend`` for each of the given saleyards."""
-    focused = trend_lots(lots, since=since).where(F.col("saleyard").isin(list(saleyards)))
+    focused = trend_lots(lots if saleyards else lots.limit(0), Selection().at(*saleyards), since)
     return _averages(focused, ["saleyard", "week", "weight_range"], metrics)
 
 

@@ -114,7 +114,8 @@ def saleyard_options(spark: SparkSession, data_dir: str) -> DataFrame:
 def favourite_focus_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-day summary behind each of the house user's favourite buttons."""
     favourites = favourites_of(read_table(spark, data_dir, "favourites"), HOUSE_USER)
-    return summary.focus_summaries(_selected(spark, data_dir, Selection(AS_OF, 30)), favourites)
+    lots = read_table(spark, data_dir, "lots")
+    return summary.focus_summaries(lots, Selection(AS_OF, 30), favourites)
 
 
 def favourite_focus_trends(spark: SparkSession, data_dir: str) -> DataFrame:

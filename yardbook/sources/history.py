@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from yardbook.functions.text import strip
 from yardbook.operators.joins import join_on
 from yardbook.operators.lots import finite_measures
-from yardbook.schema import LOT_COLUMNS, LOTS, REPORT_KEY
+from yardbook.schema import LINE_COLUMNS, LOT_COLUMNS, LOTS, REPORT_KEY
 from yardbook.sources.editions import (
     Edition,
     abandoned_folders,
@@ -28,11 +28,6 @@ def _month_number() -> Column:
     return F.coalesce(F.year("report_date") * 100 + F.month("report_date"), F.lit(_UNDATED))
 
 
-def _months_of(dated: DataFrame) -> set[int]:
-    """The months that some rows fall in; there are twelve to a year however many rows there are."""
-    return set(dated.agg(F.collect_set(_month_number())).first()[0])
-
-
 def _distinct_lots(lots: DataFrame) -> DataFrame:
     return finite_measures(lots.select(*LOT_COLUMNS)).distinct()
 
@@ -67,12 +62,6 @@ class History:
         recent = self._scan(self._editions(), lambda month: month >= first)
         return recent.where(F.col("report_date") >= since)
 
-    def read_months_of(self, dated: DataFrame) -> DataFrame:
-        """All lots of the months in which the ``report_date`` of any given row falls."""
-        editions = self._editions()
-        months = _months_of(dated) if editions else set()
-        return self._scan(editions, lambda month: month in months)
-
     def added_by(self, label: str) -> DataFrame:
         """The lots that were new when they were added under a label."""
         return self._scan([edition for edition in self._editions() if edition.label == label])
@@ -89,12 +78,11 @@ class History:
     def add(self, lots: DataFrame, label: str | None = None) -> None:
         """Store the lots that the history lacks. A corrected lot stands beside the old one.
 
-        Only the stored lots of the same reports are shuffled, and one aggregation both removes
-        repeats and compares. Adding the same lots again stores nothing. ``lots`` is read more than
-        once.
+        Only the stored lots of the same days are read, and only those of the same reports are
+        compared. Adding the same lots again stores nothing. ``lots`` is read more than once.
         """
         reports = lots.select(*REPORT_KEY).distinct()
-        known = join_on(self.read_months_of(lots), reports, REPORT_KEY, "left_semi")
+        known = join_on(self._read_days_of(lots), reports, REPORT_KEY, "left_semi")
         unseen = (
             finite_measures(lots.select(*LOT_COLUMNS, F.lit(False).alias("known")))
             .unionByName(known.withColumn("known", F.lit(True)))
@@ -107,7 +95,7 @@ class History:
     def replace_reports(self, lots: DataFrame) -> None:
         """Make the given lots the only rows of their reports, however the stored name is padded."""
         reports = lots.select(strip(F.col("saleyard")).alias("name"), "report_date").dropna()
-        stored = self.read_months_of(lots).withColumn("name", strip(F.col("saleyard")))
+        stored = self._read_months_of(lots).withColumn("name", strip(F.col("saleyard")))
         others = join_on(stored, reports.distinct(), ["name", "report_date"], "left_anti")
         self._write(others.drop("name").unionByName(_distinct_lots(lots)), replaces=True)
 
@@ -125,6 +113,22 @@ class History:
     def _editions(self) -> list[Edition]:
         return list_editions(self.spark, self.root)
 
+    def _read_months_of(self, lots: DataFrame) -> DataFrame:
+        months = lots.agg(F.collect_set(_month_number())).first()[0]
+        return self._scan(self._editions(), lambda month: month in months)
+
+    def _read_days_of(self, lots: DataFrame) -> DataFrame:
+        """The stored lots of the same days. The calendar bounds the lists that are fetched."""
+        editions = self._editions()
+        if not editions:
+            return no_rows(self.spark, LOTS)
+        day = F.col("report_date")
+        found = lots.agg(F.collect_set(_month_number()), F.collect_set(day.cast("string")))
+        months, days = found.first()
+        literals = ", ".join(f"DATE '{spelt}'" for spelt in days) or "NULL"
+        same_day = F.expr(f"report_date IN ({literals})") | day.isNull()
+        return self._scan(editions, lambda month: month in months).where(same_day)
+
     def _months(self, editions: Sequence[Edition]) -> Iterator[tuple[Edition, set[int], set[int]]]:
         """Each edition with its months, and those of them that no later edition has replaced."""
         replaced: set[int] = set()
@@ -148,10 +152,13 @@ class History:
         return self.spark.read.schema(LOTS).parquet(*folders, recursiveFileLookup=True)
 
     def _write(self, lots: DataFrame, *, replaces: bool, label: str | None = None) -> None:
-        """Rebalancing splits a large month over tasks; sorting lets filters skip row groups."""
+        """Cut lots into equal ranges of day and saleyard, so that filters on those skip files.
+
+        The hash only decides where a report that is too large for one task is cut.
+        """
         writer = (
             lots.withColumn(_MONTH, _month_number())
-            .hint("rebalance", _MONTH)
+            .repartitionByRange("report_date", "saleyard", F.xxhash64(*LINE_COLUMNS))
             .sortWithinPartitions(_MONTH, "report_date", "saleyard")
             .write.format("parquet")
             .partitionBy(_MONTH)
