@@ -16,6 +16,7 @@ from yardbook.sources.editions import KeyedTable
 from yardbook.sources.ledger import Ledger
 from yardbook.streaming import downloads, prices, reports
 from yardbook.streaming.batches import each_batch, replay
+from yardbook.streaming.follow import follow
 
 LAST_YEAR = date(2024, 1, 3)
 
@@ -33,8 +34,9 @@ class Feed:
         self.stream = spark.readStream.schema(schema).parquet(str(folder))
 
     def deliver(self, number):
-        rows = arrow_table(self.schema, self.batches[number])
-        pq.write_table(rows, self.folder / f"{number}.parquet")
+        unfinished = self.folder / f".{number}.parquet"
+        pq.write_table(arrow_table(self.schema, self.batches[number]), unfinished)
+        unfinished.rename(self.folder / f"{number}.parquet")
 
 
 @pytest.fixture
@@ -161,6 +163,21 @@ def test_a_late_attempt_joins_two_sessions(spark, run):
     )
 
 
+def test_following_a_data_folder_picks_up_files_while_running(spark, tmp_path):
+    feed = Feed(spark, tmp_path / "lots.parquet", LOTS, [[lot()], [lot(head_count=5)]])
+    board, progress = str(tmp_path / "board"), str(tmp_path / "progress")
+    query = follow(spark, "latest-quotes", str(tmp_path), board, progress, every="100 milliseconds")
+    try:
+        for number, heads in enumerate([10, 15]):
+            feed.deliver(number)
+            # The first wait can be ended by a listing that was taken before the file came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert_rows(prices.read_latest_quotes(spark, board).select("heads"), [(heads,)])
+    finally:
+        query.stop()
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, files):
     source, batches = str(tmp_path / "numbers"), []

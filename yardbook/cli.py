@@ -8,6 +8,7 @@ import dataclasses
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +19,7 @@ from yardbook.operators.summary import display_summary
 from yardbook.plans.registry import ready_made_queries
 from yardbook.session import cluster_session, local_session
 from yardbook.sources.editions import publish
+from yardbook.streaming.follow import follow
 from yardbook.streaming.reports import watch_reports
 
 
@@ -39,6 +41,7 @@ JOBS: dict[str, Callable] = {
     "catch-up": ingest.ingest_by_month,
     "correct": ingest.apply_corrections,
     "watch": watch_reports,
+    "follow": follow,
     "refresh-summary": ingest.refresh_summary,
     "refresh-totals": maintenance.refresh_weekly_totals,
     "import-lots": maintenance.import_lots,
@@ -74,6 +77,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
             flag,
             type=date.fromisoformat if kind is date else str,
             nargs="+" if kind == Sequence[str] else None,
+            choices=get_args(kind) if get_origin(kind) is Literal else None,
             required=parameter.default is parameter.empty,
             default=parameter.default,
         )

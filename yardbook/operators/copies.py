@@ -8,7 +8,7 @@ in one task.
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardbook.operators.joins import join_on, sharded_join
@@ -20,6 +20,7 @@ from yardbook.storage import materialize
 _HALVES = ("line_high", "line_low")
 _LINE = ("report_date", *_HALVES)
 _GROUP = ("report_date", "first_saleyard")
+_PAIR = ("report_date", "first_saleyard_a", "first_saleyard_b", "line_count_a", "line_count_b")
 
 
 def _lines(lots: DataFrame) -> DataFrame:
@@ -64,38 +65,50 @@ def copied_reports(lots: DataFrame) -> DataFrame:
 
 
 def _side(rows: DataFrame, suffix: str) -> DataFrame:
-    names = ("saleyard", "first_saleyard", "line_count")
+    names = ("saleyard", "first_saleyard", "line_count", "rank")
     return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in names})
 
 
-def _similar_groups(shared: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of different contents that reach the threshold, from the lines that they could share.
+def _at_least(count: Column, share: Fraction, of: Column) -> Column:
+    """Compare in whole numbers, so that a pair exactly on the threshold is never lost."""
+    return count * share.denominator >= of * share.numerator
+
 
-    This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006), which misses no pair. Two similar
-    contents share at least ``threshold`` of each one's lines, so the rarest line that they share
-    stands at least that far down both lists when the commonest come first. Only lines so far down
-    are joined, which keeps boilerplate lines from pairing everything with everything.
+def _candidates(shared: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of contents, the smaller first, among which are all that reach the threshold.
+
+    This is prefix and positional filtering (Xiao, Wang, Lin and Yu, 2008). Rank each content's
+    lines from the commonest. If two share n lines, the rarest of those has a rank of n or more in
+    both. The threshold sets a least n, so only lines ranked that far down are joined, which keeps
+    boilerplate lines from pairing everything with everything.
     """
-    parts, whole = threshold.numerator, threshold.denominator
-    ranked = number_rows(shared, "rank", ["rarity", *_HALVES], within=_GROUP)
-    rare = ranked.where(F.col("rank") * whole >= F.col("line_count") * parts).drop("rank", "rarity")
+    ranked = number_rows(shared, "rank", ["rarity", *_HALVES], within=_GROUP).drop("rarity")
+    rank, size, of_both = F.col("rank"), F.col("line_count"), threshold / (1 + threshold)
+    smaller = _side(ranked.where(_at_least(rank, 2 * of_both, size)), "a")
+    larger = _side(ranked.where(_at_least(rank, threshold, size)), "b")
     size_a, size_b = F.col("line_count_a"), F.col("line_count_b")
-    pair = ["report_date", "first_saleyard_a", "first_saleyard_b", "line_count_a", "line_count_b"]
-    candidates = (
-        join_on(_side(rare, "a"), _side(rare, "b"), _LINE)
-        .where(F.col("first_saleyard_a") < F.col("first_saleyard_b"))
-        .where(F.least(size_a, size_b) * whole >= F.greatest(size_a, size_b) * parts)
-        .select(pair)
+    named_first = F.col("first_saleyard_a") < F.col("first_saleyard_b")
+    return (
+        join_on(smaller, larger, _LINE)
+        .where((size_a < size_b) | ((size_a == size_b) & named_first))
+        .where(_at_least(F.least("rank_a", "rank_b"), of_both, size_a + size_b))
+        .select(*_PAIR)
         .distinct()
     )
+
+
+def _similar_groups(shared: DataFrame, threshold: Fraction) -> DataFrame:
+    """Count the lines that each candidate pair shares, and keep those that reach the threshold."""
     lines = shared.select("first_saleyard", *_LINE)
+    candidates = _candidates(shared, threshold)
     in_a = join_on(_side(lines, "a"), candidates, ["report_date", "first_saleyard_a"])
     in_both = join_on(in_a, _side(lines, "b"), ["first_saleyard_b", *_LINE], "left_semi")
+    in_either = F.col("line_count_a") + F.col("line_count_b") - F.col("shared_lines")
     return (
-        in_both.groupBy(pair)
+        in_both.groupBy(*_PAIR)
         .agg(F.count("*").alias("shared_lines"))
-        .withColumn("all_lines", size_a + size_b - F.col("shared_lines"))
-        .where(F.col("shared_lines") * whole >= F.col("all_lines") * parts)
+        .withColumn("all_lines", in_either)
+        .where(_at_least(F.col("shared_lines"), threshold, F.col("all_lines")))
         .drop("line_count_a", "line_count_b")
     )
 

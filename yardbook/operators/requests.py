@@ -140,6 +140,8 @@ def partial_answers(
     """
     asked = per_saleyard(selections)
     busy = materialize(asked.groupBy("saleyard").count().where(F.col("count") > BUSY_REQUESTS))
+    if busy.isEmpty():
+        return _test_cells(asked, cells, facets)
     tested = _test_cells(join_on(asked, busy, ["saleyard"], "left_anti"), cells, facets)
     busy_asked = join_on(asked, busy, ["saleyard"], "left_semi")
     busy_cells = join_on(cells, busy, ["saleyard"], "left_semi")

@@ -1,6 +1,7 @@
 """Input tables, each read with its declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from yardbook import schema
 from yardbook.sources.csv_files import read_favourites_csv, read_text_lines
@@ -27,6 +28,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of files as they arrive, in batches of a bounded number of files.
+
+    Left alone, Spark skips a file that is a week older than the newest, as backfill often is.
+    """
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def watch_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
+) -> DataFrame:
+    """One of the tables of a data folder, itself a folder of Parquet files, as a stream."""
+    reader = file_stream(spark, files_per_batch).schema(SCHEMAS[name])
+    return reader.parquet(table_path(data_dir, name))
+
+
 def is_parquet(path: str) -> bool:
     """Whether a location that may hold either text or a table is named as a table."""
     return path.rstrip("/").endswith(".parquet")

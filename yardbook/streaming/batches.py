@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yardbook.sources.editions import KeyedTable
+from yardbook.sources.tables import file_stream
 from yardbook.storage import scratch_folder, scratch_scope
 
 
@@ -75,5 +76,4 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> Dat
         rows_per_file = math.ceil((largest_task or 1) / batches)
         table.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(path)
         files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    reader = spark.readStream.option("maxFilesPerTrigger", math.ceil(files / batches))
-    return reader.schema(schema).parquet(path)
+    return file_stream(spark, math.ceil(files / batches)).schema(schema).parquet(path)
