@@ -5,11 +5,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("scratch_folders")
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -56,6 +58,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def _remove_scratch(spark: SparkSession, folder: str) -> None:
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside a block when it ends, and no others.
@@ -69,9 +77,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            file_system, location = _locate(spark, folder)
-            file_system.delete(location, True)
-            file_system.cancelDeleteOnExit(location)
+            _remove_scratch(spark, folder)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in a block as soon as that action ends.
+
+    Left alone, they wait for a garbage collection, so a job of many steps needs disk for them all.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -84,7 +105,15 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
     rows.write.parquet(folder, mode="append", partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _materialized[stored] = folder
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the scratch space of tables that ``materialize`` returned and nothing will read again."""
+    for table in tables:
+        _remove_scratch(table.sparkSession, _materialized.pop(table))
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
