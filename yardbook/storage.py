@@ -111,7 +111,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 
 def discard(*tables: DataFrame) -> None:
-    """Free the scratch space of tables that ``materialize`` returned and nothing will read again."""
+    """Free the scratch space of tables from ``materialize`` that nothing will read again."""
     for table in tables:
         _remove_scratch(table.sparkSession, _materialized.pop(table))
 
