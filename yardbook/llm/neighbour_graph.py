@@ -12,14 +12,16 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yardbook.llm.arrays import from_lists, owners_of, places_of
+from yardbook.llm.arrays import as_lists, from_lists, owners_of, places_of
 from yardbook.llm.neighbour_lists import (
     LISTS,
     OFFERS,
     best_offers,
+    by_group,
     entry_bar,
     take_offers,
     unit_rows,
@@ -29,6 +31,8 @@ from yardbook.storage import discard, materialize, no_rows, releasing_shuffles
 
 _CIRCLES_AT_ONCE = 128
 _LONG_LINKS = 4
+_ORDERS = "home long, sender long, wanted array<long>"
+_PARCELS = "receiver long, ids array<long>, bars array<float>, units binary"
 
 
 @dataclass(frozen=True)
@@ -96,21 +100,45 @@ def _circles(lists: DataFrame, degree: int) -> DataFrame:
     return joined.select("owner", fresh.alias("fresh"), old.alias("old"))
 
 
-def _introduce(circles: pa.Table, vectors: pa.Table, degree: int) -> pa.Table:
+def _order(circles: pa.Table, blocks: int) -> pa.Table:
+    """The nodes that a block of circles wants from each ``home`` block."""
+    wanted = pc.unique(pc.list_flatten(circles["members"])).to_numpy()
+    order, homes, bounds = by_group(wanted, blocks)
+    senders = pa.repeat(circles["block"][0], len(homes))
+    return pa.table({"home": homes, "sender": senders, "wanted": as_lists(wanted[order], bounds)})
+
+
+def _ship(orders: pa.Table, stock: pa.Table) -> pa.Table:
+    """Answer each order with one parcel of its nodes' unit vectors and bars."""
+    stock = stock.sort_by("node")
+    wanted, bounds = from_lists(orders["wanted"])
+    places, units = np.searchsorted(stock["node"].to_numpy(), wanted), unit_rows(stock["vector"])
+    parcels = [units[some].tobytes() for some in np.split(places, bounds[1:])[:-1]]
+    return pa.table(
+        {
+            "receiver": orders["sender"],
+            "ids": orders["wanted"],
+            "bars": as_lists(stock["bar"].to_numpy()[places], bounds),
+            "units": pa.array(parcels, pa.binary()),
+        }
+    )
+
+
+def _introduce(circles: pa.Table, parcels: pa.Table, degree: int, blocks: int) -> pa.Table:
     """Offer the members of each circle to each other, unless both were in it before.
 
     A member without a full list has no bar to keep offers few. It is offered only its best partner
     in each circle, and all of its own circle.
     """
-    vectors = vectors.sort_by("node")
-    ids, units = vectors["node"].to_numpy(), unit_rows(vectors["vector"])
+    ids = from_lists(parcels["ids"])[0]
+    units = np.frombuffer(b"".join(parcels["units"].to_pylist()), np.float32).reshape(len(ids), -1)
     # Circles are padded with a last, blank vector, whose scores beat no bar.
     units = np.vstack([units, np.full_like(units[:1], np.nan)])
-    bars = np.append(vectors["bar"].to_numpy(), np.float32(np.inf))
+    bars = np.append(from_lists(parcels["bars"])[0], np.float32(np.inf))
     members, bounds = from_lists(circles["members"])
     seats = np.arange(np.diff(bounds).max())
     seated = np.full((len(circles), len(seats)), len(ids))
-    seated[owners_of(bounds), places_of(bounds)] = np.searchsorted(ids, members)
+    seated[owners_of(bounds), places_of(bounds)] = pc.index_in(members, pa.array(ids)).to_numpy()
     is_fresh = (seats > 0) & (seats <= circles["n_fresh"].to_numpy()[:, None])
 
     found = []
@@ -124,25 +152,27 @@ def _introduce(circles: pa.Table, vectors: pa.Table, degree: int) -> pa.Table:
         strangers = fresh[:, :, None] | fresh[:, None]
         circle, to, of = np.nonzero((cosines > bar[:, :, None]) & strangers)
         found.append((some[circle, to], ids[some[circle, of]], cosines[circle, to, of]))
-    return best_offers(ids, *map(np.concatenate, zip(*found)), degree)
+    return best_offers(ids, *map(np.concatenate, zip(*found)), degree, blocks)
 
 
 def _descend(
     lists: DataFrame, circles: DataFrame, nodes: DataFrame, degree: int, blocks: int
 ) -> DataFrame:
-    """One pass. A vector is sent once to each block of circles that needs it."""
+    """One pass. A vector goes once to each block that needs it, in one parcel per two blocks."""
     circles = circles.where(F.size("fresh") > 0).select(
         (F.col("owner") % blocks).alias("block"),
         F.concat(F.array("owner"), "fresh", "old").alias("members"),
         F.size("fresh").alias("n_fresh"),
     )
-    needed = circles.select(F.col("block").alias("to_block"), F.explode("members").alias("node"))
-    barred = nodes.join(lists, F.col("node") == F.col("owner"), "left")
-    vectors = needed.distinct().join(barred.select("node", "vector", entry_bar(degree)), "node")
+    orders = circles.groupBy("block").applyInArrow(lambda own: _order(own, blocks), _ORDERS)
+    stock = nodes.join(lists, F.col("node") == F.col("owner"), "left").select(
+        (F.col("node") % blocks).alias("shelf"), "node", "vector", entry_bar(degree)
+    )
+    parcels = orders.groupBy("home").cogroup(stock.groupBy("shelf")).applyInArrow(_ship, _PARCELS)
     offers = (
         circles.groupBy("block")
-        .cogroup(vectors.groupBy("to_block"))
-        .applyInArrow(lambda circles, vectors: _introduce(circles, vectors, degree), OFFERS)
+        .cogroup(parcels.groupBy("receiver"))
+        .applyInArrow(lambda own, received: _introduce(own, received, degree, blocks), OFFERS)
     )
     return take_offers(lists, offers, degree, blocks)
 

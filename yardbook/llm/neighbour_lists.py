@@ -1,8 +1,9 @@
 """Bounded lists of the best-scoring nodes, as both the neighbour graph and search beams are.
 
 A table of lists has a row per ``owner``: its ``nodes`` and their ``scores``, best first, and the
-nodes that are ``fresh`` since the last update. A table of offers lacks ``fresh``, and may have many
-rows for an owner.
+nodes that are ``fresh`` since the last update. Owners are dealt into groups by their remainder. All
+that one task has to offer to one ``group`` travels as one row: some ``owners``, and for each of them
+so many ``counts`` of the ``nodes`` and ``scores``.
 """
 
 import numpy as np
@@ -10,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardbook.llm.arrays import as_lists, bounds_of, from_lists, owners_of, places_of, totals_of
+from yardbook.llm.arrays import as_lists, bounds_of, from_lists, places_of, totals_of
 
-OFFERS = "owner long, nodes array<long>, scores array<float>"
-LISTS = f"{OFFERS}, fresh array<long>"
+OFFERS = "group long, owners array<long>, counts array<int>, nodes array<long>, scores array<float>"
+LISTS = "owner long, nodes array<long>, scores array<float>, fresh array<long>"
 
 _NODE_BITS = 40
 
@@ -48,25 +49,47 @@ def _best(
     return chosen, present, bounds_of(np.minimum(counts[present], width))
 
 
+def by_group(ids: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts ids by their group, the groups that occur, and their bounds in it."""
+    remainders = ids % groups
+    present, counts = np.unique(remainders, return_counts=True)
+    return np.argsort(remainders, kind="stable"), present, bounds_of(counts)
+
+
 def best_offers(
-    ids: np.ndarray, owners: np.ndarray, nodes: np.ndarray, scores: np.ndarray, width: int
+    ids: np.ndarray,
+    owners: np.ndarray,
+    nodes: np.ndarray,
+    scores: np.ndarray,
+    width: int,
+    groups: int,
 ) -> pa.Table:
-    """Reduce a task's scored nodes to a row of offers per owner, which is a place in ``ids``."""
-    chosen, present, bounds = _best(owners, nodes, scores, width)
-    columns = ids[present], as_lists(nodes[chosen], bounds), as_lists(scores[chosen], bounds)
-    return pa.table(list(columns), ["owner", "nodes", "scores"])
+    """Reduce a task's scored nodes to the best offers for each owner, a place in ``ids``."""
+    order = by_group(ids, groups)[0]
+    chosen, present, bounds = _best(np.argsort(order)[owners], nodes, scores, width)
+    ids = ids[order][present]
+    _, targets, cuts = by_group(ids, groups)
+    return pa.table(
+        {
+            "group": targets,
+            "owners": as_lists(ids, cuts),
+            "counts": as_lists(np.diff(bounds).astype(np.int32), cuts),
+            "nodes": as_lists(nodes[chosen], bounds[cuts]),
+            "scores": as_lists(scores[chosen], bounds[cuts]),
+        }
+    )
 
 
 def take_offers(lists: DataFrame, offers: DataFrame, width: int, groups: int) -> DataFrame:
-    """Update lists of at most ``width`` nodes, dealing the owners into so many groups by hash."""
+    """Update lists of at most ``width`` nodes, a group of owners at a time."""
 
     def update(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("offered")
-        ids, places = np.unique(rows["owner"].to_numpy(), return_inverse=True)
-        (nodes, row_bounds), (scores, _) = from_lists(rows["nodes"]), from_lists(rows["scores"])
-        sources = owners_of(row_bounds)
-        chosen, present, bounds = _best(places[sources], nodes, scores, width)
-        fresh = rows["offered"].to_numpy()[sources[chosen]]
+        owners, counts, scores = (from_lists(rows[n])[0] for n in ("owners", "counts", "scores"))
+        nodes, row_bounds = from_lists(rows["nodes"])
+        ids, places = np.unique(owners, return_inverse=True)
+        chosen, present, bounds = _best(np.repeat(places, counts), nodes, scores, width)
+        fresh = np.repeat(rows["offered"].to_numpy(), np.diff(row_bounds))[chosen]
         return pa.table(
             {
                 "owner": ids[present],
@@ -76,7 +99,13 @@ def take_offers(lists: DataFrame, offers: DataFrame, width: int, groups: int) ->
             }
         )
 
-    held = lists.drop("fresh").withColumn("offered", F.lit(False))
+    held = lists.select(
+        (F.col("owner") % groups).alias("group"),
+        F.array("owner").alias("owners"),
+        F.array(F.size("nodes")).alias("counts"),
+        "nodes",
+        "scores",
+        F.lit(False).alias("offered"),
+    )
     rows = held.unionByName(offers.withColumn("offered", F.lit(True)))
-    dealt = rows.withColumn("group", F.pmod(F.xxhash64("owner"), F.lit(groups)))
-    return dealt.groupBy("group").applyInArrow(update, LISTS)
+    return rows.groupBy("group").applyInArrow(update, LISTS)

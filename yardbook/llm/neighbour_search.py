@@ -49,7 +49,7 @@ def _by_block(nodes: Column, block_size: int) -> Column:
     return given(F.filter(places, lambda at: ~block(at).eqNullSafe(block(at - 1))), cut)
 
 
-def _score(probes: pa.Table, vectors: pa.Table, width: int) -> pa.Table:
+def _score(probes: pa.Table, vectors: pa.Table, width: int, groups: int) -> pa.Table:
     """Offer each query those of its candidate nodes in one block that beat its bar."""
     nodes, bounds = from_lists(probes["nodes"])
     owners, scores = owners_of(bounds), np.empty(len(nodes), np.float32)
@@ -62,7 +62,7 @@ def _score(probes: pa.Table, vectors: pa.Table, width: int) -> pa.Table:
             scores[some] = np.einsum("ij,ij->i", queries[owners[some]], units[places[some]])
     better = scores > probes["bar"].to_numpy()[owners]
     ids = probes["owner"].to_numpy()
-    return best_offers(ids, owners[better], nodes[better], scores[better], width)
+    return best_offers(ids, owners[better], nodes[better], scores[better], width, groups)
 
 
 def _walk(graph: NeighbourGraph, askers: DataFrame, width: int, watched: int) -> DataFrame:
@@ -87,7 +87,7 @@ def _walk(graph: NeighbourGraph, askers: DataFrame, width: int, watched: int) ->
         offers = (
             probes.groupBy("block", "lane")
             .cogroup(vectors.groupBy("block", "lane"))
-            .applyInArrow(lambda probes, vectors: _score(probes, vectors, width), OFFERS)
+            .applyInArrow(lambda probes, vectors: _score(probes, vectors, width, groups), OFFERS)
         )
         return materialize(take_offers(beams, offers, width, groups))
 
