@@ -1,20 +1,32 @@
 """The ingest jobs over real folders of made-up report files, with stops and restarts."""
 
 import os
+import re
 from datetime import UTC, date, datetime
 from types import SimpleNamespace
 
 import pytest
 
-from tests.builders import TODAY, Stopped, lot, lots_table, report, stop_at_call
+from tests.builders import (
+    TODAY,
+    Stopped,
+    deliveries_table,
+    final_plan,
+    lot,
+    lots_table,
+    report,
+    stop_at_call,
+)
 from tests.comparison import assert_rows
 from yardbook.jobs import ingest as jobs
 from yardbook.jobs.maintenance import refresh_weekly_totals
+from yardbook.jobs.sweep import sweep_folder
 from yardbook.sources.csv_files import read_history_csv
-from yardbook.sources.editions import KeyedTable, list_editions, read_published
+from yardbook.sources.editions import list_editions, read_published
 from yardbook.sources.history import History
-from yardbook.sources.landing import Archive
+from yardbook.sources.landing import Archive, read_landing
 from yardbook.sources.sheets import read_sheets
+from yardbook.sources.stored import KeyedTable
 from yardbook.streaming.reports import rejected_files, watch_reports
 
 COW, BULL = "Cow,400+,5,300,1800", "Bull,400+,1,280,2000"
@@ -193,3 +205,63 @@ def test_watching_takes_backfill_and_repeated_names_and_survives_a_replay(spark,
     assert_rows(sold(history), [("Alder", "Cow", 5), ("Alder", "Bull", 1)])
     rejected = rejected_files(spark, f"{site.out}/rejected").read()
     assert_rows(rejected.select("reason"), [("no_rows",)])
+
+
+def test_empty_and_hidden_files_count(spark, site):
+    land(site, "Alder_16-04-2025.csv", "")
+    land(site, "_Cedar_16-04-2025.csv", report(COW))
+    land(site, ".Elm_16-04-2025.csv", report(BULL))
+    assert_rows(sold(ingest(spark, site)), [("Cedar", "Cow", 5), (".Elm", "Bull", 1)])
+    assert_rows(read_published(spark, f"{site.out}/rejected").select("reason"), [("no_header",)])
+
+
+def test_watching_reads_a_file_that_is_completed_or_corrected_in_place(spark, site):
+    name, history = "Alder_16-04-2025.csv", History(spark, site.history)
+    for content, lots in [("Weekly sale", 0), (report(COW), 1), (None, 1), (report(COW, BULL), 2)]:
+        if content:
+            land(site, name, content)
+        watch_reports(spark, site.landing, site.history, site.progress, site.out).awaitTermination()
+        assert history.read().count() == lots
+    assert len(list_editions(spark, f"{site.out}/passes")) == 3
+    assert_rows(rejected_files(spark, f"{site.out}/rejected").read(), [])
+
+
+def test_archived_raw_files_are_left_out_before_any_is_opened(spark, site):
+    land(site, "Alder_16-04-2025.csv", report(COW))
+    ingest(spark, site)
+    land(site, "Birch_16-04-2025.csv", report(COW))
+    waiting = read_landing(spark, site.landing, Archive(spark, site.archive))
+    after_reading, before_reading = final_plan(waiting).split("MapInArrow read(")
+    assert "LeftAnti" in before_reading and "Exchange" not in after_reading
+    assert_rows(waiting.select("file_name"), [("Birch_16-04-2025.csv",)])
+
+
+def test_archived_text_in_a_table_is_neither_read_nor_shuffled(spark, site, like_large_data):
+    site.landing = f"{site.landing}/files.parquet"
+    deliveries_table(spark, ("Alder_16-04-2025.csv", report(COW))).write.parquet(site.landing)
+    (first,) = spark.read.parquet(site.landing).inputFiles()
+    ingest(spark, site)
+    later = deliveries_table(spark, ("Birch_16-04-2025.csv", report(BULL)))
+    later.write.mode("append").parquet(site.landing)
+    waiting = read_landing(spark, site.landing, Archive(spark, site.archive))
+    # The archived delivery's file is spoilt on purpose, so that opening it again would fail.
+    land(site, os.path.basename(first), "spoilt")
+    assert not re.search(r"\bExchange", final_plan(waiting))
+    assert_rows(waiting, later)
+
+
+@pytest.mark.parametrize("step", [(History, "add"), (Archive, "write")])
+def test_a_stopped_sweep_is_made_again_with_the_same_figures(spark, site, monkeypatch, step):
+    def sweep():
+        log = sweep_folder(spark, site.landing, site.archive, site.history, site.out)
+        return log.select("pass_no", "status", "row_count", "new_lots")
+
+    land(site, "Alder_16-04-2025.csv", report(COW))
+    land(site, "notes.txt", "")
+    assert_rows(sweep(), [(1, "accepted", 1, 1), (1, "ignored", 0, 0)])
+    land(site, "Alder_16-04-2025.csv", report(COW, BULL, BULL))
+    stop_at_call(monkeypatch, *step)
+    with pytest.raises(Stopped):
+        sweep()
+    assert_rows(sweep(), [(2, "accepted", 3, 1), (2, "ignored", 0, 0)])
+    assert History(spark, site.history).read().count() == 2

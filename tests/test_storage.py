@@ -2,6 +2,7 @@
 
 import csv
 import math
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,22 +10,24 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import lot, lots_table, table
+from tests.builders import Stopped, lot, lots_table, stop_at_call, table
 from tests.comparison import assert_rows
-from yardbook.jobs.maintenance import compact_history, import_history_csv, list_superseded
+from yardbook.jobs.maintenance import (
+    compact_history,
+    import_history_csv,
+    list_superseded,
+    migrate_history,
+)
 from yardbook.schema import HEADINGS
 from yardbook.session import run_together
+from yardbook.sources import stored as stored_module
 from yardbook.sources.csv_files import read_history_csv, write_history_csv
-from yardbook.sources.editions import (
-    KeyedTable,
-    StoredTable,
-    list_editions,
-    publish,
-    read_published,
-)
+from yardbook.sources.editions import list_editions, publish, read_published
 from yardbook.sources.history import History
+from yardbook.sources.ledger import Ledger
 from yardbook.sources.sheets import read_sheets, write_sheets
-from yardbook.storage import exists, materialize, scratch_folder, scratch_scope
+from yardbook.sources.stored import KeyedTable, StoredTable
+from yardbook.storage import discard, exists, materialize, scratch_folder, scratch_scope
 
 PAIRS = "name string, value int"
 MARCH = date(2025, 3, 5)
@@ -59,8 +62,8 @@ def test_a_folder_with_other_data_is_refused_and_left_alone(spark, tmp_path):
     assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
 
 
-def test_upserts_replace_their_keys_also_across_folding(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "MAX_LIVE_EDITIONS", 2)
+def test_upserts_replace_their_keys_also_across_merging(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "PIECES_PER_MERGE", 3)
     keyed = KeyedTable(spark, str(tmp_path), PAIRS, ["name"])
     writes = [[("a", 1), ("a", 2), ("b", 1)], [("a", 3)], [("c", 1)], [("c", 2), ("c", 3)]]
     for number, rows in enumerate(writes):
@@ -71,6 +74,67 @@ def test_upserts_replace_their_keys_also_across_folding(spark, tmp_path, monkeyp
     assert len({Path(file).parent for file in keyed.read().inputFiles()}) == 2
 
 
+def test_many_small_writes_merge_only_their_own_part_and_each_row_seldom(spark, tmp_path):
+    log = StoredTable(spark, str(tmp_path), PAIRS, F.col("value") % 2)
+    rows = [("other part", 1), *(("busy part", 2 * number) for number in range(30))]
+    for row in rows:
+        log.write(table(spark, PAIRS, [row]))
+    assert [(piece.part, piece.level) for piece in log.pieces()] == [
+        (1, 0),
+        *[(0, 1)] * 3,
+        *[(0, 0)] * 6,
+    ]
+    assert spark.read.parquet(str(tmp_path)).count() == len(rows) + 24
+    for folder in list_superseded(spark, log.root):
+        shutil.rmtree(folder)
+    assert_rows(log.read(), rows)
+
+
+@pytest.mark.parametrize("stopped_manifest", [2, 3])
+def test_a_stop_before_a_manifest_loses_and_repeats_nothing(
+    spark, tmp_path, monkeypatch, stopped_manifest
+):
+    monkeypatch.setattr(StoredTable, "PIECES_PER_MERGE", 2)
+    log = StoredTable(spark, str(tmp_path), PAIRS)
+    stop_at_call(monkeypatch, stored_module, "write_note", stopped_manifest)
+    log.write(table(spark, PAIRS, [("a", 1)]), "first")
+    with pytest.raises(Stopped):
+        log.write(table(spark, PAIRS, [("b", 2)]), "second")
+    assert log.last_label() == "second"
+    log.write(table(spark, PAIRS, [("c", 3)]))
+    assert_rows(log.read(), [("a", 1), ("b", 2), ("c", 3)])
+
+
+def test_the_ledger_numbers_on_after_merges_and_empty_writes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Ledger, "PIECES_PER_MERGE", 2)
+    ledger = Ledger(spark, str(tmp_path))
+    for seq, month in enumerate([3, 4, 4, 3], 1):
+        ledger.write(table(spark, ledger.schema, [(seq, "Alder", f"{seq}/{month}/2025")]))
+        ledger.write(table(spark, ledger.schema, []))
+        assert ledger.last_seq() == seq
+
+
+def test_merging_a_history_keeps_its_lots_and_tells_its_copies(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(StoredTable, "PIECES_PER_MERGE", 2)
+    history = History(spark, str(tmp_path))
+    rows = [lot(report_date=MARCH), lot(), lot(head_count=1)]
+    for row in rows:
+        history.add(lots_table(spark, [row]))
+        history.merge_small_pieces()
+    assert_rows(history.read(), lots_table(spark, rows))
+    assert len(history.read().inputFiles()) == 2
+    assert history.added_after(2) is None
+
+
+def test_only_materialized_tables_can_be_discarded(spark, tmp_path):
+    stored = materialize(spark.range(1))
+    files = stored.inputFiles()
+    discard(stored)
+    assert not any(exists(spark, file) for file in files)
+    with pytest.raises(KeyError):
+        discard(publish(spark.range(1), str(tmp_path)))
+
+
 def test_scratch_space_is_the_folder_that_the_session_names(spark):
     stored = materialize(spark.range(1))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -149,16 +213,46 @@ def test_csv_export_reads_back_exactly_and_is_ordinary_csv(spark, tmp_path):
     assert {record[1] for record in records} == {"16/04/2025", ""}
 
 
-def test_csv_with_other_columns_is_read_by_its_declared_headings(spark, tmp_path):
+def test_csv_with_other_columns_is_read_by_its_own_header(spark, tmp_path):
     file = tmp_path / "old.csv"
     file.write_bytes(b"Head Count,Saleyard,Report Date\r\nNQ,Alder,5/3/2025\r\n12.0,N/A,soon\r\n")
-    lots = read_history_csv(spark, str(file), ["Head Count", "Saleyard", "Report Date"], "\r\n")
     expected = [{"saleyard": "Alder", "report_date": MARCH}, {"saleyard": "N/A", "head_count": 12}]
-    assert_rows(lots, lots_table(spark, expected))
+    assert_rows(read_history_csv(spark, str(file)), lots_table(spark, expected))
+    file.write_bytes(b"Head Count,Saleyard\n1,Alder,surplus\n")
     with pytest.raises(Exception, match="header"):
         read_history_csv(spark, str(file)).collect()
 
 
+def test_csv_import_binds_reordered_columns(spark, tmp_path):
+    header = ",".join(sorted(HEADINGS.values(), key="Head Change".__eq__))
+    file = tmp_path / "combined.csv"
+    file.write_text(f"{header}\nAlder,16/04/2025,Steer,200-280,Feeder,10,,,400,,,,1000,2\n")
+    imported = import_history_csv(spark, str(file), f"{tmp_path}/history", f"{tmp_path}/out")
+    assert_rows(imported.drop("line_no"), lots_table(spark, [lot(head_change=2)]))
+
+
+def test_migration_binds_each_file_keeps_repeats_and_can_be_run_again(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": 64})
+    # Made-up files, some of their records broken on purpose.
+    cows = 'Cow,"a, b",second\r\n' * 9
+    files = {
+        "split up.csv": "\ufeffCategory,Note,Category\r\n" + cows + "cut,\r\n",
+        "spans.csv": '\ufeff"Saleyard",Head Count\n"two\r\nlines ""x""",3\n5" pipe,4\n,,\n',
+        "strange.csv": "a,b\n1,2\n",
+    }
+    source, history = tmp_path / "own", str(tmp_path / "history")
+    source.mkdir()
+    for name, text in files.items():
+        (source / name).write_bytes(text.encode())
+    expected = [{"category": "Cow"}] * 9
+    expected += [{"saleyard": 'two\r\nlines "x"', "head_count": 3}]
+    expected += [{"saleyard": '5" pipe', "head_count": 4}]
+    for _ in range(2):
+        assert_rows(migrate_history(spark, str(source), history), lots_table(spark, expected))
+    quarantined = read_published(spark, f"{history}/_quarantine").select("line_text")
+    assert_rows(quarantined, [("cut,",), (",,",), ("1,2",)])
+
+
 def test_csv_import_sets_malformed_lines_aside(spark, tmp_path):
     line = "Alder,16/04/2025,Steer,200-280,Feeder,10.0,,,,400,NQ,,,1000"
     file = tmp_path / "combined.csv"

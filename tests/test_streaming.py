@@ -12,8 +12,8 @@ import pytest
 from tests.builders import NOON, TODAY, arrow_table, lot, report, stop_at_call, table
 from tests.comparison import assert_rows
 from yardbook.schema import ATTEMPTS, DELIVERIES, LEDGER, LOTS, favourites_schema
-from yardbook.sources.editions import KeyedTable
 from yardbook.sources.ledger import Ledger
+from yardbook.sources.stored import KeyedTable, StoredTable
 from yardbook.streaming import downloads, prices, reports
 from yardbook.streaming.batches import each_batch, replay
 from yardbook.streaming.follow import follow
@@ -163,6 +163,66 @@ def test_a_late_attempt_joins_two_sessions(spark, run):
     )
 
 
+def test_a_session_is_whole_across_midnight_and_across_stored_weeks(spark, run):
+    midnight = 12 * 3600
+    batches = [[attempt(offset, midnight + offset)] for offset in (-500, 700, 100)]
+    assert_rows(
+        downloads.read_sessions(spark, run(downloads.keep_sessions, (ATTEMPTS, batches))),
+        [("Alder", at(midnight - 500), at(midnight + 700), 3, 3)],
+    )
+
+
+def test_a_table_refuses_a_stream_with_another_progress_folder(spark, tmp_path):
+    feed, board = Feed(spark, tmp_path / "in", LOTS, [[lot()], [lot()]]), str(tmp_path / "board")
+    feed.deliver(0)
+    prices.keep_latest_quotes(feed.stream, board, str(tmp_path / "first")).awaitTermination()
+    feed.deliver(1)
+    with pytest.raises(Exception, match="another progress folder"):
+        prices.keep_latest_quotes(feed.stream, board, str(tmp_path / "second")).awaitTermination()
+    prices.keep_latest_quotes(feed.stream, board, str(tmp_path / "first")).awaitTermination()
+    assert_rows(prices.read_latest_quotes(spark, board).select("heads"), [(20,)])
+
+
+def monthly_attempt(month):
+    return (month, "Alder", f"1/{month}/2025", 1, NOON.replace(month=month), "saved", "a")
+
+
+def monthly_file(month):
+    return (month, f"Alder_01-{month:02}-2025.csv", NOON, report("Cow,,1,300,900"))
+
+
+def keep_own_confirmations(attempts, *places):
+    landed = attempts.selectExpr("file_name", "attempted_at landed_at", "attempt_id delivery_id")
+    return downloads.keep_confirmations(attempts, landed, *places)
+
+
+@pytest.mark.parametrize(
+    ("job", "schema", "row"),
+    [
+        (downloads.keep_sessions, ATTEMPTS, monthly_attempt),
+        (downloads.keep_ledger, ATTEMPTS, monthly_attempt),
+        (keep_own_confirmations, ATTEMPTS, monthly_attempt),
+        (reports.keep_report_summaries, DELIVERIES, monthly_file),
+        (prices.keep_latest_quotes, LOTS, lambda number: lot(saleyard=f"Yard {number}")),
+    ],
+)
+def test_a_one_row_batch_opens_only_its_own_part(spark, tmp_path, monkeypatch, job, schema, row):
+    feed = Feed(spark, tmp_path / "in", schema, [list(map(row, range(1, 7))), [row(7)], [row(7)]])
+    scan, opened = StoredTable.scan, set()
+
+    def noting_scan(stored, pieces):
+        pieces = list(pieces)
+        opened.update(piece.part for piece in pieces)
+        return scan(stored, pieces)
+
+    monkeypatch.setattr(StoredTable, "scan", noting_scan)
+    for number in range(3):
+        opened.clear()
+        feed.deliver(number)
+        job(feed.stream, str(tmp_path / "table"), str(tmp_path / "progress")).awaitTermination()
+    assert len(opened) == 1 and None not in opened
+
+
 def test_following_a_data_folder_picks_up_files_while_running(spark, tmp_path):
     feed = Feed(spark, tmp_path / "lots.parquet", LOTS, [[lot()], [lot(head_count=5)]])
     board, progress = str(tmp_path / "board"), str(tmp_path / "progress")

@@ -13,7 +13,7 @@ from typing import Literal, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from yardbook.jobs import acquisition, dashboard, ingest, maintenance
+from yardbook.jobs import acquisition, dashboard, ingest, maintenance, sweep
 from yardbook.operators.selection import LABEL_LISTS, WINDOWS, Selection
 from yardbook.operators.summary import display_summary
 from yardbook.plans.registry import ready_made_queries
@@ -37,6 +37,7 @@ JOBS: dict[str, Callable] = {
     "acquire": acquisition.run_acquisition,
     "triage": ingest.triage_files,
     "ingest": ingest.ingest,
+    "sweep": sweep.sweep_folder,
     "load": ingest.load_reports,
     "catch-up": ingest.ingest_by_month,
     "correct": ingest.apply_corrections,
@@ -46,6 +47,7 @@ JOBS: dict[str, Callable] = {
     "refresh-totals": maintenance.refresh_weekly_totals,
     "import-lots": maintenance.import_lots,
     "import-csv": maintenance.import_history_csv,
+    "migrate": maintenance.migrate_history,
     "export-csv": maintenance.export_history_csv,
     "split": maintenance.split_by_category,
     "compact": maintenance.compact_history,

@@ -32,6 +32,11 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def month_number(day: Column) -> Column:
+    """A day's month as it is written in folder names, such as 202504; 0 for no day."""
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+
+
 def time_slot(instant: Column | str, seconds: int) -> Column:
     """The number of the fixed-length slot, counted from 1970 in UTC, that holds an instant."""
     micros, length = F.unix_micros(instant), F.lit(seconds * MICROS_PER_SECOND)

@@ -10,13 +10,21 @@ from yardbook.jobs.ingest import ParsedFiles
 from yardbook.operators.history_lines import history_lots, malformed_lines, split_history_lines
 from yardbook.operators.joins import join_on
 from yardbook.operators.lots import clean_lots
+from yardbook.operators.ordered import number_rows
+from yardbook.schema import TEXT_LINES
 from yardbook.session import run_together
-from yardbook.sources.csv_files import read_history_csv, write_history_csv
-from yardbook.sources.editions import KeyedTable, publish, superseded_folders
+from yardbook.sources.csv_files import (
+    FILE_ORDER,
+    read_history_csv,
+    read_history_records,
+    write_history_csv,
+)
+from yardbook.sources.editions import publish
 from yardbook.sources.history import History, is_history, read_lots
 from yardbook.sources.landing import read_landing
 from yardbook.sources.sheets import read_sheets, write_sheets
-from yardbook.sources.tables import read_lines
+from yardbook.sources.stored import KeyedTable, StoredTable
+from yardbook.sources.tables import is_parquet
 from yardbook.storage import materialize
 
 WEEKLY_CELL = ["week", "saleyard", "weight_range"]
@@ -35,10 +43,16 @@ def import_lots(spark: SparkSession, source: str, history: str) -> None:
 def import_history_csv(spark: SparkSession, source: str, history: str, out: str) -> DataFrame:
     """Add a CSV copy to the history, and return its lots with their line numbers.
 
-    ``source`` is a text file or a Parquet table of numbered lines. Lines without exactly 14 fields
-    are published under ``out`` as ``malformed_lines``.
+    ``source`` is a CSV file or folder, each file bound by its own header, or a Parquet table of
+    numbered lines with the 14 columns in table order. Lines with another number of fields are
+    published under ``out`` as ``malformed_lines``.
     """
-    records = materialize(split_history_lines(read_lines(spark, source)))
+    if is_parquet(source):
+        parsed = split_history_lines(spark.read.schema(TEXT_LINES).parquet(source))
+    else:
+        parsed = number_rows(read_history_records(spark, source), "line_no", FILE_ORDER)
+        parsed = parsed.where("is_record")
+    records = materialize(parsed)
     lots = history_lots(records)
     run_together(
         spark,
@@ -48,6 +62,24 @@ def import_history_csv(spark: SparkSession, source: str, history: str, out: str)
     return lots
 
 
+def migrate_history(spark: SparkSession, source: str, history: str) -> DataFrame:
+    """Store every record of a user's own CSV file or folder, repeats too; return the history.
+
+    Each file is bound by its own header. Records with another number of fields than their header,
+    and files without any known heading, are published as ``_quarantine`` inside ``history``.
+    Running it again stores nothing more.
+    """
+    store = History(spark, history)
+    records = materialize(read_history_records(spark, source).where("is_record"))
+    malformed = records.select("file", F.col("malformed").alias("line_text")).dropna()
+    run_together(
+        spark,
+        lambda: store.add_with_repeats(records.where(F.col("malformed").isNull())),
+        lambda: publish(malformed, f"{history}/_quarantine"),
+    )
+    return store.read()
+
+
 def export_history_csv(spark: SparkSession, history: str, out: str) -> DataFrame:
     """Publish the whole history as CSV files, and return the lots as read back from them."""
     write_history_csv(read_lots(spark, history), out)
@@ -85,7 +117,7 @@ def list_superseded(spark: SparkSession, location: str) -> list[str]:
     """List the folders of a history or another stored table that only running readers can need."""
     if is_history(spark, location):
         return History(spark, location).superseded_folders()
-    return superseded_folders(spark, location)
+    return StoredTable(spark, location, schema="").superseded_folders()
 
 
 def _weekly_totals(lots: DataFrame) -> DataFrame:

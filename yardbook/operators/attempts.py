@@ -1,5 +1,7 @@
 """The fetcher's log, in which a row is one try at saving a report. A row may be logged twice."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -137,18 +139,20 @@ def activity_spans(attempts: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> D
     )
 
 
-def merge_sessions(spans: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
+def merge_sessions(
+    spans: DataFrame, pause_seconds: int = PAUSE_SECONDS, within: Sequence[str] = ("saleyard",)
+) -> DataFrame:
     """Join a saleyard's spans, or earlier sessions, that are no more than the pause apart.
 
     A saleyard's window grows with the time it was visited over, not with its attempts.
     """
-    in_order = Window.partitionBy("saleyard").orderBy("first_at")
+    in_order = Window.partitionBy(*within).orderBy("first_at")
     busy_until = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     pause = F.unix_micros("first_at") - F.unix_micros(busy_until)
     return (
         spans.withColumn("restarts", pause > pause_seconds * MICROS_PER_SECOND)
         .withColumn("session", F.count_if("restarts").over(in_order))
-        .groupBy("saleyard", "session")
+        .groupBy(*within, "session")
         .agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),

@@ -1,11 +1,12 @@
 """Parsing the lines of a CSV copy of the history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardbook.functions.dates import parse_day_first
 from yardbook.functions.evaluation import once
 from yardbook.functions.text import empty_as_null, strip
+from yardbook.operators.joins import join_on
 from yardbook.operators.lots import type_line_fields
 from yardbook.schema import HEADINGS, LOT_COLUMNS
 
@@ -17,6 +18,8 @@ CSV_DIALECT = {
 }
 
 _HEADER_START = f"{HEADINGS['saleyard']},{HEADINGS['report_date']},"
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
 
 
 def type_lot_text(rows: DataFrame) -> DataFrame:
@@ -40,6 +43,60 @@ def split_history_lines(lines: DataFrame) -> DataFrame:
     return type_lot_text(data.select("line_no", once(record=record)).select("line_no", "record.*"))
 
 
+def _unquoted(line: Column) -> Column:
+    """A line without its quoted fields' text, so that every comma left in it parts two fields."""
+    emptied = F.regexp_replace(line, rf"(?<![^,]){_QUOTED}", "")
+    return F.when(line.contains('"'), emptied).otherwise(line)
+
+
+def _field_count(line: Column) -> Column:
+    return F.size(F.split(_unquoted(line), ","))
+
+
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a line ends inside a quoted field."""
+    return line.contains('"') & _unquoted(line).rlike(r'(?<![^,])"')
+
+
+def csv_records(text: Column) -> Column:
+    """The records of a whole file, whose quoted fields may hold line breaks."""
+    record = rf"(?:\A\uFEFF)?+({_FIELD}(?:,{_FIELD})*+)(?:\r\n?|\n|\z)"
+    return F.regexp_extract_all(text, F.lit(record), 1)
+
+
+def bind_by_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Turn each ``line_text`` into the 14 typed lot columns, by its ``file``'s ``header``.
+
+    A column is the first field under exactly its heading, or null. ``is_record`` is false for empty
+    lines and copies of the header. A record keeps its text in ``malformed`` if its number of fields
+    differs from the header's, or if the header has no known heading.
+    """
+    text, header = F.col("line_text"), F.col("header")
+    widest = headers.agg(F.max(_field_count(header))).first()[0] or 1
+    schema = ", ".join(f"field_{place} string" for place in range(widest))
+
+    def with_fields(rows: DataFrame, line: Column) -> DataFrame:
+        parsed = rows.select("*", once(record=F.from_csv(line, schema, CSV_DIALECT)))
+        return parsed.select(*rows.columns, F.array("record.*").alias("fields"))
+
+    known = F.lit(list(HEADINGS.values()))
+    places = F.transform(known, lambda name: F.array_position("fields", name).cast("int") - 1)
+    layouts = with_fields(headers, header).select(
+        "file", header, places.alias("places"), _field_count(header).alias("width")
+    )
+    # Spark parses a record that is short of the schema by way of an exception, which is slow.
+    padded = F.concat(text, F.repeat(F.lit(","), widest - F.col("width")))
+    is_record = (text != "") & (text != header)
+    fits = (_field_count(text) == F.col("width")) & (F.array_max("places") >= 0)
+    bound = with_fields(join_on(lines, layouts, ["file"]), padded).select(
+        *(name for name in lines.columns if name != "line_text"),
+        is_record.alias("is_record"),
+        F.when(is_record & ~fits, text).alias("malformed"),
+        *(F.get("fields", F.col("places")[at]).alias(name) for at, name in enumerate(LOT_COLUMNS)),
+    )
+    return type_lot_text(bound)
+
+
 def history_lots(records: DataFrame) -> DataFrame:
     """The typed lots among ``split_history_lines``, with their line numbers."""
     return records.where(F.col("malformed").isNull()).select("line_no", *LOT_COLUMNS)

@@ -5,6 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MOST_BROADCAST_ENTRIES = 1_000_000
+
+
+def broadcast_if_few(rows: DataFrame, entries: int) -> DataFrame:
+    """Have rows broadcast if they hold few ``entries``, each of a few dozen bytes.
+
+    This is for a side that meets wide rows, such as whole texts, which are worth keeping out of a
+    shuffle well beyond the session's threshold. With more entries, the join is planned as usual.
+    """
+    return F.broadcast(rows) if entries <= MOST_BROADCAST_ENTRIES else rows
+
 
 def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner, left, semi or anti join on named columns, with null equal to null.

@@ -7,11 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from yardbook.functions.dates import STORED_DATE
-from yardbook.operators.history_lines import CSV_DIALECT, type_lot_text
+from yardbook.operators.history_lines import (
+    CSV_DIALECT,
+    bind_by_header,
+    csv_records,
+    leaves_quote_open,
+    type_lot_text,
+)
 from yardbook.operators.lots import finite_measures
 from yardbook.operators.ordered import number_rows
 from yardbook.schema import HEADINGS, LOT_COLUMNS, REPORT_KEY
 from yardbook.sources.editions import live_folders, uses_editions, write_edition
+from yardbook.storage import materialize
+
+# The columns that put freshly read rows in file order, although many tasks read a file.
+FILE_ORDER = ("file", "split", "row")
 
 
 def _text_columns(headings: Sequence[str]) -> StructType:
@@ -30,44 +40,59 @@ def write_history_csv(
     writer = rows.write.format("csv").options(
         **CSV_DIALECT, header=True, dateFormat=STORED_DATE, emptyValue="", lineSep="\n"
     )
-    write_edition(lots.sparkSession, writer, root, replaces=replaces, label=label)
+    write_edition(lots.sparkSession, writer, root, "replace" if replaces else "add", label)
+
+
+def _placed(rows: DataFrame) -> DataFrame:
+    file = F.col("_metadata")
+    places = file["file_path"], file["file_block_start"], F.monotonically_increasing_id()
+    return rows.withColumns(dict(zip(FILE_ORDER, places)))
+
+
+def _in_file_order(rows: DataFrame, name: str) -> DataFrame:
+    return number_rows(_placed(rows), name, FILE_ORDER).select(name, *rows.columns)
 
 
-def read_history_csv(
-    spark: SparkSession,
-    path: str,
-    headings: Sequence[str] = tuple(HEADINGS.values()),
-    line_ending: str = "\n",
-) -> DataFrame:
-    """Read an export, or any history CSV, as typed lots. Unreadable values become null.
+def read_history_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of a CSV file or folder with its ``FILE_ORDER``, as ``bind_by_header`` reads it.
 
-    ``headings`` declares the files' columns, in order. A file with another header fails the read
-    instead of being misread, and lot columns that are not declared are null.
+    A first scan finds each file's header and whether any of its quoted fields spans lines. Only
+    such a file is read whole, by one task. The others are split among tasks, however large.
     """
-    reader = spark.read.schema(_text_columns(headings)).options(
-        **CSV_DIALECT, header=True, enforceSchema=False, multiLine=True, lineSep=line_ending
-    )
-    fields = (
-        (F.col(heading) if heading in headings else F.lit(None).cast("string")).alias(name)
-        for name, heading in HEADINGS.items()
+    reader, text = spark.read.schema("line_text string"), F.col("line_text")
+    lines = _placed(reader.text(path))
+    files = materialize(
+        lines.where(text != "")
+        .groupBy("file")
+        .agg(
+            F.min_by(text, F.struct("split", "row")).alias("header"),
+            F.max(leaves_quote_open(text)).alias("spans_lines"),
+        )
     )
-    files = live_folders(spark, path) if uses_editions(spark, path) else path
-    return type_lot_text(reader.csv(files).select(*fields))
+    # This list is no longer than the one that Spark keeps of the files to read.
+    if unsplittable := [row.file for row in files.where("spans_lines").select("file").collect()]:
+        whole = reader.text(path, wholetext=True).withColumn("file", F.col("_metadata.file_path"))
+        each = F.posexplode(csv_records(text)).alias("row", "line_text")
+        records = whole.where(F.col("file").isin(unsplittable)).select(
+            "file", F.lit(0).alias("split"), each
+        )
+        lines = lines.where(~F.col("file").isin(unsplittable)).unionByName(records)
+    return bind_by_header(lines, files.select("file", "header"))
 
 
-def _in_file_order(rows: DataFrame, name: str) -> DataFrame:
-    """Number freshly read rows from 1 in file order, although many tasks read the file."""
-    place = {
-        "_file": F.col("_metadata.file_path"),
-        "_split": F.col("_metadata.file_block_start"),
-        "_row": F.monotonically_increasing_id(),
-    }
-    return number_rows(rows.withColumns(place), name, list(place)).select(name, *rows.columns)
-
-
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A text file as ``line_no`` and ``line_text``."""
-    return _in_file_order(spark.read.schema("line_text string").text(path), "line_no")
+def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read an export, or any history CSV by its own header, as typed lots.
+
+    Unreadable values become null. A record that doesn't fit its header fails the read.
+    """
+    if uses_editions(spark, path):
+        reader = spark.read.schema(_text_columns(list(HEADINGS.values()))).options(
+            **CSV_DIALECT, header=True, enforceSchema=False, multiLine=True, lineSep="\n"
+        )
+        return type_lot_text(reader.csv(live_folders(spark, path)).toDF(*LOT_COLUMNS))
+    misfit = F.concat(F.lit("A record doesn't fit the header of "), "file")
+    fits = F.assert_true(F.col("malformed").isNull(), misfit).isNull()
+    return read_history_records(spark, path).where(F.col("is_record") & fits).select(*LOT_COLUMNS)
 
 
 def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """All-or-nothing writes on plain folders.
 
 Each write goes to a new numbered subfolder, an *edition*, which counts only once Spark has marked
-it ``_SUCCESS``. An edition either adds to the earlier ones or replaces them::
+it ``_SUCCESS``. An edition adds to the earlier ones, replaces them or merges some of them::
 
     ledger/edition=0000000001-add/
-    ledger/edition=0000000002-add-batch-0/
+    ledger/edition=0000000002-merge/
     summary/edition=0000000007-replace/
 
 A stopped job therefore leaves nothing half visible, and readers keep the old rows until the new
@@ -13,51 +13,74 @@ what can go. A folder has one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Literal
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from yardbook.storage import find, no_rows
+from yardbook.storage import exists, find, find_backwards
 
-_EDITION_NAME = re.compile(r"edition=(?P<number>\d+)-(?P<mode>add|replace)(?:-(?P<label>[^/]+))?")
+Mode = Literal["add", "replace", "merge"]
+
+_EDITION_NAME = re.compile(r"edition=(\d+)-(add|replace|merge)(?:-([^/]+))?")
 
 
 @dataclass(frozen=True)
 class Edition:
     """One write. ``label`` names the run or batch that made it."""
 
-    folder: str
+    root: str
     number: int
-    replaces: bool
+    mode: Mode
     label: str | None
 
+    @classmethod
+    def holding(cls, root: str, path: str) -> "Edition | None":
+        """The edition that a path relative to ``root`` lies in, if any."""
+        name = _EDITION_NAME.match(path)
+        return name and cls(root, int(name[1]), name[2], name[3])
+
+    @property
+    def name(self) -> str:
+        """The name of the edition's folder."""
+        return "-".join(filter(None, [f"edition={self.number:010d}", self.mode, self.label]))
+
+    @property
+    def folder(self) -> str:
+        """The path of the edition's folder."""
+        return f"{self.root}/{self.name}"
+
+
+def begun_editions(spark: SparkSession, root: str) -> Iterator[Edition]:
+    """The editions of a folder, finished or not, newest first."""
+    names = find_backwards(spark, root, "edition=*")
+    return filter(None, (Edition.holding(root, name) for name in names))
+
 
-def _matching(spark: SparkSession, root: str, pattern: str) -> list[Edition]:
-    names = (_EDITION_NAME.match(path) for path in find(spark, root, pattern))
-    return [
-        Edition(f"{root}/{name[0]}", int(name["number"]), name["mode"] == "replace", name["label"])
-        for name in names
-        if name
-    ]
+def finished_editions(spark: SparkSession, root: str) -> Iterator[Edition]:
+    """The finished editions of a folder, newest first. Only those asked for are opened."""
+    return (one for one in begun_editions(spark, root) if exists(spark, f"{one.folder}/_SUCCESS"))
 
 
 def uses_editions(spark: SparkSession, root: str) -> bool:
     """Whether a folder is laid out in editions, finished or not."""
-    return bool(_matching(spark, root, "edition=*"))
+    return any(begun_editions(spark, root))
 
 
 def list_editions(spark: SparkSession, root: str) -> list[Edition]:
     """The finished editions of a folder, oldest first."""
-    return _matching(spark, root, "edition=*/_SUCCESS")
+    return list(finished_editions(spark, root))[::-1]
 
 
 def live_editions(spark: SparkSession, root: str) -> list[Edition]:
-    """The editions that make up a table now: the last replacement and the additions since."""
-    editions = list_editions(spark, root)
-    start = max((at for at, edition in enumerate(editions) if edition.replaces), default=0)
-    return editions[start:]
+    """The editions that make up a publication: the last replacement and the additions since."""
+    live = []
+    for edition in finished_editions(spark, root):
+        live.append(edition)
+        if edition.mode == "replace":
+            break
+    return live[::-1]
 
 
 def live_folders(spark: SparkSession, root: str) -> list[str]:
@@ -68,111 +91,25 @@ def live_folders(spark: SparkSession, root: str) -> list[str]:
     return folders
 
 
-def abandoned_folders(spark: SparkSession, root: str) -> list[str]:
-    """Writes that never finished and have been overtaken by a later one."""
-    finished = list_editions(spark, root)
-    earlier = _matching(spark, root, "edition=*")[:-1]
-    return [edition.folder for edition in earlier if edition not in finished]
-
-
-def superseded_folders(spark: SparkSession, root: str) -> list[str]:
-    """The folders that no new reader of a table will open."""
-    live = live_editions(spark, root)
-    replaced = [edition.folder for edition in list_editions(spark, root) if edition not in live]
-    return sorted(replaced + abandoned_folders(spark, root))
-
-
 def write_edition(
-    spark: SparkSession,
-    writer: DataFrameWriter,
-    root: str,
-    *,
-    replaces: bool,
-    label: str | None = None,
-) -> str:
-    """Run a prepared write as the next edition of ``root``, and return its folder."""
-    begun = _matching(spark, root, "edition=*")
-    if not begun and find(spark, root, "[^._]*"):
+    spark: SparkSession, writer: DataFrameWriter, root: str, mode: Mode, label: str | None = None
+) -> Edition:
+    """Run a prepared write as the next edition of ``root``."""
+    last = next(begun_editions(spark, root), None)
+    if not last and find(spark, root, "[^._]*"):
         raise ValueError(f"{root} already holds other data, which editions would hide")
-    number = begun[-1].number + 1 if begun else 1
-    parts = [f"{number:010d}", "replace" if replaces else "add", *([label] if label else [])]
-    folder = f"{root}/edition={'-'.join(parts)}"
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
-    return folder
+    edition = Edition(root, last.number + 1 if last else 1, mode, label)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(edition.folder)
+    return edition
 
 
 def publish(rows: DataFrame, root: str) -> DataFrame:
     """Store rows in place of what ``root`` held before, and return them as stored."""
     spark = rows.sparkSession
-    folder = write_edition(spark, rows.write.format("parquet"), root, replaces=True)
-    return spark.read.schema(rows.schema).parquet(folder)
+    edition = write_edition(spark, rows.write.format("parquet"), root, "replace")
+    return spark.read.schema(rows.schema).parquet(edition.folder)
 
 
 def read_published(spark: SparkSession, root: str) -> DataFrame:
     """The Parquet table that was last published under ``root``."""
     return spark.read.parquet(*live_folders(spark, root))
-
-
-class StoredTable:
-    """A Parquet table that grows by editions. A missing folder is an empty table."""
-
-    # Beyond this many editions, the next write first folds them into one.
-    MAX_LIVE_EDITIONS: float = 24
-
-    def __init__(self, spark: SparkSession, root: str, schema: str) -> None:
-        self.spark, self.root, self.schema = spark, root, schema
-
-    def _live(self) -> list[Edition]:
-        return live_editions(self.spark, self.root)
-
-    def read(self) -> DataFrame:
-        """The table's current rows."""
-        folders = [edition.folder for edition in self._live()]
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def last_label(self) -> str | None:
-        """The label of the latest finished write, which tells a replayed batch from a new one."""
-        live = self._live()
-        return live[-1].label if live else None
-
-    def write(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Store more rows as one all-or-nothing step, and return them as stored."""
-        live = self._live()
-        if len(live) >= self.MAX_LIVE_EDITIONS:
-            self.replace(self.read(), live[-1].label)
-        writer = rows.write.format("parquet")
-        folder = write_edition(self.spark, writer, self.root, replaces=False, label=label)
-        return self.spark.read.schema(self.schema).parquet(folder)
-
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make the given rows the whole table, as one all-or-nothing step."""
-        writer = rows.write.format("parquet")
-        write_edition(self.spark, writer, self.root, replaces=True, label=label)
-
-
-class KeyedTable(StoredTable):
-    """A stored table whose writes are upserts: they replace all earlier rows of their keys.
-
-    A write costs only the rows that changed; reading picks each key's latest edition.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: str, key: Sequence[str]) -> None:
-        super().__init__(spark, root, schema)
-        self.key = list(key)
-
-    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``keys_of``."""
-        folders = [edition.folder for edition in self._live()]
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, edition string")
-        rows = reader.option("basePath", self.root).parquet(*folders)
-        columns = [name for name in rows.columns if name != "edition"]
-        if keys_of is not None:
-            rows = rows.join(keys_of.select(self.key).distinct(), self.key, "left_semi")
-        if len(folders) > 1:
-            newest_first = Window.partitionBy(self.key).orderBy(F.desc("edition"))
-            rows = rows.withColumn("age", F.rank().over(newest_first)).where("age = 1")
-        return rows.select(columns)

@@ -1,49 +1,50 @@
 """The stored price history: distinct typed lots in Parquet, one folder per month and edition."""
 
-from collections.abc import Callable, Iterator, Sequence
 from datetime import date
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardbook.functions.dates import month_number
 from yardbook.functions.text import strip
 from yardbook.operators.joins import join_on
 from yardbook.operators.lots import finite_measures
-from yardbook.schema import LINE_COLUMNS, LOT_COLUMNS, LOTS, REPORT_KEY
-from yardbook.sources.editions import (
-    Edition,
-    abandoned_folders,
-    list_editions,
-    uses_editions,
-    write_edition,
-)
-from yardbook.storage import find, no_rows
+from yardbook.schema import LOT_COLUMNS, LOTS, REPORT_KEY
+from yardbook.sources.editions import finished_editions, uses_editions
+from yardbook.sources.stored import StoredTable
+from yardbook.storage import find
 
 _MONTH = "report_month"
-_UNDATED = 0
-
-
-def _month_number() -> Column:
-    """A lot's month as it is written in folder names, such as 202504."""
-    return F.coalesce(F.year("report_date") * 100 + F.month("report_date"), F.lit(_UNDATED))
 
 
 def _distinct_lots(lots: DataFrame) -> DataFrame:
     return finite_measures(lots.select(*LOT_COLUMNS)).distinct()
 
 
-def _folders(edition: Edition, months: set[int], chosen: set[int]) -> list[str]:
-    """The fewest folders that hold the chosen months of an edition and no others."""
-    if chosen and chosen == months:
-        return [edition.folder]
-    return [f"{edition.folder}/{_MONTH}={month}" for month in sorted(chosen)]
-
-
 def is_history(spark: SparkSession, root: str) -> bool:
     """Whether a location holds a history, whose editions replace months and not the whole."""
     return bool(find(spark, root, f"edition=*/{_MONTH}=*"))
 
 
+class _Months(StoredTable):
+    """Lots by month. A replacement takes the place of its own months only."""
+
+    PART = _MONTH
+    REPLACES_WHOLE = False
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root, LOTS, month_number(F.col("report_date")))
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Cut lots into equal ranges of day and saleyard, so that filters on those skip files.
+
+        The hash only decides where a report that is too large for one task is cut.
+        """
+        ranged = rows.repartitionByRange("report_date", "saleyard", F.xxhash64(*rows.columns))
+        return ranged.sortWithinPartitions(_MONTH, "report_date", "saleyard")
+
+
 class History:
     """A price history at a location. A missing location is an empty history.
 
@@ -52,118 +53,91 @@ class History:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark, self.root = spark, root
+        self.spark, self.root, self._months = spark, root, _Months(spark, root)
 
     def read(self, since: date | None = None) -> DataFrame:
         """All lots, or those dated ``since`` or later; earlier months are not even listed."""
         if since is None:
-            return self._scan(self._editions())
+            return self._months.read()
         first = since.year * 100 + since.month
-        recent = self._scan(self._editions(), lambda month: month >= first)
+        recent = self._months.scan(piece for piece in self._months.pieces() if piece.part >= first)
         return recent.where(F.col("report_date") >= since)
 
     def added_by(self, label: str) -> DataFrame:
-        """The lots that were new when they were added under a label."""
-        return self._scan([edition for edition in self._editions() if edition.label == label])
+        """The lots that were new when they were added under a label, until they are merged."""
+        pieces = self._months.pieces()
+        return self._months.scan(one for one in pieces if one.edition.label == label)
 
     def version(self) -> int:
         """A number that rises with every change; 0 for a history that was never written."""
-        return max((edition.number for edition in self._editions()), default=0)
+        return next((edition.number for edition in finished_editions(self.spark, self.root)), 0)
 
     def added_after(self, version: int) -> DataFrame | None:
         """The lots added since a version, or None if the history has also been rewritten since."""
-        later = [edition for edition in self._editions() if edition.number > version]
-        return None if any(edition.replaces for edition in later) else self._scan(later)
+        editions = finished_editions(self.spark, self.root)
+        if any(one.mode != "add" for one in takewhile(lambda one: one.number > version, editions)):
+            return None
+        pieces = self._months.pieces()
+        return self._months.scan(one for one in pieces if one.edition.number > version)
+
+    def same_reports(self, lots: DataFrame, except_label: str | None = None) -> DataFrame:
+        """The stored lots of the same reports, but for any that were added under a label.
+
+        Only their days are read. The calendar bounds the lists that are fetched.
+        """
+        pieces, day = self._months.pieces(), F.col("report_date")
+        if not pieces:
+            return self._months.scan([])
+        found = lots.agg(F.collect_set(month_number(day)), F.collect_set(day.cast("string")))
+        months, days = found.first()
+        stored = self._months.scan(
+            piece
+            for piece in pieces
+            if piece.part in months and not (except_label and piece.edition.label == except_label)
+        )
+        literals = ", ".join(f"DATE '{spelt}'" for spelt in days) or "NULL"
+        same_day = stored.where(F.expr(f"report_date IN ({literals})") | day.isNull())
+        return join_on(same_day, lots.select(*REPORT_KEY).distinct(), REPORT_KEY, "left_semi")
 
     def add(self, lots: DataFrame, label: str | None = None) -> None:
         """Store the lots that the history lacks. A corrected lot stands beside the old one.
 
-        Only the stored lots of the same days are read, and only those of the same reports are
-        compared. Adding the same lots again stores nothing. ``lots`` is read more than once.
+        Adding the same lots again stores nothing. ``lots`` is read more than once.
         """
-        reports = lots.select(*REPORT_KEY).distinct()
-        known = join_on(self._read_days_of(lots), reports, REPORT_KEY, "left_semi")
         unseen = (
             finite_measures(lots.select(*LOT_COLUMNS, F.lit(False).alias("known")))
-            .unionByName(known.withColumn("known", F.lit(True)))
+            .unionByName(self.same_reports(lots).withColumn("known", F.lit(True)))
             .groupBy(*LOT_COLUMNS)
             .agg(F.max("known").alias("known"))
             .where("NOT known")
         )
-        self._write(unseen.drop("known"), replaces=False, label=label)
+        self._months.commit(unseen.drop("known"), "add", label)
+
+    def add_with_repeats(self, lots: DataFrame) -> None:
+        """Store each lot until the history holds it as often as it is given."""
+        lots = finite_measures(lots.select(*LOT_COLUMNS))
+        lacking = lots.exceptAll(self.same_reports(lots)) if self.version() else lots
+        # Equal lots from different tasks hash apart, so that a pile of them is written by many.
+        self._months.commit(lacking.withColumn("task", F.spark_partition_id()), "add")
 
     def replace_reports(self, lots: DataFrame) -> None:
         """Make the given lots the only rows of their reports, however the stored name is padded."""
         reports = lots.select(strip(F.col("saleyard")).alias("name"), "report_date").dropna()
-        stored = self._read_months_of(lots).withColumn("name", strip(F.col("saleyard")))
+        stored = self._months.read_parts_of(lots).withColumn("name", strip(F.col("saleyard")))
         others = join_on(stored, reports.distinct(), ["name", "report_date"], "left_anti")
-        self._write(others.drop("name").unionByName(_distinct_lots(lots)), replaces=True)
+        self._months.replace(others.drop("name").unionByName(_distinct_lots(lots)))
 
     def replace_months(self, lots: DataFrame) -> None:
         """Make the distinct given lots the only rows of the months that they fall in."""
-        self._write(_distinct_lots(lots), replaces=True)
+        self._months.replace(_distinct_lots(lots))
+
+    def merge_small_pieces(self) -> None:
+        """Merge the many small writes of a month. Streams call this after each batch."""
+        self._months.merge_small_pieces()
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader of the history will open."""
-        folders = abandoned_folders(self.spark, self.root)
-        for edition, months, live in self._months(self._editions()):
-            folders += _folders(edition, months, months - live)
-        return sorted(folders)
-
-    def _editions(self) -> list[Edition]:
-        return list_editions(self.spark, self.root)
-
-    def _read_months_of(self, lots: DataFrame) -> DataFrame:
-        months = lots.agg(F.collect_set(_month_number())).first()[0]
-        return self._scan(self._editions(), lambda month: month in months)
-
-    def _read_days_of(self, lots: DataFrame) -> DataFrame:
-        """The stored lots of the same days. The calendar bounds the lists that are fetched."""
-        editions = self._editions()
-        if not editions:
-            return no_rows(self.spark, LOTS)
-        day = F.col("report_date")
-        found = lots.agg(F.collect_set(_month_number()), F.collect_set(day.cast("string")))
-        months, days = found.first()
-        literals = ", ".join(f"DATE '{spelt}'" for spelt in days) or "NULL"
-        same_day = F.expr(f"report_date IN ({literals})") | day.isNull()
-        return self._scan(editions, lambda month: month in months).where(same_day)
-
-    def _months(self, editions: Sequence[Edition]) -> Iterator[tuple[Edition, set[int], set[int]]]:
-        """Each edition with its months, and those of them that no later edition has replaced."""
-        replaced: set[int] = set()
-        for edition in reversed(editions):
-            names = find(self.spark, edition.folder, f"{_MONTH}=*")
-            months = {int(name.partition("=")[2]) for name in names}
-            yield edition, months, months - replaced
-            if edition.replaces:
-                replaced |= months
-
-    def _scan(
-        self, editions: Sequence[Edition], wanted: Callable[[int], bool] = lambda month: True
-    ) -> DataFrame:
-        folders = [
-            folder
-            for edition, months, live in self._months(editions)
-            for folder in _folders(edition, months, set(filter(wanted, live)))
-        ]
-        if not folders:
-            return no_rows(self.spark, LOTS)
-        return self.spark.read.schema(LOTS).parquet(*folders, recursiveFileLookup=True)
-
-    def _write(self, lots: DataFrame, *, replaces: bool, label: str | None = None) -> None:
-        """Cut lots into equal ranges of day and saleyard, so that filters on those skip files.
-
-        The hash only decides where a report that is too large for one task is cut.
-        """
-        writer = (
-            lots.withColumn(_MONTH, _month_number())
-            .repartitionByRange("report_date", "saleyard", F.xxhash64(*LINE_COLUMNS))
-            .sortWithinPartitions(_MONTH, "report_date", "saleyard")
-            .write.format("parquet")
-            .partitionBy(_MONTH)
-        )
-        write_edition(self.spark, writer, self.root, replaces=replaces, label=label)
+        return self._months.superseded_folders()
 
 
 def read_lots(spark: SparkSession, path: str, since: date | None = None) -> DataFrame:

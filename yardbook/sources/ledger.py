@@ -3,31 +3,47 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardbook.functions.dates import month_number, parse_day_first
+from yardbook.functions.text import strip
 from yardbook.operators.ledger import new_entries
 from yardbook.schema import LEDGER
+from yardbook.session import run_together
 from yardbook.sources.csv_files import read_ledger_csv
-from yardbook.sources.editions import StoredTable, uses_editions
+from yardbook.sources.editions import uses_editions
+from yardbook.sources.stored import StoredTable
 from yardbook.storage import exists
 
 
 class Ledger(StoredTable):
-    """An append-only ledger at a location. A missing location is an empty ledger."""
+    """An append-only ledger, stored by the month of each report. A missing one is empty."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root, LEDGER)
+        month = month_number(parse_day_first(strip(F.col("raw_date"))))
+        super().__init__(spark, root, LEDGER, month)
 
     def start_from(self, log: DataFrame) -> None:
-        """Take over an existing log, row for row, unless the ledger has been started already."""
-        if not self._live():
+        """Take over an existing log, row for row, unless the ledger has rows already."""
+        if not self.pieces():
             self.write(log)
 
     def last_seq(self) -> int:
-        """The highest ``seq`` so far, or 0."""
-        return self.read().agg(F.max("seq")).first()[0] or 0
+        """The highest ``seq`` so far, or 0. It lies in the last write, or in a merge since."""
+        pieces = self.pieces()
+        last = max((piece.edition.number for piece in pieces if not piece.level), default=0)
+        recent = self.scan(piece for piece in pieces if piece.edition.number >= last)
+        return recent.agg(F.max("seq")).first()[0] or 0
 
     def record(self, saved: DataFrame, label: str | None = None) -> DataFrame:
-        """Append the ``saved_reports`` that are not in the ledger yet, and return the new rows."""
-        return self.write(new_entries(self.read(), saved, self.last_seq()), label)
+        """Append the ``saved_reports`` that are not in the ledger yet, and return the new rows.
+
+        Only the months of those reports are read.
+        """
+        logged, last_seq = run_together(
+            self.spark,
+            lambda: self.read_parts_of(saved, month_number(F.col("report_date"))),
+            self.last_seq,
+        )
+        return self.write(new_entries(logged, saved, last_seq), label)
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:

@@ -27,7 +27,7 @@ def write_sheets(
         .write.format("parquet")
         .partitionBy(_FOLDER)
     )
-    write_edition(lots.sparkSession, writer, root, replaces=replaces, label=label)
+    write_edition(lots.sparkSession, writer, root, "replace" if replaces else "add", label)
 
 
 def read_sheets(spark: SparkSession, root: str, sheet: str | None = None) -> DataFrame:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from yardbook import schema
-from yardbook.sources.csv_files import read_favourites_csv, read_text_lines
+from yardbook.sources.csv_files import read_favourites_csv
 
 SCHEMAS = {
     "lots": schema.LOTS,
+    "regional_lots": schema.LOTS,
     "report_files": schema.DELIVERIES,
     "combined_lines": schema.TEXT_LINES,
     "report_catalog": schema.CATALOG,
@@ -55,10 +56,3 @@ def read_favourites(spark: SparkSession, path: str) -> DataFrame:
         return read_favourites_csv(spark, path)
     slots = sum(name.startswith("favourite_") for name in spark.read.parquet(path).columns)
     return spark.read.schema(schema.favourites_schema(slots)).parquet(path)
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Numbered lines from a Parquet table of them, or from a text file."""
-    if is_parquet(path):
-        return spark.read.schema(schema.TEXT_LINES).parquet(path)
-    return read_text_lines(spark, path)

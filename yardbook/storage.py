@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
@@ -25,14 +25,48 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted paths, relative to a folder, that match a glob; none if the folder is missing."""
+def find_backwards(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The paths, relative to a folder, that match a glob, from the last in sort order.
+
+    Each is fetched from the JVM only when it is asked for. A missing folder has none.
+    """
     file_system, location = _locate(spark, folder)
     if not file_system.isDirectory(location):
-        return []
+        return
     matches = file_system.globStatus(location.suffix(f"/{pattern}")) or []
     depth = pattern.count("/") + 1
-    return sorted("/".join(found.getPath().toString().split("/")[-depth:]) for found in matches)
+    for place in reversed(range(len(matches))):
+        yield "/".join(matches[place].getPath().toString().split("/")[-depth:])
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths, relative to a folder, that match a glob; none if the folder is missing."""
+    return sorted(find_backwards(spark, folder, pattern))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path made absolute, with the scheme of its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file, which appears whole or not at all."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(".draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, location):
+        raise OSError(f"Could not write {path}")
 
 
 def _scratch_root(spark: SparkSession) -> str:

@@ -3,6 +3,7 @@
 Reports can arrive a year late and must still count, so no stream here has a watermark.
 """
 
+import json
 import math
 from collections.abc import Callable
 
@@ -10,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yardbook.sources.editions import KeyedTable
+from yardbook.sources.stored import KeyedTable, StoredTable
 from yardbook.sources.tables import file_stream
-from yardbook.storage import scratch_folder, scratch_scope
+from yardbook.storage import read_note, scratch_folder, scratch_scope
 
 
 def each_batch(
@@ -22,12 +23,14 @@ def each_batch(
 
     With ``every``, such as ``"1 minute"``, it runs until stopped. Without, it works through what
     has arrived and ends. Either way it resumes from the ``progress`` folder, and the batch that was
-    running at a stop is handed over again under the same label.
+    running at a stop is handed over again under the same label. A label also names the stream,
+    by the id that Spark keeps in that folder.
     """
 
     def run(batch: DataFrame, number: int) -> None:
+        stream_id = json.loads(read_note(batch.sparkSession, f"{progress}/metadata"))["id"]
         with scratch_scope(batch.sparkSession):
-            handle(batch, f"batch-{number}")
+            handle(batch, f"batch-{number}-of-{stream_id}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
@@ -39,6 +42,18 @@ def each_batch(
     )
 
 
+def is_replay(table: StoredTable, label: str) -> bool:
+    """Whether a batch was the last to be written to a table. Another stream's table is refused.
+
+    A new progress folder numbers its batches afresh and reads its input from the start, so its
+    batches could be neither recognised nor safely added.
+    """
+    last = table.last_label()
+    if last and last.partition("-of-")[2] != label.partition("-of-")[2]:
+        raise ValueError(f"{table.root} is kept by a stream with another progress folder")
+    return last == label
+
+
 def upsert_each_batch(
     stream: DataFrame,
     table: KeyedTable,
@@ -53,7 +68,7 @@ def upsert_each_batch(
     """
 
     def handle(batch: DataFrame, label: str) -> None:
-        if table.last_label() == label:
+        if is_replay(table, label):
             # The rows must still be computed, or stateful operators would not save their state.
             batch.write.format("noop").mode("append").save()
         else:
@@ -62,6 +77,11 @@ def upsert_each_batch(
     return each_batch(stream, progress, handle, every)
 
 
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream that has a batch at every trigger, for jobs that find their own input."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1).load()
+
+
 def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:
     """Read a Parquet table as a stream of about ``batches`` batches, to backfill a live table.
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from yardbook.functions.dates import SECONDS_PER_DAY, time_slot, utc_day
 from yardbook.operators.attempts import (
     LANDING_SECONDS,
     activity_spans,
@@ -13,9 +14,10 @@ from yardbook.operators.attempts import (
     saved_reports,
 )
 from yardbook.operators.joins import join_on
-from yardbook.sources.editions import KeyedTable, StoredTable
 from yardbook.sources.ledger import Ledger
-from yardbook.streaming.batches import each_batch, upsert_each_batch
+from yardbook.sources.stored import KeyedTable, StoredTable
+from yardbook.storage import materialize
+from yardbook.streaming.batches import each_batch, is_replay, upsert_each_batch
 
 # A save has an attempt_id, and a landing has a delivery_id.
 _EVENTS = "file_name string, at timestamp, attempt_id bigint, delivery_id bigint"
@@ -24,6 +26,11 @@ _COUNTED = (
 )
 
 
+def _week(instant: Column | str) -> Column:
+    """The part of a table that an instant is stored in."""
+    return time_slot(instant, 7 * SECONDS_PER_DAY)
+
+
 def keep_ledger(
     attempts: DataFrame, ledger: str, progress: str, every: str | None = None
 ) -> StreamingQuery:
@@ -51,13 +58,18 @@ def _time_span(rows: DataFrame, instant: str) -> tuple[Column, Column]:
     return F.timestamp_micros(F.lit(first or 0)), F.timestamp_micros(F.lit(last or 0))
 
 
-def _reconfirm(new: DataFrame, events: DataFrame, seconds: int) -> DataFrame:
+def _reconfirm(new: DataFrame, events: StoredTable, seconds: int) -> DataFrame:
     """Match again every save that is among the ``new`` events or that one of them could confirm."""
     first, last = _time_span(new, "at")
     at, reach = F.col("at"), F.make_dt_interval(secs=F.lit(seconds))
-    around = events.where(at.between(first - reach, last + reach))
+    weeks = F.explode(F.sequence(_week(at - reach), _week(at + reach * 2)))
+    around = events.read_parts_of(new, weeks).where(at.between(first - reach, last + reach))
     nearby = join_on(around, new.select("file_name").distinct(), ["file_name"], "left_semi")
-    saves = nearby.where(F.col("attempt_id").isNotNull() & (at <= last))
+    # A save that is far from every new event may have its landing in a week that wasn't read.
+    slot = time_slot(at, seconds)
+    near_new = new.select("file_name", F.explode(F.array(slot - 1, slot)).alias("slot")).distinct()
+    saves = nearby.where(F.col("attempt_id").isNotNull() & (at <= last)).withColumn("slot", slot)
+    saves = join_on(saves, near_new, ["file_name", "slot"], "left_semi")
     landings = nearby.where(F.col("delivery_id").isNotNull())
     return confirm_saves(
         saves.select("attempt_id", "file_name", at.alias("attempted_at")).distinct(),
@@ -80,7 +92,7 @@ def keep_confirmations(
     however late. A stream-to-stream outer join could do neither without dropping late rows.
     """
     spark = attempts.sparkSession
-    events = StoredTable(spark, f"{table}/events", _EVENTS)
+    events = StoredTable(spark, f"{table}/events", _EVENTS, _week("at"))
     saves = attempts.where(is_saved()).select(
         "file_name", F.col("attempted_at").alias("at"), "attempt_id"
     )
@@ -89,7 +101,7 @@ def keep_confirmations(
     def changes(batch: DataFrame, label: str) -> DataFrame:
         # A restart can store a batch's events twice, which the matching doesn't notice.
         new = events.write(batch.distinct(), label)
-        return _reconfirm(new, events.read(), seconds)
+        return _reconfirm(new, events, seconds)
 
     both = saves.unionByName(landings, allowMissingColumns=True)
     return upsert_each_batch(both, _confirmation_table(spark, table), progress, every, changes)
@@ -101,8 +113,11 @@ def read_confirmations(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _session_table(spark: SparkSession, root: str) -> KeyedTable:
-    schema = "saleyard string, first_at timestamp, last_at timestamp, attempts bigint, saved bigint"
-    return KeyedTable(spark, f"{root}/sessions", schema, ["saleyard"])
+    schema = (
+        "saleyard string, day date, first_at timestamp, last_at timestamp, "
+        "attempts bigint, saved bigint"
+    )
+    return KeyedTable(spark, f"{root}/sessions", schema, ["saleyard", "day"], _week("first_at"))
 
 
 def keep_sessions(
@@ -110,19 +125,24 @@ def keep_sessions(
 ) -> StreamingQuery:
     """Keep the fetcher's visits to each saleyard, a visit ending at a pause of over ten minutes.
 
-    A late attempt can join two visits into one, so a batch replaces all the visits of the saleyards
-    it touches. Spark's session windows would need a watermark, or rewrite every saleyard each time.
+    A late attempt can join two visits into one. Visits are stored cut at midnight UTC, so a batch
+    replaces only those of the saleyards and days that it touches, and ``read_sessions`` rejoins
+    them. Spark's session windows would need a watermark, or rewrite every visit each time.
     """
-    sessions = _session_table(attempts.sparkSession, table)
-    counted = StoredTable(attempts.sparkSession, f"{table}/attempts", _COUNTED)
+    spark = attempts.sparkSession
+    sessions = _session_table(spark, table)
+    counted = StoredTable(spark, f"{table}/attempts", _COUNTED, _week("attempted_at"))
 
     def changes(batch: DataFrame, label: str) -> DataFrame:
+        arrived = batch.distinct().withColumn("batch", F.lit(label))
+        if not is_replay(counted, label):
+            arrived = counted.write(arrived, label)
         # Copies of an attempt share its time. A replayed batch must not be taken for its own copy.
-        arrived = counted.write(batch.distinct().withColumn("batch", F.lit(label)), label)
         in_span = F.col("attempted_at").between(*_time_span(arrived, "attempted_at"))
-        earlier = counted.read().where(in_span & (F.col("batch") != label))
+        earlier = counted.read_parts_of(arrived).where(in_span & (F.col("batch") != label))
         spans = activity_spans(arrived.join(earlier, "attempt_id", "left_anti"))
-        return merge_sessions(sessions.read(spans).unionByName(spans))
+        spans = materialize(spans.withColumn("day", utc_day("first_at")))
+        return merge_sessions(sessions.read(spans).unionByName(spans), within=sessions.key)
 
     needed = attempts.select("attempt_id", "saleyard", "attempted_at", "outcome")
     return upsert_each_batch(needed, sessions, progress, every, changes)
@@ -130,4 +150,4 @@ def keep_sessions(
 
 def read_sessions(spark: SparkSession, table: str) -> DataFrame:
     """The visits kept by ``keep_sessions``."""
-    return _session_table(spark, table).read()
+    return merge_sessions(_session_table(spark, table).read())

@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from yardbook.functions.metrics import METRICS, lot_totals, means
 from yardbook.operators.lots import priced_lots
 from yardbook.operators.trend import TREND_START, trend_lots
-from yardbook.sources.editions import KeyedTable
+from yardbook.sources.stored import KeyedTable
 from yardbook.storage import materialize
 from yardbook.streaming.batches import upsert_each_batch
 
 _TREND_KEY = ["week", "category", "weight_range"]
 _QUOTE_KEY = ["saleyard", "category", "weight_range"]
+_QUOTE_BUCKETS = 16
 
 
 def _trend_table(spark: SparkSession, root: str) -> KeyedTable:
@@ -43,7 +44,8 @@ def read_weekly_trend(spark: SparkSession, table: str) -> DataFrame:
 def _quote_table(spark: SparkSession, root: str) -> KeyedTable:
     labels = ", ".join(f"{name} string" for name in _QUOTE_KEY)
     schema = f"{labels}, report_date date, heads double, head_cents double"
-    return KeyedTable(spark, root, schema, _QUOTE_KEY)
+    bucket = F.pmod(F.xxhash64("saleyard"), F.lit(_QUOTE_BUCKETS))
+    return KeyedTable(spark, root, schema, _QUOTE_KEY, bucket)
 
 
 def _latest_day(sales: DataFrame) -> DataFrame:

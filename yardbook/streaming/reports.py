@@ -4,17 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from yardbook.functions.dates import month_number
 from yardbook.functions.metrics import METRICS, lot_totals, means
 from yardbook.jobs.ingest import ParsedFiles
+from yardbook.jobs.sweep import Sweeper
 from yardbook.operators.extract import accepted, extract_lots
 from yardbook.operators.favourites import followed_saleyards
 from yardbook.schema import REPORT_KEY
 from yardbook.session import run_together
-from yardbook.sources.editions import KeyedTable
 from yardbook.sources.history import History
 from yardbook.sources.landing import watch_landing
+from yardbook.sources.stored import KeyedTable
+from yardbook.sources.tables import is_parquet
 from yardbook.storage import materialize
-from yardbook.streaming.batches import each_batch, upsert_each_batch
+from yardbook.streaming.batches import each_batch, ticks, upsert_each_batch
 
 
 def rejected_files(spark: SparkSession, table: str) -> KeyedTable:
@@ -32,14 +35,16 @@ def keep_history(
     own and a replayed batch adds nothing.
     """
     spark = deliveries.sparkSession
+    store = History(spark, history)
 
     def handle(batch: DataFrame, label: str) -> None:
         parsed = ParsedFiles.of(batch)
         run_together(
             spark,
-            lambda: parsed.add_to(History(spark, history), label),
+            lambda: parsed.add_to(store, label),
             lambda: rejected_files(spark, rejected).write(parsed.rejected, label),
         )
+        store.merge_small_pieces()
 
     return each_batch(deliveries, progress, handle, every)
 
@@ -51,9 +56,23 @@ def watch_reports(
     progress: str,
     out: str,
     every: str | None = None,
+    archive: str | None = None,
 ) -> StreamingQuery:
-    """Keep the history current from a landing location; ``out`` gets the ``rejected`` files."""
-    return keep_history(watch_landing(spark, landing), history, f"{out}/rejected", progress, every)
+    """Keep the history current from a landing location; ``out`` gets the ``rejected`` files.
+
+    A folder of raw files is listed at every trigger, and swept if any file is new or was written
+    again. Its accepted files go to ``archive``, by default a folder inside ``progress``.
+    """
+    if is_parquet(landing):
+        deliveries = watch_landing(spark, landing)
+        return keep_history(deliveries, history, f"{out}/rejected", progress, every)
+    sweeper = Sweeper(spark, landing, archive or f"{progress}/archive", history, out)
+
+    def handle(tick: DataFrame, label: str) -> None:
+        if sweeper.has_news():
+            sweeper.make_pass()
+
+    return each_batch(ticks(spark), progress, handle, every)
 
 
 def _summary_table(spark: SparkSession, root: str) -> KeyedTable:
@@ -62,7 +81,7 @@ def _summary_table(spark: SparkSession, root: str) -> KeyedTable:
         "saleyard string, report_date date, landed_at timestamp, delivery_id bigint, "
         f"lot_count bigint, {numbers}"
     )
-    return KeyedTable(spark, root, schema, REPORT_KEY)
+    return KeyedTable(spark, root, schema, REPORT_KEY, month_number(F.col("report_date")))
 
 
 def keep_report_summaries(
