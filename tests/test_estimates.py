@@ -216,8 +216,7 @@ def test_segment_distances_are_to_the_segment_mean(spark, tables):
     np.testing.assert_allclose(rows.distance[gaps.index], np.linalg.norm(gaps, axis=1), atol=1e-9)
 
 
-def test_segments_seeded_from_a_sample_are_tight_and_repeatable(spark, sample_tables, monkeypatch):
-    monkeypatch.setattr(segments, "SEED_PROFILES", 30)
+def test_segments_are_tight_and_repeatable(spark, sample_tables):
     lots, profiles = read_table(spark, sample_tables, "lots"), profiles_of(sample_tables)
     found = segments.saleyard_segments(lots)
     overall = ((profiles - profiles.mean()) ** 2).values.sum()
@@ -225,6 +224,13 @@ def test_segments_seeded_from_a_sample_are_tight_and_repeatable(spark, sample_ta
     assert_rows(segments.saleyard_segments(lots.repartition(7)), found)
 
 
+def test_profiles_that_differ_only_beyond_many_shared_categories_are_told_apart(spark):
+    shared = [lot(saleyard=name, category=f"c{n}") for name in "ABCDE" for n in range(300)]
+    own = [lot(saleyard=name, category=f"only {name}", head_count=1) for name in "ABCDE"]
+    found = segments.saleyard_segments(lots_table(spark, shared + own))
+    assert_rows(found.select("segment", "distance"), [(segment, 0) for segment in range(5)])
+
+
 def test_equal_profiles_share_a_segment(spark):
     rows = [lot(), lot(saleyard="Birch", head_count=70), lot(saleyard="Cedar", category="Cow")]
     segmented = segments.saleyard_segments(lots_table(spark, rows))

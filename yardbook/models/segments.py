@@ -1,130 +1,156 @@
-"""Clustering saleyards by the mix of stock they sell, with k-means.
+"""Clustering saleyards by the mix of stock they sell, with k-means on sparse rows.
 
-MLlib's k-means takes one random start that depends on partitioning, and with few clusters it often
-settles badly. Here many starts are tried on a bounded, repeatable sample of profiles, and the best
-is then refined on Spark over every saleyard.
+Profiles and centres are both tables with a row per category, so neither the number of saleyards
+nor that of categories is limited, and only a few numbers per centre are ever fetched. MLlib's
+k-means takes one random start that depends on partitioning, and with few clusters it often settles
+badly. Here several repeatable starts are tried at once, and the best is refined until it settles.
 """
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from yardbook.functions.numbers import is_positive
 from yardbook.operators.joins import join_on
 from yardbook.operators.lots import clean_labels
-from yardbook.storage import materialize
+from yardbook.storage import materialize, no_rows
+
+_STARTS = 16
+_SEGMENTS = "saleyard string, heads double, segment int, distance double"
+_CENTRE = ["start", "segment"]
+_PROFILE = ["profile", "saleyards", "own_length"]
 
-# The commonest categories get an axis each while clustering, and any others share one more.
-_AXES = 255
-SEED_PROFILES = 2_000
-_STARTS = 20
-_MOST_STEPS = 30
-_SETTLED = 1e-4
+
+def _exact_sum(value: Column) -> Column:
+    """A sum that doesn't depend on the order of the rows."""
+    return F.sum(value.cast("decimal(28, 15)")).cast("double")
 
 
 def _shares(lots: DataFrame) -> DataFrame:
-    """Each saleyard's total ``heads``, and its ``share`` of them in each category it sold."""
-    share = F.nanvl(F.col("sold") / F.col("heads"), F.lit(1.0))
+    """Each saleyard's ``share`` of its ``heads`` per category; equal mixes have one ``profile``."""
+    saleyard, share = Window.partitionBy("saleyard"), F.col("share")
     return (
         clean_labels(lots.where(is_positive(F.col("head_count"))))
         .groupBy("saleyard", "category")
         .agg(F.sum("head_count").alias("sold"))
-        .withColumn("heads", F.sum("sold").over(Window.partitionBy("saleyard")))
-        .select("saleyard", "category", "heads", share.alias("share"))
+        .withColumn("heads", F.sum("sold").over(saleyard))
+        .withColumn("share", F.nanvl(F.col("sold") / F.col("heads"), F.lit(1.0)))
+        .withColumn("profile", F.bit_xor(F.xxhash64("category", share)).over(saleyard))
+        .withColumn("own_length", _exact_sum(share**2).over(saleyard))
     )
 
 
-def _profiles(shares: DataFrame) -> DataFrame:
-    popularity = shares.groupBy("category").count().orderBy(F.desc("count"), "category")
-    axes = [row.category for row in popularity.take(_AXES)]
-    axis = F.array_position(F.lit(axes).cast("array<string>"), F.col("category")).cast("int")
-    by_axis = F.map_from_entries(F.collect_list(F.struct("axis", "share")))
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(len(axes))),
-        lambda place: F.coalesce(F.try_element_at("by_axis", place), F.lit(0.0)),
-    )
-    return (
-        shares.groupBy("saleyard", axis.alias("axis"))
-        .agg(F.sum("share").alias("share"))
-        .groupBy("saleyard")
-        .agg(by_axis.alias("by_axis"))
-        .select("saleyard", dense.alias("profile"))
+def _each(centres: list[Row]) -> Column:
+    """A row for each of a few centres: its squared ``length``, and its ``seed`` profile if any."""
+    listed = ", ".join(
+        f"named_struct('start', {one.start}, 'segment', {one.segment}, "
+        f"'length', {one.length!r}D, 'seed', bigint({'NULL' if one.seed is None else one.seed}))"
+        for one in centres
     )
+    return F.expr(f"inline(array({listed}))")
 
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-
-def _one_start(points: np.ndarray, segments: int, random: np.random.Generator) -> np.ndarray:
-    """k-means++ and Lloyd's steps on distinct points, stopping short of emptying a cluster."""
-    centres = points[[random.integers(len(points))]]
-    while len(centres) < segments:
-        gaps = _squared_distances(points, centres).min(axis=1)
-        centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
-    nearest = _squared_distances(points, centres).argmin(axis=1)
-    for _ in range(_MOST_STEPS):
-        moved = np.array([points[nearest == segment].mean(axis=0) for segment in range(segments)])
-        nearest = _squared_distances(points, moved).argmin(axis=1)
-        if len(np.unique(nearest)) < segments or np.array_equal(moved, centres):
-            break
-        centres = moved
-    return centres
+def _assign(points: DataFrame, means: DataFrame, centres: list[Row]) -> DataFrame:
+    """Per profile and start, the nearest ``segment`` and the squared ``gap`` to its centre.
 
+    That gap is the two squared lengths less twice the product over shared categories. A seed's gap
+    to itself is made negative, so that no rounding can leave its segment empty.
+    """
+    is_seed = F.col("profile") == F.col("seed")
+    lengths = F.when(is_seed, -1.0).otherwise(F.col("own_length") + F.col("length"))
+    own = points.where("is_first").select(*_PROFILE, _each(centres)).withColumn("term", lengths)
+    shared = points.join(means, "category").withColumn("term", -2 * F.col("share") * F.col("mean"))
+    terms = [rows.select(*_PROFILE, *_CENTRE, "term") for rows in (own, shared)]
+    return (
+        DataFrame.union(*terms)
+        .groupBy(*_PROFILE, *_CENTRE)
+        .agg(_exact_sum(F.col("term")).alias("gap"))
+        .groupBy(*_PROFILE, "start")
+        .agg(F.min(F.struct("gap", "segment")).alias("nearest"))
+        .select(*_PROFILE, "start", "nearest.*")
+    )
 
-def _first_centres(profiles: DataFrame, segments: int) -> np.ndarray:
-    sample = profiles.select("profile").distinct().orderBy(F.xxhash64("profile"), "profile")
-    points = np.array([row.profile for row in sample.take(SEED_PROFILES)])
-    if len(points) <= segments:
-        return points
-    random = np.random.default_rng(0)
-    starts = (_one_start(points, segments, random) for _ in range(_STARTS))
-    return min(starts, key=lambda centres: _squared_distances(points, centres).min(axis=1).sum())
 
+def _seed(points: DataFrame, segments: int) -> DataFrame:
+    """Assign profiles to k-means++ seeds, each drawn in proportion to the gap left so far."""
+    starts = F.explode(F.sequence(F.lit(1), F.lit(_STARTS))).alias("start")
+    assigned = points.where("is_first").select(*_PROFILE, starts, F.lit(1.0).alias("gap"))
+    seeds: list[Row] = []
+    for segment in range(segments):
+        luck = (F.pmod(F.xxhash64("profile", "start", F.lit(segment)), F.lit(2**52)) + 0.5) / 2**52
+        wait = -F.ln(luck) / (F.col("saleyards") * F.greatest("gap", F.lit(1e-15)))
+        entry = F.struct(wait, F.col("profile").alias("seed"), F.col("own_length").alias("length"))
+        drawn = assigned.where("gap > -1").groupBy("start").agg(F.min(entry).alias("first"))
+        more = drawn.select("start", F.lit(segment).alias("segment"), "first.*").collect()
+        if not more:
+            break
+        seeds += more
+        means = (
+            points.where(F.col("profile").isin([one.seed for one in seeds]))
+            .select("profile", "category", F.col("share").alias("mean"), _each(seeds))
+            .where(F.col("profile") == F.col("seed"))
+        )
+        assigned = _assign(points, means.select(*_CENTRE, "category", "mean"), seeds)
+    return assigned
+
+
+def _recentre(points: DataFrame, assigned: DataFrame) -> tuple[DataFrame, list[Row]]:
+    """Each segment's ``mean`` share per category, and its centre with its number of ``members``."""
+    weight = F.col("saleyards")
+    members = F.sum(F.sum(F.when(F.col("is_first"), weight))).over(Window.partitionBy(_CENTRE))
+    means = materialize(
+        points.join(assigned.select("profile", *_CENTRE), "profile")
+        .groupBy(*_CENTRE, "category")
+        .agg(_exact_sum(F.col("share") * weight).alias("mean"), members.alias("members"))
+        .withColumn("mean", F.col("mean") / F.col("members"))
+    )
+    centres = means.groupBy(*_CENTRE, "members").agg(
+        _exact_sum(F.col("mean") ** 2).alias("length"), F.lit(None).alias("seed")
+    )
+    return means, sorted(centres.collect())
 
-def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
-    def squared_distance(centre: np.ndarray) -> Column:
-        gaps = F.zip_with("profile", F.lit(centre), lambda a, b: (a - b) * (a - b))
-        return F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap)
 
-    distances = F.array(*map(squared_distance, centres)).cast("array<double>")
-    nearest = F.array_position("distances", F.array_min("distances")).cast("int") - 1
-    return profiles.withColumn("distances", distances).withColumn("segment", nearest)
+def _explained(centres: list[Row]) -> float:
+    """What the centres take off the profiles' total squared length; the rest is their gaps."""
+    return sum(centre.members * centre.length for centre in centres)
 
 
-def _refine(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's steps over all saleyards. Only the centres, a few short vectors, are fetched."""
-    proven = centres
-    for _ in range(_MOST_STEPS if centres.size else 0):
-        coordinates = _assign(profiles, centres).select("segment", F.posexplode("profile"))
-        means = coordinates.groupBy("segment", "pos").avg("col").collect()
-        if len(means) < centres.size:
-            break
-        proven = centres
-        centres = np.array([mean for _, _, mean in sorted(means)]).reshape(centres.shape)
-        if np.abs(centres - proven).max() < _SETTLED:
-            break
-    return proven
+def _settle(points: DataFrame, segments: int) -> tuple[DataFrame, DataFrame]:
+    """The best start's assignment and means, once no step that keeps all segments helps."""
+    assigned = _seed(points, segments)
+    means, centres = _recentre(points, assigned)
+    by_start = defaultdict(list)
+    for centre in centres:
+        by_start[centre.start].append(centre)
+    centres = max(by_start.values(), key=_explained)
+    assigned, means = (rows.where(F.col("start") == centres[0].start) for rows in (assigned, means))
+    while True:
+        reassigned = _assign(points, means, centres)
+        moved, better = _recentre(points, reassigned)
+        if len(better) < len(centres) or _explained(better) <= _explained(centres):
+            return assigned, means
+        assigned, means, centres = reassigned, moved, better
 
 
 def saleyard_segments(lots: DataFrame, segments: int = 5) -> DataFrame:
     """Each saleyard's ``segment``, and its Euclidean ``distance`` from the segment's mean."""
     shares = materialize(_shares(lots))
-    profiles = materialize(_profiles(shares))
-    assigned = _assign(profiles, _refine(profiles, _first_centres(profiles, segments)))
-    members = assigned.select("saleyard", "segment")
-    placed = shares.join(members, "saleyard")
+    if shares.isEmpty():
+        return no_rows(lots.sparkSession, _SEGMENTS)
+    is_first = F.col("category") == F.min("category").over(Window.partitionBy("profile"))
+    distinct = shares.groupBy("profile", "own_length", "category", "share")
+    points = materialize(distinct.agg(F.count("*").alias("saleyards"), is_first.alias("is_first")))
+    assigned, means = _settle(points, segments)
 
     mean, segment = F.col("mean"), Window.partitionBy("segment")
-    summed = placed.groupBy("segment", "category").agg(F.sum("share").alias("summed"))
-    means = (
-        join_on(summed, members.groupBy("segment").count(), ["segment"])
-        .withColumn("mean", F.col("summed") / F.col("count"))
-        .withColumns({"length": F.sum(mean**2).over(segment), "axes": F.count("*").over(segment)})
+    means = means.withColumns(
+        {"length": F.sum(mean**2).over(segment), "axes": F.count("*").over(segment)}
     )
     # A saleyard has no rows for the categories it didn't sell; there its gap is the mean itself.
     unsold = F.when(F.count("*") < F.max("axes"), F.max("length") - F.sum(mean**2))
     distance = F.sqrt(F.sum((F.col("share") - mean) ** 2) + F.greatest(unsold, F.lit(0.0)))
+    placed = join_on(shares, assigned.select("profile", "segment"), ["profile"])
     return (
         join_on(placed, means, ["segment", "category"])
         .groupBy("saleyard", "heads", "segment")
