@@ -7,15 +7,18 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import final_plan, lot, lots_table, table
+from tests.builders import NOON, TODAY, final_plan, lot, lots_table, table
 from tests.comparison import assert_matches_sql, assert_rows
-from yardbook.operators import requests, spread
+from yardbook.operators import export_sizes, requests, spread
 from yardbook.operators.graph import connected_components
 from yardbook.operators.joins import join_on, sharded_join
 from yardbook.operators.lots import priced_lots
 from yardbook.operators.ordered import number_rows, running_total, with_previous
+from yardbook.operators.provenance import export_rows
+from yardbook.operators.selection import Selection
 from yardbook.plans.registry import ready_made_queries
 from yardbook.plans.statements import statement
+from yardbook.schema import REQUESTS
 from yardbook.sources.history import History
 from yardbook.sources.tables import read_table
 
@@ -122,6 +125,38 @@ def test_chosen_saleyards_reach_the_scan(spark, sample_tables, settings):
     assert "StringContains(saleyard,Tolvenna)" in plan
 
 
+def test_any_number_of_saleyards_reach_the_export_scan(spark, sample_tables, settings):
+    settings({"spark.sql.maxMetadataStringLength": 100_000})
+    chosen = Selection(TODAY, 30, [*(f"Yard {number}" for number in range(300)), "Tolvenna"])
+    plan = final_plan(export_rows(read_table(spark, sample_tables, "lots"), chosen))
+    assert "StringContains(saleyard,Tolvenna)" in plan and "GreaterThanOrEqual(report_date" in plan
+
+
+def test_filters_repeated_in_other_windows_add_no_join_output(spark, sample_tables, monkeypatch):
+    lots, joins = read_table(spark, sample_tables, "lots"), []
+
+    def noting(join):
+        def noted(*arguments):
+            joins.append(join(*arguments))
+            return joins[-1]
+
+        return noted
+
+    for name in ("join_on", "sharded_join", "partial_answers"):
+        monkeypatch.setattr(export_sizes, name, noting(getattr(export_sizes, name)))
+
+    def rows_joined(windows):
+        lists = [(None, None), (None, ["Cow"]), (["Tolvenna"], ["Steer", "Cow"])]
+        asked = [(NOON, window, *chosen) for window in windows for chosen in lists]
+        joins.clear()
+        rows = ((number, None, *rest) for number, rest in enumerate(asked))
+        export_sizes.request_export_sizes(lots, table(spark, REQUESTS, rows))
+        return [join.count() for join in joins]
+
+    *shared, answers = rows_joined(range(180, 0, -10))
+    assert rows_joined([180]) == [*shared, 3] and answers == 54
+
+
 def test_one_huge_report_is_written_by_all_tasks(spark, like_large_data, tmp_path):
     heads = F.explode(F.sequence(F.lit(1), F.lit(4000)).cast("array<double>"))
     history = History(spark, str(tmp_path))

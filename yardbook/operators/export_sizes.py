@@ -1,123 +1,161 @@
 """How much every request in a table selects, and how much it would export.
 
-Distinct reports cannot be added up from subtotals, so a request for the whole market has to look at
-every saleyard's reports. Such requests therefore travel in *bundles* of 64, each request owning one
-bit of a mask. A report meets a bundle once, and its mask says which of the 64 select it. A request
-that names its saleyards is a bundle of its own.
+Requests with the same four lists share one *filter*, whatever their windows. A filter is reduced to
+three counts per day, and a request then only adds up the days of its window.
+
+Distinct reports cannot be added up from subtotals, so a filter over the whole market has to look at
+every saleyard's reports. Such filters therefore travel in *bundles* of 64, each owning one bit of a
+mask, and meet only the cells whose labels they select. A filter that names its saleyards is a
+bundle of its own.
 """
 
-from pyspark.sql import Column, DataFrame
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardbook.operators.joins import join_on, sharded_join
 from yardbook.operators.ordered import number_rows
 from yardbook.operators.requests import (
     SELECTED_BANDS,
+    each_choice,
     in_window,
     lot_cells,
     partial_answers,
-    passes_lists,
-    per_saleyard,
     reachable_lots,
     request_selections,
 )
 from yardbook.operators.selection import LABEL_LISTS
 from yardbook.schema import REPORT_KEY, STOCK_LABELS
+from yardbook.session import run_together
 from yardbook.storage import materialize
 
 _MASK_BITS = 64
+_LISTS = list(LABEL_LISTS.values())
 _COUNTS = ("selected_lots", "reports_used", "export_lots")
 
 
-def _bundle(selections: DataFrame) -> DataFrame:
-    """Give each request a ``bundle`` and a ``bit``.
+def _filters(selections: DataFrame) -> DataFrame:
+    """The distinct filters with their longest window, ``bundle`` and ``bit``.
 
-    Equal whole-market requests share a bit, and only the one that ``is_first`` is worked out.
-    Bundles are filled in the order of the windows, so those of short windows meet few reports.
+    Whole-market bundles are numbered from 0 upwards, and the others from -1 downwards.
     """
-    choice = ["after", *LABEL_LISTS.values()]
     everywhere = F.col("saleyards").isNull()
-    choices = selections.where(everywhere).groupBy(choice).agg(F.min("request_id").alias("lowest"))
-    numbered = number_rows(choices, "number", ["after", "lowest"])
-    place = F.col("number") - 1
-    serial = F.coalesce(F.floor(place / _MASK_BITS), "request_id")
-    return join_on(selections, numbered, choice, "left").select(
-        *selections.columns,
-        F.struct(everywhere.alias("shared"), serial.alias("serial")).alias("bundle"),
-        F.coalesce(place % _MASK_BITS, F.lit(0)).cast("int").alias("bit"),
-        (F.coalesce("lowest", "request_id") == F.col("request_id")).alias("is_first"),
+    distinct = selections.groupBy(_LISTS).agg(
+        F.min("request_id").alias("request_id"), F.min("after").alias("after")
     )
-
-
-def _own_mask() -> Column:
-    return F.expr("shiftleft(1L, bit)").alias("mask")
+    numbered = number_rows(distinct.withColumn("named", ~everywhere), "n", ["named", "request_id"])
+    place = F.col("n") - 1
+    return numbered.withColumns(
+        {
+            "bundle": F.when(everywhere, F.floor(place / _MASK_BITS)).otherwise(-F.col("n")),
+            "bit": F.when(everywhere, place % _MASK_BITS).otherwise(0).cast("int"),
+        }
+    ).drop("named", "n")
 
 
 def _merge_masks(rows: DataFrame, *key: str, name: str = "mask") -> DataFrame:
     return rows.groupBy("bundle", *key).agg(F.bit_or("mask").alias(name))
 
 
-def _report_masks(bundled: DataFrame, cells: DataFrame, selected: DataFrame) -> DataFrame:
-    """Per bundle and report, the mask of the requests that select any of its lots.
+def _label_masks(filters: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per bundle and combination of stock labels, the mask of the filters that select it.
 
-    Whole-market requests pick among the market's cells, and fetch only the cells behind those.
+    A combination is offered under each way of leaving labels open, so the join is by equality.
     """
-    at_saleyard = F.col("saleyard").isNotNull()
-    cell = ["report_date", *STOCK_LABELS]
-    everywhere = per_saleyard(bundled.where("bundle.shared"))
-    picks = (
-        sharded_join(everywhere, cells.where(~at_saleyard), ["saleyard"], "request_id")
-        .where(in_window() & passes_lists(STOCK_LABELS))
-        .select("bundle", *cell, _own_mask())
+    ways = [
+        F.array(*(F.when(F.lit(fixed), F.col(label)) for label, fixed in zip(STOCK_LABELS, way)))
+        for way in product((True, False), repeat=len(STOCK_LABELS))
+    ]
+    offered = cells.select(*STOCK_LABELS).distinct().withColumn("way", F.explode(F.array(*ways)))
+    for label in STOCK_LABELS:
+        filters = filters.withColumn(label, each_choice(F.col(LABEL_LISTS[label])))
+    asked = filters.select(
+        "bundle", F.array(*STOCK_LABELS).alias("way"), F.expr("shiftleft(1L, bit)").alias("mask")
     )
-    behind = join_on(cells.where(at_saleyard), materialize(_merge_masks(picks, *cell)), cell)
-    named = selected.where(at_saleyard).select("bundle", *REPORT_KEY, _own_mask())
-    return _merge_masks(named.unionByName(behind.select(named.columns)), *REPORT_KEY)
+    return _merge_masks(join_on(asked, offered, ["way"]), *STOCK_LABELS)
 
 
-def _exported_reports(reports: DataFrame, cells: DataFrame) -> DataFrame:
-    """Each report's size, with the mask of the requests that select its saleyard and its date."""
-    sizes = cells.dropna().groupBy(*REPORT_KEY).agg(F.sum("lot_count").alias("lot_count"))
-    saleyards = materialize(_merge_masks(reports, "saleyard", name="by_saleyard"))
+def _exported(reports: DataFrame, cells: DataFrame) -> DataFrame:
+    """Report sizes with masks, each dated the last day that a window must hold to export it.
+
+    A filter exports a report if it selects something on that date and at that saleyard. A window
+    must then hold both the report's date and the saleyard's latest selected one.
+    """
+    later = Window.partitionBy("bundle", "saleyard").orderBy(F.desc("report_date"))
+    selected_later = F.bit_or("mask").over(later.rowsBetween(Window.unboundedPreceding, -1))
+    ending = F.col("mask").bitwiseAND(F.bitwise_not(F.coalesce(selected_later, F.lit(0))))
+    latest = reports.select(
+        "bundle", "saleyard", F.col("report_date").alias("latest"), ending.alias("by_saleyard")
+    )
+    sizes = cells.groupBy(*REPORT_KEY).agg(F.sum("lot_count").alias("lot_count"))
+    met = sharded_join(materialize(latest.where("by_saleyard != 0")), sizes, ["saleyard"], "bundle")
     dates = _merge_masks(reports, "report_date", name="by_date")
-    candidates = sharded_join(saleyards, sizes, ["saleyard"], "bundle")
-    both = F.col("by_saleyard").bitwiseAND(F.col("by_date"))
-    return join_on(candidates, dates, ["bundle", "report_date"]).withColumn("mask", both)
+    return join_on(met, dates, ["bundle", "report_date"]).withColumns(
+        {
+            "mask": F.col("by_saleyard").bitwiseAND(F.col("by_date")),
+            "report_date": F.least("report_date", "latest"),
+        }
+    )
 
 
-def _sum_per_bit(masked: DataFrame, weight: Column, name: str) -> DataFrame:
-    last_bit = F.when(F.col("bundle.shared"), _MASK_BITS - 1).otherwise(0)
+def _days(selected: DataFrame, reports: DataFrame, exported: DataFrame) -> DataFrame:
+    """Per bundle and bit, the three counts of each day, in a list no longer than the calendar."""
+
+    def counted(rows: DataFrame, count: Column, name: str) -> DataFrame:
+        counts = ((count if other == name else F.lit(0)).alias(other) for other in _COUNTS)
+        return rows.select("bundle", "mask", "report_date", *counts)
+
+    sums = [F.sum(name).alias(name) for name in _COUNTS]
+    last_bit = F.when(F.col("bundle") >= 0, _MASK_BITS - 1).otherwise(0)
     return (
-        masked.groupBy("bundle", "mask")
-        .agg(F.sum(weight).alias(name))
+        counted(selected, F.col("lot_count"), "selected_lots")
+        .union(counted(reports, F.lit(1), "reports_used"))
+        .union(counted(exported, F.col("lot_count"), "export_lots"))
+        .groupBy("bundle", "mask", "report_date")
+        .agg(*sums)
         .withColumn("bit", F.explode(F.sequence(F.lit(0), last_bit)))
         .where(F.bit_get("mask", "bit") == 1)
-        .select("bundle", "bit", name)
+        .groupBy("bundle", "bit", "report_date")
+        .agg(*sums)
+        .groupBy("bundle", "bit")
+        .agg(F.collect_list(F.struct("report_date", *_COUNTS)).alias("days"))
     )
 
 
+def _in_own_window(count: str) -> Column:
+    inside = F.filter("days", lambda day: day["report_date"] > F.col("after"))
+    return F.aggregate(inside[count], F.lit(0).cast("bigint"), lambda total, more: total + more)
+
+
 def request_export_sizes(lots: DataFrame, requests: DataFrame) -> DataFrame:
     """For every request, the lots and reports it selects and the lots its export would hold."""
-    selections = request_selections(requests)
-    bundled = materialize(_bundle(selections))
+    spark, selections = lots.sparkSession, request_selections(requests)
     daily = lot_cells(reachable_lots(lots, selections), "report_date")
-    cells = materialize(daily.select(*REPORT_KEY, *STOCK_LABELS, "lot_count"))
-    distinct = bundled.where("is_first")
-    selected = materialize(
-        partial_answers(distinct, cells, "report_date", SELECTED_BANDS)
-        .where(in_window())
-        .groupBy("bundle", "bit", *REPORT_KEY)
-        .agg(F.sum("lot_count").alias("selected_lots"))
+    filters, cells = run_together(
+        spark,
+        lambda: materialize(_filters(selections)),
+        lambda: materialize(daily.select(*REPORT_KEY, *STOCK_LABELS, "lot_count")),
     )
-    reports = materialize(_report_masks(distinct, cells, selected))
-    used = _sum_per_bit(reports, F.lit(1), "reports_used")
-    exported = _sum_per_bit(_exported_reports(reports, cells), F.col("lot_count"), "export_lots")
-    counts = (
-        selected.unionByName(used, allowMissingColumns=True)
-        .unionByName(exported, allowMissingColumns=True)
-        .groupBy("bundle", "bit")
-        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    market, yards = cells.where("saleyard IS NULL"), cells.where("saleyard IS NOT NULL")
+    masks, named = run_together(
+        spark,
+        lambda: materialize(_label_masks(filters.where("bundle >= 0"), market)),
+        lambda: materialize(
+            partial_answers(filters.where("bundle < 0"), yards, "report_date", SELECTED_BANDS)
+            .where(in_window())
+            .groupBy("bundle", *REPORT_KEY)
+            .agg(F.sum("lot_count").alias("lot_count"), F.lit(1).cast("bigint").alias("mask"))
+        ),
     )
-    export = F.when(F.col("all_filters"), F.col("selected_lots")).otherwise(F.col("export_lots"))
-    answered = join_on(bundled, counts, ["bundle", "bit"], "left").withColumn("export_lots", export)
-    return answered.select("request_id", *_COUNTS).fillna(0)
+
+    def selected_among(some_cells: DataFrame) -> DataFrame:
+        return named.union(join_on(some_cells, masks, STOCK_LABELS).select(named.columns))
+
+    reports = materialize(_merge_masks(selected_among(yards), *REPORT_KEY))
+    days = _days(selected_among(market), reports, _exported(reports, yards))
+    answers = filters.select("bundle", "bit", *_LISTS).join(days, ["bundle", "bit"])
+    selected, used, exported = map(_in_own_window, _COUNTS)
+    exported = F.when(F.col("all_filters"), selected).otherwise(exported)
+    counts = (count.alias(name) for count, name in zip((selected, used, exported), _COUNTS))
+    return join_on(selections, answers, _LISTS, "left").select("request_id", *counts).fillna(0)

@@ -36,7 +36,7 @@ def export_rows(lots: DataFrame, selection: Selection, all_filters: bool = False
     wanted = materialize(
         selected.groupingSets([[name] for name in REPORT_KEY], *REPORT_KEY).count().drop("count")
     )
-    rows = clean_lots(lots.where(selection.in_window()))
+    rows = clean_lots(lots.where(selection.in_window() & selection.may_match()))
     for name in REPORT_KEY:
         rows = join_on(rows, wanted.select(name).dropna(), [name], "left_semi")
     return rows

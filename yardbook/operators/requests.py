@@ -67,14 +67,14 @@ def in_window() -> Column:
     return F.col("report_date") > F.col("after")
 
 
-def _each_choice(chosen: Column) -> Column:
+def each_choice(chosen: Column) -> Column:
     """One row per element of a list, or a single null, for any value, if it doesn't filter."""
     return F.explode(F.coalesce(chosen, F.array(F.lit(None).cast("string"))))
 
 
 def per_saleyard(selections: DataFrame) -> DataFrame:
     """One row per request and ``saleyard`` that it names; null stands for the whole market."""
-    return selections.withColumn("saleyard", _each_choice(F.col("saleyards"))).drop("saleyards")
+    return selections.withColumn("saleyard", each_choice(F.col("saleyards"))).drop("saleyards")
 
 
 def reachable_lots(lots: DataFrame, selections: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def _look_up_subtotals(
     for label in STOCK_LABELS:
         narrows = F.col("facet").isin([facet for facet in facets if label in facets[facet]])
         chosen = F.when(narrows, F.col(LABEL_LISTS[label]))
-        lookups = lookups.withColumn(label, _each_choice(chosen))
+        lookups = lookups.withColumn(label, each_choice(chosen))
     return sharded_join(lookups, subtotals, key, "request_id").drop(*STOCK_LABELS)
 
 

@@ -3,8 +3,6 @@
 import dataclasses
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
-from functools import reduce
-from operator import or_
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +23,13 @@ LABEL_LISTS = {
     "sale_prefix": "sale_prefixes",
 }
 
-_MOST_PUSHED_NAMES = 16
+
+def _contains_any(text: Column, parts: Sequence[str]) -> Column:
+    """The tests are joined as a balanced tree, since a long chain overflows the planner's stack."""
+    half = len(parts) // 2
+    if not half:
+        return text.contains(parts[0])
+    return _contains_any(text, parts[:half]) | _contains_any(text, parts[half:])
 
 
 @dataclasses.dataclass(frozen=True)
@@ -65,9 +69,9 @@ class Selection:
 
         Parquet can then skip each row group whose dictionary has no name containing a chosen one.
         """
-        if not 0 < len(self.saleyards) <= _MOST_PUSHED_NAMES or MISSING_LABEL in self.saleyards:
+        if not self.saleyards or MISSING_LABEL in self.saleyards:
             return F.lit(True)
-        return reduce(or_, map(F.col("saleyard").contains, self.saleyards))
+        return _contains_any(F.col("saleyard"), self.saleyards)
 
     def at(self, *saleyards: str) -> Self:
         """The same selection at other saleyards, as when a favourite's button is pressed."""
