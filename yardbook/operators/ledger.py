@@ -12,6 +12,8 @@ from yardbook.operators.extract import REPORT_ENDING, accepted, report_file_name
 from yardbook.operators.ordered import number_rows, with_previous
 from yardbook.schema import REPORT_KEY
 
+_LOOSE_FILE_NAME = r"(?s)^(.*)\D(\d\d?-\d\d?-\d{4})(?!\d)"
+
 
 def parse_entries(entries: DataFrame) -> DataFrame:
     """Strip ``saleyard`` and ``raw_date``, and add ``report_date`` where the date is readable.
@@ -89,6 +91,10 @@ def carry_over_suspects(ledger: DataFrame) -> DataFrame:
     )
 
 
+def _spaced(name: Column) -> Column:
+    return strip(F.replace(name, F.lit("_"), F.lit(" ")))
+
+
 def reconcile_ledger(ledger: DataFrame, deliveries: DataFrame, lots: DataFrame) -> DataFrame:
     """Trace every report through the ledger, the landed files and the history.
 
@@ -103,7 +109,6 @@ def reconcile_ledger(ledger: DataFrame, deliveries: DataFrame, lots: DataFrame)
         DataFrame.unionByName,
         (rows.select(*REPORT_KEY, F.lit(place).alias("place")) for place, rows in places.items()),
     )
-    spaced = strip(F.replace("saleyard", F.lit("_"), F.lit(" ")))
     status = (
         F.when(F.col("in_history") & F.col("in_ledger"), "stored")
         .when(F.col("in_history"), "unlogged")
@@ -111,7 +116,7 @@ def reconcile_ledger(ledger: DataFrame, deliveries: DataFrame, lots: DataFrame)
         .otherwise("lost")
     )
     return (
-        sightings.select(once(saleyard=spaced), "report_date", "place")
+        sightings.select(once(saleyard=_spaced(F.col("saleyard"))), "report_date", "place")
         .where(names_report())
         .groupBy(*REPORT_KEY)
         .agg(*(F.max(F.col("place") == place).alias(place) for place in places))
@@ -124,15 +129,29 @@ def lost_reports(ledger: DataFrame, deliveries: DataFrame, lots: DataFrame) -> D
 
     Planning skips whatever the ledger lists, so these would otherwise stay missing for good.
     ``cause`` is the triage status of the report's last file, such as ``ignored`` for a workbook or
-    an unfinished download, or ``never_landed``.
+    an unfinished download and ``bad_date`` for a date without its leading zeros, or else
+    ``never_landed``. The saleyard is spelt as in the report's first ledger row.
     """
-    stem = F.regexp_extract("file_name", r"^(.*\d\d-\d\d-\d{4})", 1)
-    meant = F.concat(F.translate(stem, " ", "_"), F.lit(REPORT_ENDING)).alias("file_name")
+    # The fetcher names a file from the publisher's date label, however that was spelt.
+    stem, day = (F.regexp_extract("file_name", _LOOSE_FILE_NAME, group) for group in (1, 2))
+    report_date = parse_day_first(F.translate(day, "-", "/"))
+    meant = _spaced(stem).alias("saleyard"), report_date.alias("report_date")
     last_status = F.max_by("status", F.struct("landed_at", "delivery_id")).alias("cause")
+    landed = triage(deliveries).groupBy(*meant).agg(last_status)
+    spellings = (
+        report_entries(ledger)
+        .groupBy(_spaced(F.col("saleyard")).alias("saleyard"), "report_date")
+        .agg(F.min_by("saleyard", "seq").alias("logged_as"))
+    )
     return (
         reconcile_ledger(ledger, deliveries, lots)
         .where(F.col("status") == "lost")
-        .withColumn("file_name", report_file_name(F.col("saleyard"), F.col("report_date")))
-        .join(triage(deliveries).groupBy(meant).agg(last_status), "file_name", "left")
-        .select(*REPORT_KEY, "file_name", F.coalesce("cause", F.lit("never_landed")).alias("cause"))
+        .join(spellings, list(REPORT_KEY))
+        .join(landed, list(REPORT_KEY), "left")
+        .select(
+            F.col("logged_as").alias("saleyard"),
+            "report_date",
+            report_file_name(F.col("logged_as"), F.col("report_date")).alias("file_name"),
+            F.coalesce("cause", F.lit("never_landed")).alias("cause"),
+        )
     )
