@@ -1,64 +1,35 @@
 """Telling which names mean the same saleyard.
 
 Two names are *spellings* of each other if they differ only in case, accents, punctuation or white
-space. One is a *former name* of the other if they differ only in a word such as "Old" or
-"Saleyards" and its last sale came before the other's first: a renamed market stops under one name
-before it starts under the next, whereas neighbours with similar names sell side by side.
-
-Names are grouped by derived keys and never compared in pairs. Edit distance is deliberately not
-used, because different towns are often one letter apart.
+space. One is a *former name* of another only if the history shows the market handing over; see
+``renames``. The ledger and the favourites contribute names, but no evidence.
 """
 
-import unicodedata
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardbook.functions.text import strip
 from yardbook.operators.favourites import followed_saleyards
 from yardbook.operators.joins import join_on
-from yardbook.operators.ledger import parse_entries
+from yardbook.operators.renames import current_names, handovers, selling_names, spelling_key
 from yardbook.storage import materialize
 
-# Words that come and go around a market's name without making it another market.
-LEADING_WORDS = ("the", "old", "new", "former")
-TRAILING_WORDS = ("saleyard", "saleyards", "livestock exchange", "selling centre", "regional")
-
 _COUNTS = ("lot_count", "ledger_entries", "followers")
-_LATIN_LETTERS = "".join(map(chr, range(0xC0, 0x250)))
-_BASE_LETTERS = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _LATIN_LETTERS)
-
-
-def _spelling_key(name: Column) -> Column:
-    plain = F.translate(F.lower(name), _LATIN_LETTERS, _BASE_LETTERS)
-    worded = F.replace(F.regexp_replace(plain, r"['\p{Pf}\p{M}]", ""), F.lit("&"), F.lit(" and "))
-    return F.trim(F.regexp_replace(worded, r"[^\p{L}\p{N}]+", " "))
-
-
-def _stem(spelling: Column) -> Column:
-    leading, trailing = "|".join(LEADING_WORDS), "|".join(TRAILING_WORDS)
-    return F.regexp_replace(spelling, f"^(?:(?:{leading}) )+|(?: (?:{trailing}))+$", "")
 
 
 def _names(lots: DataFrame, ledger: DataFrame, favourites: DataFrame) -> DataFrame:
-    """Every name as written, with how often each table uses it and the span of its sales."""
-    written = F.col("saleyard").alias("name")
-    tables = (
-        lots.select(written, "report_date"),
-        parse_entries(ledger.select("*", written)).select("name", "report_date"),
-        followed_saleyards(favourites).select(written, F.lit(None).alias("report_date")),
+    """Every name as written, with how often each table uses it."""
+    uses = (
+        rows.select(F.col("saleyard").alias("name"), F.lit(count).alias("table"))
+        for count, rows in zip(_COUNTS, (lots, ledger, followed_saleyards(favourites)))
     )
-    uses = (rows.withColumn("table", F.lit(name)) for name, rows in zip(_COUNTS, tables))
     return (
         reduce(DataFrame.unionByName, uses)
         .groupBy("name")
-        .agg(
-            *(F.count_if(F.col("table") == name).alias(name) for name in _COUNTS),
-            F.min("report_date").alias("first_sale"),
-            F.max("report_date").alias("last_sale"),
-        )
-        .withColumn("spelling", _spelling_key(F.col("name")))
+        .agg(*(F.count_if(F.col("table") == name).alias(name) for name in _COUNTS))
+        .withColumn("spelling", spelling_key(F.col("name")))
     )
 
 
@@ -66,31 +37,31 @@ def match_saleyard_names(lots: DataFrame, ledger: DataFrame, favourites: DataFra
     """One row per ``name`` as written, with the ``saleyard`` it means and the kind of ``match``.
 
     ``match`` is ``same``, ``spelling`` or ``former_name``. A market goes by the most used spelling
-    of the name that it sold under last. The counts say how often each table uses the name.
+    of the name that it sold under last. A name without sales is never merged with another, but if
+    it is "Old" or "Former" before a market's name, that market is offered as a ``suggestion``. The
+    counts say how often each table uses the name.
     """
     names = materialize(_names(lots, ledger, favourites)).where(F.col("spelling") != "")
-    most_used = F.max(F.struct(*_COUNTS, strip(F.col("name")).alias("name")))
-    spellings = (
-        names.groupBy("spelling")
-        .agg(
-            most_used["name"].alias("usual"),
-            F.min("first_sale").alias("opened"),
-            F.max("last_sale").alias("closed"),
-        )
-        .withColumn("stem", _stem(F.col("spelling")))
+    selling = materialize(selling_names(lots))
+    markets = materialize(current_names(selling, handovers(selling)))
+    most_used = F.max(F.struct(*_COUNTS, strip(F.col("name")).alias("name")))["name"]
+    written = names.groupBy("spelling").agg(most_used.alias("written"))
+    suggested = markets.selectExpr("spelling AS rest", "current AS suggestion")
+    rest = F.when(F.col("usual").isNull(), F.regexp_replace("spelling", "^(old|former) ", ""))
+    judged = (
+        written.join(markets, "spelling", "left")
+        .withColumn("rest", rest)
+        .join(suggested, "rest", "left")
     )
-    plainness = -F.length("spelling")
-    newest = F.max(F.struct("closed", plainness, "usual", "opened")).alias("current")
-    judged = join_on(spellings, spellings.groupBy("stem").agg(newest), ["stem"])
-    gave_way = F.col("closed").isNull() | (F.col("closed") < F.col("current.opened"))
-    meant = F.when(gave_way, F.col("current.usual")).otherwise(F.col("usual"))
+    usual, meant = F.coalesce("usual", "written"), F.coalesce("current", "written")
     match = (
         F.when(F.col("name") == meant, "same")
-        .when(F.col("usual") == meant, "spelling")
+        .when(usual == meant, "spelling")
         .otherwise("former_name")
     )
-    matched = join_on(names, judged, ["spelling"])
-    return matched.select("name", meant.alias("saleyard"), match.alias("match"), *_COUNTS)
+    return join_on(names, judged, ["spelling"]).select(
+        "name", meant.alias("saleyard"), match.alias("match"), "suggestion", *_COUNTS
+    )
 
 
 def rename_saleyards(rows: DataFrame, matches: DataFrame) -> DataFrame:

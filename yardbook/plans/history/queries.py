@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from yardbook.jobs import maintenance
-from yardbook.operators import copies, history_checks
+from yardbook.operators import copies, history_checks, renames
 from yardbook.operators.history_lines import history_lots, split_history_lines
 from yardbook.operators.lots import priced_lots
 from yardbook.operators.names import match_saleyard_names, rename_saleyards
@@ -79,15 +79,28 @@ def near_copied_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.near_copied_reports(read_table(spark, data_dir, "lots"))
 
 
+def _matched_names(lots: DataFrame, data_dir: str) -> DataFrame:
+    others = ("download_ledger", "favourites")
+    tables = (read_table(lots.sparkSession, data_dir, name) for name in others)
+    return match_saleyard_names(lots, *tables)
+
+
+def _both_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "lots").union(read_table(spark, data_dir, "regional_lots"))
+
+
 def match_renamed_saleyards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name in the history, ledger and favourites, with the saleyard that it means."""
-    names = ("lots", "download_ledger", "favourites")
-    tables = (read_table(spark, data_dir, name) for name in names)
-    return match_saleyard_names(*tables)
+    return _matched_names(read_table(spark, data_dir, "lots"), data_dir)
+
+
+def saleyard_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market of the main and regional histories that went on under a new name, and when."""
+    return renames.saleyard_renames(_both_histories(spark, data_dir))
 
 
 def matched_saleyard_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One weekly price series per market and category, across all the names the market has had."""
-    matches = match_renamed_saleyards(spark, data_dir)
-    lots = rename_saleyards(read_table(spark, data_dir, "lots"), matches)
-    return weekly_prices(priced_lots(lots), ["saleyard", "category"])
+    """One weekly price series per market and category, across both histories and all its names."""
+    lots = _both_histories(spark, data_dir)
+    renamed = rename_saleyards(lots, _matched_names(lots, data_dir))
+    return weekly_prices(priced_lots(renamed), ["saleyard", "category"])
