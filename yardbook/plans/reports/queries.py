@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from yardbook.jobs import ingest, maintenance
-from yardbook.operators import extract, report_checks
+from yardbook.operators import extract, report_checks, revisions
 from yardbook.operators.selection import Selection
 from yardbook.plans import AS_OF
 from yardbook.sources.editions import publish
@@ -64,6 +64,12 @@ def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_checks.arrival_lateness(_deliveries(spark, data_dir))
 
 
+def weekly_price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each weekly price was restated, day by day, as late and corrected reports came in."""
+    lots = read_table(spark, data_dir, "lots")
+    return revisions.price_revisions(lots, _deliveries(spark, data_dir))
+
+
 def ingest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after merging the files, publishing its copies and archiving the files."""
     history, out = _history_of_lots(spark, data_dir), scratch_folder(spark, "ingest")
