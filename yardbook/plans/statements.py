@@ -20,13 +20,17 @@ def statement_names() -> set[str]:
     return set(_files())
 
 
-def statement(name: str) -> str:
-    """The text of ``<name>.sql``, over views named like the tables of a data folder.
+def expand(text: str) -> str:
+    """Fill in a statement's placeholders.
 
-    In a file, ``${other}`` stands for another statement as a subquery, and ``${white_space}`` for
-    the characters that are stripped from labels.
+    ``${other}`` stands for another statement as a subquery, and ``${white_space}`` for the
+    characters that are stripped from labels.
     """
+    return _PLACEHOLDER.sub(lambda used: f"(\n{statement(used[1])}\n)", text)
+
+
+def statement(name: str) -> str:
+    """The expanded text of ``<name>.sql``, over views named like the tables of a data folder."""
     if name == "white_space":
         return _WHITE_SPACE_SQL
-    text = _files()[name].read_text(encoding="utf-8")
-    return _PLACEHOLDER.sub(lambda used: f"(\n{statement(used[1])}\n)", text)
+    return expand(_files()[name].read_text(encoding="utf-8"))
