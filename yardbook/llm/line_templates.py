@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardbook.llm.expressions import given, words_of
-from yardbook.operators.joins import join_on
+from yardbook.operators.joins import broadcast_if_few, join_on
 from yardbook.storage import discard, materialize, releasing_shuffles
 
 VARIABLE = "<*>"
@@ -74,7 +74,8 @@ def _shapes(lines: DataFrame, texts: DataFrame) -> DataFrame:
     def picked(text_lines: Column) -> Column:
         return F.transform("wanted", lambda one: one.withField("line", text_lines[one["line_no"]]))
 
-    found = join_on(texts, wanted, _DOCUMENT).select(F.inline(given(F.split("text", "\n"), picked)))
+    holders = join_on(texts, broadcast_if_few(wanted, lines.count()), _DOCUMENT)
+    found = holders.select(F.inline(given(F.split("text", "\n"), picked)))
     return found.distinct().select(*_SHAPE, "uses", _tokens(F.col("line")).alias("tokens"))
 
 
@@ -159,12 +160,14 @@ def drop_template_lines(
     Every row stays too: a null text is null, and a text that loses all its lines is empty. Rows
     equal in ``doc_id``, null or not, and ``text`` count as one document and are cleaned alike.
     """
-    matched, _, recurring = _mine(_texts(documents), tree)
+    matched, templates, recurring = _mine(_texts(documents), tree)
     doomed = join_on(matched, recurring, ["leaf", "template_id"])
     if keep_first:
         doomed = doomed.where(F.struct(*_DOCUMENT, "line_no") != F.col("first"))
     with releasing_shuffles(documents.sparkSession):
         drops = materialize(doomed.groupBy(_DOCUMENT).agg(F.collect_set("line_no").alias("drop")))
+    drops = broadcast_if_few(drops, matched.count())
+    discard(matched, templates)
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "drop")
