@@ -23,7 +23,7 @@ from yardbook.llm.arrays import as_lists, bounds_of, from_lists, mix, owners_of
 from yardbook.llm.set_trie import link_sets
 from yardbook.llm.texts import NOT_SPACE, Splitter, Words, lower_ascii, map_texts
 from yardbook.operators.graph import connected_components
-from yardbook.operators.joins import join_on
+from yardbook.operators.joins import broadcast_if_few, join_on
 from yardbook.operators.ordered import running_total
 from yardbook.storage import discard, materialize, releasing_shuffles
 
@@ -265,10 +265,17 @@ def drop_near_duplicates(
     Blank texts all stay. Of rows that share a kept ``doc_id``, the one whose text sorts first
     stays. A row with a null ``doc_id`` stays only if its group has no other id.
     """
-    groups = near_duplicate_groups(documents, length, threshold)
-    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    rows = documents.select(F.struct("doc_id").alias("id"), F.struct("*").alias("row"))
-    place = F.row_number().over(Window.partitionBy("id").orderBy("row.text"))
-    single = rows.withColumn("place", place).where(F.col("place") == 1)
-    kept = firsts.select(F.struct("doc_id").alias("id")).distinct()
-    return single.join(kept, "id", "left_semi").select("row.*")
+    is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    exceptions = materialize(
+        near_duplicate_groups(documents, length, threshold)
+        .groupBy("doc_id")
+        .agg(F.max(is_first).alias("stays"), F.count("*").alias("rows"))
+        .where("NOT stays OR rows > 1")
+    )
+    rows = documents.select("doc_id", F.struct("*").alias("row"))
+    kept = join_on(rows, broadcast_if_few(exceptions, exceptions.count()), ["doc_id"], "left_anti")
+    if not exceptions.where("stays").isEmpty():
+        place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+        repeated = join_on(rows, exceptions.where("stays"), ["doc_id"], "left_semi")
+        kept = kept.union(repeated.withColumn("place", place).where("place = 1").drop("place"))
+    return kept.select("row.*")
