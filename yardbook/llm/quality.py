@@ -77,6 +77,16 @@ def _blocks(texts: list[str]) -> list[list[str]]:
     return [texts[at : at + _TEXTS_PER_BLOCK] for at in range(0, len(texts), _TEXTS_PER_BLOCK)]
 
 
+def _main_axes(rows: np.ndarray, dimensions: int) -> np.ndarray:
+    """The leading right singular vectors, by subspace iteration (Halko et al., 2011)."""
+    gram = rows.T @ rows
+    basis = np.random.default_rng(0).normal(size=(len(gram), 2 * dimensions))
+    for _ in range(4):
+        basis = np.linalg.qr(gram @ basis).Q
+    strengths, turn = np.linalg.eigh(basis.T @ gram @ basis)
+    return (basis @ turn[:, strengths > 1e-9])[:, -dimensions:]
+
+
 def fit_voters(
     documents: DataFrame, labels: DataFrame, max_documents: int = 6_000, dimensions: int = 32
 ) -> Voters:
@@ -103,9 +113,7 @@ def fit_voters(
     terms = from_lists(examples["terms"])[0].reshape(-1, _TERMS)[distinct]
 
     idf = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))
-    weighted = _unit(terms * idf.astype(np.float32))
-    _, axes = np.linalg.eigh((weighted.T @ weighted).astype(np.float64))
-    projection = idf[:, None] * axes[:, ::-1][:, : min(dimensions, len(terms))]
+    projection = idf[:, None] * _main_axes(_unit(terms * idf), dimensions)
     return Voters(projection, _unit(terms @ projection), examples["label"].to_numpy()[distinct])
 
 
