@@ -2,7 +2,8 @@
 
 A text is split into pre-tokens, and each distinct one is looked up in two tiers. A minimal perfect
 hash resolves those that are whole vocabulary entries. The others are merged pair by pair, lowest
-rank first, with a heap over a linked list of their bytes.
+rank first, with a heap over a linked list of their bytes. What counts as a letter or a number in
+the split follows the Unicode version of the installed ``regex`` package.
 
 Token ids are packed into a binary value as little-endian unsigned 32-bit integers, which is how
 training loaders map them: ``numpy.frombuffer(ids, "<u4")``.

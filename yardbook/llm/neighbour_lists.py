@@ -2,8 +2,8 @@
 
 A table of lists has a row per ``owner``: its ``nodes`` and their ``scores``, best first, and the
 nodes that are ``fresh`` since the last update. Owners are dealt into groups by their remainder. All
-that one task has to offer to one ``group`` travels as one row: some ``owners``, and for each of them
-so many ``counts`` of the ``nodes`` and ``scores``.
+that one task has to offer to one ``group`` travels as one row: some ``owners``, and for each of
+them so many ``counts`` of the ``nodes`` and ``scores``.
 """
 
 import numpy as np

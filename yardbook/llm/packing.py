@@ -89,8 +89,8 @@ def pack_sequences(
 
     A null, zero or negative length gives one piece of no tokens, in no sequence. A null ``doc_id``
     is packed like any other. Repeated rows are all packed, and ``copy`` numbers them from 0.
-    Pieces of equal length are placed in order of ``doc_id``. Other columns are ignored, and an
-    empty table gives an empty result.
+    Pieces of equal length are placed in order of ``doc_id``, null last. Other columns are ignored,
+    and an empty table gives an empty result.
     """
     costs = dict(training_costs() if costs is None else costs)
     if not costs or min(costs) < 1:
