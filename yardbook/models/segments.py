@@ -8,7 +8,7 @@ badly. Here several repeatable starts are tried at once, and the best is refined
 
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from yardbook.functions.numbers import is_positive
@@ -22,9 +22,10 @@ _CENTRE = ["start", "segment"]
 _PROFILE = ["profile", "saleyards", "own_length"]
 
 
-def _exact_sum(value: Column) -> Column:
+def _exact_sum(value: Column, over: WindowSpec | None = None) -> Column:
     """A sum that doesn't depend on the order of the rows."""
-    return F.sum(value.cast("decimal(28, 15)")).cast("double")
+    total = F.sum(value.cast("decimal(28, 15)"))
+    return (total.over(over) if over else total).cast("double")
 
 
 def _shares(lots: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def _shares(lots: DataFrame) -> DataFrame:
         .withColumn("heads", F.sum("sold").over(saleyard))
         .withColumn("share", F.nanvl(F.col("sold") / F.col("heads"), F.lit(1.0)))
         .withColumn("profile", F.bit_xor(F.xxhash64("category", share)).over(saleyard))
-        .withColumn("own_length", _exact_sum(share**2).over(saleyard))
+        .withColumn("own_length", _exact_sum(share**2, saleyard))
     )
 
 
