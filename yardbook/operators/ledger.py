@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from yardbook.functions.dates import STORED_DATE, parse_day_first
 from yardbook.functions.evaluation import once
 from yardbook.functions.text import strip
-from yardbook.operators.extract import REPORT_ENDING, accepted, report_file_name, triage
+from yardbook.operators.extract import accepted, report_file_name, triage
 from yardbook.operators.ordered import number_rows, with_previous
 from yardbook.schema import REPORT_KEY
 
