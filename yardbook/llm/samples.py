@@ -5,10 +5,11 @@ The ids are drawn first and broadcast, so the texts of the corpus are never shuf
 ``draw``, a repeatable random order, with ``label`` and a non-null ``text``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardbook.llm.texts import readable
+from yardbook.operators.ordered import number_rows
 from yardbook.storage import materialize
 
 MAX_LABELS = 1_024
@@ -39,10 +40,10 @@ def sample_per_label(documents: DataFrame, labels: DataFrame, most: int) -> Data
     sizes = materialize(drawn.groupBy("label").count())
     if sizes.count() > MAX_LABELS:
         raise ValueError(f"Cannot learn more than {MAX_LABELS} distinct labels.")
-    # Only the lowest draws can be chosen, so the window never sees the whole of a large label.
+    # Only the lowest draws can be chosen, so a large label is never sorted whole.
     low = F.col("draw") / 2.0**64 + 0.5 <= (2 * most + 100) / F.col("count")
-    place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    placed = drawn.join(F.broadcast(sizes), "label").where(low).withColumn("place", place)
+    lowest = materialize(drawn.join(F.broadcast(sizes), "label").where(low))
+    placed = number_rows(lowest, "place", ["draw"], within=["label"])
     return _with_texts(documents, placed.where(F.col("place") <= most).select(drawn.columns))
 
 
