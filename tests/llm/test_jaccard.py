@@ -14,7 +14,7 @@ from tests.comparison import assert_rows
 from tests.llm.corpus import documents_table, edited, prose, stated
 from yardbook.llm import jaccard, queries
 from yardbook.llm.arrays import bounds_of
-from yardbook.llm.set_trie import link_sets
+from yardbook.llm.set_trie import Block, link_sets
 
 
 def components(sets, threshold, may_meet=lambda one, other: True):
@@ -38,8 +38,8 @@ def test_the_trie_finds_every_link(rows, threshold):
     sets, stored, probing = zip(*rows)
     sizes = np.array(list(map(len, sets)))
     tokens = np.concatenate([sorted(members) for members in sets])
-    found = link_sets(tokens, bounds_of(sizes), sizes, *np.array([stored, probing]), threshold)
-    assert found.tolist() == components(
+    block = Block(tokens, bounds_of(sizes), sizes, np.array(stored), np.array(probing))
+    assert link_sets(block, threshold).tolist() == components(
         sets, threshold, lambda a, b: stored[a] and probing[b] or stored[b] and probing[a]
     )
 
@@ -63,10 +63,11 @@ def test_no_link_is_lost_between_many_small_blocks(spark, like_large_data, lengt
     random.shuffle(texts)
     split = [text.split() for text in texts]
     sets = [{tuple(w[at : at + length]) for at in range(len(w[length:]) + 1)} for w in split]
-    documents = documents_table(spark, texts)
+    documents, ratio = documents_table(spark, texts), Fraction(threshold)
+    links = [sum(len(a & b) >= ratio * len(a | b) for b in sets) - 1 for a in sets]
     assert_rows(
-        jaccard.near_duplicate_groups(documents, length, float(threshold), block_tokens=400),
-        zip(range(len(sets)), map(len, sets), components(sets, Fraction(threshold))),
+        jaccard.near_duplicate_groups(documents, length, float(ratio), 400, count_links=True),
+        zip(range(len(sets)), map(len, sets), components(sets, ratio), links),
     )
 
 

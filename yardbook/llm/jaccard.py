@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from yardbook.llm.arrays import as_lists, bounds_of, from_lists, mix, owners_of
-from yardbook.llm.set_trie import link_sets
+from yardbook.llm.set_trie import Block, link_sets, weigh_partners
 from yardbook.llm.texts import NOT_SPACE, Splitter, Words, lower_ascii, map_texts
 from yardbook.operators.graph import connected_components
 from yardbook.operators.joins import broadcast_if_few, join_on
 from yardbook.operators.ordered import running_total
-from yardbook.storage import discard, materialize, releasing_shuffles
+from yardbook.storage import discard, materialize, no_rows, releasing_shuffles
 
 _HASH_BITS = 57
 _SCREEN_MARGIN = Fraction(15, 100)
@@ -86,7 +86,11 @@ def _suspects(screened: DataFrame, threshold: Fraction) -> DataFrame:
         .join(own, "set_id", "left")
         .where(_enough(shared, threshold))
         .groupBy("fingerprint")
-        .agg(F.min("set_id").alias("set_id"), F.min("doc_id").alias("doc_id"))
+        .agg(
+            F.min("set_id").alias("set_id"),
+            F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("copies"),
+        )
     )
 
 
@@ -128,15 +132,18 @@ def _in_blocks(ordered: DataFrame, block_tokens: int) -> DataFrame:
     )
 
 
+def _block(sets: pa.Table) -> Block:
+    columns = (sets[name].to_numpy() for name in ("size", "stored", "probing"))
+    return Block(*from_lists(sets["tokens"]), *columns)
+
+
 def _links(roles: DataFrame, ordered: DataFrame, threshold: Fraction) -> DataFrame:
     """Join the ``probing`` and ``stored`` sets of each block and lane; keep a link per set."""
 
     def join_block(sets: pa.Table) -> pa.Table:
         sets = sets.sort_by("set_id")
-        ids, sizes, stored, probing = (
-            sets[name].to_numpy() for name in ("set_id", "size", "stored", "probing")
-        )
-        roots = ids[link_sets(*from_lists(sets["tokens"]), sizes, stored, probing, threshold)]
+        ids = sets["set_id"].to_numpy()
+        roots = ids[link_sets(_block(sets), threshold)]
         return pa.table({"low": roots[roots != ids], "high": ids[roots != ids]})
 
     blocks = join_on(roles, ordered, ["set_id"]).groupBy("block", "lane")
@@ -155,7 +162,11 @@ def _home_roles(places: DataFrame) -> DataFrame:
 
 
 def _visits(
-    places: DataFrame, ordered: DataFrame, groups: DataFrame, threshold: Fraction
+    places: DataFrame,
+    ordered: DataFrame,
+    groups: DataFrame,
+    threshold: Fraction,
+    spare_main: bool = True,
 ) -> DataFrame:
     """The other blocks in which each set may have a partner outside its own group.
 
@@ -187,8 +198,9 @@ def _visits(
         F.max("left").alias("most_left"), F.min("size").alias("least_size")
     )
     both_sizes = F.col("size") + F.col("least_size")
+    travellers = contested.where(F.col("group") != F.col("main")) if spare_main else contested
     return (
-        join_on(contested.where(F.col("group") != F.col("main")), targets, ["token"])
+        join_on(travellers, targets, ["token"])
         .where(F.col("target") != F.col("block"))
         .where(F.least("left", "most_left") * (above + below) >= both_sizes * above)
         .select("set_id", "weight", F.col("target").alias("block"))
@@ -205,9 +217,10 @@ def _away_roles(places: DataFrame, visits: DataFrame, block_tokens: int) -> Data
     return hosts.union(_role(join_on(visits, lanes, ["block"]), one_lane, False, True))
 
 
-def _connect(ordered: DataFrame, threshold: Fraction, block_tokens: int) -> DataFrame:
+def _connect(
+    places: DataFrame, ordered: DataFrame, threshold: Fraction, block_tokens: int
+) -> DataFrame:
     """The ``root`` of each linked set's ``node``."""
-    places = materialize(_in_blocks(ordered, block_tokens))
     groups = connected_components(_links(_home_roles(places), ordered, threshold).distinct())
     visits = materialize(_visits(places, ordered, groups, threshold))
     if visits.isEmpty():
@@ -216,8 +229,30 @@ def _connect(ordered: DataFrame, threshold: Fraction, block_tokens: int) -> Data
     return connected_components(further.union(groups.select("root", "node")).distinct())
 
 
+def _count_partners(
+    places: DataFrame, ordered: DataFrame, threshold: Fraction, block_tokens: int
+) -> DataFrame:
+    """The ``copies`` of all the other sets that each set is linked with. No visit is spared."""
+    ungrouped = no_rows(places.sparkSession, "node long, root long")
+    visits = materialize(_visits(places, ordered, ungrouped, threshold, spare_main=False))
+    home = _role(places, F.lit(-1), True, True)
+    roles = home.union(_away_roles(places, visits, block_tokens))
+
+    def count_in_block(sets: pa.Table) -> pa.Table:
+        partners = weigh_partners(_block(sets), threshold, sets["copies"].to_numpy())
+        return pa.table({"set_id": sets["set_id"], "partners": partners}).filter(partners > 0)
+
+    blocks = join_on(roles, ordered, ["set_id"]).groupBy("block", "lane")
+    counted = blocks.applyInArrow(count_in_block, "set_id long, partners long")
+    return counted.groupBy("set_id").agg(F.sum("partners").alias("partners"))
+
+
 def near_duplicate_groups(
-    documents: DataFrame, length: int = 5, threshold: float = 0.8, block_tokens: int = 1 << 18
+    documents: DataFrame,
+    length: int = 5,
+    threshold: float = 0.8,
+    block_tokens: int = 1 << 18,
+    count_links: bool = False,
 ) -> DataFrame:
     """Give each row its ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -225,7 +260,8 @@ def near_duplicate_groups(
     white space and with A to Z lower-cased; a shorter text is one run. Two documents are linked if
     their sets' Jaccard similarity is ``threshold`` or more, exactly equal included. The component
     is the lowest ``doc_id`` that links lead to. ``block_tokens`` bounds a task's memory and has no
-    effect on the result.
+    effect on the result. ``count_links`` adds ``n_links``, how many other rows each is linked
+    with; that takes time with the square of the number of distinct texts in a group.
 
     A null or blank text has an empty set and no links. Rows that share a ``doc_id`` are each judged
     by their own text. A null ``doc_id`` links like any other but names no component. Other columns
@@ -244,17 +280,29 @@ def near_duplicate_groups(
         sets = materialize(_whole_sets(texts, suspects, length))
         ordered = materialize(_globally_ordered(sets, ratio))
         discard(sets)
-        roots = _connect(ordered, ratio, block_tokens).withColumnRenamed("node", "set_id")
+        places = materialize(_in_blocks(ordered, block_tokens))
+        roots = _connect(places, ordered, ratio, block_tokens).withColumnRenamed("node", "set_id")
+        partners = no_rows(documents.sparkSession, "set_id long, partners long")
+        if count_links:
+            weighed = ordered.join(suspects.select("set_id", "copies"), "set_id")
+            partners = materialize(_count_partners(places, weighed, ratio, block_tokens))
         discard(ordered)
 
     rooted = suspects.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     lowest = rooted.groupBy("root").agg(F.min("doc_id").alias("lowest"))
-    components = join_on(rooted, lowest, ["root"]).select("fingerprint", "lowest")
-    return join_on(members, components, ["fingerprint"], "left").select(
+    links = F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
+    components = (
+        join_on(rooted, lowest, ["root"])
+        .join(partners, "set_id", "left")
+        .select("fingerprint", "lowest", links.alias("links"))
+    )
+    groups = join_on(members, components, ["fingerprint"], "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("lowest", "doc_id").alias("component_id"),
+        F.coalesce("links", F.lit(0)).alias("n_links"),
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(

@@ -1,6 +1,7 @@
 """Joining one block of sets against a prefix tree of another, by Jaccard similarity."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -57,27 +58,36 @@ class _Probes:
         return self._ends[probes] - np.searchsorted(self._keys, probes << 32 | token, "right")
 
 
-def link_sets(
-    tokens: np.ndarray,
-    bounds: np.ndarray,
-    sizes: np.ndarray,
-    stored: np.ndarray,
-    probing: np.ndarray,
-    threshold: Fraction,
-) -> np.ndarray:
-    """Label each set with the lowest one that links between stored and probing sets lead to.
-
-    Each set lists its ``tokens`` in ascending order. Its size may be larger, by tokens that no
-    other set has. The probes descend the tree of the stored sets together, so their overlaps with
-    a common prefix are counted once for the whole subtree. A probe turns back where too few tokens
-    remain, in it or in the subtree, to reach the threshold, and where it is linked already.
+@dataclass(frozen=True)
+class Block:
+    """Sets that are ``stored`` in the tree, ``probing`` it, or both.
+
+    Each lists its ``tokens`` in ascending order. Its size may be larger, by tokens that no other
+    set has.
+    """
+
+    tokens: np.ndarray
+    bounds: np.ndarray
+    sizes: np.ndarray
+    stored: np.ndarray
+    probing: np.ndarray
+
+
+def _matches(
+    block: Block, threshold: Fraction, labels: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each stored set with the probing sets of another label that are similar enough to it.
+
+    The probes descend the tree together, so their overlaps with a common prefix are counted once
+    for the whole subtree. A probe turns back where too few tokens remain, in it or in the subtree,
+    to reach the threshold, and at a subtree that has only its own label. The caller may merge
+    labels as it goes.
     """
-    labels = np.arange(len(sizes))
-    if not stored.any() or not probing.any():
-        return labels
-    tokens = np.unique(tokens, return_inverse=True)[1]
-    trie = _Trie(np.split(tokens, bounds[1:-1]), np.flatnonzero(stored))
-    probes = _Probes(tokens, bounds, probing)
+    if not block.stored.any() or not block.probing.any():
+        return
+    tokens, sizes = np.unique(block.tokens, return_inverse=True)[1], block.sizes
+    trie = _Trie(np.split(tokens, block.bounds[1:-1]), np.flatnonzero(block.stored))
+    probes = _Probes(tokens, block.bounds, block.probing)
     above, below = threshold.numerator, threshold.denominator
 
     everyone = np.arange(len(probes.members))
@@ -105,8 +115,23 @@ def link_sets(
                 break
 
         if len(alive) and high - low == 1:
-            linked = np.append(labels[probes.members[alive]], label)
-            labels[np.isin(labels, linked)] = linked.min()
+            yield subtree[0], probes.members[alive]
         elif len(alive):
             pending += [(*child, end, alive, overlap) for child in trie.children(low, high, end)]
+
+
+def link_sets(block: Block, threshold: Fraction) -> np.ndarray:
+    """Label each set with the lowest one that links between stored and probing sets lead to."""
+    labels = np.arange(len(block.sizes))
+    for stored, probing in _matches(block, threshold, labels):
+        linked = np.append(labels[probing], labels[stored])
+        labels[np.isin(labels, linked)] = linked.min()
     return labels
+
+
+def weigh_partners(block: Block, threshold: Fraction, weights: np.ndarray) -> np.ndarray:
+    """For each probing set, the total weight of the other stored sets that it is linked with."""
+    totals = np.zeros_like(weights)
+    for stored, probing in _matches(block, threshold, np.arange(len(weights))):
+        totals[probing] += weights[stored]
+    return totals
