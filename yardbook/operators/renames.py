@@ -61,9 +61,12 @@ def selling_names(lots: DataFrame) -> DataFrame:
     dated, stocked = counts.where("report_date IS NOT NULL"), counts.where("report_date IS NULL")
 
     days = F.sort_array(F.collect_list("report_date"))
+    # A day with a small fraction of the usual lots holds misfiled rows, not a sale.
+    is_sale = 4 * F.sum("count") > F.median(F.sum("count")).over(Window.partitionBy("spelling"))
     calendars = (
-        dated.select("spelling", "report_date")
-        .distinct()
+        dated.groupBy("spelling", "report_date")
+        .agg(is_sale.alias("is_sale"))
+        .where("is_sale")
         .groupBy("spelling")
         .agg(
             _outermost(days).alias("opened"),
