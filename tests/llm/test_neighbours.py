@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
+from yardbook.llm import neighbour_graph
 from yardbook.llm.neighbour_graph import build_graph
 from yardbook.llm.neighbour_search import nearest_neighbours
 
@@ -43,6 +44,24 @@ def test_recall_with_clusters_and_a_third_of_rows_equal(spark, like_large_data):
     assert [row.vec_id for row in answers if row.query_id == 60] == [0, 3, 6, 9, 12]
 
 
+def test_the_original_of_many_near_copies_is_found_yet_sits_in_few_circles(spark, monkeypatch):
+    descend, most_seats = neighbour_graph._descend, []
+
+    def noting_seats(lists, circles, *others):
+        seats = circles.select(F.explode(F.concat("fresh", "old"))).groupBy("col").count()
+        most_seats.append(seats.agg(F.max("count")).first()[0])
+        return descend(lists, circles, *others)
+
+    monkeypatch.setattr(neighbour_graph, "_descend", noting_seats)
+    points = 1 + np.random.default_rng(0).normal(size=(600, 64)) / 20
+    points[0] = 1
+    _, found = search(spark, list(enumerate(points.tolist())), "vec_id % 50 = 1", degree=16)
+    nearest = np.argsort(-points[1::50] @ points.T / np.linalg.norm(points, axis=1))[:, 1]
+    first = found.where("rank = 1").select("query_id", "vec_id")
+    assert_rows(first, zip(range(1, 600, 50), nearest))
+    assert 8 * 16 <= max(most_seats) <= 9 * 16
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0] * 3]
     rows = [(0, [1.0, 0.0]), (1, [0.0, 1e30]), (2, [0.0, -1e-30]), (3, [-2.0, 0.0])]

@@ -31,6 +31,7 @@ from yardbook.storage import discard, materialize, no_rows, releasing_shuffles
 
 _CIRCLES_AT_ONCE = 128
 _LONG_LINKS = 4
+_HUB_DEGREES = 8
 _ORDERS = "home long, sender long, wanted array<long>"
 _PARCELS = "receiver long, ids array<long>, bars array<float>, units binary"
 
@@ -70,34 +71,55 @@ def scattered_nodes(start: Column, size: int, count: int) -> Column:
 
 
 def _circles(lists: DataFrame, degree: int) -> DataFrame:
-    """Each ``owner``'s neighbours and the nearest nodes that list it, ``fresh`` or ``old``."""
+    """Store each ``owner``'s neighbours and the nearest nodes that list it, ``fresh`` or ``old``.
+
+    The original of many near copies is listed by them all. Such a hub sits only in the circles of
+    the nearest, so the work for one node is bounded. The others keep it among their ``hubs``.
+    """
     edges = lists.select(
         F.col("owner").alias("source"), "fresh", F.inline(F.arrays_zip("nodes", "scores"))
     ).select(
         F.col("nodes").alias("owner"),
         "source",
-        "scores",
+        (-F.col("scores")).alias("distance"),
         F.array_contains("fresh", F.col("nodes")).alias("is_fresh"),
     )
+    place, seats = F.col("place"), _HUB_DEGREES * degree
+    source, standing = F.when(place <= degree, F.col("source")), F.struct("distance", "source")
     # Spark applies the limit before the shuffle as well, so a hub's edges don't meet in one task.
-    place = F.row_number().over(Window.partitionBy("owner").orderBy(F.desc("scores"), "source"))
-    reverse = (
-        edges.withColumn("place", place)
-        .where(F.col("place") <= degree)
+    nearest_first = Window.partitionBy("owner").orderBy("distance", "source")
+    reverse = materialize(
+        edges.withColumn("place", F.row_number().over(nearest_first))
+        .where(place <= seats)
         .groupBy("owner")
         .agg(
-            F.collect_list("source").alias("sources"),
-            F.collect_list(F.when(F.col("is_fresh"), F.col("source"))).alias("fresh_sources"),
+            F.collect_list(source).alias("sources"),
+            F.collect_list(F.when(F.col("is_fresh"), source)).alias("fresh_sources"),
+            F.collect_list(F.when(place == seats, standing)).alias("last_seat"),
         )
     )
+    unseated = (
+        edges.join(reverse.select("owner", F.explode("last_seat").alias("last_seat")), "owner")
+        .where(standing > F.col("last_seat"))
+        .groupBy("source")
+        .agg(F.collect_list("owner").alias("hubs"))
+        .withColumnRenamed("source", "owner")
+    )
+
+    def listed(name: str) -> Column:
+        return F.coalesce(F.sort_array(name), F.array().cast("array<long>"))
 
     def both_ways(forward: str, backward: str) -> Column:
-        return F.coalesce(F.array_union(forward, F.sort_array(backward)), forward)
+        return F.array_union(F.array_except(forward, listed("hubs")), listed(backward))
 
     fresh = both_ways("fresh", "fresh_sources")
     old = F.array_except(both_ways("nodes", "sources"), fresh)
-    joined = lists.join(reverse, "owner", "left")
-    return joined.select("owner", fresh.alias("fresh"), old.alias("old"))
+    joined = lists.join(reverse, "owner", "left").join(unseated, "owner", "left")
+    circles = materialize(
+        joined.select("owner", fresh.alias("fresh"), old.alias("old"), listed("hubs").alias("hubs"))
+    )
+    discard(reverse)
+    return circles
 
 
 def _order(circles: pa.Table, blocks: int) -> pa.Table:
@@ -210,14 +232,14 @@ def build_graph(
         lists = materialize(_descend(no_rows(spark, LISTS), circles, nodes, degree, blocks))
         longest = F.slice("nodes", -_LONG_LINKS, _LONG_LINKS).alias("far")
         far = materialize(lists.select("owner", longest))
-        circles = materialize(_circles(lists, degree))
+        circles = _circles(lists, degree)
         while (lists.agg(F.avg(F.size("fresh"))).first()[0] or 0) > settled_share * degree:
             improved = materialize(_descend(lists, circles, nodes, degree, blocks))
             discard(lists, circles)
-            lists, circles = improved, materialize(_circles(improved, degree))
+            lists, circles = improved, _circles(improved, degree)
 
         ring = scattered_nodes(F.col("owner"), size, 2)
-        onward = F.array_distinct(F.concat("fresh", "old", "far", ring)).alias("links")
+        onward = F.array_distinct(F.concat("fresh", "old", "hubs", "far", ring)).alias("links")
         links = materialize(circles.join(far, "owner").select(F.col("owner").alias("node"), onward))
         discard(lists, circles, far)
     return NeighbourGraph(nodes, usable.drop("vector"), links, size, dimensions, degree)
