@@ -1,5 +1,7 @@
 """The stored ledger of downloaded reports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from yardbook.session import run_together
 from yardbook.sources.csv_files import read_ledger_csv
 from yardbook.sources.editions import uses_editions
 from yardbook.sources.stored import StoredTable
-from yardbook.storage import exists
+from yardbook.storage import exists, materialize
 
 
 class Ledger(StoredTable):
@@ -21,6 +23,10 @@ class Ledger(StoredTable):
         month = month_number(parse_day_first(strip(F.col("raw_date"))))
         super().__init__(spark, root, LEDGER, month)
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Months are few, so each task writes its own file for each and nothing is shuffled."""
+        return rows
+
     def start_from(self, log: DataFrame) -> None:
         """Take over an existing log, row for row, unless the ledger has rows already."""
         if not self.pieces():
@@ -38,11 +44,8 @@ class Ledger(StoredTable):
 
         Only the months of those reports are read.
         """
-        logged, last_seq = run_together(
-            self.spark,
-            lambda: self.read_parts_of(saved, month_number(F.col("report_date"))),
-            self.last_seq,
-        )
+        saved, last_seq = run_together(self.spark, partial(materialize, saved), self.last_seq)
+        logged = self.read_parts_of(saved, month_number(F.col("report_date")))
         return self.write(new_entries(logged, saved, last_seq), label)
 
 
