@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import final_plan, table
 from tests.comparison import assert_rows
-from tests.llm.corpus import CLASHING, documents_table, prose
+from tests.llm.corpus import CLASHING, documents_table, edited, prose
 from yardbook.llm.line_templates import Tree, drop_template_lines, recurring_templates
 from yardbook.operators import joins
 
@@ -42,6 +42,30 @@ def test_recurring_lines_go_from_all_but_their_first_document(
     assert ("Broadcast" in final_plan(cleaned)) == bool(most_broadcast)
 
 
+def test_a_rare_variant_joins_the_template_that_it_shares_half_its_tokens_with(spark):
+    usual = "All rights reserved by the owner"
+    variants = ["All rights reserved by the author", "All rights waived by our owner"]
+    unlike = ["All rights waived for our owner", "Some rights reserved by the owner"]
+    documents = documents_table(spark, [usual] * 5 + variants + unlike)
+    assert_rows(recurring_templates(documents), [("All rights <*> by <*> <*>", 7, 7)])
+    assert_rows(drop_template_lines(documents), enumerate([usual, *[""] * 6, *unlike]))
+
+
+def test_near_copies_leave_one_whole_text_and_no_fragments(spark, like_large_data):
+    def near_copy(number):
+        return "\n".join(edited(prose(line, 40), [2 + number + line], number) for line in range(3))
+
+    texts = list(map(near_copy, range(30)))
+    cleaned = drop_template_lines(documents_table(spark, texts).repartition(7))
+    assert_rows(cleaned, enumerate([texts[0], *[""] * 29]))
+
+
+def test_a_line_whose_votes_are_split_keeps_a_template_of_its_own(spark):
+    uses = {"go to a b k l m n": 20, "go to p q c d r s": 40, "go to a b c d e f": 6}
+    documents = documents_table(spark, [line for line, count in uses.items() for _ in range(count)])
+    assert_rows(recurring_templates(documents), [(line, n, n) for line, n in uses.items()])
+
+
 def test_only_recurrence_across_documents_counts(spark):
     rows = [(1, "echo echo\n" * 9), *[(2, "twice only")] * 4, (3, "twice only"), (4, None)]
     menus = [(5, "Menu"), (5, "body\nMenu\r"), (None, " Menu\nMenu\n")]

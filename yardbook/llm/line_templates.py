@@ -2,8 +2,10 @@
 
 A line descends the tree by its number of tokens and then by its leading tokens, with any token that
 holds a digit masked as a variable. In the *leaf* that it reaches, the tokens that it shares with
-many other lines, place for place, are its template and the rest are variable fields. Every step is
-a count, so the result doesn't depend on the order of lines, and no leaf is gathered in one task.
+many other lines, place for place, are its constants and the rest are variable fields. Each constant
+votes for its *leader*, the most used line that has it, and lines that elect the same leader share
+a template. A rare variant of a recurring line thus goes with it. Every step is an aggregation, so
+the result doesn't depend on the order of lines, and no leaf is gathered in one task.
 
 Only built-in Spark functions are used.
 """
@@ -21,14 +23,17 @@ VARIABLE = "<*>"
 
 _DOCUMENT = ["doc_id", "version"]
 _SHAPE = ["leaf", "shape"]
+_TEMPLATE = ["leaf", "template_id"]
+_SHAPE_BITS = 57
 
 
 @dataclass(frozen=True)
 class Tree:
     """How lines are parsed into templates.
 
-    Lines of one template agree in their number of tokens, in their ``leading_tokens``, and in at
-    least the share ``similarity`` of the others. A template recurs if ``min_documents`` have it.
+    The lines of a template agree with one line in their number of tokens, in their
+    ``leading_tokens``, and in at least the share ``similarity`` of the others. A template recurs if
+    ``min_documents`` have it.
     """
 
     leading_tokens: int = 2
@@ -79,50 +84,60 @@ def _shapes(lines: DataFrame, texts: DataFrame) -> DataFrame:
     return found.distinct().select(*_SHAPE, "uses", _tokens(F.col("line")).alias("tokens"))
 
 
-def _template(tree: Tree) -> Column:
-    """Spell out a template from a line's ``length`` and its ``frequent`` fields, or give null.
+def _template_id(tree: Tree) -> Column:
+    """Identify a line's template from its ``length`` and its ``frequent`` fields, or give null.
 
     The line's best supported fields, as many as must agree, show how common its template is.
-    Fields with less than half of that support are variable, even if their values recur too.
+    Fields with less than half of that support are variable, even if their values recur too. If no
+    leader has enough of the constants, the template is that of the lines with the same constants.
     """
     length = F.col("length")
     leading = F.least(length, F.lit(tree.leading_tokens))
-    needed = (leading + F.ceil(F.round((length - leading) * tree.similarity, 6))).cast("int")
+    agreeing = F.ceil(F.round((length - leading) * tree.similarity, 6)).cast("int")
     ranked = F.sort_array(F.col("frequent.support"), asc=False)
 
     def constants(bar: Column) -> Column:
-        return F.sort_array(F.filter("frequent", lambda field: 2 * field["support"] > bar))
+        return F.filter("frequent", lambda field: 2 * field["support"] > bar)
 
-    def spelt(fields: Column) -> Column:
-        def after_gap(field: Column, at: Column) -> Column:
-            gap = field["place"] - F.coalesce(F.get(fields, at - 1)["place"] + 1, F.lit(0))
-            return F.concat(F.repeat(F.lit(f"{VARIABLE} "), gap), field["token"])
+    def elected(votes: Column) -> Column:
+        reach = F.greatest(agreeing - 1, F.lit(0))
+        return F.array_max(F.filter(votes, lambda vote, at: vote == F.get(votes, at + reach)))
 
-        tail = F.repeat(F.lit(f" {VARIABLE}"), length - F.element_at(fields, -1)["place"] - 1)
-        return F.concat(F.array_join(F.transform(fields, after_gap), " "), tail)
+    def identity(fields: Column) -> Column:
+        leader = given(F.sort_array(fields["leader"]), elected)
+        return F.coalesce(leader, F.xxhash64(F.sort_array(fields["field"])))
 
-    bar = ranked[F.greatest(needed - 1, F.lit(0))]
-    return F.when(F.size("frequent") >= needed, given(given(bar, constants), spelt))
+    bar = ranked[F.greatest(leading + agreeing - 1, F.lit(0))]
+    return F.when(F.size("frequent") >= leading + agreeing, given(given(bar, constants), identity))
+
+
+def _standing() -> Column:
+    """A number that identifies a shape in its leaf, and is higher for one used twice as much."""
+    grade = F.shiftleft(F.floor(F.log2("uses")), _SHAPE_BITS)
+    return grade + F.shiftrightunsigned("shape", 64 - _SHAPE_BITS)
 
 
 def _generalise(shapes: DataFrame, tree: Tree) -> DataFrame:
-    """The ``template`` of each shape that has enough in common with others in its leaf."""
-    field = ["leaf", "place", "token"]
-    fields = shapes.select(
-        *_SHAPE, "uses", F.size("tokens").alias("length"), F.posexplode("tokens").alias(*field[1:])
+    """The ``template_id`` of each shape that has enough in common with others in its leaf."""
+    fields = (
+        shapes.withColumns({"length": F.size("tokens"), "standing": _standing()})
+        .select("*", F.posexplode("tokens").alias("place", "token"))
+        .withColumn("field", F.xxhash64("leaf", "place", "token"))
     )
-    support = fields.groupBy(field).agg(F.sum("uses").alias("support"))
+    # A whole leaf shares its leading tokens, so they have no vote.
+    leader = F.max(F.when(F.col("place") >= tree.leading_tokens, F.col("standing")))
+    support = fields.groupBy("field").agg(F.sum("uses").alias("support"), leader.alias("leader"))
+    found = F.explode(F.array_compact(F.array(_template_id(tree))))
     return (
-        join_on(fields, support.where(F.col("support") >= tree.min_documents), field)
+        join_on(fields, support.where(F.col("support") >= tree.min_documents), ["field"])
         .groupBy(*_SHAPE, "length")
-        .agg(F.collect_list(F.struct("place", "token", "support")).alias("frequent"))
-        .select(*_SHAPE, F.explode(F.array_compact(F.array(_template(tree)))).alias("template"))
-        .withColumn("template_id", F.xxhash64("template"))
+        .agg(F.collect_list(F.struct("field", "support", "leader")).alias("frequent"))
+        .select(*_SHAPE, found.alias("template_id"))
     )
 
 
-def _mine(texts: DataFrame, tree: Tree) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The lines that have a template, the shapes' templates, and the counts of those that recur."""
+def _mine(texts: DataFrame, tree: Tree) -> tuple[DataFrame, DataFrame]:
+    """The lines that have a template, and the counts of the templates that recur."""
     with releasing_shuffles(texts.sparkSession):
         parsed = materialize(_parsed_lines(texts, tree))
         busy = parsed.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
@@ -130,21 +145,36 @@ def _mine(texts: DataFrame, tree: Tree) -> tuple[DataFrame, DataFrame, DataFrame
         discard(parsed)
         shapes = materialize(_shapes(lines, texts))
         templates = materialize(_generalise(shapes, tree))
-        matched = materialize(join_on(lines, templates.drop("template"), _SHAPE).drop("shape"))
-        discard(lines, shapes)
-    counts = matched.groupBy("leaf", "template_id").agg(
+        matched = materialize(join_on(lines, templates, _SHAPE))
+        discard(lines, shapes, templates)
+    counts = matched.groupBy(_TEMPLATE).agg(
         F.count_distinct(F.struct(*_DOCUMENT)).alias("n_documents"),
         F.count("*").alias("n_lines"),
         _first_line(),
     )
-    return matched, templates, counts.where(F.col("n_documents") >= tree.min_documents)
+    return matched, counts.where(F.col("n_documents") >= tree.min_documents)
 
 
 def recurring_templates(documents: DataFrame, tree: Tree = Tree()) -> DataFrame:
-    """Each recurring ``template``, with its ``n_documents`` and ``n_lines``, for review."""
-    _, templates, recurring = _mine(_texts(documents), tree)
-    spelt = templates.drop("shape").distinct().join(recurring, ["leaf", "template_id"])
-    return spelt.select("template", "n_documents", "n_lines")
+    """Each recurring ``template``, with its ``n_documents`` and ``n_lines``, for review.
+
+    A template is spelt with a variable wherever any two of its lines differ.
+    """
+    texts = _texts(documents)
+    matched, recurring = _mine(texts, tree)
+    token = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise(VARIABLE)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "token")))["token"]
+    return (
+        _shapes(matched, texts)
+        .join(matched.select(*_SHAPE, "template_id").distinct(), _SHAPE)
+        .select(*_TEMPLATE, F.posexplode("tokens").alias("place", "token"))
+        .groupBy(*_TEMPLATE, "place")
+        .agg(token.alias("token"))
+        .groupBy(_TEMPLATE)
+        .agg(F.array_join(in_order, " ").alias("template"))
+        .join(recurring, _TEMPLATE)
+        .select("template", "n_documents", "n_lines")
+    )
 
 
 def drop_template_lines(
@@ -160,14 +190,14 @@ def drop_template_lines(
     Every row stays too: a null text is null, and a text that loses all its lines is empty. Rows
     equal in ``doc_id``, null or not, and ``text`` count as one document and are cleaned alike.
     """
-    matched, templates, recurring = _mine(_texts(documents), tree)
-    doomed = join_on(matched, recurring, ["leaf", "template_id"])
+    matched, recurring = _mine(_texts(documents), tree)
+    doomed = join_on(matched, recurring, _TEMPLATE)
     if keep_first:
         doomed = doomed.where(F.struct(*_DOCUMENT, "line_no") != F.col("first"))
     with releasing_shuffles(documents.sparkSession):
         drops = materialize(doomed.groupBy(_DOCUMENT).agg(F.collect_set("line_no").alias("drop")))
     drops = broadcast_if_few(drops, matched.count())
-    discard(matched, templates)
+    discard(matched)
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "drop")
