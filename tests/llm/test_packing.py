@@ -1,17 +1,21 @@
 """Packing documents into sequences of several lengths."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 
+import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tests.builders import table
+from tests.builders import final_plan, table
 from tests.comparison import assert_rows
-from yardbook.llm.packing import best_fit, pack_sequences
+from yardbook.llm.packing import best_fit, pack_sequences, pack_tokens
 
 LENGTHS = "doc_id bigint, n_tokens bigint"
 COSTS = {4: 6.0, 10: 11.0, 20: 30.0}
+PAD = 2**32 - 1
 
 
 def test_bins_open_at_the_least_unit_cost_fill_tightest_first_and_shrink():
@@ -66,3 +70,45 @@ def test_odd_lengths_and_repeated_rows(spark):
             (None, 0, 3, 1, 10, 6),
         ],
     )
+
+
+def encoded(spark, rows):
+    packed = [(key, None if ids is None else np.array(ids, "<u4").tobytes()) for key, ids in rows]
+    return spark.createDataFrame(packed, "doc_id long, ids binary")
+
+
+def unpacked(sequences):
+    """How often each (doc_id, position, id) occurs, once sizes and padding have been checked."""
+    found = Counter()
+    for row in sequences:
+        ids = np.frombuffer(row.ids, "<u4").tolist()
+        places = [(p.doc_id, p.first_token + at) for p in row.pieces for at in range(p.n_tokens)]
+        assert len(ids) == row.capacity == min(size for size in COSTS if size >= len(places))
+        assert set(ids[len(places) :]) <= {PAD}
+        found.update((*place, token) for place, token in zip(places, ids))
+    return found
+
+
+def test_sequences_hold_every_token_of_ordinary_and_odd_rows_once(spark, like_large_data):
+    random = Random(2)
+    rows = [(number, random.sample(range(PAD), random.randint(1, 50))) for number in range(300)]
+    rows += [rows[0], (1, [7]), (None, [8, 9]), (300, None), (301, []), (302, list(range(5_000)))]
+    clashing = dict.fromkeys(["length", "row", "piece", "shard", "n_tokens"], F.lit("other"))
+    packed = pack_tokens(encoded(spark, rows).withColumns(clashing), PAD, COSTS, 20_000)
+    sequences = packed.collect()
+    assert unpacked(sequences) == Counter(
+        (key, at, token) for key, ids in rows for at, token in enumerate(ids or [])
+    )
+    assert len({row.sequence_id for row in sequences}) == len(sequences)
+    assert final_plan(packed).count("Exchange") == 1
+
+
+def test_a_pile_of_copies_is_spread_over_the_shards(spark):
+    sequences = pack_tokens(encoded(spark, [(1, [5] * 10)] * 400), PAD, COSTS, 6_400).collect()
+    per_shard = Counter(row.sequence_id >> 32 for row in sequences)
+    assert per_shard.total() == 400 and max(per_shard.values()) < 150
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, [])]])
+def test_no_tokens_make_no_sequences(spark, rows):
+    assert_rows(pack_tokens(encoded(spark, rows), PAD), [])

@@ -2,7 +2,8 @@
 
 Documents are cut only where they exceed the longest sequence (Ding et al., 2024). The pieces are
 dealt into shards by hash, and each shard is packed by best fit decreasing for bins of variable
-size and cost (Crainic et al., 2011). Only lengths are shuffled, never texts.
+size and cost (Crainic et al., 2011). ``pack_sequences`` plans where each piece goes and shuffles
+only lengths. ``pack_tokens`` builds the sequences themselves and shuffles each token once.
 """
 
 from bisect import bisect_left, insort
@@ -14,10 +15,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yardbook.llm.arrays import bounds_of, by_owner
 from yardbook.storage import materialize
 
 _PIECE = "doc_id long, copy long, piece long, first_token long, n_tokens long"
 _PLACE = "sequence_id long, capacity long, offset long"
+_SEQUENCE = (
+    "sequence_id long, capacity long, ids binary, "
+    "pieces array<struct<doc_id: long, first_token: long, n_tokens: long>>"
+)
+_ID = np.dtype("<u4")
+# However short a piece is, placing it takes about as much memory as this many tokens.
+_LEAST_WEIGHT = 64
 
 
 def training_costs(
@@ -60,21 +69,33 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> list[tuple[int
     return [(number, capacities[number], offset) for number, offset in places]
 
 
+def _checked(costs: Mapping[int, float] | None) -> dict[int, float]:
+    costs = dict(training_costs() if costs is None else costs)
+    if not costs or min(costs) < 1:
+        raise ValueError("Give at least one sequence length, all of them positive.")
+    return costs
+
+
+def _cut(rows: DataFrame, longest: int) -> DataFrame:
+    """Repeat each row for every ``piece`` of its ``length``, at least once."""
+    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(longest))
+    return rows.select("*", F.posexplode(starts).alias("piece", "first_token")).withColumns(
+        {
+            "piece": F.col("piece").cast("long"),
+            "n_tokens": F.least(F.col("length") - F.col("first_token"), F.lit(longest)),
+        }
+    )
+
+
 def _pieces(lengths: DataFrame, longest: int) -> DataFrame:
     length = F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("length")
     rows = lengths.groupBy(F.col("doc_id").cast("long").alias("doc_id"), length).count()
-    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(longest))
-    return (
-        rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
-        .select("*", F.posexplode(starts).alias("piece", "first_token"))
-        .select(
-            "doc_id",
-            "copy",
-            F.col("piece").cast("long"),
-            "first_token",
-            F.least(F.col("length") - F.col("first_token"), F.lit(longest)).alias("n_tokens"),
-        )
-    )
+    copies = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+    return _cut(copies, longest).select("doc_id", "copy", "piece", "first_token", "n_tokens")
+
+
+def _longest_first(shard: pa.Table, *ties: str) -> pa.Table:
+    return shard.sort_by([("n_tokens", "descending"), *((name, "ascending") for name in ties)])
 
 
 def pack_sequences(
@@ -92,15 +113,12 @@ def pack_sequences(
     Pieces of equal length are placed in order of ``doc_id``, null last. Other columns are ignored,
     and an empty table gives an empty result.
     """
-    costs = dict(training_costs() if costs is None else costs)
-    if not costs or min(costs) < 1:
-        raise ValueError("Give at least one sequence length, all of them positive.")
+    costs = _checked(costs)
     pieces = materialize(_pieces(lengths, max(costs)))
     shards = max(1, ceil(pieces.count() / pieces_per_shard))
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        ties = [(name, "ascending") for name in ("doc_id", "copy", "piece")]
-        shard = shard.sort_by([("n_tokens", "descending"), *ties])
+        shard = _longest_first(shard, "doc_id", "copy", "piece")
         bins, capacities, offsets = np.array(best_fit(shard["n_tokens"].to_pylist(), costs)).T
         return (
             shard.append_column("sequence_id", pa.array(shard["shard"].to_numpy() << 32 | bins))
@@ -116,3 +134,58 @@ def pack_sequences(
         .applyInArrow(pack_shard, f"{_PIECE}, {_PLACE}")
     )
     return placed.unionByName(pieces.where(F.col("n_tokens") == 0), allowMissingColumns=True)
+
+
+def _fill_shard(shard: pa.Table, costs: Mapping[int, float], pad_id: int) -> pa.Table:
+    shard = _longest_first(shard, "doc_id", "row", "piece")
+    bins, capacities, offsets = np.array(best_fit(shard["n_tokens"].to_pylist(), costs)).T
+    numbers, openers = np.unique(bins, return_index=True)
+    bounds = bounds_of(capacities[openers])
+    tokens = np.full(bounds[-1], pad_id, _ID)
+    for start, packed in zip(bounds[bins] + offsets, shard["ids"]):
+        ids = np.frombuffer(packed.as_buffer(), _ID)
+        tokens[start : start + len(ids)] = ids
+
+    in_order = np.lexsort((offsets, bins))
+    pieces = shard.select(["doc_id", "first_token", "n_tokens"]).take(in_order).to_struct_array()
+    return pa.table(
+        {
+            "sequence_id": shard["shard"][0].as_py() << 32 | numbers,
+            "capacity": capacities[openers],
+            "ids": [sequence.tobytes() for sequence in np.split(tokens, bounds[1:-1])],
+            "pieces": by_owner(pieces.combine_chunks(), bins[in_order], len(numbers)),
+        }
+    )
+
+
+def pack_tokens(
+    encoded: DataFrame,
+    pad_id: int,
+    costs: Mapping[int, float] | None = None,
+    tokens_per_shard: int = 1 << 23,
+) -> DataFrame:
+    """Build training sequences from (``doc_id``, ``ids``) rows, as ``bpe.encode`` packs ids.
+
+    Each has a ``sequence_id`` and exactly ``capacity`` ids: those of its ``pieces``, back to back
+    in the order listed, and then ``pad_id``. A piece is ``n_tokens`` tokens of a ``doc_id``, from
+    its ``first_token``, which is all that a loader needs to keep attention inside documents.
+    ``tokens_per_shard`` sets a task's memory.
+
+    A row with null or no ids adds nothing. A null ``doc_id`` is packed like any other, and repeated
+    rows are all packed. Pieces of equal length are placed in order of ``doc_id``, null last. Other
+    columns are ignored, and an empty table gives an empty result.
+    """
+    costs, width = _checked(costs), _ID.itemsize
+    length = F.floor(F.octet_length("ids") / width).alias("length")
+    rows = encoded.select(F.col("doc_id").cast("long"), "ids", length)
+    # Stored row numbers spread a pile of copies over all shards, and in the same way on a retry.
+    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+    pieces = _cut(rows.where(F.col("length") > 0), max(costs))
+    weight = pieces.agg(F.sum(F.greatest("n_tokens", F.lit(_LEAST_WEIGHT)))).first()[0] or 1
+    shard = F.pmod(F.xxhash64("row", "piece"), F.lit(ceil(weight / tokens_per_shard)))
+    own_ids = F.substring("ids", F.col("first_token") * width + 1, F.col("n_tokens") * width)
+    return (
+        pieces.withColumns({"shard": shard, "ids": own_ids})
+        .groupBy("shard")
+        .applyInArrow(lambda held: _fill_shard(held, costs, pad_id), _SEQUENCE)
+    )
