@@ -89,7 +89,7 @@ def test_quantiles_of_split_groups_stay_exact(
     spark, awkward_tables, like_large_data, operator, name
 ):
     priced = priced_lots(read_table(spark, awkward_tables, "lots"))
-    assert_matches_sql(operator(priced, prices_per_task=1), statement(name), awkward_tables)
+    assert_matches_sql(operator(priced), statement(name), awkward_tables)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("request_")])

@@ -1,13 +1,13 @@
 """Exact quantiles of prices, and the lots that lie far outside them.
 
 Lots are never sorted. They are counted per group and distinct price, and the quantiles are read off
-those counts. Prices are quoted in tenths of a cent, so even the largest group has few of them. That
-is checked, not assumed: if prices turn out to be finer, groups are split over many tasks.
+running totals of those counts. The totals are taken in ranges, so a group with very many distinct
+prices is split over many tasks.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardbook.functions.dates import month_start
@@ -17,41 +17,23 @@ from yardbook.operators.ordered import running_total
 from yardbook.schema import REPORT_KEY, STOCK_LABELS
 from yardbook.storage import materialize
 
-# The most distinct prices that one task is asked to sort for one group.
-PRICES_PER_TASK = 1_000_000
-
 _PRICE = "avg_lwt_ckg"
 
 
-def _fits_one_task(priced: DataFrame, prices_per_task: int) -> bool:
-    return priced.agg(F.approx_count_distinct(_PRICE)).first()[0] <= prices_per_task
-
-
-def _with_quantiles(
-    counts: DataFrame, group: Sequence[str], value: str, shares: Mapping[str, float], small: bool
+def _quantiles(
+    counts: DataFrame, group: Sequence[str], value: str, shares: Mapping[str, float]
 ) -> DataFrame:
-    """Give each row its group's ``whole`` weight and, per share, the lowest value reaching it."""
-    order = list(dict.fromkeys([value, _PRICE]))
-    lowest = {
-        name: F.min(F.when(F.col("so_far") >= share * F.col("whole"), F.col(value)))
-        for name, share in shares.items()
-    }
-    if small:
-        everything = Window.partitionBy(*group)
-        up_to_here = everything.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return (
-            counts.withColumn("so_far", F.sum("weight").over(up_to_here))
-            .withColumn("whole", F.max("so_far").over(everything))
-            .withColumns({name: found.over(everything) for name, found in lowest.items()})
-        )
-    summed = running_total(counts.drop("so_far", "whole"), "so_far", "weight", order, within=group)
+    """Each group's ``whole`` weight and, for each share of it, the lowest value that reaches it."""
+    summed = running_total(counts, "so_far", "weight", [value], within=group)
     wholes = summed.groupBy(*group).agg(F.max("so_far").alias("whole"))
-    weighed = materialize(join_on(summed, wholes, group))
-    quantiles = weighed.groupBy(*group).agg(*(found.alias(name) for name, found in lowest.items()))
-    return join_on(weighed, quantiles, group)
+    lowest = (
+        F.min(F.when(F.col("so_far") >= share * F.col("whole"), F.col(value))).alias(name)
+        for name, share in shares.items()
+    )
+    return join_on(summed, wholes, group).groupBy(*group, "whole").agg(*lowest)
 
 
-def weighted_quartiles(priced: DataFrame, prices_per_task: int = PRICES_PER_TASK) -> DataFrame:
+def weighted_quartiles(priced: DataFrame) -> DataFrame:
     """Per month, category and band, the lowest prices that cover 25, 50 and 75 percent of heads."""
     group = ["report_month", "category", "weight_range"]
     shares = {"q1_ckg": 0.25, "median_ckg": 0.5, "q3_ckg": 0.75}
@@ -60,29 +42,22 @@ def weighted_quartiles(priced: DataFrame, prices_per_task: int = PRICES_PER_TASK
         .groupBy(*group, _PRICE)
         .agg(F.sum("head_count").alias("weight"))
     )
-    found = _with_quantiles(counts, group, _PRICE, shares, _fits_one_task(priced, prices_per_task))
-    one_per_group = found.where(F.col(_PRICE) == F.col("median_ckg"))
-    return one_per_group.select(*group, F.col("whole").alias("heads"), *shares)
+    return _quantiles(counts, group, _PRICE, shares).withColumnRenamed("whole", "heads")
 
 
-def price_outliers(
-    priced: DataFrame, deviations: float = 6.0, prices_per_task: int = PRICES_PER_TASK
-) -> DataFrame:
+def price_outliers(priced: DataFrame, deviations: float = 6.0) -> DataFrame:
     """Lots more than ``deviations`` median absolute deviations from the median of like stock.
 
     Both medians are unweighted and take the lower middle value. Peers without any spread flag
     nothing.
     """
-    small = _fits_one_task(priced, prices_per_task)
     distance = F.abs(F.col(_PRICE) - F.col("median_ckg"))
-    counts = priced.groupBy(*PEERS, _PRICE).agg(F.count("*").alias("weight"))
-    centred = _with_quantiles(counts, PEERS, _PRICE, {"median_ckg": 0.5}, small)
-    spread = _with_quantiles(
-        centred.withColumn("distance", distance), PEERS, "distance", {"deviation_ckg": 0.5}, small
-    )
-    usual = spread.where((F.col("distance") == 0) & (F.col("deviation_ckg") > 0))
+    counts = materialize(priced.groupBy(*PEERS, _PRICE).agg(F.count("*").alias("weight")))
+    medians = materialize(_quantiles(counts, PEERS, _PRICE, {"median_ckg": 0.5}).drop("whole"))
+    centred = join_on(counts, medians, PEERS).withColumn("distance", distance)
+    spread = _quantiles(centred, [*PEERS, "median_ckg"], "distance", {"deviation_ckg": 0.5})
     return (
-        priced.join(materialize(usual.select(*PEERS, "median_ckg", "deviation_ckg")), PEERS)
+        priced.join(materialize(spread.where(F.col("deviation_ckg") > 0)), PEERS)
         .where(distance > deviations * F.col("deviation_ckg"))
         .select(*REPORT_KEY, *STOCK_LABELS, "head_count", _PRICE, "median_ckg", "deviation_ckg")
     )
