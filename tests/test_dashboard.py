@@ -1,5 +1,6 @@
 """The dashboard's answers for nine lots, worked out by hand."""
 
+import csv
 from dataclasses import replace
 from datetime import date
 
@@ -13,7 +14,7 @@ from yardbook.operators.favourites import favourites_of, ranked_favourites
 from yardbook.operators.provenance import export_rows, reports_used
 from yardbook.operators.selection import Selection, select_lots
 from yardbook.operators.summary import band_summary, display_summary, focus_summaries
-from yardbook.operators.trend import rolling_average, trend_matrix, weekly_trend
+from yardbook.operators.trend import DEFAULT_METRIC, rolling_average, trend_matrix, weekly_trend
 from yardbook.schema import LOT_COLUMNS, favourites_schema
 from yardbook.sources.editions import read_published
 from yardbook.sources.history import History
@@ -199,6 +200,25 @@ def test_dashboard_opens_on_the_users_favourites(spark, history, favourites, tmp
     assert {name: read_published(spark, f"{out}/{name}").count() for name in sizes} == sizes
 
 
+def test_display_files_hold_the_formatted_summary_and_a_column_per_band(
+    spark, history, favourites, tmp_path
+):
+    def sheet(name):
+        (file,) = (tmp_path / name).glob("*/*.csv")
+        return list(csv.reader(file.read_text().splitlines()))
+
+    made = run_dashboard(spark, history, favourites, str(tmp_path), "u1", STEERS, display=True)
+    shown = display_summary(made.export.summary, headings=True)
+    rows = [[cell or "" for cell in row[1:]] for row in sorted(shown.collect())]
+    assert sheet("summary_display") == [shown.columns[1:], *rows]
+    assert rows[-1][0] == "Grand Total"
+
+    (_, *bands), *weeks = sheet(f"chart_{DEFAULT_METRIC}")
+    cells = {(row[0], band, cell) for row in weeks for band, cell in zip(bands, row[1:]) if cell}
+    assert cells == {(str(r.week), r.weight_range, str(r.value)) for r in made.trend.collect()}
+    assert len(cells) == 5 and weeks == sorted(weeks)
+
+
 def test_a_user_with_favourites_can_see_the_whole_market(spark, history, favourites, tmp_path):
     out, week = str(tmp_path / "out"), Selection(TODAY)
     dashboard = run_dashboard(spark, history, favourites, out, "u1", week, whole_market=True)

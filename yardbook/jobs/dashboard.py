@@ -10,9 +10,10 @@ from yardbook.operators.facets import filter_options
 from yardbook.operators.favourites import favourites_of
 from yardbook.operators.provenance import export_rows, reports_used
 from yardbook.operators.selection import Selection, select_lots
-from yardbook.operators.summary import band_summary
-from yardbook.operators.trend import DEFAULT_METRIC, TREND_START, weekly_trend
+from yardbook.operators.summary import band_summary, display_summary
+from yardbook.operators.trend import DEFAULT_METRIC, TREND_START, trend_matrix, weekly_trend
 from yardbook.session import run_together
+from yardbook.sources.csv_files import write_display_csv
 from yardbook.sources.editions import publish
 from yardbook.sources.history import read_lots
 from yardbook.sources.sheets import read_sheets, write_sheets
@@ -40,12 +41,17 @@ class Dashboard:
 
 
 def export_selection(
-    spark: SparkSession, history: str, out: str, selection: Selection, all_filters: bool = False
+    spark: SparkSession,
+    history: str,
+    out: str,
+    selection: Selection,
+    all_filters: bool = False,
+    display: bool = False,
 ) -> Export:
     """Write a selection's ``summary``, its rows as ``all_data``, and those rows ``by_category``.
 
     ``all_filters`` exports only the selected lots instead of everything that their saleyards sold
-    on their dates.
+    on their dates. ``display`` adds ``summary_display``, a CSV file of the formatted summary.
     """
     lots = read_lots(spark, history, since=selection.first_day)
 
@@ -59,6 +65,9 @@ def export_selection(
         lambda: publish(band_summary(select_lots(lots, selection)), f"{out}/summary"),
         write_rows,
     )
+    if display:
+        shown = display_summary(summary, headings=True).orderBy("position").drop("position")
+        write_display_csv(shown, f"{out}/summary_display")
     return Export(summary, rows, read_sheets(spark, f"{out}/by_category"))
 
 
@@ -74,11 +83,14 @@ def run_dashboard(
     trend_start: date = TREND_START,
     all_filters: bool = False,
     whole_market: bool = False,
+    display: bool = False,
 ) -> Dashboard:
     """Write a user's filter ``options``, export, weekly ``trend`` and ``reports_used``.
 
     A selection that names no saleyard falls back on the user's favourites, unless they have none or
     ``whole_market`` is on. The trend ignores the window, so it is there even if that is empty.
+    ``display`` adds CSV files of the formatted summary and of each metric's chart, as
+    ``chart_<metric>`` with a row per week and a column per band.
     """
     preferred = favourites_of(read_favourites(spark, favourites), user)
     if not selection.saleyards and not whole_market:
@@ -88,9 +100,13 @@ def run_dashboard(
     used = reports_used(select_lots(recent, selection))
     parts = run_together(
         spark,
-        lambda: export_selection(spark, history, out, selection, all_filters),
+        lambda: export_selection(spark, history, out, selection, all_filters, display),
         lambda: publish(filter_options(recent, selection, preferred), f"{out}/options"),
         lambda: publish(trend.orderBy("week", "weight_range"), f"{out}/trend"),
         lambda: publish(used.orderBy("saleyard"), f"{out}/reports_used"),
     )
-    return Dashboard(selection, *parts)
+    dashboard = Dashboard(selection, *parts)
+    if display:
+        for metric in metrics:
+            write_display_csv(trend_matrix(dashboard.trend, metric), f"{out}/chart_{metric}")
+    return dashboard

@@ -28,6 +28,12 @@ def _text_columns(headings: Sequence[str]) -> StructType:
     return StructType([StructField(heading, StringType()) for heading in headings])
 
 
+def write_display_csv(table: DataFrame, root: str) -> None:
+    """Publish a sorted table of a row per band or week as one CSV file, for people to open."""
+    writer = table.coalesce(1).write.format("csv").options(**CSV_DIALECT, header=True, lineSep="\n")
+    write_edition(table.sparkSession, writer, root, "replace")
+
+
 def write_history_csv(
     lots: DataFrame, root: str, replaces: bool = True, label: str | None = None
 ) -> None:
