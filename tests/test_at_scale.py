@@ -92,6 +92,24 @@ def test_quantiles_of_split_groups_stay_exact(
     assert_matches_sql(operator(priced), statement(name), awkward_tables)
 
 
+def test_quartiles_are_exact_whether_prices_share_a_bin_or_lie_far_apart(spark, like_large_data):
+    random = Random(5)
+    prices = {
+        "Close": [400 + random.random() / 10 for _ in range(200)],
+        "Far": [10.0 ** random.randint(-300, 300) for _ in range(200)],
+        "Alone": [400.0],
+    }
+    sales = [(name, price, random.randint(1, 9)) for name in prices for price in prices[name]]
+    rows = [lot(category=name, avg_lwt_ckg=price, head_count=heads) for name, price, heads in sales]
+    found = spread.weighted_quartiles(priced_lots(lots_table(spark, rows))).collect()
+    assert len(found) == len(prices)
+    for row in found:
+        own = [(price, heads) for name, price, heads in sales if name == row.category]
+        by_head = sorted(price for price, heads in own for _ in range(heads))
+        expected = [by_head[(len(by_head) * quarter - 1) // 4] for quarter in (1, 2, 3)]
+        assert [row.q1_ckg, row.median_ckg, row.q3_ckg] == expected
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("request_")])
 def test_requests_get_the_same_answers_from_subtotals(spark, awkward_tables, monkeypatch, name):
     monkeypatch.setattr(requests, "BUSY_REQUESTS", 0)

@@ -1,36 +1,66 @@
 """Exact quantiles of prices, and the lots that lie far outside them.
 
-Lots are never sorted. They are counted per group and distinct price, and the quantiles are read off
-running totals of those counts. The totals are taken in ranges, so a group with very many distinct
-prices is split over many tasks.
+Lots are never sorted. They are counted per group and distinct price, and a histogram of the counts
+shows in which narrow bin each quantile lies. Only the distinct prices of that bin, which lie within
+about one percent of each other, are then put in order.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardbook.functions.dates import month_start
 from yardbook.operators.joins import join_on
 from yardbook.operators.market import PEERS
-from yardbook.operators.ordered import running_total
 from yardbook.schema import REPORT_KEY, STOCK_LABELS
 from yardbook.storage import materialize
 
 _PRICE = "avg_lwt_ckg"
+# Each bin is one percent wider than the last, so some 71,000 of them cover all finite doubles.
+_BIN_GROWTH = 0.01
+
+
+def _deciding_bins(binned: DataFrame, group: Sequence[str], shares: Sequence[float]) -> DataFrame:
+    """The bins where a group reaches a share of its ``whole``, and the weight ``through`` each."""
+    of_group = Window.partitionBy(*group)
+
+    def reached_here(share: Column) -> Column:
+        before, needed = F.col("before"), share * F.col("whole")
+        return (before.isNull() | (before < needed)) & (F.col("through") >= needed)
+
+    return (
+        binned.groupBy(*group, "bin")
+        .agg(F.sum(F.sum("weight")).over(of_group.orderBy("bin")).alias("through"))
+        .withColumn("before", F.lag("through").over(of_group.orderBy("bin")))
+        .withColumn("whole", F.max("through").over(of_group))
+        .where(F.exists(F.lit(list(shares)), reached_here))
+        .drop("before")
+    )
 
 
 def _quantiles(
     counts: DataFrame, group: Sequence[str], value: str, shares: Mapping[str, float]
 ) -> DataFrame:
-    """Each group's ``whole`` weight and, for each share of it, the lowest value that reaches it."""
-    summed = running_total(counts, "so_far", "weight", [value], within=group)
-    wholes = summed.groupBy(*group).agg(F.max("so_far").alias("whole"))
+    """Each group's ``whole`` weight and, for each share of it, the lowest value that reaches it.
+
+    No value may be negative.
+    """
+    binned = counts.withColumn("bin", F.floor(F.log1p(value) / _BIN_GROWTH))
+    deciding = _deciding_bins(binned, group, list(shares.values()))
+    downwards = Window.partitionBy(*group, "bin").orderBy(F.desc(value))
+    above = F.sum("weight").over(downwards.rowsBetween(Window.unboundedPreceding, -1))
     lowest = (
         F.min(F.when(F.col("so_far") >= share * F.col("whole"), F.col(value))).alias(name)
         for name, share in shares.items()
     )
-    return join_on(summed, wholes, group).groupBy(*group, "whole").agg(*lowest)
+    # Counting down from a bin's own total means that no rounding can leave its share unreached.
+    return (
+        join_on(binned, deciding, [*group, "bin"])
+        .withColumn("so_far", F.col("through") - F.coalesce(above, F.lit(0)))
+        .groupBy(*group, "whole")
+        .agg(*lowest)
+    )
 
 
 def weighted_quartiles(priced: DataFrame) -> DataFrame:
