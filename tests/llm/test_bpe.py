@@ -66,11 +66,24 @@ def test_every_assigned_character_is_split_as_tiktoken_does(vocabulary, expected
 
 def test_equal_ranks_merge_leftmost_first_and_whole_entries_need_no_merges():
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"aa": 256, b"xyz": 257}
-    assert bpe.merge_bytes(b"aaa", ranks) == [256, 97]
-    assert bpe.merge_bytes(b"xyz", ranks) == list(b"xyz")
+    assert bpe.Merges(ranks).apply(b"aaa") == [256, 97]
+    assert bpe.Merges(ranks).apply(b"xyz") == list(b"xyz")
     assert np.frombuffer(bpe.Vocabulary(ranks).encode(["xyz"])[0].as_py(), "<u4") == [257]
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("abc", min_size=2, max_size=5), unique=True), st.text("abc", max_size=40))
+def test_any_vocabulary_merges_as_in_tiktoken(entries, text):
+    """Such a vocabulary may rank a token before its parts, or reach it by several merges."""
+    tokens = [*map(str.encode, entries), *(bytes([byte]) for byte in range(256))]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    encoding = tiktoken.Encoding(
+        "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
+    ids = np.frombuffer(bpe.Vocabulary(ranks).encode([text])[0].as_py(), "<u4")
+    assert ids.tolist() == encoding.encode_ordinary(text)
+
+
 def test_columns_round_trip_and_bad_ids_decode_to_null(spark, vocabulary):
     decoded = bpe.decode(bpe.encode(F.col("text"), vocabulary), vocabulary)
     texts = ["<|endoftext|> \N{COW}", None]

@@ -13,7 +13,7 @@ import base64
 import struct
 from collections.abc import Mapping
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -34,40 +34,47 @@ _ID = np.dtype("<u4")
 _MEMO_ENTRIES, _MEMO_LENGTH = 500_000, 32
 
 
-def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The ids of a pre-token, merging the leftmost pair of lowest rank until none has a rank.
-
-    Takes O(n log n) time for n bytes. A part is known by the offset of its first byte.
-    """
-    size, rank_of = len(piece), ranks.get
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-    with_next = [rank_of(piece[start : start + 2]) for start in range(size - 1)]
-    heap = [(rank, start) for start, rank in enumerate(with_next) if rank is not None]
-    with_next.append(None)
-    heapify(heap)
-    while heap:
-        rank, start = heappop(heap)
-        if with_next[start] != rank:
-            continue
-        absorbed = following[start]
-        end = following[start] = following[absorbed]
-        preceding[end] = start
-        with_next[absorbed] = None
-        rank = with_next[start] = rank_of(piece[start : following[end]]) if end < size else None
-        if rank is not None:
-            heappush(heap, (rank, start))
-        if start:
-            before = preceding[start]
-            rank = with_next[before] = rank_of(piece[before:end])
-            if rank is not None:
-                heappush(heap, (rank, before))
-
-    ids, start = [], 0
-    while start < size:
-        end = following[start]
-        ids.append(ranks[piece[start:end]])
-        start = end
-    return ids
+class Merges:
+    """Which two tokens of a vocabulary join into which third, by their ranks."""
+
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        self._byte_ids = [ranks[bytes([byte])] for byte in range(256)]
+        self._joins: list[dict[int, int]] = [{} for _ in range(max(ranks.values()) + 1)]
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                if token[:cut] in ranks and token[cut:] in ranks:
+                    self._joins[ranks[token[:cut]]][ranks[token[cut:]]] = rank
+
+    def apply(self, piece: bytes) -> list[int]:
+        """The ids of a pre-token, merging the leftmost pair of lowest rank until none has a rank.
+
+        Takes O(n log n) time for n bytes. A part is known by the offset of its first byte, and a
+        heap entry is the single number ``rank * n + offset``.
+        """
+        size, joins, byte_ids = len(piece), self._joins, self._byte_ids
+        ids = [byte_ids[byte] for byte in piece] + [None]
+        following, preceding = list(range(1, size + 1)), list(range(-1, size))
+        with_next = [joins[left].get(right) for left, right in pairwise(ids)]
+        heap = [rank * size + start for start, rank in enumerate(with_next) if rank is not None]
+        heapify(heap)
+        while heap:
+            entry = heappop(heap)
+            rank, start = entry // size, entry % size
+            if with_next[start] != rank:
+                continue
+            absorbed = following[start]
+            end = following[start] = following[absorbed]
+            preceding[end], ids[start] = start, rank
+            ids[absorbed] = with_next[absorbed] = None
+            joined = with_next[start] = joins[rank].get(ids[end])
+            if joined is not None:
+                heappush(heap, joined * size + start)
+            if start:
+                before = preceding[start]
+                joined = with_next[before] = joins[ids[before]].get(rank)
+                if joined is not None:
+                    heappush(heap, joined * size + before)
+        return [part for part in ids if part is not None]
 
 
 def _joined(parts: pa.Array, bounds: np.ndarray) -> pa.Array:
@@ -83,7 +90,7 @@ class Vocabulary:
         tokens = {rank: token for token, rank in ranks.items()}
         if len(tokens) < len(ranks):
             raise ValueError("No two tokens may share a rank.")
-        self._ranks, self._pattern = dict(ranks), regex.compile(pattern)
+        self._merges, self._pattern = Merges(ranks), regex.compile(pattern)
         self._tokens = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
         self._hash = PerfectHash(list(ranks))
         self._slot_ids = np.empty(len(ranks), _ID)
@@ -97,7 +104,7 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
     def _merged(self, piece: bytes) -> bytes:
-        ids = merge_bytes(piece, self._ranks)
+        ids = self._merges.apply(piece)
         packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(self._memo) >= _MEMO_ENTRIES:
             self._memo.clear()
@@ -107,7 +114,8 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> pa.Array:
         """The packed ids of each text."""
-        split = [self._pattern.findall(text) for text in texts]
+        # By default, regex gives up and retakes the interpreter lock for every match.
+        split = [self._pattern.findall(text, concurrent=False) for text in texts]
         pieces = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
 
