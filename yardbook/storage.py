@@ -60,9 +60,12 @@ def read_note(spark: SparkSession, path: str) -> str | None:
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Write a new small file, which appears whole or not at all."""
+    """Write a new small file, which appears whole or not at all.
+
+    Each try has its own draft, so one that a stopped job left behind doesn't block the next.
+    """
     file_system, location = _locate(spark, path)
-    draft = location.suffix(".draft")
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     with closing(file_system.create(draft, False)) as stream:
         stream.write(text.encode())
     if not file_system.rename(draft, location):
