@@ -3,8 +3,12 @@
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the data folder, and works on all that
 the stage before it kept. All but the last return the columns that they were given, whatever their
 names. An empty table passes through every stage.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +23,17 @@ from yardbook.llm.queries import (
     read_corpus_table,
 )
 from yardbook.llm.toxicity import toxicity
-from yardbook.storage import discard, materialize, releasing_shuffles
+from yardbook.session import cluster_session
+from yardbook.sources.editions import finished_editions, publish, read_published
+from yardbook.storage import (
+    discard,
+    materialize,
+    qualified,
+    read_note,
+    releasing_shuffles,
+    scratch_scope,
+    write_note,
+)
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -77,3 +91,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             discard(*stored)
             stored = [docs]
     return docs
+
+
+def prepare(spark: SparkSession, data_dir: str, out: str) -> dict[str, DataFrame]:
+    """Like ``run``, but keep each stage's result in ``out``, and return them by stage name.
+
+    The packing plan counts its offsets in the cleaned texts, which are those of ``jaccard_join``.
+    Started again after a stop, this goes on from the first unfinished stage. ``out`` thus belongs
+    to one corpus as it was: another ``data_dir`` is refused, and changed tables need a new ``out``.
+    """
+    source, note = qualified(spark, data_dir), f"{out}/_SOURCE"
+    begun_from = read_note(spark, note)
+    if begun_from is None:
+        write_note(spark, note, source)
+    elif begun_from != source:
+        raise ValueError(f"{out} holds the stages of another corpus, {begun_from}.")
+
+    docs, results = read_corpus_table(spark, data_dir), {}
+    for name, stage in STAGES:
+        root = f"{out}/{name}"
+        if not any(finished_editions(spark, root)):
+            with scratch_scope(spark), releasing_shuffles(spark):
+                publish(stage(spark, docs, data_dir), root)
+        docs = results[name] = read_published(spark, root)
+    return results
+
+
+def main() -> None:
+    """Prepare a corpus and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it for training.")
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("out", help="the folder for the result of each stage")
+    options = parser.parse_args()
+    for name, rows in prepare(cluster_session("corpus"), options.data_dir, options.out).items():
+        print(f"{name}: {rows.count():,} rows")
+
+
+if __name__ == "__main__":
+    main()
