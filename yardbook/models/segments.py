@@ -20,6 +20,8 @@ _STARTS = 16
 _SEGMENTS = "saleyard string, heads double, segment int, distance double"
 _CENTRE = ["start", "segment"]
 _PROFILE = ["profile", "saleyards", "own_length"]
+# The terms of a gap come to at most 4 in size, so in these units they add up exactly in a long.
+_GAP_UNIT = 2.0**-56
 
 
 def _exact_sum(value: Column, over: WindowSpec | None = None) -> Column:
@@ -66,7 +68,7 @@ def _assign(points: DataFrame, means: DataFrame, centres: list[Row]) -> DataFram
     return (
         DataFrame.union(*terms)
         .groupBy(*_PROFILE, *_CENTRE)
-        .agg(_exact_sum(F.col("term")).alias("gap"))
+        .agg((F.sum((F.col("term") / _GAP_UNIT).cast("long")) * _GAP_UNIT).alias("gap"))
         .groupBy(*_PROFILE, "start")
         .agg(F.min(F.struct("gap", "segment")).alias("nearest"))
         .select(*_PROFILE, "start", "nearest.*")
