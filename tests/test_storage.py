@@ -27,7 +27,15 @@ from yardbook.sources.history import History
 from yardbook.sources.ledger import Ledger
 from yardbook.sources.sheets import read_sheets, write_sheets
 from yardbook.sources.stored import KeyedTable, StoredTable
-from yardbook.storage import discard, exists, materialize, scratch_folder, scratch_scope
+from yardbook.storage import (
+    discard,
+    exists,
+    materialize,
+    read_note,
+    scratch_folder,
+    scratch_scope,
+    write_note,
+)
 
 PAIRS = "name string, value int"
 MARCH = date(2025, 3, 5)
@@ -272,3 +280,13 @@ def test_every_sheet_has_its_own_folder_and_shared_sheets_lose_nothing(spark, tm
     assert_rows(sheets.select("category", "sheet"), [(name, name[:31]) for name in categories])
     assert len({Path(file).parent.name.lower() for file in sheets.inputFiles()}) == 8
     assert read_sheets(spark, root, sheet=long).count() == 2
+
+
+def test_a_note_that_was_left_unfinished_can_be_written_again(spark, tmp_path):
+    path = str(tmp_path / "_NOTE")
+    # The lone surrogate is made up for the test, to stop the write once its draft is open.
+    with pytest.raises(UnicodeEncodeError):
+        write_note(spark, path, "\ud800")
+    assert read_note(spark, path) is None
+    write_note(spark, path, "whole")
+    assert read_note(spark, path) == "whole"
