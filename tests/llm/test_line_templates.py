@@ -66,6 +66,22 @@ def test_a_line_whose_votes_are_split_keeps_a_template_of_its_own(spark):
     assert_rows(recurring_templates(documents), [(line, n, n) for line, n in uses.items()])
 
 
+def test_a_line_repeated_word_for_word_recurs_from_two_documents(spark, like_large_data):
+    uses = {prose("long", 60): 2, "Read on": 2, "Founded in 1998": 3, prose("short", 8): 4}
+    documents = documents_table(spark, [line for line, count in uses.items() for _ in range(count)])
+    left = [text for line, count in uses.items() for text in [line, *[""] * (count - 1)]]
+    assert_rows(drop_template_lines(documents), enumerate(left))
+    assert_rows(recurring_templates(documents), [(line, n, n) for line, n in uses.items()])
+
+
+def test_repeats_go_from_a_busy_leaf_while_variants_in_few_documents_stay(spark):
+    posts = [f"Posted by {prose(number, 8)}" for number in range(6)]
+    tally = "\n".join(f"Sold {number} steers today" for number in range(6))
+    texts = [*posts, tally, "Sold 9 steers today"]
+    cleaned = drop_template_lines(documents_table(spark, [*texts, posts[2], "Sold 3 steers today"]))
+    assert_rows(cleaned, enumerate([*texts, "", ""]))
+
+
 def test_only_recurrence_across_documents_counts(spark):
     rows = [(1, "echo echo\n" * 9), *[(2, "twice only")] * 4, (3, "twice only"), (4, None)]
     menus = [(5, "Menu"), (5, "body\nMenu\r"), (None, " Menu\nMenu\n")]

@@ -7,6 +7,9 @@ votes for its *leader*, the most used line that has it, and lines that elect the
 a template. A rare variant of a recurring line thus goes with it. Every step is an aggregation, so
 the result doesn't depend on the order of lines, and no leaf is gathered in one task.
 
+Variable fields take many documents to tell from chance, but a repeat word for word does not. A line
+without a well supported template is therefore a template of its own, by its unmasked *wording*.
+
 Only built-in Spark functions are used.
 """
 
@@ -33,12 +36,14 @@ class Tree:
 
     The lines of a template agree with one line in their number of tokens, in their
     ``leading_tokens``, and in at least the share ``similarity`` of the others. A template recurs if
-    ``min_documents`` have it.
+    ``min_documents`` have it. Lines that differ, if only in a number, share a template only if
+    ``min_support`` documents have it.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.5
-    min_documents: int = 5
+    min_documents: int = 2
+    min_support: int = 5
 
 
 def _tokens(line: Column) -> Column:
@@ -52,15 +57,18 @@ def _texts(documents: DataFrame) -> DataFrame:
 
 
 def _parsed_lines(texts: DataFrame, tree: Tree) -> DataFrame:
-    """Each line with a constant token, as hashes of its ``leaf`` and of its masked ``shape``."""
+    """Each line with a constant token, as hashes of its ``leaf``, ``shape`` and ``wording``."""
+    line = F.col("line")
 
     def path(tokens: Column) -> Column:
         leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, tree.leading_tokens))
-        both = F.struct(leaf.alias("leaf"), F.xxhash64(tokens).alias("shape"))
-        return F.when(F.exists(tokens, lambda token: token != VARIABLE), F.array(both))
+        shape = F.xxhash64(tokens)
+        words = F.when(F.array_contains(tokens, VARIABLE), words_of(line)).otherwise(tokens)
+        keys = leaf.alias("leaf"), shape.alias("shape"), F.xxhash64(words).alias("wording")
+        return F.when(F.exists(tokens, lambda token: token != VARIABLE), F.array(F.struct(*keys)))
 
     lines = texts.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.select(*_DOCUMENT, "line_no", F.inline(given(_tokens(F.col("line")), path)))
+    return lines.select(*_DOCUMENT, "line_no", F.inline(given(_tokens(line), path)))
 
 
 def _first_line() -> Column:
@@ -68,7 +76,7 @@ def _first_line() -> Column:
 
 
 def _shapes(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each distinct masked line with its number of ``uses``, and its tokens as read from one."""
+    """Each distinct shape with its number of ``uses``, and the first ``line`` that has it."""
     wanted = (
         lines.groupBy(_SHAPE)
         .agg(F.count("*").alias("uses"), _first_line())
@@ -81,7 +89,7 @@ def _shapes(lines: DataFrame, texts: DataFrame) -> DataFrame:
 
     holders = join_on(texts, broadcast_if_few(wanted, lines.count()), _DOCUMENT)
     found = holders.select(F.inline(given(F.split("text", "\n"), picked)))
-    return found.distinct().select(*_SHAPE, "uses", _tokens(F.col("line")).alias("tokens"))
+    return found.distinct().select(*_SHAPE, "uses", "line")
 
 
 def _template_id(tree: Tree) -> Column:
@@ -129,30 +137,47 @@ def _generalise(shapes: DataFrame, tree: Tree) -> DataFrame:
     support = fields.groupBy("field").agg(F.sum("uses").alias("support"), leader.alias("leader"))
     found = F.explode(F.array_compact(F.array(_template_id(tree))))
     return (
-        join_on(fields, support.where(F.col("support") >= tree.min_documents), ["field"])
+        join_on(fields, support.where(F.col("support") >= tree.min_support), ["field"])
         .groupBy(*_SHAPE, "length")
         .agg(F.collect_list(F.struct("field", "support", "leader")).alias("frequent"))
         .select(*_SHAPE, found.alias("template_id"))
     )
 
 
-def _mine(texts: DataFrame, tree: Tree) -> tuple[DataFrame, DataFrame]:
-    """The lines that have a template, and the counts of the templates that recur."""
-    with releasing_shuffles(texts.sparkSession):
-        parsed = materialize(_parsed_lines(texts, tree))
-        busy = parsed.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
-        lines = materialize(join_on(parsed, busy, ["leaf"], "left_semi"))
-        discard(parsed)
-        shapes = materialize(_shapes(lines, texts))
-        templates = materialize(_generalise(shapes, tree))
-        matched = materialize(join_on(lines, templates, _SHAPE))
-        discard(lines, shapes, templates)
+def _recurring(matched: DataFrame, min_documents: int) -> DataFrame:
     counts = matched.groupBy(_TEMPLATE).agg(
         F.count_distinct(F.struct(*_DOCUMENT)).alias("n_documents"),
         F.count("*").alias("n_lines"),
         _first_line(),
     )
-    return matched, counts.where(F.col("n_documents") >= tree.min_documents)
+    return counts.where(F.col("n_documents") >= min_documents)
+
+
+def _mine(texts: DataFrame, tree: Tree) -> tuple[DataFrame, DataFrame]:
+    """The lines that may recur, with their templates, and the counts of the templates that do.
+
+    A line is ``verbatim`` if its template is its own wording.
+    """
+    with releasing_shuffles(texts.sparkSession):
+        parsed = materialize(_parsed_lines(texts, tree))
+        shared = parsed.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
+        leaves = shared.select("leaf", (F.col("count") >= tree.min_support).alias("busy"))
+        lines = materialize(join_on(parsed, leaves, ["leaf"]))
+        discard(parsed)
+        tokens = _tokens(F.col("line")).alias("tokens")
+        shapes = materialize(_shapes(lines.where("busy"), texts).select(*_SHAPE, "uses", tokens))
+        proposed = materialize(_generalise(shapes, tree))
+        supported = _recurring(join_on(lines.where("busy"), proposed, _SHAPE), tree.min_support)
+        templates = join_on(proposed, supported, _TEMPLATE, "left_semi")
+        matched = materialize(
+            join_on(lines, templates, _SHAPE, "left").select(
+                *(*_DOCUMENT, "line_no", *_SHAPE),
+                F.coalesce("template_id", "wording").alias("template_id"),
+                F.col("template_id").isNull().alias("verbatim"),
+            )
+        )
+        discard(lines, shapes, proposed)
+    return matched, _recurring(matched, tree.min_documents)
 
 
 def recurring_templates(documents: DataFrame, tree: Tree = Tree()) -> DataFrame:
@@ -162,12 +187,16 @@ def recurring_templates(documents: DataFrame, tree: Tree = Tree()) -> DataFrame:
     """
     texts = _texts(documents)
     matched, recurring = _mine(texts, tree)
+    verbatim, line = F.col("verbatim"), F.col("line")
+    shape = F.when(verbatim, F.col("template_id")).otherwise(F.col("shape"))
+    matched = join_on(matched, recurring, _TEMPLATE, "left_semi").withColumn("shape", shape)
+    tokens = F.when(verbatim, words_of(line)).otherwise(_tokens(line))
     token = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise(VARIABLE)
     in_order = F.sort_array(F.collect_list(F.struct("place", "token")))["token"]
     return (
         _shapes(matched, texts)
-        .join(matched.select(*_SHAPE, "template_id").distinct(), _SHAPE)
-        .select(*_TEMPLATE, F.posexplode("tokens").alias("place", "token"))
+        .join(matched.select(*_SHAPE, "template_id", "verbatim").distinct(), _SHAPE)
+        .select(*_TEMPLATE, F.posexplode(tokens).alias("place", "token"))
         .groupBy(*_TEMPLATE, "place")
         .agg(token.alias("token"))
         .groupBy(_TEMPLATE)
@@ -196,7 +225,7 @@ def drop_template_lines(
         doomed = doomed.where(F.struct(*_DOCUMENT, "line_no") != F.col("first"))
     with releasing_shuffles(documents.sparkSession):
         drops = materialize(doomed.groupBy(_DOCUMENT).agg(F.collect_set("line_no").alias("drop")))
-    drops = broadcast_if_few(drops, matched.count())
+    drops = broadcast_if_few(drops, drops.select(F.explode("drop")).count())
     discard(matched)
 
     def remaining(lines: Column) -> Column:
