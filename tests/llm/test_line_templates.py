@@ -82,6 +82,17 @@ def test_repeats_go_from_a_busy_leaf_while_variants_in_few_documents_stay(spark)
     assert_rows(cleaned, enumerate([*texts, "", ""]))
 
 
+def test_lines_with_a_digit_in_every_token_recur_only_word_for_word(spark):
+    # The address, the phone numbers and the footer are made up for this test.
+    footer = ["https://example.org/page1", "02 5550 0100 7", "版权所有2024示例公司"]
+    own = [f"02 5550 0100 1{number}" for number in range(6)]
+    texts = ["\n".join([line, *footer]) for line in own]
+    documents = documents_table(spark, [*texts, "12 34", "12 34"])
+    assert_rows(drop_template_lines(documents), enumerate([texts[0], *own[1:], "12 34", ""]))
+    expected = [("12 34", 2, 2), *((line, 6, 6) for line in footer)]
+    assert_rows(recurring_templates(documents), expected)
+
+
 def test_only_recurrence_across_documents_counts(spark):
     rows = [(1, "echo echo\n" * 9), *[(2, "twice only")] * 4, (3, "twice only"), (4, None)]
     menus = [(5, "Menu"), (5, "body\nMenu\r"), (None, " Menu\nMenu\n")]

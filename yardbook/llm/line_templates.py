@@ -57,15 +57,19 @@ def _texts(documents: DataFrame) -> DataFrame:
 
 
 def _parsed_lines(texts: DataFrame, tree: Tree) -> DataFrame:
-    """Each line with a constant token, as hashes of its ``leaf``, ``shape`` and ``wording``."""
+    """Each line that isn't blank, as hashes of its ``leaf``, masked ``shape`` and ``wording``.
+
+    A line without a constant token has no shape, and a leaf to itself, so numbers stay apart.
+    """
     line = F.col("line")
 
     def path(tokens: Column) -> Column:
-        leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, tree.leading_tokens))
-        shape = F.xxhash64(tokens)
         words = F.when(F.array_contains(tokens, VARIABLE), words_of(line)).otherwise(tokens)
+        has_constant = F.exists(tokens, lambda token: token != VARIABLE)
+        leading = F.when(has_constant, F.slice(tokens, 1, tree.leading_tokens)).otherwise(words)
+        leaf, shape = F.xxhash64(F.size(tokens), leading), F.when(has_constant, F.xxhash64(tokens))
         keys = leaf.alias("leaf"), shape.alias("shape"), F.xxhash64(words).alias("wording")
-        return F.when(F.exists(tokens, lambda token: token != VARIABLE), F.array(F.struct(*keys)))
+        return F.when(F.size(tokens) > 0, F.array(F.struct(*keys)))
 
     lines = texts.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return lines.select(*_DOCUMENT, "line_no", F.inline(given(_tokens(line), path)))
@@ -164,10 +168,11 @@ def _mine(texts: DataFrame, tree: Tree) -> tuple[DataFrame, DataFrame]:
         leaves = shared.select("leaf", (F.col("count") >= tree.min_support).alias("busy"))
         lines = materialize(join_on(parsed, leaves, ["leaf"]))
         discard(parsed)
+        busy = lines.where("busy AND shape IS NOT NULL")
         tokens = _tokens(F.col("line")).alias("tokens")
-        shapes = materialize(_shapes(lines.where("busy"), texts).select(*_SHAPE, "uses", tokens))
+        shapes = materialize(_shapes(busy, texts).select(*_SHAPE, "uses", tokens))
         proposed = materialize(_generalise(shapes, tree))
-        supported = _recurring(join_on(lines.where("busy"), proposed, _SHAPE), tree.min_support)
+        supported = _recurring(join_on(busy, proposed, _SHAPE), tree.min_support)
         templates = join_on(proposed, supported, _TEMPLATE, "left_semi")
         matched = materialize(
             join_on(lines, templates, _SHAPE, "left").select(
@@ -215,9 +220,10 @@ def drop_template_lines(
     copied text is left once rather than erased. ``count_as`` names a column to add, or replace,
     with the number of lines dropped. All other columns pass through, whatever their names.
 
-    Lines end at line feeds. Blank lines, and lines whose every token holds a digit, always stay.
-    Every row stays too: a null text is null, and a text that loses all its lines is empty. Rows
-    equal in ``doc_id``, null or not, and ``text`` count as one document and are cleaned alike.
+    Lines end at line feeds. A line whose every token holds a digit recurs only word for word, and
+    blank lines always stay. Every row stays too: a null text is null, and a text that loses all its
+    lines is empty. Rows equal in ``doc_id``, null or not, and ``text`` count as one document and
+    are cleaned alike.
     """
     matched, recurring = _mine(_texts(documents), tree)
     doomed = join_on(matched, recurring, _TEMPLATE)
