@@ -1,6 +1,6 @@
 """Finding markets that stopped selling under one name and went on under another.
 
-Two names are compared only if they share a rare word, never all pairs. One has handed over to the
+Two names are compared only if they share a word, never all pairs. One has handed over to the
 other if their sales say so: the second began soon after the first ended, on the same weekday and
 with the same mix of stock. A market that split in two, or two that joined, were not renamed. Edit
 distance is deliberately not used, because different towns are often one letter apart.
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from yardbook.functions.text import clean_label, strip
 from yardbook.operators.graph import connected_components
-from yardbook.operators.joins import join_on
+from yardbook.operators.joins import join_on, sharded_join
 from yardbook.storage import materialize
 
 # Words that describe a market or a place without saying which one.
@@ -22,7 +22,7 @@ GENERIC_WORDS = (
     "junction livestock market mount mt new north old op prime regional saleyard saleyards selling "
     "showground south stock store the west"
 ).split()
-# A word in more names than this doesn't identify a market either.
+# A word in more names than this is weaker evidence, and gives way to a rarer one.
 RARE_WORD_NAMES = 12
 # The longest pause between sales that a market survives, the summer break included.
 LONGEST_PAUSE_DAYS = 120
@@ -108,23 +108,47 @@ def _stands_alone(side: str, other: str, nearest_first: Column) -> Column:
     return (F.row_number().over(rivals) == 1) & ~F.coalesce(beside, F.lit(False))
 
 
+def _candidates(names: DataFrame) -> DataFrame:
+    """An ``old`` and a ``new`` name with one weekday, for each word they share, ``rare`` or not.
+
+    Time is cut into periods of the longest pause, so an heir opens in the period in which its
+    forerunner closed, or in the next.
+    """
+    word = F.explode(F.array_except(F.split("spelling", " "), F.lit(GENERIC_WORDS))).alias("word")
+    worded = names.select(F.struct("*").alias("name"), "weekday", word).where(F.length("word") > 1)
+    shared = worded.groupBy("word").count().where(F.col("count") > 1)
+    holders = materialize(join_on(worded, shared, ["word"]))
+
+    def period(day: str) -> Column:
+        return F.floor(F.unix_date(day) / LONGEST_PAUSE_DAYS)
+
+    closing = F.explode(F.sequence(period("name.closed"), period("name.closed") + 1))
+    old = holders.select(F.col("name").alias("old"), "word", "weekday", closing.alias("period"))
+    new = holders.select(
+        *(F.col("name").alias("new"), "word", "weekday", period("name.opened").alias("period")),
+        (F.col("count") <= RARE_WORD_NAMES).alias("rare"),
+    )
+    return sharded_join(old, new, ["word", "weekday", "period"], "old.spelling")
+
+
+def _is_strongest(side: str) -> Column:
+    """Whether a pair shares a rare word, or the name on one side shares none with any candidate."""
+    return F.col("rare") == F.max("rare").over(Window.partitionBy(f"{side}.spelling"))
+
+
 def handovers(names: DataFrame) -> DataFrame:
     """The ``old`` and ``new`` row of ``selling_names`` for each rename, with ``mix_difference``."""
-    word = F.explode(F.array_except(F.split("spelling", " "), F.lit(GENERIC_WORDS))).alias("word")
-    worded = names.select(F.struct("*").alias("name"), word).where(F.length("word") > 1)
-    rare = worded.groupBy("word").count().where(F.col("count").between(2, RARE_WORD_NAMES))
-    holders = join_on(worded, rare, ["word"], "left_semi")
     old, new = F.col("old"), F.col("new")
     return (
-        holders.withColumnRenamed("name", "old")
-        .join(holders.withColumnRenamed("name", "new"), "word")
+        _candidates(names)
         .where(F.datediff(new["opened"], old["closed"]).between(0, LONGEST_PAUSE_DAYS))
         .where((old["opened"] < new["opened"]) & (old["closed"] < new["closed"]))
-        .where(old["weekday"] == new["weekday"])
         .groupBy(old["spelling"].alias("from"), new["spelling"].alias("to"))
-        .agg(F.first(old).alias("old"), F.first(new).alias("new"))
+        .agg(F.first(old).alias("old"), F.first(new).alias("new"), F.max("rare").alias("rare"))
         .withColumn("mix_difference", _mix_difference(old, new))
         .where(F.col("mix_difference") <= MIX_TOLERANCE)
+        .withColumn("strongest", _is_strongest("old") & _is_strongest("new"))
+        .where("strongest")
         .withColumn("only_heir", _stands_alone("new", "old", new["opened"].asc()))
         .withColumn("only_forerunner", _stands_alone("old", "new", old["closed"].desc()))
         .where("only_heir AND only_forerunner")
