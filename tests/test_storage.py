@@ -21,7 +21,12 @@ from yardbook.jobs.maintenance import (
 from yardbook.schema import HEADINGS
 from yardbook.session import run_together
 from yardbook.sources import stored as stored_module
-from yardbook.sources.csv_files import read_history_csv, write_history_csv
+from yardbook.sources.csv_files import (
+    FILE_ORDER,
+    read_history_csv,
+    read_history_records,
+    write_history_csv,
+)
 from yardbook.sources.editions import list_editions, publish, read_published
 from yardbook.sources.history import History
 from yardbook.sources.ledger import Ledger
@@ -261,6 +266,25 @@ def test_migration_binds_each_file_keeps_repeats_and_can_be_run_again(spark, tmp
     assert_rows(quarantined, [("cut,",), (",,",), ("1,2",)])
 
 
+def test_a_file_with_quoted_line_breaks_is_split_among_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": 64})
+    # Made-up records, with stray and unclosed quotes on purpose.
+    fields = {
+        '5" pipe': '5" pipe',
+        '"a\r\n\nb\rc ""d"",\n"': 'a\r\n\nb\rc "d",\n',
+        '"' + "long\n" * 30 + 'end"': "long\n" * 30 + "end",
+        "plain": "plain",
+    }
+    records = "".join(f'{field},"x\ny"{end}' for end in ("\n", "\r\n", "\r") for field in fields)
+    file = tmp_path / "history.csv"
+    file.write_bytes(f'Saleyard,Note\n{records}open,"never closed\nlast,z'.encode())
+    rows = read_history_records(spark, str(file)).where("is_record").collect()
+    rows.sort(key=lambda row: [row[name] for name in FILE_ORDER])
+    assert [row.saleyard for row in rows] == [*fields.values()] * 3 + ["open", "last"]
+    assert not any(row.malformed for row in rows)
+    assert len({row["split"] for row in rows}) > 3
+
+
 def test_csv_import_sets_malformed_lines_aside(spark, tmp_path):
     line = "Alder,16/04/2025,Steer,200-280,Feeder,10.0,,,,400,NQ,,,1000"
     file = tmp_path / "combined.csv"

@@ -19,7 +19,6 @@ CSV_DIALECT = {
 
 _HEADER_START = f"{HEADINGS['saleyard']},{HEADINGS['report_date']},"
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
 
 
 def type_lot_text(rows: DataFrame) -> DataFrame:
@@ -58,10 +57,9 @@ def leaves_quote_open(line: Column) -> Column:
     return line.contains('"') & _unquoted(line).rlike(r'(?<![^,])"')
 
 
-def csv_records(text: Column) -> Column:
-    """The records of a whole file, whose quoted fields may hold line breaks."""
-    record = rf"(?:\A\uFEFF)?+({_FIELD}(?:,{_FIELD})*+)(?:\r\n?|\n|\z)"
-    return F.regexp_extract_all(text, F.lit(record), 1)
+def can_close_quote(line: Column) -> Column:
+    """Whether a line has a quote that isn't doubled, which would end a field left open before."""
+    return F.replace(line, F.lit('""')).contains('"')
 
 
 def bind_by_header(lines: DataFrame, headers: DataFrame) -> DataFrame:

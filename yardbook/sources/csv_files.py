@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -10,12 +10,13 @@ from yardbook.functions.dates import STORED_DATE
 from yardbook.operators.history_lines import (
     CSV_DIALECT,
     bind_by_header,
-    csv_records,
+    can_close_quote,
     leaves_quote_open,
     type_lot_text,
 )
+from yardbook.operators.joins import join_on
 from yardbook.operators.lots import finite_measures
-from yardbook.operators.ordered import number_rows
+from yardbook.operators.ordered import number_rows, running_total
 from yardbook.schema import HEADINGS, LOT_COLUMNS, REPORT_KEY
 from yardbook.sources.editions import live_folders, uses_editions, write_edition
 from yardbook.storage import materialize
@@ -23,6 +24,8 @@ from yardbook.storage import materialize
 # The columns that put freshly read rows in file order, although many tasks read a file.
 FILE_ORDER = ("file", "split", "row")
 
+_LINE = r"[^\r\n]*+(?:\r\n?|\n)"
+
 
 def _text_columns(headings: Sequence[str]) -> StructType:
     return StructType([StructField(heading, StringType()) for heading in headings])
@@ -59,11 +62,93 @@ def _in_file_order(rows: DataFrame, name: str) -> DataFrame:
     return number_rows(_placed(rows), name, FILE_ORDER).select(name, *rows.columns)
 
 
+def _quotes_so_far(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Chain steps that say whether a quote is open after them, ``if_closed`` or ``if_open`` before.
+
+    Counting quotes won't do, since one in the middle of a field, as in ``5" pipe``, opens nothing.
+    A step keeps the state, flips it or sets it, so the last setting and the flips since decide.
+    """
+    if_closed, if_open = F.col("if_closed"), F.col("if_open")
+    flipped, setting = F.col("flipped"), F.col("setting")
+    sets = F.when(if_closed == if_open, if_closed != flipped)
+    chained = {
+        "if_closed": F.coalesce(setting, F.lit(False)) != flipped,
+        "if_open": F.coalesce(setting, F.lit(True)) != flipped,
+    }
+    return (
+        steps.withColumn("flipped", F.count(F.when(if_closed & ~if_open, 1)).over(order) % 2 == 1)
+        .withColumn("setting", F.last(sets, ignorenulls=True).over(order))
+        .withColumns(chained)
+        .select(steps.columns)
+    )
+
+
+def _mark_open_quotes(lines: DataFrame) -> DataFrame:
+    """Add whether each line ``starts_open`` and ``ends_open``; splits hand on one row each."""
+    text = F.col("line_text")
+    in_split = Window.partitionBy("file", "split").orderBy("row")
+    in_file = Window.partitionBy("file").orderBy("split")
+    steps = {
+        "if_closed": leaves_quote_open(text),
+        "if_open": leaves_quote_open(F.concat(F.lit('"'), text)),
+    }
+    before = {
+        "was_if_closed": F.lag("if_closed", default=False).over(in_split),
+        "was_if_open": F.lag("if_open", default=True).over(in_split),
+    }
+    chained = materialize(_quotes_so_far(lines.withColumns(steps), in_split).withColumns(before))
+    ends = (F.max_by(name, "row").alias(name) for name in steps)
+    splits = _quotes_so_far(chained.groupBy("file", "split").agg(*ends), in_file).select(
+        "file", "split", F.lag("if_closed", default=False).over(in_file).alias("entered_open")
+    )
+    return join_on(chained, splits, ["file", "split"]).select(
+        *lines.columns,
+        F.expr("IF(entered_open, was_if_open, was_if_closed)").alias("starts_open"),
+        F.expr("IF(entered_open, if_open, if_closed)").alias("ends_open"),
+    )
+
+
+def _rejoin_records(lines: DataFrame) -> DataFrame:
+    """Make records of lines that still have their line breaks; each stands where it begins.
+
+    A quote that is never closed holds nothing together, so the records after it stay apart.
+    """
+    text, place = F.col("line_text"), F.struct("split", "row")
+    marked = _mark_open_quotes(lines)
+    closings = marked.where(can_close_quote(text)).groupBy("file").agg(F.max(place).alias("last"))
+    marked = join_on(marked, closings, ["file"], "left")
+    continues = F.col("starts_open") & (place <= F.col("last"))
+    is_broken = continues | (F.col("ends_open") & (place < F.col("last")))
+    begins = (~continues).cast("int").alias("begins")
+    broken = marked.where(is_broken).select(*lines.columns, begins)
+    whole = F.col("parts")[0].withField("line_text", F.array_join("parts.line_text", ""))
+    joined = (
+        running_total(broken, "record", "begins", ["split", "row"], within=["file"])
+        .groupBy("file", "record")
+        .agg(F.sort_array(F.collect_list(F.struct("split", "row", text))).alias("parts"))
+        .select("file", F.inline(F.array(whole)))
+    )
+    records = marked.where(~is_broken).select(lines.columns).unionByName(joined)
+    return records.withColumn("line_text", F.regexp_replace(text, r"(?:\r\n?|\n)\z", ""))
+
+
+def _lines_with_breaks(spark: SparkSession, path: str, files: list[str]) -> DataFrame:
+    """The lines of some files, each with its own line break, which in quotes is part of a field."""
+    rows = spark.read.schema("line_text string").text(path, lineSep="\n")
+    lines = F.regexp_extract_all(F.concat("line_text", F.lit("\n")), F.lit(_LINE), 0)
+    return (
+        _placed(rows.where(F.col("_metadata.file_path").isin(files)))
+        .select("file", "split", F.explode(lines).alias("line_text"))
+        .withColumn("row", F.monotonically_increasing_id())
+    )
+
+
 def read_history_records(spark: SparkSession, path: str) -> DataFrame:
     """Every line of a CSV file or folder with its ``FILE_ORDER``, as ``bind_by_header`` reads it.
 
-    A first scan finds each file's header and whether any of its quoted fields spans lines. Only
-    such a file is read whole, by one task. The others are split among tasks, however large.
+    A first scan finds each file's header and whether any of its quoted fields spans lines. Such a
+    file is split among tasks at its line feeds, and its broken records are put together again. The
+    others are split at any line break.
     """
     reader, text = spark.read.schema("line_text string"), F.col("line_text")
     lines = _placed(reader.text(path))
@@ -76,13 +161,9 @@ def read_history_records(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     # This list is no longer than the one that Spark keeps of the files to read.
-    if unsplittable := [row.file for row in files.where("spans_lines").select("file").collect()]:
-        whole = reader.text(path, wholetext=True).withColumn("file", F.col("_metadata.file_path"))
-        each = F.posexplode(csv_records(text)).alias("row", "line_text")
-        records = whole.where(F.col("file").isin(unsplittable)).select(
-            "file", F.lit(0).alias("split"), each
-        )
-        lines = lines.where(~F.col("file").isin(unsplittable)).unionByName(records)
+    if spanning := [row.file for row in files.where("spans_lines").select("file").collect()]:
+        records = _rejoin_records(_lines_with_breaks(spark, path, spanning))
+        lines = lines.where(~F.col("file").isin(spanning)).unionByName(records)
     return bind_by_header(lines, files.select("file", "header"))
 
 
