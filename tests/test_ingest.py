@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime
 from types import SimpleNamespace
 
 import pytest
+from pyarrow import fs
 
 from tests.builders import (
     TODAY,
@@ -21,6 +22,7 @@ from tests.comparison import assert_rows
 from yardbook.jobs import ingest as jobs
 from yardbook.jobs.maintenance import refresh_weekly_totals
 from yardbook.jobs.sweep import sweep_folder
+from yardbook.sources import folders
 from yardbook.sources.csv_files import read_history_csv
 from yardbook.sources.editions import list_editions, read_published
 from yardbook.sources.history import History
@@ -207,6 +209,21 @@ def test_watching_takes_backfill_and_repeated_names_and_survives_a_replay(spark,
     assert_rows(rejected.select("reason"), [("no_rows",)])
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_a_flat_folder_is_listed_whole_in_bounded_batches(tmp_path, monkeypatch, mounted):
+    monkeypatch.setattr(folders, "_ENTRIES_PER_BATCH", 4)
+    names = [f"report{number}.csv" for number in range(10)]
+    for name in [*names, "note.txt"]:
+        (tmp_path / name).touch()
+    local = fs.LocalFileSystem()
+    file_system = local if mounted else fs.SubTreeFileSystem("/", local)
+    folder = str(tmp_path if mounted else tmp_path.relative_to("/"))
+    batches = list(folders.folder_entries(file_system, folder, "*.csv"))
+    assert list(map(len, batches)) == [4, 4, 2]
+    assert sorted(one.base_name for batch in batches for one in batch) == names
+    assert not list(folders.folder_entries(file_system, f"{folder}/gone", "*"))
+
+
 def test_empty_and_hidden_files_count(spark, site):
     land(site, "Alder_16-04-2025.csv", "")
     land(site, "_Cedar_16-04-2025.csv", report(COW))
