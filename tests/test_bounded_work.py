@@ -95,3 +95,20 @@ def test_a_pile_of_equal_lots_is_merged_before_it_meets(spark, small_tasks, shuf
     history.add(lots_table(spark, MANY[:200] + pile))
     assert max(shuffled[history.root]) == 201
     assert_rows(history.read(), lots_table(spark, MANY[:200] + pile[:1]))
+
+
+def test_many_lots_go_to_their_sheets_from_where_they_are(spark, small_tasks, tmp_path):
+    lots = lots_table(spark, [*MANY, lot(category="Cow"), lot(category=None)])
+    lots.repartition(4).write.parquet(f"{tmp_path}/lots")
+    sheets.write_sheets(spark.read.parquet(f"{tmp_path}/lots"), f"{tmp_path}/sheets")
+    written = sheets.read_sheets(spark, f"{tmp_path}/sheets")
+    assert fullest_file(written) < len(MANY)
+    assert_rows(written.drop("sheet"), lots.where("category IS NOT NULL"))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_texts_reach_the_archive_unshuffled(spark, like_large_data, shuffled, landing, tmp_path):
+    archive = Archive(spark, f"{tmp_path}/archive")
+    ingest.ingest(spark, landing, archive.root, f"{tmp_path}/history", f"{tmp_path}/out")
+    assert not shuffled[archive.root]
+    assert_rows(archive.read().select("delivery_id", "content"), [(1, COWS)])

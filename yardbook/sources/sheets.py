@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.functions.text import folder_name, sheet_name
+from yardbook.operators.ranges import fits_one_task
 from yardbook.schema import LOT_COLUMNS, LOTS
 from yardbook.sources.editions import live_folders, write_edition
+from yardbook.storage import session_setting
 
 _FOLDER = "sheet_folder"
+_OPEN_SHEETS = 64
 
 
 def write_sheets(
@@ -17,17 +20,19 @@ def write_sheets(
 
     They take the place of an earlier split, or join it if ``replaces`` is off. The exact ``sheet``
     stays a data column, since blank, slashed or accented names don't survive as folder names.
-    Rebalancing spreads a large category over many tasks.
+
+    Few lots are gathered by sheet, to make few files. Many are neither shuffled nor sorted: each
+    task keeps a file open per sheet, and sorts only if it meets more than ``_OPEN_SHEETS``.
     """
-    writer = (
-        lots.where(F.col("category").isNotNull())
-        .select(*LOT_COLUMNS, sheet_name(F.col("category")).alias("sheet"))
-        .hint("rebalance", "sheet")
-        .withColumn(_FOLDER, folder_name(F.col("sheet")))
-        .write.format("parquet")
-        .partitionBy(_FOLDER)
-    )
-    write_edition(lots.sparkSession, writer, root, "replace" if replaces else "add", label)
+    spark = lots.sparkSession
+    rows = lots.where(F.col("category").isNotNull())
+    rows = rows.select(*LOT_COLUMNS, sheet_name(F.col("category")).alias("sheet"))
+    if fits_one_task(lots.count()):
+        rows = rows.hint("rebalance", "sheet")
+    rows = rows.withColumn(_FOLDER, folder_name(F.col("sheet")))
+    writer = rows.write.format("parquet").partitionBy(_FOLDER)
+    with session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_SHEETS)):
+        write_edition(spark, writer, root, "replace" if replaces else "add", label)
 
 
 def read_sheets(spark: SparkSession, root: str, sheet: str | None = None) -> DataFrame:
