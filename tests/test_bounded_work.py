@@ -112,3 +112,10 @@ def test_texts_reach_the_archive_unshuffled(spark, like_large_data, shuffled, la
     ingest.ingest(spark, landing, archive.root, f"{tmp_path}/history", f"{tmp_path}/out")
     assert not shuffled[archive.root]
     assert_rows(archive.read().select("delivery_id", "content"), [(1, COWS)])
+
+
+def test_an_export_is_cut_into_files_of_bounded_size(spark, source, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "LOTS_PER_FILE", 300)
+    exported = maintenance.export_history_csv(spark, source, f"{tmp_path}/csv")
+    assert fullest_file(exported) == 300
+    assert_rows(exported, lots_table(spark, MANY * 2))

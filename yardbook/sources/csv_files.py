@@ -24,6 +24,9 @@ from yardbook.storage import materialize
 # The columns that put freshly read rows in file order, although many tasks read a file.
 FILE_ORDER = ("file", "split", "row")
 
+# A field may hold a line break, so an exported file is read whole, by one task.
+LOTS_PER_FILE = 250_000
+
 _LINE = r"[^\r\n]*+(?:\r\n?|\n)"
 
 
@@ -43,12 +46,13 @@ def write_history_csv(
     """Publish lots as CSV files with headers; missing values are empty fields.
 
     They take the place of an earlier export, or join it if ``replaces`` is off. Each task writes
-    its own file, so nothing is shuffled.
+    its own files of at most ``LOTS_PER_FILE`` lots, so nothing is shuffled.
     """
     rows = finite_measures(lots).select(*LOT_COLUMNS).withColumnsRenamed(HEADINGS)
     writer = rows.write.format("csv").options(
         **CSV_DIALECT, header=True, dateFormat=STORED_DATE, emptyValue="", lineSep="\n"
     )
+    writer = writer.option("maxRecordsPerFile", LOTS_PER_FILE)
     write_edition(lots.sparkSession, writer, root, "replace" if replaces else "add", label)
 
 
