@@ -119,3 +119,17 @@ def test_an_export_is_cut_into_files_of_bounded_size(spark, source, tmp_path, mo
     exported = maintenance.export_history_csv(spark, source, f"{tmp_path}/csv")
     assert fullest_file(exported) == 300
     assert_rows(exported, lots_table(spark, MANY * 2))
+
+
+def test_csv_records_are_typed_by_methods_that_the_jvm_compiles(spark, tmp_path, settings, capsys):
+    settings({"spark.sql.adaptive.enabled": False})
+    file = tmp_path / "own.csv"
+    file.write_text('Saleyard,Head Count\nAlder,1\n"Elm, ""Old""","2"\n5" pipe,3\n"",\n')
+    records = csv_files.read_history_records(spark, str(file)).where("is_record")
+    records.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+    assert_rows(
+        records.select("saleyard", "head_count", "malformed"),
+        [("Alder", 1, None), ('Elm, "Old"', 2, None), ('5" pipe', 3, None), (None, None, None)],
+    )

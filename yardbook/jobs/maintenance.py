@@ -11,7 +11,7 @@ from yardbook.operators.history_lines import history_lots, malformed_lines, spli
 from yardbook.operators.joins import join_on
 from yardbook.operators.lots import clean_lots
 from yardbook.operators.ordered import number_rows
-from yardbook.schema import TEXT_LINES
+from yardbook.schema import LOT_COLUMNS, TEXT_LINES
 from yardbook.session import run_together
 from yardbook.sources.csv_files import (
     FILE_ORDER,
@@ -70,7 +70,8 @@ def migrate_history(spark: SparkSession, source: str, history: str) -> DataFrame
     Running it again stores nothing more.
     """
     store = History(spark, history)
-    records = materialize(read_history_records(spark, source).where("is_record"))
+    parsed = read_history_records(spark, source).where("is_record")
+    records = materialize(parsed.select("file", "malformed", *LOT_COLUMNS))
     malformed = records.select("file", F.col("malformed").alias("line_text")).dropna()
     run_together(
         spark,

@@ -19,6 +19,10 @@ CSV_DIALECT = {
 
 _HEADER_START = f"{HEADINGS['saleyard']},{HEADINGS['report_date']},"
 _QUOTED = r'"(?:[^"]++|"")*+"'
+# A field that is either quoted as a whole or holds no quote, with the comma after it.
+_REGULAR_FIELD = rf'\G({_QUOTED}|[^,"\r\n]*+),'
+# Any number of finished fields, then one whose opening quote is never closed.
+_OPEN_FIELD = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+(?!{_QUOTED})"'
 
 
 def type_lot_text(rows: DataFrame) -> DataFrame:
@@ -54,7 +58,7 @@ def _field_count(line: Column) -> Column:
 
 def leaves_quote_open(line: Column) -> Column:
     """Whether a line ends inside a quoted field."""
-    return line.contains('"') & _unquoted(line).rlike(r'(?<![^,])"')
+    return line.contains('"') & line.rlike(_OPEN_FIELD)
 
 
 def can_close_quote(line: Column) -> Column:
@@ -62,6 +66,34 @@ def can_close_quote(line: Column) -> Column:
     return F.replace(line, F.lit('""')).contains('"')
 
 
+def _field_text(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
+def _with_fields(rows: DataFrame, line: Column, widest: int) -> DataFrame:
+    """Add a line's ``field_count`` and its ``fields``, at least the first ``widest`` of them.
+
+    Spark's CSV parser is slow on single lines, so it gets only those with a stray or open quote.
+    """
+    quoted, cut, count = line.contains('"'), F.col("cut"), F.col("field_count")
+    matches = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_REGULAR_FIELD), 1)
+    names = [f"field_{place}" for place in range(widest)]
+    # Spark parses a record that is short of the schema by way of an exception, which is slow.
+    padded = F.concat(line, F.repeat(F.lit(","), widest - count))
+    record = F.from_csv(padded, ", ".join(f"{name} string" for name in names), CSV_DIALECT)
+    parsed = F.transform(F.array(record), lambda one: F.array(*(one[name] for name in names)))[0]
+    regular = F.col("regular")
+    texts = F.array(*(_field_text(F.get(cut, place)) for place in range(widest)))
+    fields = F.when(~quoted, cut).when(regular, texts).otherwise(parsed)
+    return (
+        rows.select("*", once(cut=F.when(quoted, matches).otherwise(F.split(line, ","))))
+        .withColumn("regular", ~quoted | (F.concat_ws(",", cut) == line))
+        .withColumn("field_count", F.when(regular, F.size(cut)).otherwise(_field_count(line)))
+        .select(*rows.columns, count, fields.alias("fields"))
+    )
+
+
 def bind_by_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Turn each ``line_text`` into the 14 typed lot columns, by its ``file``'s ``header``.
 
@@ -71,26 +103,20 @@ def bind_by_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """
     text, header = F.col("line_text"), F.col("header")
     widest = headers.agg(F.max(_field_count(header))).first()[0] or 1
-    schema = ", ".join(f"field_{place} string" for place in range(widest))
-
-    def with_fields(rows: DataFrame, line: Column) -> DataFrame:
-        parsed = rows.select("*", once(record=F.from_csv(line, schema, CSV_DIALECT)))
-        return parsed.select(*rows.columns, F.array("record.*").alias("fields"))
-
     known = F.lit(list(HEADINGS.values()))
     places = F.transform(known, lambda name: F.array_position("fields", name).cast("int") - 1)
-    layouts = with_fields(headers, header).select(
-        "file", header, places.alias("places"), _field_count(header).alias("width")
+    layouts = _with_fields(headers, header, widest).select(
+        "file", header, places.alias("places"), F.col("field_count").alias("width")
     )
-    # Spark parses a record that is short of the schema by way of an exception, which is slow.
-    padded = F.concat(text, F.repeat(F.lit(","), widest - F.col("width")))
     is_record = (text != "") & (text != header)
-    fits = (_field_count(text) == F.col("width")) & (F.array_max("places") >= 0)
-    bound = with_fields(join_on(lines, layouts, ["file"]), padded).select(
+    fits = (F.col("field_count") == F.col("width")) & (F.array_max("places") >= 0)
+    texts = {name: F.get("fields", F.col("places")[at]) for at, name in enumerate(LOT_COLUMNS)}
+    # Binding and typing in one step would generate a method too long for the JVM to compile.
+    bound = _with_fields(join_on(lines, layouts, ["file"]), text, widest).select(
         *(name for name in lines.columns if name != "line_text"),
         is_record.alias("is_record"),
         F.when(is_record & ~fits, text).alias("malformed"),
-        *(F.get("fields", F.col("places")[at]).alias(name) for at, name in enumerate(LOT_COLUMNS)),
+        once(**texts),
     )
     return type_lot_text(bound)
 

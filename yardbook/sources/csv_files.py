@@ -156,12 +156,14 @@ def read_history_records(spark: SparkSession, path: str) -> DataFrame:
     """
     reader, text = spark.read.schema("line_text string"), F.col("line_text")
     lines = _placed(reader.text(path))
+    # With a set among the aggregates, Spark groups the lines by hashing instead of sorting them.
+    spans_lines = F.array_contains(F.collect_set(leaves_quote_open(text)), True)
     files = materialize(
         lines.where(text != "")
         .groupBy("file")
         .agg(
             F.min_by(text, F.struct("split", "row")).alias("header"),
-            F.max(leaves_quote_open(text)).alias("spans_lines"),
+            spans_lines.alias("spans_lines"),
         )
     )
     # This list is no longer than the one that Spark keeps of the files to read.
