@@ -133,3 +133,10 @@ def test_csv_records_are_typed_by_methods_that_the_jvm_compiles(spark, tmp_path,
         records.select("saleyard", "head_count", "malformed"),
         [("Alder", 1, None), ('Elm, "Old"', 2, None), ('5" pipe', 3, None), (None, None, None)],
     )
+
+
+def test_a_correction_shuffles_the_other_reports_once(spark, like_large_data, history, shuffled):
+    corrected = lot(saleyard="Yard 0", head_count=99)
+    history.replace_reports(lots_table(spark, [corrected]))
+    assert sum(shuffled[history.root]) < 1.1 * len(MANY)
+    assert_rows(history.read(), lots_table(spark, [corrected, *MANY[4:]]))
