@@ -140,3 +140,10 @@ def test_a_correction_shuffles_the_other_reports_once(spark, like_large_data, hi
     history.replace_reports(lots_table(spark, [corrected]))
     assert sum(shuffled[history.root]) < 1.1 * len(MANY)
     assert_rows(history.read(), lots_table(spark, [corrected, *MANY[4:]]))
+
+
+def test_compaction_takes_more_tasks_for_more_lots(spark, small_tasks, source, tmp_path):
+    history = History(spark, f"{tmp_path}/compact")
+    months = maintenance.compact_history(spark, source, history.root)
+    assert_rows(months.select("rows_before", "rows_after"), [(4000, 2000)])
+    assert fullest_file(history.read()) < 200
