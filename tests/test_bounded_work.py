@@ -147,3 +147,10 @@ def test_compaction_takes_more_tasks_for_more_lots(spark, small_tasks, source, t
     months = maintenance.compact_history(spark, source, history.root)
     assert_rows(months.select("rows_before", "rows_after"), [(4000, 2000)])
     assert fullest_file(history.read()) < 200
+
+
+def test_a_summary_is_refreshed_in_bounded_tasks(spark, small_tasks, history, landing, tmp_path):
+    selection = Selection(lot()["report_date"], 30)
+    summary = ingest.refresh_summary(spark, landing, history.root, f"{tmp_path}/out", selection)
+    assert_rows(summary.where("is_total").select("lot_count"), [(2001,)])
+    assert fullest_file(history.read()) < 200
