@@ -154,3 +154,9 @@ def test_a_summary_is_refreshed_in_bounded_tasks(spark, small_tasks, history, la
     summary = ingest.refresh_summary(spark, landing, history.root, f"{tmp_path}/out", selection)
     assert_rows(summary.where("is_total").select("lot_count"), [(2001,)])
     assert fullest_file(history.read()) < 200
+
+
+def test_totals_are_refreshed_in_bounded_tasks(spark, small_tasks, history, landing, tmp_path):
+    totals = maintenance.refresh_weekly_totals(spark, landing, history.root, f"{tmp_path}/totals")
+    assert_rows(totals.groupBy("action").sum("lot_count"), [("unchanged", 2000), ("inserted", 1)])
+    assert fullest_file(history.read()) < 200
