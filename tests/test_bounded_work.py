@@ -160,3 +160,12 @@ def test_totals_are_refreshed_in_bounded_tasks(spark, small_tasks, history, land
     totals = maintenance.refresh_weekly_totals(spark, landing, history.root, f"{tmp_path}/totals")
     assert_rows(totals.groupBy("action").sum("lot_count"), [("unchanged", 2000), ("inserted", 1)])
     assert fullest_file(history.read()) < 200
+
+
+def test_a_csv_copy_is_merged_in_bounded_tasks(spark, small_tasks, history, tmp_path):
+    more = [one | {"category": "Cow"} for one in MANY[:1000]]
+    csv_files.write_history_csv(lots_table(spark, MANY[:500] + more), f"{tmp_path}/csv")
+    (copy,) = tmp_path.glob("csv/edition=*")
+    maintenance.import_history_csv(spark, str(copy), history.root, f"{tmp_path}/out")
+    assert_rows(history.read(), lots_table(spark, MANY + more))
+    assert fullest_file(history.read()) < 200
