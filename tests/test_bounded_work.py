@@ -169,3 +169,10 @@ def test_a_csv_copy_is_merged_in_bounded_tasks(spark, small_tasks, history, tmp_
     maintenance.import_history_csv(spark, str(copy), history.root, f"{tmp_path}/out")
     assert_rows(history.read(), lots_table(spark, MANY + more))
     assert fullest_file(history.read()) < 200
+
+
+def test_the_audit_gathers_no_lots_in_the_tasks_that_scan_them(spark, small_tasks, source):
+    audit = history_checks.quality_audit(spark.read.parquet(source))
+    scanning = final_plan(audit).rpartition("Exchange")[2]
+    assert "Aggregate" not in scanning and ", 40)" in scanning
+    assert_rows(audit.groupBy("lot_count", "surplus_copies").count(), [(8, 4, 500)])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from yardbook.functions.metrics import METRIC_TOTALS, METRICS, lot_totals, mean, total
 from yardbook.functions.text import clean_label, strip
 from yardbook.operators.lots import clean_labels, finite_measures
+from yardbook.operators.ranges import merge_equal_rows
 from yardbook.schema import LOT_COLUMNS, REPORT_KEY, STOCK_LABELS
 
 
@@ -33,11 +34,10 @@ def quality_audit(lots: DataFrame) -> DataFrame:
         "unpriced": _not_positive("avg_lwt_ckg") | _not_positive("avg_price_head"),
         "out_of_range": _outside_own_range("lwt_ckg") | _outside_own_range("price_head"),
     }
-    copies = F.col("count")
+    copies = F.col("copies")
+    counted = finite_measures(lots).select(*LOT_COLUMNS, F.lit(1).alias("copies"))
     return (
-        finite_measures(lots)
-        .groupBy(*LOT_COLUMNS)
-        .count()
+        merge_equal_rows(counted, REPORT_KEY, "copies")
         .groupBy(clean_label(F.col("saleyard")).alias("saleyard"))
         .agg(
             F.sum(copies).alias("lot_count"),
