@@ -12,7 +12,7 @@ from yardbook.jobs import ingest, maintenance
 from yardbook.operators import history_checks, joins, ranges
 from yardbook.operators.selection import Selection
 from yardbook.sources import csv_files, sheets
-from yardbook.sources.history import History
+from yardbook.sources.history import History, _Months
 from yardbook.sources.landing import Archive
 from yardbook.sources.stored import StoredTable
 
@@ -176,3 +176,24 @@ def test_the_audit_gathers_no_lots_in_the_tasks_that_scan_them(spark, small_task
     scanning = final_plan(audit).rpartition("Exchange")[2]
     assert "Aggregate" not in scanning and ", 40)" in scanning
     assert_rows(audit.groupBy("lot_count", "surplus_copies").count(), [(8, 4, 500)])
+
+
+def test_a_compacting_task_holds_its_lots_once(spark, small_tasks, source, tmp_path, monkeypatch):
+    plans, arrange = [], _Months.arrange
+
+    def noting(table, rows):
+        plans.append(final_plan(arrange(table, rows)))
+        return arrange(table, rows)
+
+    monkeypatch.setattr(_Months, "arrange", noting)
+    maintenance.compact_history(spark, source, f"{tmp_path}/compact")
+    assert [re.findall(r"\w*Aggregate|\bSort\b", plan) for plan in plans] == [["Sort"]]
+    assert_rows(History(spark, f"{tmp_path}/compact").read(), lots_table(spark, MANY))
+
+
+def test_merged_rows_sum_their_weights_and_have_plain_zeros(spark):
+    given = [("a", -0.0, 1), ("a", 0.0, 2), ("b", -0.0, 4), (None, None, 8), (None, None, 16)]
+    rows = spark.createDataFrame(given, "name string, change double, copies int")
+    merged = ranges.merge_equal_rows(rows, ["name"], "copies")
+    spelt = merged.withColumn("change", F.col("change").cast("string"))
+    assert_rows(spelt, [("a", "0.0", 3), ("b", "0.0", 4), (None, None, 24)])
