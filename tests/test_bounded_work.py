@@ -57,6 +57,14 @@ def shuffled(monkeypatch):
     return noted
 
 
+@pytest.fixture
+def one_core(spark):
+    """Have Spark pack files into tasks as it does once they far outnumber the cores."""
+    spark.conf.set("spark.sql.leafNodeDefaultParallelism", 1)
+    yield
+    spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+
+
 def shuffle_sizes(rows):
     """Run a query and return the number of rows in each of its shuffles."""
     rows.collect()
@@ -197,3 +205,13 @@ def test_merged_rows_sum_their_weights_and_have_plain_zeros(spark):
     merged = ranges.merge_equal_rows(rows, ["name"], "copies")
     spelt = merged.withColumn("change", F.col("change").cast("string"))
     assert_rows(spelt, [("a", "0.0", 3), ("b", "0.0", 4), (None, None, 24)])
+
+
+@pytest.mark.parametrize("write", ["add", "add_with_repeats", "replace_months", "replace_reports"])
+def test_lots_are_scanned_in_bounded_tasks(spark, small_tasks, one_core, history, tmp_path, write):
+    copy = History(spark, f"{tmp_path}/copy")
+    reader = F.spark_partition_id().cast("double")
+    getattr(copy, write)(history.read().withColumn("head_change", reader))
+    assert max(Counter(copy.read().select("head_change").collect()).values()) < 200
+    assert_rows(copy.read().drop("head_change"), lots_table(spark, MANY).drop("head_change"))
+    assert spark.conf.get("spark.sql.files.minPartitionNum") is None
