@@ -14,7 +14,7 @@ from yardbook.operators.selection import Selection
 from yardbook.sources import csv_files, sheets
 from yardbook.sources.history import History, _Months
 from yardbook.sources.landing import Archive
-from yardbook.sources.stored import StoredTable
+from yardbook.sources.stored import KeyedTable, StoredTable
 
 MANY = [lot(saleyard=f"Yard {number // 4}", head_count=number % 4 + 1) for number in range(2000)]
 COWS = report("Cow,400+,5,300,1800")
@@ -77,6 +77,10 @@ def fullest_file(rows):
     return max(Counter(rows.select(F.input_file_name()).collect()).values())
 
 
+def fullest_task(rows):
+    return max(Counter(rows.select(F.spark_partition_id()).collect()).values())
+
+
 def test_only_the_stored_lots_of_the_same_reports_are_shuffled(spark, like_large_data, history):
     same = history.same_reports(lots_table(spark, [lot(saleyard="Yard 0")]))
     assert max(shuffle_sizes(same)) == 4
@@ -215,3 +219,20 @@ def test_lots_are_scanned_in_bounded_tasks(spark, small_tasks, one_core, history
     assert max(Counter(copy.read().select("head_change").collect()).values()) < 200
     assert_rows(copy.read().drop("head_change"), lots_table(spark, MANY).drop("head_change"))
     assert spark.conf.get("spark.sql.files.minPartitionNum") is None
+
+
+def test_totals_are_summed_and_read_in_bounded_tasks(
+    spark, small_tasks, like_large_data, history, landing, tmp_path, monkeypatch
+):
+    fullest = []
+
+    def noting(table, rows, *arguments):
+        fullest.append(fullest_task(rows))
+        return StoredTable.commit(table, rows, *arguments)
+
+    monkeypatch.setattr(KeyedTable, "commit", noting)
+    totals = maintenance.refresh_weekly_totals(spark, landing, history.root, f"{tmp_path}/totals")
+    assert max(fullest) < 50
+    assert "Sort" not in final_plan(totals).rpartition("Exchange")[2]
+    assert_rows(totals.groupBy("action").sum("lot_count"), [("unchanged", 2000), ("inserted", 1)])
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"

@@ -11,6 +11,7 @@ from yardbook.operators.history_lines import history_lots, malformed_lines, spli
 from yardbook.operators.joins import join_on
 from yardbook.operators.lots import clean_lots
 from yardbook.operators.ordered import number_rows
+from yardbook.operators.ranges import bounded_tasks
 from yardbook.schema import LOT_COLUMNS, TEXT_LINES
 from yardbook.session import run_together
 from yardbook.sources.csv_files import (
@@ -136,14 +137,17 @@ def _update_totals(history: History, table: KeyedTable) -> None:
     added = history.added_after(int(reached)) if reached else None
     stamp = F.lit(version).cast("bigint").alias("version")
     if added is None:
-        recount = _weekly_totals(history.read())
-        table.replace(recount.select("*", F.lit("inserted").alias("action"), stamp), str(version))
+        lots = history.read()
+        recount = _weekly_totals(lots).select("*", F.lit("inserted").alias("action"), stamp)
+        with bounded_tasks(history.spark, lots.count()):
+            table.replace(recount, str(version))
         return
-    gains = materialize(_weekly_totals(added))
     sums = (F.sum(name).alias(name) for name in WEEKLY_SUMS)
     action = F.when(F.count("*") > 1, "updated").otherwise("inserted").alias("action")
-    touched = table.read(gains).unionByName(gains, allowMissingColumns=True)
-    table.write(touched.groupBy(WEEKLY_CELL).agg(*sums, action, stamp), str(version))
+    with bounded_tasks(history.spark, added.count() + table.size()):
+        gains = materialize(_weekly_totals(added))
+        touched = table.read(gains).unionByName(gains, allowMissingColumns=True)
+        table.write(touched.groupBy(WEEKLY_CELL).agg(*sums, action, stamp), str(version))
 
 
 def refresh_weekly_totals(
