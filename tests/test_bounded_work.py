@@ -15,6 +15,7 @@ from yardbook.sources import csv_files, sheets
 from yardbook.sources.history import History, _Months
 from yardbook.sources.landing import Archive
 from yardbook.sources.stored import KeyedTable, StoredTable
+from yardbook.storage import materialize
 
 MANY = [lot(saleyard=f"Yard {number // 4}", head_count=number % 4 + 1) for number in range(2000)]
 COWS = report("Cow,400+,5,300,1800")
@@ -236,3 +237,26 @@ def test_totals_are_summed_and_read_in_bounded_tasks(
     assert "Sort" not in final_plan(totals).rpartition("Exchange")[2]
     assert_rows(totals.groupBy("action").sum("lot_count"), [("unchanged", 2000), ("inserted", 1)])
     assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
+def test_a_copy_meets_its_stored_reports_in_bounded_tasks(
+    spark, small_tasks, like_large_data, history, source, monkeypatch
+):
+    fullest = []
+
+    def noting(rows):
+        fullest.append(fullest_task(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("yardbook.sources.history.materialize", noting)
+    maintenance.import_lots(spark, source, history.root)
+    assert max(fullest) < 200
+    assert_rows(history.read(), lots_table(spark, MANY))
+
+
+def test_a_parsed_copy_lies_in_files_that_fit_a_task(spark, small_tasks, tmp_path):
+    file = tmp_path / "own.csv"
+    file.write_text("Saleyard,Head Count\n" + "".join(f"Alder,{heads}\n" for heads in range(1000)))
+    lots = maintenance.import_history_csv(spark, str(file), f"{tmp_path}/lots", f"{tmp_path}/out")
+    assert fullest_file(lots) == 100
+    assert_rows(lots.select("head_count"), [(heads,) for heads in range(1000)])

@@ -11,7 +11,7 @@ from yardbook.operators.history_lines import history_lots, malformed_lines, spli
 from yardbook.operators.joins import join_on
 from yardbook.operators.lots import clean_lots
 from yardbook.operators.ordered import number_rows
-from yardbook.operators.ranges import bounded_tasks
+from yardbook.operators.ranges import bounded_tasks, materialize_in_pieces
 from yardbook.schema import LOT_COLUMNS, TEXT_LINES
 from yardbook.session import run_together
 from yardbook.sources.csv_files import (
@@ -53,7 +53,7 @@ def import_history_csv(spark: SparkSession, source: str, history: str, out: str)
     else:
         parsed = number_rows(read_history_records(spark, source), "line_no", FILE_ORDER)
         parsed = parsed.where("is_record")
-    records = materialize(parsed)
+    records = materialize_in_pieces(parsed)
     lots = history_lots(records)
     run_together(
         spark,
@@ -72,7 +72,7 @@ def migrate_history(spark: SparkSession, source: str, history: str) -> DataFrame
     """
     store = History(spark, history)
     parsed = read_history_records(spark, source).where("is_record")
-    records = materialize(parsed.select("file", "malformed", *LOT_COLUMNS))
+    records = materialize_in_pieces(parsed.select("file", "malformed", *LOT_COLUMNS))
     malformed = records.select("file", F.col("malformed").alias("line_text")).dropna()
     run_together(
         spark,
