@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.functions.text import folder_name, sheet_name
-from yardbook.operators.ranges import fits_one_task
+from yardbook.operators.ranges import count_past_one_task, fits_one_task
 from yardbook.schema import LOT_COLUMNS, LOTS
 from yardbook.sources.editions import live_folders, write_edition
 from yardbook.storage import session_setting
@@ -27,7 +27,7 @@ def write_sheets(
     spark = lots.sparkSession
     rows = lots.where(F.col("category").isNotNull())
     rows = rows.select(*LOT_COLUMNS, sheet_name(F.col("category")).alias("sheet"))
-    if fits_one_task(lots.count()):
+    if fits_one_task(count_past_one_task(lots)):
         rows = rows.hint("rebalance", "sheet")
     rows = rows.withColumn(_FOLDER, folder_name(F.col("sheet")))
     writer = rows.write.format("parquet").partitionBy(_FOLDER)
