@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import TODAY, lot, lots_table
 from tests.comparison import assert_rows
-from yardbook.operators import ranges
+from yardbook.operators import joins, ranges
 from yardbook.sources.history import History
 from yardbook.sources.sheets import read_sheets, write_sheets
+from yardbook.sources.stored import StoredTable
 
 MANY = [lot(saleyard=f"Yard {number // 4}", head_count=number % 4 + 1) for number in range(800)]
 ODD = [{}, lot(report_date=None), lot(saleyard=None), lot(saleyard=""), lot(category=None)]
@@ -90,3 +91,26 @@ def test_many_lots_are_not_all_counted_for_their_sheets(spark, meter, tmp_path):
     write_sheets(meter.on(lots_table(spark, MANY).repartition(8)), str(tmp_path))
     assert meter.rows.value < 1.5 * len(MANY)
     assert_rows(read_sheets(spark, str(tmp_path)).drop("sheet"), lots_table(spark, MANY))
+
+
+def test_a_correction_reads_its_months_to_match_and_to_copy(spark, meter, history, monkeypatch):
+    history.add(lots_table(spark, MANY))
+    fullest, scan = max(lots_per_file(history.read())), StoredTable.scan
+    corrected = lot(saleyard="Yard 0", head_count=99)
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "scan", lambda table, pieces: meter.on(scan(table, pieces)))
+        history.replace_reports(lots_table(spark, [corrected]))
+    assert meter.rows.value < 2.5 * len(MANY)
+    assert max(lots_per_file(history.read())) <= fullest
+    assert_rows(history.read(), lots_table(spark, [corrected, *MANY[4:]]))
+
+
+@pytest.mark.parametrize("words", [1, 1024])
+def test_a_correction_keeps_odd_and_repeated_lots_of_others(spark, history, monkeypatch, words):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    others = [*ODD, *ODD, *MANY[400:], *MANY[400:]]
+    history.add_with_repeats(lots_table(spark, [*others, *MANY[:400], lot(saleyard=" Yard 0\xa0")]))
+    corrected = [one | {"head_count": 99} for one in [*MANY[:400:4], *ODD[1:3]]]
+    for rows in (corrected * 2, []):
+        history.replace_reports(lots_table(spark, rows))
+        assert_rows(history.read(), lots_table(spark, others + corrected))

upsert_corrected_reports: copy untouched lots without cutting them anew

Symptom: Every stored lot of a corrected month was counted, matched, sampled for range bounds and then shuffled, although it already lay in a sorted range.
Evidence: On 4.0 million lots and 44,318 files, before this and the previous commit: 45,579,864 rows read, 20 scanning stages of 35, 587 MB shuffled; the rewrite alone shuffled 229 MB and took 117 MB in a task.
Fix: Untouched lots are copied file by file, and the number of files sizes the tasks. Only the lots that come out of the exact join are cut into new ranges.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1323 -> 1080 s, shuffle 5.21 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 3.34 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 151 -> 130 MB; at 6 GB of input CPU 6480 -> 5101 s, shuffle 34.80 -> 20.69 GB, spill 0.00 -> 0.00 GB, read 27.44 -> 20.57 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1438 -> 1167 s, shuffle 5.22 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 3.36 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 151 -> 130 MB.

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import Literal
 
@@ -36,13 +36,18 @@ def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "i
 
 
 def sieved_join(
-    rows: DataFrame, keys: DataFrame, how: Literal["left_semi", "left_anti"]
+    rows: DataFrame,
+    keys: DataFrame,
+    how: Literal["left_semi", "left_anti"],
+    gather: Callable[[DataFrame], DataFrame] = lambda shuffled: shuffled,
 ) -> DataFrame:
     """Exact semi or anti join, null equal to null, that shuffles only the rows that may match.
 
     ``keys`` holds just the columns to join on, typed as in ``rows``. Their Bloom filter of at most
     ``SIEVE_WORDS`` words is broadcast, however many they are. It lets about one stray row in a
     hundred through at three million keys, and more beyond. Both sides are read more than once.
+
+    ``gather`` lays out the part of the result that was shuffled. The rest stays where it was read.
     """
     digest, hashed = F.col("_digest"), {"_digest": F.xxhash64(*keys.columns)}
     word, one = digest.bitwiseAND(SIEVE_WORDS - 1), F.lit(1).cast("bigint")
@@ -55,10 +60,10 @@ def sieved_join(
         .join(F.broadcast(sieve), word == F.col("_word"), "left")
         .select(*rows.columns, once(_passes=F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)))
     )
-    joined = join_on(marked.where("_passes"), keys, keys.columns, how)
+    joined = gather(join_on(marked.where("_passes").drop("_passes"), keys, keys.columns, how))
     if how == "left_anti":
-        joined = joined.unionByName(marked.where("NOT _passes"))
-    return joined.drop("_passes")
+        joined = joined.unionByName(marked.where("NOT _passes").drop("_passes"))
+    return joined
 
 
 def sharded_join(

@@ -72,6 +72,17 @@ def count_past_one_task(rows: DataFrame) -> int:
     return rows.coalesce(1).limit(ROWS_PER_TASK + 1).count()
 
 
+def most_rows(stored: DataFrame) -> int:
+    """How many rows to plan for in files that each hold one range at most. Few rows are counted.
+
+    With this size, ``bounded_scans`` gives a task one file, or several that together are small.
+    """
+    counted = count_past_one_task(stored)
+    if fits_one_task(counted):
+        return counted
+    return max(counted, len(stored.inputFiles()) * ROWS_PER_TASK)
+
+
 def _tasks(spark: SparkSession, size: int) -> int:
     return max(ceil(size / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
 
@@ -147,10 +158,11 @@ def _cut(rows: DataFrame, order: Sequence[Column | str], census: Census) -> Data
     return _number_ranges(rows, census, tasks).repartitionById(tasks, _SHARD)
 
 
-def in_ranges(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
+def in_ranges(rows: DataFrame, order: Sequence[str], size: int = 0) -> DataFrame:
     """Cut up to ``size`` rows into equal ranges of ``order``, of about ``ROWS_PER_TASK`` at most.
 
-    A hash of the whole row decides where rows that tie in ``order`` are cut.
+    A hash of the whole row decides where rows that tie in ``order`` are cut. Without a size, Spark
+    cuts the session's number of ranges and merges the small ones.
     """
     return _cut(rows, [*order, F.xxhash64(*rows.columns)], Census(size))
 

@@ -16,7 +16,9 @@ from yardbook.operators.ranges import (
     bounded_scans,
     bounded_tasks,
     in_ranges,
+    materialize_in_pieces,
     merge_equal_rows,
+    most_rows,
     take_census,
 )
 from yardbook.schema import LOT_COLUMNS, LOTS, REPORT_KEY
@@ -162,15 +164,23 @@ class History:
             self._months.commit(in_ranges(apart, _ORDER, size), "add")
 
     def replace_reports(self, lots: DataFrame) -> None:
-        """Make the given lots the only rows of their reports, however the stored name is padded."""
+        """Make the given lots the only rows of their reports, however the stored name is padded.
+
+        The other lots of their months lie in ranges already, so they are copied file by file. Only
+        those that the exact join has scattered are cut into new ranges.
+        """
+
+        def gather(scattered: DataFrame) -> DataFrame:
+            return in_ranges(materialize_in_pieces(scattered), _ORDER)
+
         reports = lots.select(strip(F.col("saleyard")).alias("name"), "report_date").dropna()
         stored = self._months.read_parts_of(lots).withColumn("name", strip(F.col("saleyard")))
-        others = sieved_join(stored, reports.distinct(), "left_anti").drop("name")
         delivered = _census(lots)
-        size = stored.count() + delivered.size
+        size = most_rows(stored) + delivered.size
         with scratch_scope(self.spark), bounded_tasks(self.spark, size):
+            others = sieved_join(stored, reports.distinct(), "left_anti", gather).drop("name")
             given = materialize(_distinct_lots(lots, delivered).drop(_MONTH))
-            self._months.replace(in_ranges(others.unionByName(given), _ORDER, size))
+            self._months.replace(others.unionByName(given))
 
     def replace_months(self, lots: DataFrame) -> None:
         """Make the distinct given lots the only rows of the months that they fall in."""
