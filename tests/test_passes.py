@@ -7,8 +7,9 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import TODAY, lot, lots_table
+from tests.builders import TODAY, final_plan, lot, lots_table
 from tests.comparison import assert_rows
+from yardbook.jobs import maintenance
 from yardbook.operators import joins, ranges
 from yardbook.sources.history import History
 from yardbook.sources.sheets import read_sheets, write_sheets
@@ -114,3 +115,31 @@ def test_a_correction_keeps_odd_and_repeated_lots_of_others(spark, history, monk
     for rows in (corrected * 2, []):
         history.replace_reports(lots_table(spark, rows))
         assert_rows(history.read(), lots_table(spark, others + corrected))
+
+
+def test_migrated_lots_are_read_once_to_plan_and_once_to_store(spark, meter, history):
+    lots = lots_table(spark, [*MANY, *ODD] * 2)
+    history.add_with_repeats(meter.on(lots))
+    assert meter.rows.value == 2 * lots.count()
+    history.add_with_repeats(lots)
+    history.add_with_repeats(lots.limit(0))
+    assert_rows(history.read(), lots)
+
+
+def test_a_migrated_pile_is_kept_whole_and_spread(spark, history):
+    pile = lots_table(spark, [lot()] * 800).repartition(8)
+    history.add_with_repeats(pile)
+    assert max(lots_per_file(history.read())) < 400
+    assert_rows(history.read(), pile)
+
+
+def test_the_quarantine_skips_files_of_sound_records(spark, history, tmp_path, monkeypatch):
+    published = []
+    monkeypatch.setattr(maintenance, "publish", lambda rows, root: published.append(rows))
+    file = tmp_path / "own.csv"
+    # Made-up records, two of them cut short on purpose.
+    file.write_text("Saleyard,Head Count\nAlder,1\ncut\n\n,\ncut\n")
+    stored = maintenance.migrate_history(spark, str(file), history.root)
+    assert "PushedFilters: [IsNotNull(malformed)]" in final_plan(published[0])
+    assert_rows(published[0].select("line_text"), [("cut",), ("cut",)])
+    assert_rows(stored.select("saleyard", "head_count"), [("Alder", 1), (None, None)])

@@ -73,10 +73,12 @@ def migrate_history(spark: SparkSession, source: str, history: str) -> DataFrame
     store = History(spark, history)
     parsed = read_history_records(spark, source).where("is_record")
     records = materialize_in_pieces(parsed.select("file", "malformed", *LOT_COLUMNS))
-    malformed = records.select("file", F.col("malformed").alias("line_text")).dropna()
+    text = F.col("malformed")
+    # Unlike ``dropna``, this filter reaches the scan, which skips the files of sound records.
+    malformed = records.where(text.isNotNull()).select("file", text.alias("line_text"))
     run_together(
         spark,
-        lambda: store.add_with_repeats(records.where(F.col("malformed").isNull())),
+        lambda: store.add_with_repeats(records.where(text.isNull())),
         lambda: publish(malformed, f"{history}/_quarantine"),
     )
     return store.read()
